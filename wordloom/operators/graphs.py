@@ -1,0 +1,135 @@
+"""Iterative algorithms on graphs given as `nodes` (node) and `edges` (src, dst, ...).
+
+Each runs until its own test of convergence passes. Its state is checkpointed every few steps,
+so a lost executor costs at most those steps.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordloom.plans.joins import Lookup, repeated_join
+from wordloom.plans.lineage import materialize, summary
+from wordloom.plans.sizing import measure_bytes
+
+STEPS_PER_CHECKPOINT = 4
+
+
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
+    """(node, score): the long-run share of time that a random walker spends at each node.
+
+    With probability `damping` the walker follows an edge, chosen in proportion to its `weight`.
+    Otherwise, and always from a node without edges, it jumps to any node. `tolerance` is the
+    relative error allowed in each score.
+
+    Jumps add the same amount to every node, and that amount only scales the solution. It can
+    therefore stay fixed between checkpoints, and a step needs no global sum.
+    """
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
+    edges = materialize(edges)
+    outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
+    nodes = materialize(nodes.join(outgoing.hint("shuffle_hash"), "node", "left"))
+    n_nodes = nodes.count()
+    # A change of one part in x moves the limit by no more than x times the length of the walks
+    # that matter, and longer walks than these carry less weight than a single node's jumps.
+    longest_walk = (1 + math.log(max(n_nodes, 1))) / (1 - damping)
+    scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    score, out_weight = F.col("score"), F.col("out_weight")
+
+    with repeated_join(edges, ["src"], measure_bytes(scores)) as along_edges:
+
+        def step(scores: DataFrame, kept: DataFrame) -> DataFrame:
+            sent = scores.where(out_weight.isNotNull()).select(
+                F.col("node").alias("src"), (damping * score / out_weight).alias("per_weight")
+            )
+            flow = F.col("per_weight") * F.col("weight")
+            arrived = along_edges(sent).select(F.col("dst").alias("node"), flow.alias("flow"))
+            return (
+                arrived.unionByName(kept, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
+                    (F.zeroifnull(F.sum("flow")) + jump).alias("score"),
+                    *[F.max(name).alias(name) for name in kept.columns if name != "node"],
+                )
+            )
+
+        while True:
+            for _ in range(STEPS_PER_CHECKPOINT - 1):
+                scores = step(scores, nodes)
+            scores = materialize(scores)
+            scores = materialize(step(scores, scores.withColumnRenamed("score", "previous")))
+            state = summary(
+                scores,
+                total=F.sum(score),
+                walking=F.sum(F.when(out_weight.isNotNull(), score).otherwise(0)),
+                change=F.max(F.abs(1 - F.col("previous") / score)),
+            )
+            if not n_nodes or state.change * longest_walk <= tolerance:
+                return scores.select("node", (score / F.lit(state.total)).alias("score"))
+            jump = (state.total - damping * state.walking) / n_nodes
+
+
+def shortest_paths(nodes: DataFrame, edges: DataFrame, start) -> DataFrame:
+    """(node, min_steps, min_cost) for all nodes that can be reached from `start`.
+
+    Edges have a `cost` of at least 0. The fewest steps and the least cost may belong to
+    different paths. In each step only the nodes that just improved tell their neighbours.
+    """
+    everywhere = nodes.select("node", F.lit(0).alias("steps"), F.lit(0.0).alias("total"))
+    best = frontier = everywhere.where(F.col("node") == start)
+    with repeated_join(edges, ["src"], measure_bytes(everywhere)) as along_edges:
+        while not frontier.isEmpty():
+            offers = along_edges(frontier.withColumnRenamed("node", "src")).select(
+                F.col("dst").alias("node"),
+                (F.col("steps") + 1).alias("steps"),
+                (F.col("total") + F.col("cost")).alias("total"),
+                F.lit(math.inf).alias("known"),
+            )
+            merged = materialize(
+                offers.unionByName(best.withColumn("known", F.col("total")))
+                .groupBy("node")
+                .agg(*[F.min(name).alias(name) for name in ("steps", "total", "known")])
+            )
+            best = merged.drop("known")
+            frontier = merged.where(F.col("total") < F.col("known")).drop("known")
+    return best.withColumnsRenamed({"steps": "min_steps", "total": "min_cost"})
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the nodes of edges between different nodes, in either direction.
+
+    A component is named by its least node. This is the alternation of large and small stars of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the number of steps
+    grows with the logarithm of a component's size, not with the length of its chains.
+    """
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+    ordered = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    links = materialize(ordered.where(high != low).distinct())
+    while True:
+        # Large star: a node's greater neighbours move to its least neighbour.
+        below = _least_neighbours(links)
+        raised = below.onto(links.select(high.alias("upper"), low.alias("high")), "left")
+        links = materialize(
+            raised.select(
+                F.col("upper").alias("high"),
+                F.coalesce(least, high).alias("low"),
+                least.isNotNull().alias("moved"),
+            )
+        )
+        if links.where("moved").isEmpty() and below.table.where("degree > 1").isEmpty():
+            break
+        # Small star: a node and its lesser neighbours move to the least of them.
+        lowered = _least_neighbours(links).onto(links)
+        mover = F.when(low == least, high).otherwise(low)
+        links = materialize(lowered.select(mover.alias("high"), least.alias("low")).distinct())
+    members = links.select(F.explode(F.array(high, low)).alias("node"), low.alias("component"))
+    return members.distinct()
+
+
+def _least_neighbours(links: DataFrame) -> Lookup:
+    lesser = links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    return Lookup(lesser, ["high"])

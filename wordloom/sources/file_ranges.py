@@ -1,0 +1,67 @@
+"""Byte ranges of files as rows, for the formats that Spark's own readers do not cover.
+
+Spark lists the files and deals the ranges out; tasks open them through Arrow's file systems.
+"""
+
+import math
+from urllib.parse import quote
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordloom.errors import require_positive
+from wordloom.plans.lineage import materialize, summary
+from wordloom.plans.ranking import rank_all
+
+RANGE_BYTES = 64 * 2**20
+COMPRESSED_SUFFIXES = (".gz", ".bz2", ".zst")
+# Hadoop's names for file systems that Arrow knows under another scheme.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, length) of a file, or of all visible files below a folder. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select("path", "length").coalesce(spark.sparkContext.defaultParallelism)
+
+
+def number_files(files: DataFrame, ids_from_names: bool = False) -> DataFrame:
+    """Add `file_id`: from 1 in order of path, or the number in a name such as `42.txt`."""
+    if not ids_from_names:
+        return materialize(rank_all(files, ["path"]).withColumnRenamed("rank", "file_id"))
+    stem = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
+    numbered = materialize(files.withColumn("file_id", stem.try_cast("long")))
+    counts = summary(numbered, files=F.count("*"), ids=F.count_distinct("file_id"))
+    if counts.files != counts.ids:
+        raise ValueError("to take ids from names, every file needs a number of its own as its name")
+    return numbered
+
+
+def cut_into_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """One row per range [start, stop) of each file, with about `range_bytes` to a task.
+
+    A compressed file cannot be entered midway, so it is one range without a `stop`.
+    """
+    require_positive("range_bytes", range_bytes)
+    total = summary(files, n_bytes=F.sum("length")).n_bytes or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    suffix = F.concat(F.lit("."), F.substring_index("path", ".", -1))
+    splittable = ~suffix.isin(*COMPRESSED_SUFFIXES)
+    last_start = F.when(splittable, F.col("length") - 1).otherwise(0)
+    return (
+        files.where(F.col("length") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(range_bytes))))
+        .withColumn("stop", F.when(splittable, F.col("start") + range_bytes))
+        .repartition(max(cores, math.ceil(total / range_bytes)))
+    )
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a fully qualified Hadoop path."""
+    scheme, _, rest = path.partition(":")
+    authority = ""
+    if rest.startswith("//"):
+        authority, _, rest = rest[2:].partition("/")
+    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/{quote(rest.lstrip('/'))}"
+    return fs.FileSystem.from_uri(uri)

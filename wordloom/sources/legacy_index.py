@@ -1,0 +1,160 @@
+"""The binary line indexes of the earlier MapReduce jobs, read without their Java classes.
+
+They are uncompressed Hadoop sequence files. A key is the term as Text. A value is a generic pair
+of Writables, which names its members' classes before their contents:
+
+    class name, class name, df (int), number of postings (int), class name, (doc int, tf int) ...
+
+Hadoop's reader refuses such files unless the value class is installed, so tasks decode byte
+ranges themselves, finding their first record by the file's sync marker.
+"""
+
+import io
+import struct
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from wordloom.errors import InvalidStoreError
+from wordloom.sources.file_ranges import RANGE_BYTES, arrow_location, cut_into_ranges, list_files
+
+# The fixed parts of a sequence file of version 6 with Text keys.
+MAGIC = b"SEQ\x06"
+KEY_CLASS = "org.apache.hadoop.io.Text"
+SYNC_ESCAPE = b"\xff\xff\xff\xff"
+SYNC_BYTES = 16
+# The unqualified names of the value's class and of the postings' class.
+VALUE_CLASS = "PairOfWritables"
+POSTING_CLASS = "PairOfInts"
+
+POSTING = np.dtype([("doc", ">u4"), ("tf", ">i4")])
+BATCH_POSTINGS = 2**16
+SEARCH_BYTES = 2**16
+
+
+def read_legacy_index(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """(term, byte_offset, tf) for every posting in a legacy index file or folder.
+
+    The old format kept only the low 32 bits of an offset and no file name. Offsets are read as
+    unsigned, which restores those below 4 GiB; postings that share one stay separate rows.
+    """
+    ranges = cut_into_ranges(list_files(spark, path), range_bytes).select("path", "start", "stop")
+    return ranges.mapInArrow(_decode_ranges, "term string, byte_offset bigint, tf bigint")
+
+
+def keyed_records(stream: BinaryIO, start: int, stop: int, value_class: str) -> Iterator[str]:
+    """Yield each key of a byte range, with the stream placed at the start of its value.
+
+    A record belongs to the range in which the last sync marker before it starts; those before
+    the first marker belong to the first range.
+    """
+    marker = SYNC_ESCAPE + _read_header(stream, value_class)
+    if start > 0 and not _seek_marker(stream, marker, max(start, stream.tell()), stop):
+        return
+    while prefix := stream.read(4):
+        if prefix == SYNC_ESCAPE:
+            if stream.tell() - 4 >= stop:
+                return
+            _expect(prefix + _read(stream, SYNC_BYTES) == marker, "a sync marker is damaged")
+            continue
+        record_bytes, _ = struct.unpack(">ii", prefix + _read(stream, 8 - len(prefix)))
+        _expect(record_bytes > 0, "a record has no length")
+        record_end = stream.tell() + record_bytes
+        yield _read_text(stream)
+        stream.seek(record_end)
+
+
+def _decode_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms, chunks, n_postings = [], [], 0
+    for batch in batches:
+        for item in batch.to_pylist():
+            for term, chunk in _posting_chunks(item["path"], item["start"], item["stop"]):
+                terms.append(term)
+                chunks.append(chunk)
+                n_postings += len(chunk) // POSTING.itemsize
+                if n_postings >= BATCH_POSTINGS:
+                    yield _as_batch(terms, chunks)
+                    terms, chunks, n_postings = [], [], 0
+    if terms:
+        yield _as_batch(terms, chunks)
+
+
+def _posting_chunks(path: str, start: int, stop: int) -> Iterator[tuple[str, bytes]]:
+    """Each term's encoded postings, in pieces of bounded size."""
+    filesystem, name = arrow_location(path)
+    with io.BufferedReader(filesystem.open_input_file(name)) as stream:
+        try:
+            for term in keyed_records(stream, start, stop, VALUE_CLASS):
+                for _ in range(2):
+                    _read_class_name(stream)
+                df, remaining = struct.unpack(">ii", _read(stream, 8))
+                _expect(df == remaining, f"the df of {term!r} is not its number of postings")
+                if remaining:
+                    _expect(_read_class_name(stream) == POSTING_CLASS, "postings of another type")
+                while remaining > 0:
+                    yield term, _read(stream, min(remaining, BATCH_POSTINGS) * POSTING.itemsize)
+                    remaining -= BATCH_POSTINGS
+        except InvalidStoreError as error:
+            raise InvalidStoreError(f"{path} is not a legacy line index: {error}") from error
+
+
+def _as_batch(terms: list[str], chunks: list[bytes]) -> pa.RecordBatch:
+    postings = np.frombuffer(b"".join(chunks), POSTING)
+    owners = np.repeat(np.arange(len(terms)), [len(chunk) // POSTING.itemsize for chunk in chunks])
+    return pa.record_batch(
+        {
+            "term": pa.array(terms).take(owners),
+            "byte_offset": postings["doc"].astype(np.int64),
+            "tf": postings["tf"].astype(np.int64),
+        }
+    )
+
+
+def _read_header(stream: BinaryIO, value_class: str) -> bytes:
+    """Check the header and return the file's sync marker."""
+    _expect(stream.read(len(MAGIC)) == MAGIC, "it is no sequence file of version 6")
+    _expect(_read_text(stream) == KEY_CLASS, "its keys are not Text")
+    _expect(_read_text(stream).endswith(f".{value_class}"), f"its values are not {value_class}")
+    _expect(_read(stream, 2) == b"\0\0", "it is compressed")
+    (n_metadata,) = struct.unpack(">i", _read(stream, 4))
+    for _ in range(2 * n_metadata):
+        _read_text(stream)
+    return _read(stream, SYNC_BYTES)
+
+
+def _seek_marker(stream: BinaryIO, marker: bytes, start: int, stop: int) -> bool:
+    for position in range(start, stop, SEARCH_BYTES):
+        stream.seek(position)
+        found = stream.read(SEARCH_BYTES + len(marker) - 1).find(marker)
+        if found >= 0:
+            stream.seek(position + found)
+            return True
+    return False
+
+
+def _read_text(stream: BinaryIO) -> str:
+    """A Text. Its length is one byte up to 127; -113, -114, ... announce 1, 2, ... bytes of it."""
+    (length,) = struct.unpack("b", _read(stream, 1))
+    if length < 0:
+        _expect(-116 <= length <= -113, "a text has an impossible length")
+        length = int.from_bytes(_read(stream, -112 - length), "big")
+    return _read(stream, length).decode()
+
+
+def _read_class_name(stream: BinaryIO) -> str:
+    (length,) = struct.unpack(">H", _read(stream, 2))
+    return _read(stream, length).decode().rpartition(".")[2]
+
+
+def _read(stream: BinaryIO, n_bytes: int) -> bytes:
+    content = stream.read(n_bytes)
+    _expect(len(content) == n_bytes, "it is cut off")
+    return content
+
+
+def _expect(condition: bool, complaint: str) -> None:
+    if not condition:
+        raise InvalidStoreError(complaint)
