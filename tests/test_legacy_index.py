@@ -1,0 +1,91 @@
+"""Importing binary indexes. The files here, damaged ones included, are made up for the tests."""
+
+import struct
+from itertools import pairwise
+
+import pytest
+
+from tests.support.compare import rows_of
+from tests.support.corpora import word
+from wordloom.jobs.indexing import import_legacy_index
+from wordloom.sources import legacy_index
+
+SYNC = bytes(range(16))
+LISTS = {
+    **{word(n): [(doc, n + 1) for doc in range(n % 5 + 1)] for n in range(30)},
+    "long" * 50: [(7, 1)],
+    "wrapped": [(-1, 2), (5, 1), (5, 3)],
+    "common": [(doc, 1) for doc in range(500)],
+}
+
+
+def text(value):
+    return (bytes([len(value)]) if len(value) < 128 else bytes([143, len(value)])) + value.encode()
+
+
+def name(value):
+    return struct.pack(">H", len(value)) + value.encode()
+
+
+def legacy_file(lists, value_class="PairOfWritables", posting_class="PairOfInts", flags=b"\0\0"):
+    content = b"SEQ\x06" + text("org.apache.hadoop.io.Text") + text(f"old.{value_class}") + flags
+    content += struct.pack(">i", 1) + text("note") + text("made up") + SYNC
+    for number, (term, postings) in enumerate(lists.items()):
+        if number % 4 == 3:
+            content += b"\xff" * 4 + SYNC
+        value = name("old.IntWritable") + name("old.ArrayListWritable")
+        value += struct.pack(">ii", len(postings), len(postings)) + name(f"old.{posting_class}")
+        value += b"".join(struct.pack(">ii", *posting) for posting in postings)
+        content += struct.pack(">ii", len(text(term) + value), len(text(term))) + text(term) + value
+    return content
+
+
+@pytest.mark.parametrize("range_bytes", [37, 1000, 10**6])
+def test_every_posting_is_read_once_at_any_split(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(legacy_index, "BATCH_POSTINGS", 64)
+    (tmp_path / "part-r-00000").write_bytes(legacy_file(LISTS))
+    (tmp_path / "part-r-00001").write_bytes(legacy_file({}))
+    expected = [(term, doc % 2**32, tf) for term, listed in LISTS.items() for doc, tf in listed]
+    found = legacy_index.read_legacy_index(spark, str(tmp_path), range_bytes)
+    assert rows_of(found) == sorted(expected)
+
+
+def test_an_imported_index_answers_lookups(spark, tmp_path):
+    (tmp_path / "old").write_bytes(legacy_file(LISTS))
+    index = import_legacy_index(spark, 2, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert rows_of(index.lookup(["wrapped"]), "byte_offset", "tf", "df") == [
+        (5, 1, 3),
+        (5, 3, 3),
+        (2**32 - 1, 2, 3),
+    ]
+
+
+def test_the_record_framing_is_that_of_files_written_by_hadoop(spark, tmp_path):
+    keys = [word(n) * 40 for n in range(2000)]
+    records = spark.sparkContext.parallelize([(key, bytes(90)) for key in keys], 1)
+    records.saveAsSequenceFile(str(tmp_path / "written"))
+    part = tmp_path / "written" / "part-00000"
+    shares = []
+    for start, stop in pairwise(range(0, part.stat().st_size + 70_000, 70_000)):
+        with part.open("rb") as stream:
+            shares.append(list(legacy_index.keyed_records(stream, start, stop, "BytesWritable")))
+    assert sum(map(bool, shares)) > 2
+    assert [key for share in shares for key in share] == keys
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        (b"plain text", "no sequence file"),
+        (legacy_file(LISTS)[:-3], "cut off"),
+        (legacy_file(LISTS, value_class="Text"), "values are not"),
+        (legacy_file(LISTS, posting_class="PairOfStrings"), "another type"),
+        (legacy_file(LISTS, flags=b"\1\0"), "compressed"),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_other_files_are_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "old").write_bytes(content)
+    with pytest.raises(Exception, match=complaint):
+        import_legacy_index(spark, 1, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert not (tmp_path / "new").exists()

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.graphs.components import connected_components
+from wordloom.graphs.pagerank import pagerank
+from wordloom.graphs.paths import shortest_paths
 from wordloom.operators.cooccurrence import with_marginals
-from wordloom.operators.graphs import connected_components, pagerank, shortest_paths
 from wordloom.operators.keyword_reports import foreign_pieces, titles
 from wordloom.plans.joins import Lookup, with_totals
 from wordloom.plans.lineage import materialize
@@ -50,7 +52,7 @@ def title_centrality(articles: DataFrame) -> DataFrame:
     known = Lookup(titles(articles).withColumnRenamed("title", "dst"), ["dst"])
     found = foreign_pieces(articles.where(F.col("title") != ""))
     links = known.onto(found.withColumnsRenamed({"title": "src", "piece": "dst"}), "semi")
-    edges = links.distinct().withColumn("weight", F.lit(1))
+    edges = materialize(links.distinct()).withColumn("weight", F.lit(1))
     scores = pagerank(known.table.withColumnRenamed("dst", "node"), edges)
     return scores.withColumnRenamed("node", "title")
 

@@ -9,7 +9,6 @@ from wordloom.functions.calendar import utc_day
 from wordloom.functions.text import words
 from wordloom.operators.lines import tokenize
 from wordloom.operators.postings import document_frequencies
-from wordloom.plans.lineage import materialize, summary
 
 # Sketches of single tasks are merged in this many lanes first, so that no task merges them all.
 MERGE_LANES = 64
@@ -60,7 +59,7 @@ def frequent_pairs(lines: DataFrame, one_in: int = 2000) -> DataFrame:
     under half that share is reported, and an estimate errs by less than a quarter of the share.
     """
     counters = 4 * one_in * COUNTERS_PER_ERROR_UNIT
-    lanes = materialize(
+    lanes = (
         _words_and_pairs(lines)
         .where(F.col("pair").isNotNull())
         .groupBy(_lane())
@@ -69,14 +68,17 @@ def frequent_pairs(lines: DataFrame, one_in: int = 2000) -> DataFrame:
             F.count("*").alias("n"),
         )
     )
-    n_total = summary(lanes, n=F.sum("n")).n or 0
-    merged = lanes.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
-    top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
-    return top.where(F.col("count") >= 0.75 * n_total / one_in).select(
+    # Grouping by a constant gives no row where there is no sketch, which could not be combined.
+    merged = lanes.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("n").alias("n_total"),
+    )
+    top = merged.select("n_total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+    return top.where(F.col("count") >= 0.75 * F.col("n_total") / one_in).select(
         F.substring_index("item", " ", 1).alias("w1"),
         F.substring_index("item", " ", -1).alias("w2"),
         F.col("count").alias("n_estimate"),
-        F.lit(n_total).cast("long").alias("n_total"),
+        "n_total",
     )
 
 

@@ -17,6 +17,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def gather_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each (light) key together, ahead of work that multiplies them.
+
+    The number of tasks is fixed, because Spark would choose it from the rows' present size.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -130,7 +130,9 @@ FROM sized a JOIN sized b USING (list_name, article_id) WHERE a.keyword < b.keyw
 GROUP BY ALL"""
 
 
-def keyword_near_misses(spark: SparkSession, folder: str, list_name: str = "languages") -> DataFrame:
+def keyword_near_misses(
+    spark: SparkSession, folder: str, list_name: str = "languages"
+) -> DataFrame:
     """How many articles the exact rule misses because of case or adjoining punctuation."""
     articles = read_text_table(spark, folder, "articles")
     return keyword_reports.near_misses(articles, _lists(spark, folder, list_name)).drop("list_name")

@@ -5,11 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.models import held_out
+from wordloom.models.clusters import Clustering
 from wordloom.models.kneser_ney import KneserNeyModel
 from wordloom.models.next_word import NextWordPredictor
+from wordloom.models.themes import ThemeModel
 from wordloom.models.topic_classifier import TopicClassifier, accuracy
+from wordloom.models.word_vectors import learn_word_vectors
 from wordloom.operators.bigrams import pair_counts
 from wordloom.operators.lines import split_into_lines
+from wordloom.operators.vectors import unit_vectors
 from wordloom.plans.lineage import materialize
 from wordloom.queries import sql
 from wordloom.sources.filesystem import scratch_folder, write_json
@@ -100,6 +104,23 @@ def article_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
+def article_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Group the articles by their weighted term frequencies, and store the clusters' centres."""
+    vectors = unit_vectors(read_text_table(spark, folder, "articles"), "article_id")
+    return Clustering.fit(vectors, k).save(_model_path(spark)).assignments
+
+
+def article_topic_model(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Discover and store themes; give each article its share of them, and each theme its words."""
+    vectors = unit_vectors(read_text_table(spark, folder, "articles"), "article_id")
+    return ThemeModel.fit(vectors, k).save(_model_path(spark)).described_mixes()
+
+
+def word_vectors(spark: SparkSession, folder: str, size: int = 32) -> DataFrame:
+    """Give every word a dense vector, so that words with like neighbours lie close together."""
+    return learn_word_vectors(read_text_table(spark, folder, "text_lines"), size)
+
+
 def _article_lines(spark: SparkSession, folder: str) -> DataFrame:
     return split_into_lines(read_text_table(spark, folder, "articles"))
 

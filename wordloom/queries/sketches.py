@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.operators import file_filters, sketches
 from wordloom.operators.lines import distinct_lines
-from wordloom.sources.filesystem import scratch_folder
+from wordloom.sources.filesystem import as_table
 from wordloom.sources.tables import read_table, read_text_table
 
 
 def approx_vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per day, and estimate from those how vocabulary and pairs grow."""
     daily = sketches.daily_vocabulary_sketches(read_text_table(spark, folder, "text_lines"))
-    return sketches.vocabulary_growth(_stored(daily))
+    return sketches.vocabulary_growth(as_table(daily, "daily-sketches"))
 
 
 def approx_frequent_bigrams(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,8 @@ def approx_frequent_bigrams(spark: SparkSession, folder: str) -> DataFrame:
 def approx_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of fixed size, and estimate from it the count of each looked-up term."""
     sketch = sketches.count_min_sketch(read_text_table(spark, folder, "text_lines"))
-    return sketches.estimate_counts(_stored(sketch), read_table(spark, folder, "term_lookups"))
+    requests = read_table(spark, folder, "term_lookups")
+    return sketches.estimate_counts(as_table(sketch, "count-sketch"), requests)
 
 
 def approx_posting_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,11 +36,4 @@ def approx_file_term_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Store a filter of each file's words, and tell from those which files may satisfy a search."""
     filters = file_filters.build_filters(read_text_table(spark, folder, "text_lines"))
     searches = read_table(spark, folder, "saved_searches")
-    return file_filters.candidate_files(_stored(filters), searches)
-
-
-def _stored(summaries: DataFrame) -> DataFrame:
-    spark = summaries.sparkSession
-    path = f"{scratch_folder(spark, 'sketch')}/summaries"
-    summaries.write.parquet(path)
-    return spark.read.schema(summaries.schema).parquet(path)
+    return file_filters.candidate_files(as_table(filters, "file-filters"), searches)

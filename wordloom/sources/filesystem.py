@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import InvalidStoreError
 from wordloom.plans.lineage import shared_folder
@@ -119,6 +119,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, path)
 
 
+def as_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows to a scratch table and read them from there.
+
+    Unlike a checkpoint, this also resets the optimiser's estimate of their size. A loop that
+    joins a table with itself needs that, since the estimate is squared by every join.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/table"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same in every process."""
     filesystem, location = _resolve(spark, path)

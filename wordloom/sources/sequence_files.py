@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from wordloom.errors import require_positive
 from wordloom.sources.filesystem import publishing, require_complete
 
+OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+TEXT_CLASS = "org.apache.hadoop.io.Text"
+
 
 def write_index_sequence_files(blocks: DataFrame, path: str, parts: int) -> None:
     """Write blocks (term, df, block_no, postings of (doc, tf)) as `parts` files sorted by term."""
@@ -26,7 +29,7 @@ def write_index_sequence_files(blocks: DataFrame, path: str, parts: int) -> None
         .select("term", "value")
     )
     with publishing(blocks.sparkSession, path) as draft:
-        records.rdd.map(tuple).saveAsSequenceFile(draft)
+        records.rdd.map(tuple).saveAsNewAPIHadoopFile(draft, OUTPUT_FORMAT, TEXT_CLASS, TEXT_CLASS)
 
 
 def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
