@@ -85,6 +85,7 @@ AWKWARD = {
         (-3, 0, "...", "wordless", at(700), at(700)),
         (10, 0, "loop pool loop pool", "news", at(200), at(200)),
         (10, 30, "alone", "news", at(200), at(200)),
+        (11, 0, "years before the epoch", "news", at(-500_000.5), at(-500_000.5)),
         *[(9, 40 * i, "new york city the cat", "news", at(i), at(i)) for i in range(7)],
         *[(8, i, f"the {word(i % 50)} silver", "plays", at(170), at(170)) for i in range(260)],
     ],

@@ -9,12 +9,13 @@ from tests.support.compare import rows_of
 from tests.support.corpora import dump_line, header
 from wordloom import cli
 from wordloom.errors import InvalidStoreError
-from wordloom.jobs import indexing, segments
+from wordloom.jobs import indexing, pair_statistics, segments
 from wordloom.jobs.editable_index import editable_term_index
 from wordloom.jobs.incremental_pairs import PairCountTable
 from wordloom.sources.index_store import StoredIndex
 from wordloom.sources.index_text import read_index_text
 from wordloom.sources.keyword_index import KeywordIndex
+from wordloom.sources.pair_files import read_pair_files
 from wordloom.sources.tables import read_table
 
 PLAIN_TEXT = "The cat, the CAT sat.\n\ncat\n42 -- !!\nCaf\u00e9: the cat\nsat the\n"
@@ -69,6 +70,20 @@ def test_pair_jobs_write_the_requested_sorted_parts(
         assert sum(any(w1 == "cat" for w1, _, _ in part) for part in parts) == 1
 
 
+def test_large_inputs_get_parts_that_many_tasks_write(
+    spark, run, tmp_path, output, monkeypatch, every_task
+):
+    monkeypatch.setattr(pair_statistics, "SINGLE_FILE_PARTS_UP_TO_BYTES", 1000)
+    successors = [corpora.word(n) for n in range(2000)]
+    (tmp_path / "large.txt").write_text("".join(f"the {w2}\n" for w2 in reversed(successors)))
+    assert run("stripes", 3, tmp_path / "*.txt", output) == 0
+    (part,) = output.glob("part_no=*")
+    files = sorted(part.glob("part-*"))
+    assert len(files) == 8
+    assert "".join(f.read_text() for f in files) == "".join(f"the\t{w2}\t1\n" for w2 in successors)
+    assert read_pair_files(spark, str(output), "n", "bigint").count() == 2000
+
+
 @pytest.mark.parametrize("command", [*cli.FILE_JOBS, "named-index"])
 def test_jobs_refuse_bad_arguments(run, text_file, output, tmp_path, capsys, command):
     for arguments, complaint in [
@@ -107,6 +122,19 @@ def test_a_line_index_reports_postings_and_histogram(spark, run, text_file, outp
     assert rows_of(files, "file_id", "path") == [(1, f"file:{text_file}")]
 
 
+def test_an_audit_names_the_files_that_an_index_has_wrong(spark, tmp_path):
+    columns = "file_id long, byte_offset long, line string"
+    then = [(1, 0, "red fox"), (2, 0, "red hen hen"), (3, 0, "gone")]
+    now = [(1, 0, "Fox, red!"), (2, 0, "red red hen"), (4, 0, "new"), (5, 0, "42")]
+    index = indexing.index_lines(spark.createDataFrame(then, columns), str(tmp_path / "index"), 2)
+    assert rows_of(indexing.audit_line_index(index, spark.createDataFrame(now, columns))) == [
+        (1, 2, 2, True),
+        (2, 3, 3, False),
+        (3, 0, 1, False),
+        (4, 1, 0, False),
+    ]
+
+
 def test_a_lookup_refuses_what_is_no_whole_line_index(spark, run, text_file, tmp_path):
     with pytest.raises(FileNotFoundError):
         indexing.look_up_term(spark, str(tmp_path / "missing"), "cat")
@@ -201,7 +229,8 @@ def test_weekly_loads_can_come_in_any_order_and_again(spark, awkward_corpus, tmp
     in_order.merge_weeks(lines)
     shuffled.merge_weeks(lines.where(lines.loaded_at >= corpora.at(7 * 24)))
     shuffled.merge_weeks(lines)
-    assert in_order.store.applied_loads()[:2] == ["week-2024-02-26", "week-2024-03-04"]
+    mondays = ["1967-02-13", "2024-02-26", "2024-03-04", "2024-03-11", "2024-04-01"]
+    assert in_order.store.applied_loads() == [f"week-{monday}" for monday in mondays]
     assert sorted(shuffled.store.applied_loads()) == in_order.store.applied_loads()
     assert rows_of(shuffled.counts()) == rows_of(in_order.counts())
 

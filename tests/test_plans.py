@@ -65,7 +65,8 @@ def test_repeated_join_shuffles_the_large_side_once(spark, skewed, no_broadcast)
 
 def test_numbering_a_heavy_group_equals_a_window(skewed, every_task):
     rows, order = skewed.dropna(), [F.desc("id")]
-    numbered = ranking.number_within(ranking.slice_by(rows, order), ["key"], order, "pos")
+    sliced = ranking.slice_by(rows, order)
+    numbered = ranking.number_within(sliced, ["key"], order, "pos", group_size=F.lit(1))
     group = Window.partitionBy("key")
     place, size = F.row_number().over(group.orderBy(*order)), F.count("*").over(group)
     assert rows_of(numbered, "id", "pos", "group_size") == rows_of(rows.select("id", place, size))
@@ -88,7 +89,7 @@ def test_top_k_cuts_groups_down_before_the_shuffle(skewed):
     assert rows_of(best.where("key = 0"), "rank", "id") == [(1, N_ROWS - 2), (2, N_ROWS - 4)]
 
 
-@pytest.mark.parametrize("block_bits", [(3,), (2, 3), (16, 16)])
+@pytest.mark.parametrize("block_bits", [1, 6, 16])
 def test_values_are_carried_across_any_blocks(spark, block_bits):
     rows = spark.range(-300, 300).select(
         (F.col("id") % 2).alias("file"),

@@ -81,6 +81,13 @@ def test_one_heavy_key_is_written_by_many_tasks(spark, tmp_path, every_task):
     assert stored.numbered("key", "pos").where("pos = id + 1").count() == 4000
 
 
+def test_even_equal_rows_are_written_by_many_tasks(spark, tmp_path, every_task):
+    copies = spark.range(4000, numPartitions=8).select(F.lit("same").alias("key"))
+    stored = SortedParts.write(copies, str(tmp_path / "parts"), 3, "key")
+    assert len(stored.rows().inputFiles()) > 4
+    assert rows_of(stored.numbered("part_no", "pos"), "pos") == [(n + 1,) for n in range(4000)]
+
+
 @pytest.fixture(scope="module")
 def small_index(spark, tmp_path_factory):
     texts = [(n, f"common {corpora.word(n % 40)}") for n in range(200)]

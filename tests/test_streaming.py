@@ -144,4 +144,4 @@ def test_a_stream_runs_from_the_command_line(spark, inbox, job_folder, awkward_c
     assert cli.main(command) == 1
     assert "--corpus" in capsys.readouterr().err
     assert cli.main([*command, "--corpus", awkward_corpus]) == 0
-    assert rows_of(spark.read.parquet(f"{job_folder}/alerts")) == [(10, 1, 0, "Silver!")]
+    assert rows_of(spark.read.parquet(f"{job_folder}/*/table=alerts")) == [(10, 1, 0, "Silver!")]

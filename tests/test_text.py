@@ -22,16 +22,20 @@ def lines_frame(spark, lines):
     return spark.createDataFrame(list(enumerate(lines)), "doc long, line string")
 
 
+def runs_of(line):
+    return text.word_runs(text.words(line))
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(texts=TEXTS)
 def test_text_functions_agree_with_plain_python(spark, texts):
-    cutters = [text.words, text.pieces, text.lines_of, text.term_counts, text.term_positions]
+    cutters = [text.words, text.pieces, text.lines_of, runs_of, text.term_positions]
     results = lines_frame(spark, texts).select("line", *[cut("line") for cut in cutters]).collect()
-    for source, words, pieces, lines, counts, positions in results:
+    for source, words, pieces, lines, runs, positions in results:
         assert words == plain.words(source)
         assert pieces == re.findall("[^ ]+", source or "")
         assert lines == [line.decode() for line in (source or "").encode().splitlines()]
-        assert [tuple(entry) for entry in counts] == sorted(Counter(words).items())
+        assert runs == [f"{word} " * n for word, n in sorted(Counter(words).items())]
         placed = sorted((place, entry.term) for entry in positions for place in entry.positions)
         assert placed == list(enumerate(words, 1))
 

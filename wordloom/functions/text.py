@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordloom.functions.arrays import summarise_runs, tally
+from wordloom.functions.arrays import summarise_runs
 
 WORD = "[a-z]+"
 LINE_ENDING = r"\r\n|\r|\n"
@@ -41,9 +41,13 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def term_counts(text: Column | str) -> Column:
-    """The bag of words of a text, as an array of (term, tf)."""
-    return tally(words(text), "term", "tf")
+def word_runs(sequence: Column | str) -> Column:
+    """Each distinct word of an array, written out as often as it occurs: ["a a ", "b "].
+
+    This is about twice as fast as `arrays.tally`, whose lambdas Spark does not compile.
+    """
+    in_order = F.concat(F.concat_ws(" ", F.sort_array(sequence)), F.lit(" "))
+    return F.regexp_extract_all(in_order, F.lit(r"([a-z]++ )\1*+"), 0)
 
 
 def term_positions(text: Column | str) -> Column:

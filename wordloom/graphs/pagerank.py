@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.plans.joins import repeated_join
+from wordloom.plans.joins import Lookup, repeated_join
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.matrices import gram
 from wordloom.plans.sizing import measure_bytes
 
-STEPS_PER_EXTRAPOLATION = 8
+STEPS_PER_EXTRAPOLATION = 10
 RIDGE = 1e-13
 
 
@@ -24,40 +24,44 @@ def pagerank(
 
     With probability `damping` the walker follows an edge, chosen in proportion to its `weight`.
     Otherwise, and always from a node without edges, it jumps to any node. `tolerance` is the
-    relative error allowed in each score. The edges are read twice, so pass stored ones.
+    relative error allowed in each score. The edges are read repeatedly, so pass stored ones.
 
     Jumps add the same amount to every node, and that amount only scales the solution. It is
     therefore held fixed, and a step needs no global sum.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    outgoing = edges.select(F.col("src").alias("node"), "weight")
-    nodes = materialize(
-        nodes.unionByName(outgoing, allowMissingColumns=True)
-        .groupBy("node")
-        .agg((damping / F.sum("weight")).alias("per_weight"))
-    )
+    numbers, links = _numbered(nodes, edges, damping)
     # A score's relative error is at most its last change times the mean length of the walks that
     # end there. Walks longer than this weigh less than the jumps to a single node.
-    longest_walk = (1 + math.log(max(nodes.count(), 1))) / (1 - damping)
+    longest_walk = (1 + math.log(max(numbers.count(), 1))) / (1 - damping)
     jump = 1 - damping
-    jumps, scores = nodes.withColumn("score", F.lit(jump)), nodes.withColumn("score", F.lit(1.0))
-
-    with repeated_join(edges, ["src"], measure_bytes(scores)) as along_edges:
-
-        def step(scores: DataFrame) -> DataFrame:
-            sent = along_edges(scores.selectExpr("node AS src", "score * per_weight AS sent"))
-            arrived = sent.selectExpr("dst", "NULL", "sent * weight")
-            summed = jumps.union(arrived).groupBy("node").agg(F.max("per_weight"), F.sum("score"))
-            return materialize(summed.toDF(*jumps.columns))
+    jumps, scores = (numbers.select("id", F.lit(value).alias("score")) for value in (jump, 1.0))
+    summed = F.sum("score").alias("score")
 
+    with repeated_join(links, ["id"], measure_bytes(scores)) as along_links:
         while True:
             trail = [scores]
             for _ in range(STEPS_PER_EXTRAPOLATION):
-                trail.append(step(trail[-1]))
+                arrived = along_links(trail[-1]).selectExpr("target", "score * chance")
+                trail.append(materialize(jumps.union(arrived).groupBy("id").agg(summed)))
             scores, total, change = _extrapolate(trail, jump)
             if total is None or change * longest_walk <= tolerance:
-                return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+                share = F.col("score") / F.lit(total)
+                return numbers.join(scores, "id").select("node", share.alias("score"))
+
+
+def _numbered(nodes: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """(node, id) and (id, target, chance): the graph on numbers, which are cheaper than names."""
+    outgoing = edges.select(F.col("src").alias("node"), "weight")
+    totals = nodes.unionByName(outgoing, allowMissingColumns=True).groupBy("node").sum("weight")
+    numbers = totals.toDF("node", "total").withColumn("id", F.monotonically_increasing_id())
+    known = Lookup(numbers, ["node"])
+    aimed = known.onto(edges.withColumnRenamed("dst", "node"))
+    links = known.onto(aimed.selectExpr("src AS node", "id AS target", "weight")).select(
+        "id", "target", (damping * F.col("weight") / F.col("total")).alias("chance")
+    )
+    return known.table.select("node", "id"), materialize(links)
 
 
 def _extrapolate(trail: Sequence[DataFrame], jump: float) -> tuple[DataFrame, float, float]:
@@ -69,11 +73,8 @@ def _extrapolate(trail: Sequence[DataFrame], jump: float) -> tuple[DataFrame, fl
     """
     numbered = [scores.withColumn("step", F.lit(i)) for i, scores in enumerate(trail)]
     in_order = ", ".join(f"max(if(step = {i}, score, NULL))" for i in range(len(trail)))
-    history = materialize(
-        reduce(DataFrame.unionByName, numbered)
-        .groupBy("node")
-        .agg(F.max("per_weight").alias("per_weight"), F.expr(f"array({in_order})").alias("trail"))
-    )
+    steps = reduce(DataFrame.union, numbered).repartition("id")
+    history = materialize(steps.groupBy("id").agg(F.expr(f"array({in_order})").alias("trail")))
     before = F.array_prepend(F.slice("trail", 1, len(trail) - 1), 0.0)
     after = F.array_prepend(F.slice("trail", 2, len(trail)), jump)
     size = F.greatest(F.element_at("trail", -1), F.lit(jump))
@@ -90,7 +91,7 @@ def _extrapolate(trail: Sequence[DataFrame], jump: float) -> tuple[DataFrame, fl
     use_blend = plain[0] is not None and blended[0] < plain[0]
     score = options[0 if use_blend else 1][0]
     _, total, change = blended if use_blend else plain
-    return history.select("node", "per_weight", score.alias("score")), total, change
+    return history.select("id", score.alias("score")), total, change
 
 
 def _steadiest_blend(products: np.ndarray) -> list[float]:

@@ -72,7 +72,8 @@ class EditableIndex:
         """The rows that a load of edits adds to each table of the store."""
         version = F.struct("edited_at", "edit_id").alias("version")
         new_text = F.when(~F.col("is_removal"), F.col("text")).alias("text")
-        known = self.edits.read("versions")
+        edited = edits.select("article_id").distinct()
+        known = lookup_join(self.edits.read("versions"), edited, ["article_id"], "semi")
         winners = materialize(
             edits.groupBy("article_id")
             .agg(F.max(F.struct(version, new_text)).alias("edit"))

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordloom.functions.text import words
 from wordloom.jobs.arguments import check_job
 from wordloom.operators import postings
 from wordloom.operators.lines import LINE_KEY
@@ -101,3 +103,20 @@ def look_up_term(spark: SparkSession, index_path: str, term: str) -> TermReport:
         postings=postings.with_histogram_heights(found),
         histogram=postings.tf_histogram(found).select("tf", "n_docs"),
     )
+
+
+def audit_line_index(index: StoredIndex, lines: DataFrame) -> DataFrame:
+    """(file_id, n_words, n_indexed, is_current): which files would have to be indexed anew.
+
+    Each occurrence of a word adds a hash of its term and place to its file's checksum, and each
+    posting takes tf of them away again. Only those sums are shuffled, not the postings.
+    """
+    occurrences = lines.select(F.explode(words("line")).alias("term"), *LINE_KEY)
+    counted = occurrences.withColumn("found", F.lit(1))
+    sides = counted.unionByName(index.postings(), allowMissingColumns=True).fillna(0)
+    mark = F.xxhash64("term", "byte_offset").cast("decimal(19)")
+    return sides.groupBy("file_id").agg(
+        F.sum("found").alias("n_words"),
+        F.sum("tf").alias("n_indexed"),
+        (F.sum(mark * (F.col("found") - F.col("tf"))) == 0).alias("is_current"),
+    )

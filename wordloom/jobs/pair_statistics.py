@@ -1,37 +1,56 @@
 """From a text file or folder to sorted files of `w1 TAB w2 TAB value` lines."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.jobs.arguments import check_job
 from wordloom.operators import bigrams
+from wordloom.sources.filesystem import stored_size
 from wordloom.sources.pair_files import write_pair_files
 from wordloom.sources.text_files import read_lines
 
+# Beyond this much input one part may be too much for one task, and parts become folders.
+SINGLE_FILE_PARTS_UP_TO_BYTES = 4 * 2**30
+
 
 def count_pairs(spark: SparkSession, parts: int, input_path: str, output_path: str) -> None:
     """Count each adjacent word pair, and deal the pairs evenly over the parts."""
-    check_job(spark, parts, input_path, output_path)
-    counts = bigrams.pair_counts(read_lines(spark, input_path))
-    write_pair_files(counts, "n", output_path, parts, keep_stripes_together=False)
+    job = _PairJob(bigrams.pair_counts, "n", keep_stripes_together=False)
+    job.run(spark, parts, input_path, output_path)
 
 
 def count_stripes(spark: SparkSession, parts: int, input_path: str, output_path: str) -> None:
     """Count each adjacent word pair, and keep all successors of a word together in one part."""
-    check_job(spark, parts, input_path, output_path)
-    write_pair_files(bigrams.pair_counts(read_lines(spark, input_path)), "n", output_path, parts)
+    _PairJob(bigrams.pair_counts, "n").run(spark, parts, input_path, output_path)
 
 
 def share_by_occurrences(
     spark: SparkSession, parts: int, input_path: str, output_path: str
 ) -> None:
     """Write each pair's share of all occurrences of its first word, line ends included."""
-    check_job(spark, parts, input_path, output_path)
-    shares = bigrams.relfreq_by_occurrences(read_lines(spark, input_path))
-    write_pair_files(shares, "rel_freq", output_path, parts)
+    _PairJob(bigrams.relfreq_by_occurrences, "rel_freq").run(spark, parts, input_path, output_path)
 
 
 def share_by_successors(spark: SparkSession, parts: int, input_path: str, output_path: str) -> None:
     """Write each pair's share of the pairs that start with the same word."""
-    check_job(spark, parts, input_path, output_path)
-    shares = bigrams.relfreq_by_successors(read_lines(spark, input_path))
-    write_pair_files(shares, "rel_freq", output_path, parts)
+    _PairJob(bigrams.relfreq_by_successors, "rel_freq").run(spark, parts, input_path, output_path)
+
+
+@dataclass(frozen=True)
+class _PairJob:
+    statistic: Callable[[DataFrame], DataFrame]
+    value: str
+    keep_stripes_together: bool = True
+
+    def run(self, spark: SparkSession, parts: int, input_path: str, output_path: str) -> None:
+        check_job(spark, parts, input_path, output_path)
+        write_pair_files(
+            self.statistic(read_lines(spark, input_path)),
+            self.value,
+            output_path,
+            parts,
+            self.keep_stripes_together,
+            parts_as_folders=stored_size(spark, input_path).n_bytes > SINGLE_FILE_PARTS_UP_TO_BYTES,
+        )

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.arrays import tally
-from wordloom.functions.text import words
+from wordloom.functions.text import word_runs, words
 from wordloom.models.stored import TableModel
+from wordloom.operators.postings import count_runs
 from wordloom.plans.joins import lookup_join
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import best_first, top_k
@@ -77,7 +77,7 @@ def accuracy(predictions: DataFrame) -> float | None:
 
 
 def _features(articles: DataFrame, *keep: str) -> DataFrame:
-    terms = tally(F.array_append("words", ANY_ARTICLE), "term", "tf")
-    return articles.withColumn("words", words("text")).select(
-        *keep, F.size("words").cast("long").alias("length"), F.inline(terms)
-    )
+    """(`keep`, length, term, tf) for each article's words, and for the term of any article."""
+    runs = F.array_append(word_runs("words"), f"{ANY_ARTICLE} ")
+    measured = articles.withColumn("words", words("text")).withColumn("length", F.size("words"))
+    return count_runs(measured, runs, [*keep, "length"])

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
-from wordloom.functions.text import term_counts, term_positions, words
+from wordloom.functions.text import term_positions, word_runs, words
 from wordloom.plans.joins import lookup_join, with_totals
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import SLICE, best_first, number_within, slice_by, top_k
@@ -14,7 +14,16 @@ from wordloom.plans.ranking import SLICE, best_first, number_within, slice_by, t
 
 def term_frequencies(documents: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
     """(term, `key`, tf) for a table with one row per document. It needs no shuffle."""
-    return documents.select(*key, F.inline(term_counts(text))).select("term", *key, "tf")
+    return count_runs(documents, word_runs(words(text)), key)
+
+
+def count_runs(rows: DataFrame, runs: Column, keep: Sequence[str]) -> DataFrame:
+    """(term, `keep`, tf) for each row and each of its `word_runs`."""
+    return (
+        rows.select(*keep, F.explode(runs).alias("run"))
+        .withColumn("term", F.substring_index("run", " ", 1))
+        .select("term", *keep, F.expr("octet_length(run) div (octet_length(term) + 1) AS tf"))
+    )
 
 
 def positional_postings(documents: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
@@ -25,13 +34,8 @@ def positional_postings(documents: DataFrame, key: Sequence[str], text: str = "t
 
 def multi_line_postings(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     """(term, `key`, tf, n_lines) for documents that consist of all lines with the same key."""
-    return merge_postings(term_frequencies(lines, key, "line").withColumn("n_lines", F.lit(1)), key)
-
-
-def merge_postings(postings: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add up tf and n_lines of the postings that have the same term and document."""
-    grouped = postings.groupBy("term", *key)
-    return grouped.agg(F.sum("tf").alias("tf"), F.sum("n_lines").alias("n_lines"))
+    grouped = term_frequencies(lines, key, "line").groupBy("term", *key)
+    return grouped.agg(F.sum("tf").alias("tf"), F.count("*").alias("n_lines"))
 
 
 def document_frequencies(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,8 +70,8 @@ def inverted_index(
     slices before they are tokenised, which is cheaper than sorting all their postings.
     """
     sliced = slice_by(documents.select(*key, text), key)
-    blocks = _into_blocks(term_frequencies(sliced, [*key, SLICE], text), key, block_size)
-    return blocks.withColumnRenamed("n_docs", "df")
+    postings = term_frequencies(sliced, [*key, SLICE], text)
+    return _into_blocks(postings, key, block_size, df=F.lit(1))
 
 
 def named_inverted_index(named_lines: DataFrame, block_size: int = 1024) -> DataFrame:
@@ -77,12 +81,9 @@ def named_inverted_index(named_lines: DataFrame, block_size: int = 1024) -> Data
     it can exceed n_docs, the length of the whole list.
     """
     postings = slice_by(multi_line_postings(named_lines, ["doc_name"]), ["doc_name", "term"])
-    line_counts = postings.groupBy("term").agg(F.sum("n_lines").alias("df"))
-    blocks = _into_blocks(postings, ["doc_name"], block_size)
+    blocks = _into_blocks(postings, ["doc_name"], block_size, df=F.col("n_lines"), n_docs=F.lit(1))
     first_pos = F.col("block_no") * block_size + 1
-    return lookup_join(blocks, line_counts, ["term"], load="df").select(
-        "term", "df", "n_docs", first_pos.alias("first_pos"), "postings"
-    )
+    return blocks.select("term", "df", "n_docs", first_pos.alias("first_pos"), "postings")
 
 
 def with_skip_data(blocks: DataFrame) -> DataFrame:
@@ -115,13 +116,12 @@ def characteristic_terms(postings: DataFrame, key: str, k: int = 10) -> DataFram
     return top_k(scored, [key], [best_first("score", 8), "term"], k)
 
 
-def _into_blocks(sliced: DataFrame, key: Sequence[str], block_size: int) -> DataFrame:
+def _into_blocks(
+    sliced: DataFrame, key: Sequence[str], block_size: int, **term_sums: Column
+) -> DataFrame:
     require_positive("block_size", block_size)
     return (
-        number_within(sliced, ["term"], key, "pos")
-        .groupBy("term", F.expr(f"(pos - 1) div {block_size}").alias("block_no"))
-        .agg(
-            F.max("group_size").alias("n_docs"),
-            F.sort_array(F.collect_list(F.struct(*key, "tf"))).alias("postings"),
-        )
+        number_within(sliced, ["term"], key, "pos", **term_sums)
+        .groupBy("term", F.expr(f"(pos - 1) div {block_size}").alias("block_no"), *term_sums)
+        .agg(F.sort_array(F.collect_list(F.struct(*key, "tf"))).alias("postings"))
     )

@@ -1,12 +1,14 @@
 """Answering whole tables of searches, given as (search_id, wanted, unwanted)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.functions.arrays import tally
-from wordloom.functions.text import words
+from wordloom.functions.text import word_runs, words
 from wordloom.operators.lines import LINE_KEY, distinct_lines, tokenize
 from wordloom.operators.phrases import find_phrases
+from wordloom.operators.postings import count_runs, term_frequencies
 from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import best_first, top_k
@@ -22,7 +24,7 @@ def parse_searches(searches: DataFrame) -> DataFrame:
     return parsed.where(F.size("wanted") > 0)
 
 
-def boolean_matches(postings: DataFrame, searches: DataFrame, key: str) -> DataFrame:
+def boolean_matches(postings: DataFrame, searches: DataFrame, key: Sequence[str]) -> DataFrame:
     """(search_id, `key`, n_hits) for the documents with all wanted words and no unwanted one."""
     conditions = (
         parse_searches(searches)
@@ -37,26 +39,42 @@ def boolean_matches(postings: DataFrame, searches: DataFrame, key: str) -> DataF
     satisfied = F.bool_and("is_wanted") & (F.count("*") == F.max("n_wanted"))
     return (
         lookup_join(postings, conditions, ["term"])
-        .groupBy("search_id", key)
+        .groupBy("search_id", *key)
         .agg(F.sum("tf").alias("n_hits"), satisfied.alias("satisfied"))
         .where("satisfied")
         .drop("satisfied")
     )
 
 
-def satisfying_lines(lines: DataFrame, searches: DataFrame) -> DataFrame:
-    """The lines that satisfy each search, found without an index or an aggregation.
+class StandingSearches:
+    """Searches that are prepared once and then held against one table of lines after another."""
 
-    A search is tried only on lines with its longest wanted word, which tends to be its rarest.
-    `lines` may be a stream.
-    """
-    by_length = F.transform("wanted", lambda w: F.struct(F.length(w), w.alias("word")))
-    triggers = parse_searches(searches).withColumn("trigger", F.array_max(by_length)["word"])
-    held = lines.withColumn("held", F.array_distinct(words("line")))
-    tried = lookup_join(held.withColumn("trigger", F.explode_outer("held")), triggers, ["trigger"])
-    has_all = F.size(F.array_except("wanted", "held")) == 0
-    satisfied = tried.where(has_all & ~F.arrays_overlap("unwanted", "held"))
-    return satisfied.select("search_id", *lines.columns)
+    def __init__(self, searches: DataFrame):
+        by_length = F.transform("wanted", lambda word: F.struct(F.length(word), word.alias("word")))
+        triggers = parse_searches(searches).withColumn("trigger", F.array_max(by_length)["word"])
+        self._searches = searches
+        self._triggers = Lookup(triggers, ["trigger"])
+
+    @property
+    def need_no_shuffle(self) -> bool:
+        """Whether each line is matched where it lies, so that the lines may be a stream."""
+        return self._triggers.is_small
+
+    def satisfying(self, lines: DataFrame) -> DataFrame:
+        """(search_id, all columns of `lines`) for each search and each line that satisfies it.
+
+        A search is tried only on lines with its longest wanted word, which tends to be its
+        rarest. Searches that are too many to broadcast are answered from the lines' postings.
+        """
+        if not self.need_no_shuffle:
+            postings = term_frequencies(lines, LINE_KEY, "line")
+            found = boolean_matches(postings, self._searches, LINE_KEY).join(lines, list(LINE_KEY))
+            return found.select("search_id", *lines.columns)
+        held = lines.withColumn("held", F.array_distinct(words("line")))
+        tried = self._triggers.onto(held.withColumn("trigger", F.explode_outer("held")))
+        has_all = F.size(F.array_except("wanted", "held")) == 0
+        found = tried.where(has_all & ~F.arrays_overlap("unwanted", "held"))
+        return found.select("search_id", *lines.columns)
 
 
 def phrase_matches(lines: DataFrame, searches: DataFrame) -> DataFrame:
@@ -71,6 +89,48 @@ def phrase_matches(lines: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def proximity_matches(positional: DataFrame, searches: DataFrame, key: str) -> DataFrame:
+    """(search_id, `key`, span) for the documents with all wanted words, from positional postings.
+
+    The span is the length in words of the shortest stretch that holds them all, in any order.
+    """
+    wanted = parse_searches(searches).select(
+        "search_id", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("term")
+    )
+    # An occurrence stands for its term until the term's next one. A stretch that starts just
+    # after it must therefore reach that far, and at least to the first occurrence of every term.
+    steps = F.arrays_zip("positions", F.slice("positions", 2, F.size("positions")))
+    complete = (
+        lookup_join(positional, wanted, ["term"])
+        .groupBy("search_id", key, "n_wanted")
+        .agg(
+            F.count("*").alias("n_found"),
+            F.max(F.col("positions")[0]).alias("first_reach"),
+            F.flatten(F.collect_list(steps)).alias("steps"),
+        )
+        .where(F.col("n_found") == F.col("n_wanted"))
+        .select("*", F.inline("steps").alias("start", "next"))
+        .drop("steps")
+    )
+    in_order = Window.partitionBy("search_id", key, "n_wanted").orderBy("start")
+    passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.greatest("first_reach", F.max("next").over(passed))
+    is_possible = F.count_if(F.col("next").isNull()).over(passed) == 0
+    stretches = complete.withColumn("span", F.when(is_possible, reach - F.col("start") + 1))
+    return stretches.groupBy("search_id", key).agg(F.min("span").alias("span"))
+
+
+def densest_postings(blocks: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """Each requested term's `k` postings of highest tf, from line index blocks with skip data.
+
+    They must lie in the term's `k` blocks of highest max_tf, so no other block is unpacked.
+    """
+    asked = lookup_join(blocks, requests.select("term").distinct(), ["term"], "semi")
+    opened = top_k(asked, ["term"], [F.desc("max_tf"), "block_no"], k)
+    postings = opened.select("term", F.inline("postings"))
+    return top_k(postings, ["term"], [F.desc("tf"), *LINE_KEY], k)
+
+
 def bm25_ranking(
     documents: DataFrame,
     searches: DataFrame,
@@ -82,12 +142,12 @@ def bm25_ranking(
     """The `k` documents of highest BM25 score for each search; `unwanted` plays no part."""
     wanted = parse_searches(searches).select("search_id", F.explode("wanted").alias("term"))
     asked = Lookup(wanted, ["term"])
-    bags = documents.select(key, words("text").alias("words")).select(
-        key,
-        F.size("words").alias("length"),
-        F.posexplode(tally(F.col("words"), "term", "tf")).alias("place", "entry"),
+    measured = documents.withColumn("words", words("text")).withColumns(
+        {"length": F.size("words"), "first_word": F.get("words", 0)}
+    )
+    postings = count_runs(measured, word_runs("words"), [key, "length", "first_word"]).select(
+        "term", key, "length", "tf", (F.col("term") == F.col("first_word")).alias("is_first")
     )
-    postings = bags.select(key, "length", (F.col("place") == 0).alias("is_first"), "entry.*")
     # One pass over the text keeps the postings that are asked for, and one posting of every
     # document, from which the statistics of the collection follow.
     flagged = asked.table.select("term", F.lit(True).alias("is_asked")).distinct()

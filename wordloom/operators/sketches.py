@@ -9,6 +9,7 @@ from wordloom.functions.calendar import utc_day
 from wordloom.functions.text import words
 from wordloom.operators.lines import tokenize
 from wordloom.operators.postings import document_frequencies
+from wordloom.plans.lineage import summary
 
 # Sketches of single tasks are merged in this many lanes first, so that no task merges them all.
 MERGE_LANES = 64
@@ -40,16 +41,26 @@ def daily_vocabulary_sketches(lines: DataFrame) -> DataFrame:
 def vocabulary_growth(sketches: DataFrame) -> DataFrame:
     """Estimated distinct words and pairs of each day, and of all days up to it.
 
-    The running union is one window over the sketches, which number one per calendar day.
+    The running union is taken year by year, each year starting from the unions of those before.
     """
-    to_date = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, 0)
-    return sketches.select(
+    days = sketches.withColumn("year", F.year("load_day"))
+    last_year = summary(days, year=F.max("year")).year or 0
+    earlier_years = (
+        days.where(F.col("year") < last_year)
+        .groupBy("year")
+        .agg(F.hll_union_agg("terms").alias("terms"), F.hll_union_agg("pairs").alias("pairs"))
+        .withColumn("year", F.explode(F.sequence(F.col("year") + 1, F.lit(last_year))))
+    )
+    in_year = Window.partitionBy("year").orderBy(F.asc_nulls_first("load_day"))
+    to_date = in_year.rowsBetween(Window.unboundedPreceding, 0)
+    sizes = days.unionByName(earlier_years, allowMissingColumns=True).select(
         "load_day",
         F.hll_sketch_estimate("terms").alias("n_terms"),
         F.hll_sketch_estimate("pairs").alias("n_pairs"),
         F.hll_sketch_estimate(F.hll_union_agg("terms").over(to_date)).alias("n_terms_to_date"),
         F.hll_sketch_estimate(F.hll_union_agg("pairs").over(to_date)).alias("n_pairs_to_date"),
     )
+    return sizes.where(F.col("load_day").isNotNull())
 
 
 def frequent_pairs(lines: DataFrame, one_in: int = 2000) -> DataFrame:

@@ -36,16 +36,22 @@ def corrections(dictionary: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
     term, gap = F.col("term"), F.col("gap")
+    # Patterns cost the square of a word's length; none is needed beyond the other side's reach.
+    longest = min(summary(side, n=F.max(F.length(term))).n or 0 for side in (dictionary, missed))
+    in_reach = F.length(term) <= longest + 1
     gaps = F.explode(F.sequence(F.lit(0), F.length(term))).alias("gap")
     shortened = F.overlay(term, F.lit(""), gap + 1, 1)
     replaced, inserted, deleted = _pattern(shortened, gap), _pattern(term, gap), _pattern(shortened)
-    typed = missed.select(term, gaps).select(
-        term, F.explode(F.array(replaced, inserted, deleted)).alias("pattern")
+    typed = (
+        missed.where(in_reach)
+        .select(term, gaps)
+        .select(term, F.explode(F.array(replaced, inserted, deleted)).alias("pattern"))
     )
-    known = dictionary.select("*", gaps).select(
-        F.when(gap < F.length(term), replaced).otherwise(_pattern(term)).alias("pattern"),
-        term.alias("suggestion"),
-        "df",
+    fitting = F.when(gap < F.length(term), replaced).otherwise(_pattern(term))
+    known = (
+        dictionary.where(in_reach)
+        .select("*", gaps)
+        .select(fitting.alias("pattern"), term.alias("suggestion"), "df")
     )
     # Patterns are joined by their hash, so a match is confirmed on the words themselves.
     close = lookup_join(known, typed, ["pattern"]).where(F.levenshtein(term, "suggestion", 1) == 1)

@@ -1,15 +1,16 @@
 """Carrying the latest value forward through groups that are too long for one window."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.plans.lineage import materialize
+from wordloom.plans.sizing import gather_by
 
-# Positions are gathered into blocks of 2^16, and those into blocks of 2^16 again. For byte
-# offsets no window then sees more than 65,536 rows, up to files of 256 TiB.
-BLOCK_BITS = (16, 16)
+# A block spans 2^16 positions and a region 2^16 blocks. With byte offsets as positions, no window
+# then sees more than 65,536 rows, up to files of 256 TiB.
+BLOCK_BITS = 16
 
 
 def carry_forward(
@@ -17,42 +18,49 @@ def carry_forward(
     group: str,
     position: str,
     columns: Mapping[str, str],
-    block_bits: Sequence[int] = BLOCK_BITS,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Give each row the last non-null values that earlier rows of its group have.
 
     `columns` maps each new column to the one whose values it carries. `position` is an integer
-    that is unique within a group. Values are carried within blocks of neighbouring positions;
-    what enters a block is found by carrying the blocks' own last values in the same way. The
-    rows themselves are shuffled once.
+    that is unique within a group. Values are carried within blocks of neighbouring positions.
+    What enters a block is found by carrying the blocks' last values within regions of blocks,
+    and what enters a region by carrying those of the regions. The rows are shuffled once.
     """
-    if not block_bits:
-        return _carry_within(rows, [group], position, columns)
-
-    blocked = rows.withColumn("_block", F.shiftright(position, block_bits[0]))
-    last_values = [
-        F.max_by(source, F.when(F.col(source).isNotNull(), F.col(position))).alias(f"_last_{name}")
-        for name, source in columns.items()
-    ]
-    blocks = blocked.groupBy(group, F.col("_block").alias("_place")).agg(*last_values)
-    entering = {f"_into_{name}": f"_last_{name}" for name in columns}
-    if len(block_bits) > 1:
-        blocks = materialize(blocks)
-    blocks = carry_forward(blocks, group, "_place", entering, block_bits[1:])
-    blocks = blocks.select(group, F.col("_place").alias("_block"), *entering)
-
-    joined = blocked.join(blocks.hint("shuffle_hash"), [group, "_block"])
-    carried = _carry_within(joined, [group, "_block"], position, columns)
-    return carried.select(
-        *rows.columns, *[F.coalesce(name, f"_into_{name}").alias(name) for name in columns]
-    )
-
-
-def _carry_within(
-    rows: DataFrame, groups: Sequence[str], position: str, columns: Mapping[str, str]
+    block, region = [group, "_block"], [group, "_region"]
+    blocked = rows.withColumns({name: F.col(source) for name, source in columns.items()})
+    blocked = blocked.withColumn("_block", F.shiftright(position, block_bits))
+    blocks = materialize(_last_values(blocked, block, position, columns))
+    blocks = blocks.withColumn("_region", F.shiftright("_block", block_bits))
+    regions = _last_values(blocks, region, "_block", columns)
+
+    into_regions = _shift(regions, [group], "_region", columns)
+    into_blocks = _shift(blocks, region, "_block", columns, into_regions)
+    carried = _shift(gather_by(blocked, *block), block, position, columns, into_blocks)
+    return carried.select(*rows.columns, *columns)
+
+
+def _last_values(
+    rows: DataFrame, keys: list[str], position: str, names: Collection[str]
+) -> DataFrame:
+    def last(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(position))).alias(name)
+
+    return rows.groupBy(*keys).agg(*map(last, names))
+
+
+def _shift(
+    rows: DataFrame,
+    keys: list[str],
+    position: str,
+    names: Collection[str],
+    entering: DataFrame | None = None,
 ) -> DataFrame:
-    ordered = Window.partitionBy(*groups).orderBy(position)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {name: F.last(source, ignorenulls=True).over(earlier) for name, source in columns.items()}
-    )
+    """Replace values by the last earlier one under the same keys, or else the entering one."""
+    earlier = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    values = {name: F.last(name, ignorenulls=True).over(earlier) for name in names}
+    if entering is None:
+        return rows.withColumns(values)
+    seeds = entering.select(*keys, F.struct(*names).alias("_entering")).hint("shuffle_hash")
+    seeded = {name: F.coalesce(value, F.col("_entering")[name]) for name, value in values.items()}
+    return rows.join(seeds, keys).withColumns(seeded).drop("_entering")

@@ -39,9 +39,6 @@ class Lookup:
         """The result of `rows.join(table, keys, how)`; `how` is inner, left, semi or anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if rows.isStreaming:
-            # The keys of a stream cannot be counted ahead; the batch size bounds their weight.
-            return rows.join(self.table.hint("merge"), self.keys, how)
         if self.load:
             loads = self.table.select(_route(self.keys), F.col(self.load).alias("_load"))
         else:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
 from wordloom.plans.lineage import materialize
+from wordloom.plans.sizing import shuffle_partitions
 
 SLICE = "_slice"
 Order = Sequence[Column | str]
@@ -40,30 +41,34 @@ def slice_by(rows: DataFrame, order: Order) -> DataFrame:
 
     The bounds of the slices are sampled, so the result is materialised to keep them fixed.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_offsets(sliced: DataFrame, groups: Sequence[str], *extras: Column) -> DataFrame:
-    """For each group and slice: the group's rows in earlier slices and in all slices."""
-    group = Window.partitionBy(*groups)
+def slice_offsets(sliced: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
+    """For each group and slice: some aggregates, and the group's rows in earlier slices."""
+    so_far = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.groupBy(*groups, SLICE)
-        .agg(F.count("*").alias("_rows"), *extras)
-        .withColumn("_rows_before", F.sum("_rows").over(group.orderBy(SLICE)) - F.col("_rows"))
-        .withColumn("group_size", F.sum("_rows").over(group))
+        .agg(F.count("*").alias("_rows"), *aggregates)
+        .withColumn("_rows_before", F.sum("_rows").over(so_far) - F.col("_rows"))
         .drop("_rows")
     )
 
 
-def number_within(sliced: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each (non-null) group from 1, and add the `group_size`.
+def number_within(
+    sliced: DataFrame, groups: Sequence[str], order: Order, name: str, **sums: Column
+) -> DataFrame:
+    """Number the rows of each (non-null) group from 1, and add `sums` over the whole group.
 
     The rows must carry the slices that `slice_by` gave them, or the rows they derive from, for
     the same order. The join and the window share one shuffle.
     """
+    offsets = slice_offsets(sliced, groups, *[F.sum(v).alias(k) for k, v in sums.items()])
+    offsets = offsets.withColumns({k: F.sum(k).over(Window.partitionBy(*groups)) for k in sums})
     in_slice = F.row_number().over(Window.partitionBy(*groups, SLICE).orderBy(*order))
     return (
-        sliced.join(slice_offsets(sliced, groups).hint("shuffle_hash"), [*groups, SLICE])
+        sliced.join(offsets.hint("shuffle_hash"), [*groups, SLICE])
         .withColumn(name, F.col("_rows_before") + in_slice)
         .drop(SLICE, "_rows_before")
     )

@@ -14,15 +14,16 @@ SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def gather_by(rows: DataFrame, key: str) -> DataFrame:
+def gather_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows of each (light) key together, ahead of work that multiplies them.
 
     The number of tasks is fixed, because Spark would choose it from the rows' present size.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -74,6 +74,18 @@ SHARE_OF_SUCCESSORS_SQL = f"""
 SELECT w1, w2, n / sum(n) OVER (PARTITION BY w1) AS rel_freq FROM {sql.PAIR_COUNTS}"""
 
 
+def next_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair's count and both of its next-word frequencies, from one pass over the lines."""
+    lines = read_text_table(spark, folder, "text_lines")
+    return bigrams.next_word_frequencies(bigrams.transition_counts(lines))
+
+
+NEXT_WORD_FREQUENCIES_SQL = f"""
+SELECT w1, w2, p.n, p.n / w.n AS by_occurrences,
+       p.n / sum(p.n) OVER (PARTITION BY w1) AS by_successors
+FROM {sql.PAIR_COUNTS} p JOIN {sql.WORD_COUNTS} w ON term = w1"""
+
+
 def line_stripes(spark: SparkSession, folder: str) -> DataFrame:
     """For each line and word, the word's successors in that line with their counts."""
     lines = distinct_lines(read_table(spark, folder, "text_lines"))

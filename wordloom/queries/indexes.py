@@ -7,6 +7,7 @@ from wordloom.jobs import indexing, segments
 from wordloom.jobs.editable_index import editable_term_index
 from wordloom.operators import postings
 from wordloom.operators.lines import LINE_KEY, distinct_lines
+from wordloom.operators.search import densest_postings
 from wordloom.queries import sql
 from wordloom.sources.filesystem import scratch_folder
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
@@ -18,6 +19,7 @@ from wordloom.sources.text_files import write_files
 
 # A Parquet part is a folder of any number of files, so this does not limit the parallelism.
 INDEX_PARTS = 4
+BLOCK_SIZE = 128
 
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,13 +149,9 @@ SELECT term, article_id, count(*) AS tf, list(pos ORDER BY pos) AS positions
 FROM {sql.words_in("articles", "text")} GROUP BY ALL"""
 
 
-def posting_blocks(spark: SparkSession, folder: str, block_size: int = 128) -> DataFrame:
+def posting_blocks(spark: SparkSession, folder: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Store the line index in bounded blocks, and return the skip data of every block."""
-    lines = distinct_lines(read_table(spark, folder, "text_lines"))
-    blocks = postings.with_skip_data(postings.inverted_index(lines, LINE_KEY, "line", block_size))
-    path = f"{scratch_folder(spark, 'posting-blocks')}/index"
-    stored = SortedParts.write(blocks, path, INDEX_PARTS, "term", ["block_no"])
-    return stored.rows().drop("postings")
+    return _store_blocks(spark, folder, block_size).drop("postings")
 
 
 SKIP_DATA_SQL = f"""
@@ -166,6 +164,29 @@ FROM (SELECT *, row_number() OVER (PARTITION BY term ORDER BY file_id, byte_offs
 GROUP BY ALL"""
 
 
+def densest_lines(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The lines that hold each looked-up term most often, found through the blocks' skip data."""
+    requests = read_table(spark, folder, "term_lookups")
+    return densest_postings(_store_blocks(spark, folder, BLOCK_SIZE), requests, k)
+
+
+DENSEST_LINES_SQL = f"""
+SELECT term, file_id, byte_offset, tf,
+       row_number() OVER (PARTITION BY term ORDER BY tf DESC, file_id, byte_offset) AS rank
+FROM ({REQUESTED_POSTINGS_SQL}) QUALIFY rank <= 10"""
+
+
+def line_index_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the line index, then check it against the text, file by file, by checksums."""
+    index = StoredIndex(spark, _store_line_index(spark, folder), LINE_POSTINGS)
+    return indexing.audit_line_index(index, distinct_lines(read_table(spark, folder, "text_lines")))
+
+
+INDEXED_WORDS_PER_FILE_SQL = f"""
+SELECT file_id, count(*) AS n_words, count(*) AS n_indexed, true AS is_current
+FROM {sql.words_in(sql.DISTINCT_LINES)} GROUP BY ALL"""
+
+
 def index_segment_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Index the named documents day by day, then merge the stored segments into one index."""
     scratch = scratch_folder(spark, "segments")
@@ -201,3 +222,10 @@ def _store_line_index(spark: SparkSession, folder: str) -> str:
     path = f"{scratch_folder(spark, 'line-index')}/index"
     indexing.index_lines(distinct_lines(read_table(spark, folder, "text_lines")), path, INDEX_PARTS)
     return path
+
+
+def _store_blocks(spark: SparkSession, folder: str, block_size: int) -> DataFrame:
+    lines = distinct_lines(read_table(spark, folder, "text_lines"))
+    blocks = postings.with_skip_data(postings.inverted_index(lines, LINE_KEY, "line", block_size))
+    path = f"{scratch_folder(spark, 'posting-blocks')}/index"
+    return SortedParts.write(blocks, path, INDEX_PARTS, "term", ["block_no"]).rows()

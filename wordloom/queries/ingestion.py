@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.jobs.articles import load_articles
 from wordloom.operators import lines, sections
+from wordloom.operators.dumps import STANDARD_ENVELOPE, Envelope
 from wordloom.operators.lines import LINE_KEY
+from wordloom.operators.sections import STANDARD_HEADERS, HeaderFormat
 from wordloom.queries import sql
 from wordloom.sources.file_ranges import list_files, number_files
 from wordloom.sources.filesystem import scratch_folder
@@ -35,21 +37,26 @@ def scan_line_offsets(spark: SparkSession, folder: str) -> DataFrame:
 LINE_OFFSETS_SQL = f"SELECT * FROM {sql.FILE_LINES}"
 
 
-def load_article_dumps(spark: SparkSession, folder: str) -> DataFrame:
+def load_article_dumps(
+    spark: SparkSession, folder: str, envelope: Envelope = STANDARD_ENVELOPE, strict: bool = False
+) -> DataFrame:
     """Parse all dump shards into one stored table, in which malformed lines are set aside."""
     dumps = read_table(spark, folder, "dump_lines").drop("loaded_at")
-    loaded = load_articles(dumps, f"{scratch_folder(spark, 'dumps')}/articles")
+    loaded = load_articles(dumps, f"{scratch_folder(spark, 'dumps')}/articles", envelope, strict)
     return loaded.select("shard_id", "line_no", "status", "title", "text")
 
 
 PARSED_DUMPS_SQL = f"SELECT * FROM {sql.PARSED_DUMPS}"
 
 
-def assign_sections(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every line with the document that its latest header names."""
+def assign_sections(
+    spark: SparkSession, folder: str, headers: HeaderFormat = STANDARD_HEADERS, strict: bool = False
+) -> DataFrame:
+    """Label every line with the document that its latest header names; set short headers aside."""
     rows = read_table(spark, folder, "section_lines").select(*LINE_KEY, "line")
-    sections.short_headers(rows).write.parquet(f"{scratch_folder(spark, 'sections')}/quarantine")
-    return sections.assign_sections(rows).select(*LINE_KEY, "doc_name", "line")
+    short = sections.short_headers(rows, headers, strict)
+    short.write.parquet(f"{scratch_folder(spark, 'sections')}/quarantine")
+    return sections.assign_sections(rows, headers).select(*LINE_KEY, "doc_name", "line")
 
 
 NAMED_LINES_SQL = f"SELECT * FROM {sql.NAMED_LINES}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.jobs.indexing import index_lines
 from wordloom.operators.keywords import KeywordLists
 from wordloom.operators.lines import distinct_lines
-from wordloom.queries import sql
+from wordloom.queries import bigrams, sql
 from wordloom.queries.indexes import INDEX_PARTS
 from wordloom.sources.filesystem import scratch_folder
 from wordloom.sources.tables import read_table
@@ -26,10 +26,7 @@ def stream_bigram_relfreq(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(spark, folder, NextWordFrequencies)
 
 
-NEXT_WORD_FREQUENCIES_SQL = f"""
-SELECT w1, w2, p.n, p.n / w.n AS by_occurrences,
-       p.n / sum(p.n) OVER (PARTITION BY w1) AS by_successors
-FROM {sql.PAIR_COUNTS} p JOIN {sql.WORD_COUNTS} w ON term = w1"""
+NEXT_WORD_FREQUENCIES_SQL = bigrams.NEXT_WORD_FREQUENCIES_SQL
 
 
 def stream_line_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs leave a checkpoint per step; Spark drops those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams that ignore redeliveries remember every key, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Small shuffles of text are followed by much work, so they should still use many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

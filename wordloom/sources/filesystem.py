@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,11 @@ from wordloom.plans.lineage import shared_folder
 COMPLETE_MARKER = "_SUCCESS"
 
 
+class StoredSize(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _resolve(spark, path)
@@ -34,11 +40,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def stored_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their bytes."""
-    filesystem, location = _resolve(spark, path)
-    content = filesystem.getContentSummary(location)
-    return content.getFileCount(), content.getLength()
+def stored_size(spark: SparkSession, pattern: str) -> StoredSize:
+    """The files at or below a path or glob pattern, and their bytes."""
+    filesystem, location = _resolve(spark, pattern)
+    matches = filesystem.globStatus(location) or []
+    contents = [filesystem.getContentSummary(match.getPath()) for match in matches]
+    return StoredSize(sum(c.getFileCount() for c in contents), sum(c.getLength() for c in contents))
 
 
 def write_small_file(spark: SparkSession, path: str, content: str = "") -> None:

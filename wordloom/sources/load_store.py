@@ -57,7 +57,7 @@ class LoadStore:
 
     def applied_loads(self) -> list[str]:
         """The names of the loads in the store, oldest first."""
-        return [LOAD_FOLDER.fullmatch(folder)[2] for folder in self._folders()]
+        return [_load_name(folder) for folder in self._folders()]
 
     def apply(self, load: str, changes: Callable[[], Mapping[str, DataFrame]]) -> bool:
         """Add the rows that `changes` gives for each table, unless the load is applied already.
@@ -66,9 +66,9 @@ class LoadStore:
         """
         if not re.fullmatch(LOAD_NAME, load):
             raise ValueError(f"a load's name may hold only letters, digits and _.-, not {load!r}")
-        if load in self.applied_loads():
-            return False
         folders = self._folders()
+        if load in map(_load_name, folders):
+            return False
         number = len(folders) + 1
         absorbed = _covering(folders, after=number - _span(number))
         added = changes()
@@ -127,6 +127,10 @@ def adding(keys: Sequence[str], count: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+def _load_name(folder: str) -> str:
+    return folder.partition("_")[2]
+
+
 def _span(number: int) -> int:
     """How many loads the folder of this number stands for: its own and those it absorbed."""
     span = 1

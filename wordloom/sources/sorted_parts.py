@@ -40,12 +40,9 @@ class SortedParts:
         cls, rows: DataFrame, path: str, parts: int, key: str, then_by: Sequence[str] = ()
     ) -> "SortedParts":
         """Store the rows in `parts` parts chosen by `key`, sorted by `key` and `then_by`."""
-        require_positive("parts", parts)
         spark = rows.sparkSession
-        order = [PART, key, *then_by]
-        placed = rows.withColumn(PART, _part_of(F.col(key), parts))
+        writer = in_part_order(rows, parts, [key], then_by).write
         with filesystem.publishing(spark, path) as draft:
-            writer = placed.repartitionByRange(*order).sortWithinPartitions(*order).write
             # With one file per task and part, the task number in a file's name gives its place.
             writer.option("maxRecordsPerFile", 0).partitionBy(PART).parquet(draft)
             layout = {
@@ -66,7 +63,7 @@ class SortedParts:
         kind = self.schema[self.key].dataType
         wanted = self._stored.where(F.col(self.key).isin(*keys))
         if len(keys) < self.parts:
-            parts = [_part_of(F.lit(key).cast(kind), self.parts) for key in keys]
+            parts = [_part_of([F.lit(key).cast(kind)], self.parts) for key in keys]
             wanted = wanted.where(F.col(PART).isin(*parts))
         return wanted.drop(PART)
 
@@ -84,6 +81,17 @@ class SortedParts:
         )
 
 
+def in_part_order(
+    rows: DataFrame, parts: int, keys: Sequence[str], then_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add `part_no`, and sort by it, `keys` and `then_by` in ranges of even size."""
+    require_positive("parts", parts)
+    order = [PART, *keys, *then_by]
+    # The task that a row comes from tells equal rows apart, so even those can span ranges.
+    placed = rows.withColumns({PART: _part_of(keys, parts), "_origin": F.spark_partition_id()})
+    return placed.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+
+
 def write_text_parts(
     rows: DataFrame,
     record: Column,
@@ -104,5 +112,5 @@ def write_text_parts(
         filesystem.write_small_file(spark, f"{folder}/part-{empty:05d}.txt")
 
 
-def _part_of(key: Column, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+def _part_of(keys: Sequence[Column | str], parts: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")

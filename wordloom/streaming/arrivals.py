@@ -1,7 +1,10 @@
 """Folders in which Parquet files arrive."""
 
 import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,23 @@ def read_arrivals(
     return reader.parquet(inbox)
 
 
+def first_deliveries(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows of a stream whose key has arrived before, however long ago.
+
+    Spark's state store keeps every key. It is reached by a shuffle that nothing is combined
+    before, so each task first thins out its own copies; a flood of them then loads no one task.
+    """
+    columns = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(columns)).append_column("row", [np.arange(len(batch))])
+            firsts = keys.group_by(columns, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates(columns)
+
+
 def replay_table(
     spark: SparkSession, folder: str, table: str, inbox: str, n_batches: int
 ) -> DataFrame:
@@ -32,7 +52,7 @@ def replay_table(
     batches, and more if they would be over FILES_PER_BATCH files.
     """
     require_positive("n_batches", n_batches)
-    batch_bytes = stored_size(spark, table_path(folder, table))[1] / n_batches
+    batch_bytes = stored_size(spark, table_path(folder, table)).n_bytes / n_batches
     for_all_cores = min(
         spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / SMALLEST_REPLAY_FILE_BYTES)
     )

@@ -1,5 +1,7 @@
 """Inverted indexes of arriving lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,18 @@ from wordloom.plans.joins import Lookup
 from wordloom.plans.lineage import summary
 from wordloom.sources.index_store import LINE_POSTINGS
 from wordloom.sources.load_store import LoadStore, Table, adding
-from wordloom.streaming.job import StoreJob
+from wordloom.streaming.arrivals import first_deliveries
+from wordloom.streaming.job import StreamJob
 
 LINES = "file_id bigint, byte_offset bigint, line string"
+# For this many of a batch's longest files, the scan of stored text is told where it may start.
+PRUNED_FILES = 50
 
 
-class LineIndex(StoreJob):
+class LineIndex(StreamJob):
     """An index in which each line is a document. A line that is delivered again adds nothing."""
 
     source = "text_lines"
-    unique_by = LINE_KEY
 
     def __init__(self, spark: SparkSession, path: str):
         postings = Table(LINE_POSTINGS, sort_by=["term", *LINE_KEY])
@@ -29,11 +33,18 @@ class LineIndex(StoreJob):
     def result(self) -> DataFrame:
         return with_df(self.store.read("postings"))
 
+    def lookup(self, terms: Sequence[str]) -> DataFrame:
+        """The postings so far of a few terms, with df. The scan skips the other terms' rows."""
+        return with_df(self.store.read("postings").where(F.col("term").isin(*terms)))
+
+    def _prepare(self, arrivals: DataFrame) -> DataFrame:
+        return first_deliveries(arrivals.select(*LINE_KEY, "line"), LINE_KEY)
+
     def _changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {"postings": term_frequencies(batch, LINE_KEY, "line")}
 
 
-class NamedIndex(StoreJob):
+class NamedIndex(StreamJob):
     """An index of named documents whose lines and headers arrive in any order.
 
     Lines are indexed at once, under the name that is in force so far. They are also kept, and
@@ -47,7 +58,8 @@ class NamedIndex(StoreJob):
         key = ["term", "doc_name"]
         tables = {
             "postings": Table("term string, doc_name string, tf bigint", adding(key, "tf"), key),
-            "lines": Table(LINES, sort_by=LINE_KEY),
+            "text": Table(LINES, sort_by=LINE_KEY),
+            "headers": Table(LINES, sort_by=LINE_KEY),
             "quarantine": Table(LINES),
         }
         super().__init__(path, LoadStore(spark, path, tables))
@@ -64,7 +76,8 @@ class NamedIndex(StoreJob):
         arrived = batch.select(*LINE_KEY, "line")
         return {
             "postings": self._posting_changes(arrived),
-            "lines": arrived,
+            "text": arrived.where(~self._headers.is_marked()),
+            "headers": arrived.where(self._headers.name().isNotNull()),
             "quarantine": short_headers(arrived, self._headers),
         }
 
@@ -90,10 +103,16 @@ class NamedIndex(StoreJob):
 
     def _context_of(self, arrived: DataFrame) -> DataFrame:
         """The stored lines that matter to a batch: its files' headers, and text it may rename."""
-        first_header = F.min(F.when(self._headers.name().isNotNull(), F.col("byte_offset")))
-        files = Lookup(arrived.groupBy("file_id").agg(first_header.alias("from")), ["file_id"])
-        # Stored lines are sorted by file, so these bounds let the scan skip most row groups.
-        bounds = summary(files.table, first=F.min("file_id"), last=F.max("file_id"))
-        stored = self.store.read("lines").where(F.col("file_id").between(*map(F.lit, bounds)))
-        matters = self._headers.is_marked() | (F.col("byte_offset") > F.col("from"))
-        return files.onto(stored).where(matters).drop("from")
+        file_id, offset, start = F.col("file_id"), F.col("byte_offset"), F.col("first_header")
+        first_header = F.min(F.when(self._headers.name().isNotNull(), offset)).alias("first_header")
+        files = Lookup(arrived.groupBy(file_id).agg(first_header), ["file_id"])
+
+        # Stored lines are sorted, so these conditions let the scans skip most row groups.
+        ids = summary(files.table, least=F.min(file_id), greatest=F.max(file_id))
+        span = file_id.between(F.lit(ids.least), F.lit(ids.greatest))
+        headers, text = (rows.where(span) for rows in self.store.read_together("headers", "text"))
+        for long in files.table.where(start.isNotNull()).orderBy(start.desc()).take(PRUNED_FILES):
+            text = text.where(f"file_id != {long.file_id} OR byte_offset > {long.first_header}")
+
+        matters = self._headers.is_marked() | (offset > start)
+        return files.onto(headers.unionByName(text)).where(matters).drop("first_header")

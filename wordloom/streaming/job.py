@@ -1,68 +1,78 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.plans.lineage import materialize
 from wordloom.sources.load_store import LoadStore
 
+# Remembering every key outgrows the heap, where Spark keeps state unless it is told otherwise.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
-    """A result in the folder `path`, fed by a stream of rows of the table named `source`."""
+    """Applies each batch of a stream of `source` rows as one load of a store.
+
+    After a stop, Spark offers an unfinished batch again under the same number. The store knows
+    the numbers that it has taken, so every batch counts exactly once.
+    """
 
     source: str
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, store: LoadStore):
         self.path = path
+        self.store = store
 
     def start(self, arrivals: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep the result current until the returned query is stopped."""
-        return self._checkpointed(arrivals).trigger(processingTime=every).start()
+        return self._start(arrivals, processingTime=every)
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Take in everything that has arrived so far, then stop."""
-        self._checkpointed(arrivals).trigger(availableNow=True).start().awaitTermination()
+        self._start(arrivals, availableNow=True).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last complete batch. It can be read while the job runs."""
 
-    @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The stream with its transformations and its sink."""
-
-    def _checkpointed(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self._writer(arrivals).option("checkpointLocation", f"{self.path}/_checkpoint")
-
-
-class StoreJob(StreamJob):
-    """A job that applies each batch as one load of a `LoadStore`.
-
-    Spark offers a batch again after a stop, under the same number; the store knows the number
-    and takes the batch once. Rows that agree in `unique_by` are redeliveries. They are dropped
-    however far apart they arrive, so Spark's state store keeps every such key.
-    """
-
-    unique_by: Sequence[str] = ()
-
-    def __init__(self, path: str, store: LoadStore):
-        super().__init__(path)
-        self.store = store
-
     @abstractmethod
     def _changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         """The rows that a batch adds to each table of the store."""
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        if self.unique_by:
-            arrivals = arrivals.dropDuplicates(list(self.unique_by))
-        return arrivals.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.unique_by:
-            # The state must advance exactly once, even for a batch that the store has already.
-            batch = materialize(batch)
-        self.store.apply(f"batch-{batch_id}", lambda: self._changes(batch))
+    def _prepare(self, arrivals: DataFrame) -> DataFrame:
+        """Steps on the stream itself, which may keep state from batch to batch."""
+        return arrivals
+
+    def _start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
+        prepared = self._prepare(arrivals)
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            # State must advance exactly once, even for a batch that the store has already.
+            rows = batch if prepared is arrivals else materialize(batch)
+            self.store.apply(f"batch-{batch_id}", lambda: self._changes(rows))
+
+        writer = prepared.writeStream.foreachBatch(take).trigger(**trigger)
+        with _defaults(arrivals.sparkSession, STATE_ON_DISK):
+            return writer.start(checkpointLocation=f"{self.path}/_checkpoint")
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks, for a moment; a stream copies them at start."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -7,13 +7,13 @@ from wordloom.jobs.editable_index import EditableIndex
 from wordloom.operators.dumps import OK, STANDARD_ENVELOPE, Envelope, parse_dump_lines
 from wordloom.operators.keywords import KEYWORD_KEY, KeywordLists, article_counts
 from wordloom.sources.load_store import LoadStore, Table, adding
-from wordloom.streaming.job import StoreJob
+from wordloom.streaming.job import StreamJob
 
 RANKING = "list_name string, keyword string, n_articles bigint, rank bigint"
 REJECTED_LINES = "shard_id bigint, line_no bigint, status string, line string"
 
 
-class KeywordRanking(StoreJob):
+class KeywordRanking(StreamJob):
     """Every list's ranking over the dump lines so far, published anew after each batch."""
 
     source = "dump_lines"
@@ -51,7 +51,7 @@ class KeywordRanking(StoreJob):
         }
 
 
-class EditedKeywordIndex(StoreJob):
+class EditedKeywordIndex(StreamJob):
     """The index from keyword to article ids of a snapshot, kept right under a stream of edits."""
 
     source = "article_edits"

@@ -1,23 +1,22 @@
 """Streams of questions against a fixed index, and of lines against fixed questions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from wordloom.operators.lines import LINE_KEY
-from wordloom.operators.search import satisfying_lines
+from wordloom.operators.search import StandingSearches
 from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.sources.index_store import TERMS, StoredIndex
 from wordloom.sources.load_store import LoadStore, Table
-from wordloom.streaming.job import StoreJob, StreamJob
+from wordloom.streaming.arrivals import first_deliveries
+from wordloom.streaming.job import StreamJob
 
 ALERTS = "search_id bigint, file_id bigint, byte_offset bigint, line string"
 
 
-class TermAnswers(StoreJob):
+class TermAnswers(StreamJob):
     """One answer (df, total_tf, max_tf) for each lookup, all 0 if the index lacks the term."""
 
     source = "term_lookups"
-    unique_by = ("lookup_id",)
 
     def __init__(self, spark: SparkSession, path: str, index: StoredIndex):
         answers = Table(f"lookup_id bigint, {TERMS}")
@@ -27,33 +26,36 @@ class TermAnswers(StoreJob):
     def result(self) -> DataFrame:
         return self.store.read("answers")
 
+    def _prepare(self, arrivals: DataFrame) -> DataFrame:
+        return first_deliveries(arrivals.select("lookup_id", "term"), ["lookup_id"])
+
     def _changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        requests = batch.select("lookup_id", "term")
         known = self._dictionary
         if not known.is_small:
             # Picking out the batch's terms first spares the dictionary a shuffle per batch.
-            asked = requests.select("term").distinct()
+            asked = batch.select("term").distinct()
             known = Lookup(lookup_join(known.table, asked, ["term"], "semi"), ["term"])
-        return {"answers": known.onto(requests, "left").fillna(0)}
+        return {"answers": known.onto(batch, "left").fillna(0)}
 
 
 class SearchAlerts(StreamJob):
-    """One alert for each standing search and each line that satisfies it.
-
-    Lines are matched first and redeliveries dropped after, so only alerts are kept as state.
-    """
+    """One alert for each standing search and each line that satisfies it."""
 
     source = "text_lines"
 
     def __init__(self, spark: SparkSession, path: str, searches: DataFrame):
-        super().__init__(path)
-        self._spark = spark
-        self._searches = searches
+        super().__init__(path, LoadStore(spark, path, {"alerts": Table(ALERTS)}))
+        self._searches = StandingSearches(searches)
 
     def result(self) -> DataFrame:
-        return self._spark.read.schema(ALERTS).parquet(f"{self.path}/alerts")
+        return self.store.read("alerts")
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        alerts = satisfying_lines(arrivals.select(*LINE_KEY, "line"), self._searches)
-        writer = alerts.dropDuplicates(["search_id", *LINE_KEY]).writeStream
-        return writer.format("parquet").option("path", f"{self.path}/alerts")
+    def _prepare(self, arrivals: DataFrame) -> DataFrame:
+        lines = arrivals.select(*LINE_KEY, "line")
+        if self._searches.need_no_shuffle:
+            # Lines that raise no alert are then neither shuffled nor remembered.
+            lines = self._searches.satisfying(lines).drop("search_id")
+        return first_deliveries(lines, LINE_KEY)
+
+    def _changes(self, batch: DataFrame) -> dict[str, DataFrame]:
+        return {"alerts": self._searches.satisfying(batch)}

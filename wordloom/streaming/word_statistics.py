@@ -8,12 +8,12 @@ from wordloom.operators.bigrams import next_word_frequencies, transition_counts
 from wordloom.operators.vocabulary import word_counts
 from wordloom.sources.load_store import LoadStore, Table, adding
 from wordloom.sources.tables import SCHEMAS
-from wordloom.streaming.job import StoreJob
+from wordloom.streaming.job import StreamJob
 
 MICROS_PER_MINUTE = 60_000_000
 
 
-class NextWordFrequencies(StoreJob):
+class NextWordFrequencies(StreamJob):
     """Pair counts and both next-word frequencies over all lines so far.
 
     Only counts are stored. One new line changes the shares of all pairs of its words, so shares
@@ -33,7 +33,7 @@ class NextWordFrequencies(StoreJob):
         return {"transitions": transition_counts(batch)}
 
 
-class DailyWordCounts(StoreJob):
+class DailyWordCounts(StreamJob):
     """Word counts per UTC day of writing. Undated lines and those loaded late are set aside.
 
     Lateness is judged by a row's own two timestamps, not by a watermark, so the result does not
