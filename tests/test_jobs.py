@@ -16,7 +16,7 @@ from wordloom.sources.index_store import StoredIndex
 from wordloom.sources.index_text import read_index_text
 from wordloom.sources.keyword_index import KeywordIndex
 from wordloom.sources.pair_files import read_pair_files
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import read_table, table_path
 
 PLAIN_TEXT = "The cat, the CAT sat.\n\ncat\n42 -- !!\nCaf\u00e9: the cat\nsat the\n"
 PAIRS = [("caf", "the"), ("cat", "sat"), ("cat", "the"), ("sat", "the"), ("the", "cat")]
@@ -223,6 +223,22 @@ def test_any_query_can_be_stored_from_the_command_line(spark, run, awkward_corpu
     assert rows_of(spark.read.parquet(str(output))) == [("Java", 4)]
 
 
+def test_table_commands(spark, run, awkward_corpus, tmp_path, capsys):
+    lines, articles, edits = (
+        table_path(awkward_corpus, name) for name in ("text_lines", "articles", "article_edits")
+    )
+    assert run("mentions", articles, "Cobol", tmp_path / "none") == 0
+    assert run("sort-parts", 2, articles, tmp_path / "sorted", "topic", "article_id") == 0
+    assert run("apply-edits", tmp_path / "index", "march", edits, "--snapshot", articles) == 0
+    for _ in range(2):
+        assert run("add-pair-counts", tmp_path / "pairs", "march", lines) == 0
+    assert printed(capsys) == [
+        {"keyword": "Cobol", "n_articles": 0},
+        *[{"load": "march", "applied": applied} for applied in (True, True, False)],
+    ]
+    assert spark.read.parquet(str(tmp_path / "sorted")).count() == 10
+
+
 def test_weekly_loads_can_come_in_any_order_and_again(spark, awkward_corpus, tmp_path):
     lines = read_table(spark, awkward_corpus, "text_lines")
     in_order, shuffled = (PairCountTable(spark, str(tmp_path / name)) for name in "ab")
@@ -247,9 +263,9 @@ def test_applying_edits_again_changes_nothing(spark, awkward_corpus, tmp_path):
     assert [term for term, article_id, _ in updated if article_id in (1, 3)] == ["newer", "scala"]
 
 
-def test_segments_are_stored_by_day_and_merge_alike_twice(spark, awkward_corpus, tmp_path):
+def test_segments_are_stored_by_day_and_merge_alike_twice(spark, run, awkward_corpus, tmp_path):
     daily = tmp_path / "daily"
-    segments.write_daily_segments(read_table(spark, awkward_corpus, "section_lines"), str(daily))
+    assert run("daily-segments", table_path(awkward_corpus, "section_lines"), daily) == 0
     days = sorted(folder.name for folder in daily.glob("segment=*"))
     assert days == ["segment=2024-03-04", "segment=2024-03-06"]
     first = segments.merge_segments(spark, 1, str(daily), str(tmp_path / "first"))

@@ -11,8 +11,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+import wordloom
 from wordloom import queries
 from wordloom.jobs import articles, indexing, pair_statistics, segments
+from wordloom.jobs.editable_index import editable_term_index
+from wordloom.jobs.incremental_pairs import PairCountTable
 from wordloom.operators.dumps import STANDARD_ENVELOPE, Envelope
 from wordloom.operators.keywords import KeywordLists
 from wordloom.operators.lines import LINE_KEY
@@ -20,6 +23,7 @@ from wordloom.operators.sections import STANDARD_HEADERS, HeaderFormat
 from wordloom.session import build_session
 from wordloom.sources.filesystem import publishing, require_input
 from wordloom.sources.index_store import StoredIndex
+from wordloom.sources.sorted_parts import SortedParts
 from wordloom.sources.tables import read_table
 from wordloom.streaming.arrivals import FILES_PER_BATCH, read_arrivals
 from wordloom.streaming.indexes import LineIndex, NamedIndex
@@ -48,6 +52,20 @@ STREAM_JOBS = {
     "term-answers": (TermAnswers, ("index",)),
     "search-alerts": (SearchAlerts, ("saved_searches",)),
 }
+POSITIONALS = {
+    "parts": {"type": int, "help": "number of output parts"},
+    "input": {"help": "file or folder to read"},
+    "output": {"help": "folder to create"},
+    "table": {"help": "Parquet file or folder to read"},
+    "shards": {"nargs": "+", "help": "files or folders with one article to a line"},
+    "index": {"help": "folder written by line-index"},
+    "store": {"help": "folder of the stored result; created if missing, otherwise continued"},
+    "load": {"help": "name of the load; one that is applied already is ignored"},
+    "term": {"help": "word to look up, exactly as indexed"},
+    "keyword": {"help": "blank-delimited piece to look for, with its case and punctuation"},
+    "key": {"help": "column whose equal values share a part"},
+    "then_by": {"nargs": "*", "help": "further columns to sort by"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -111,6 +129,38 @@ def _rank_keywords(spark: SparkSession, args: argparse.Namespace) -> None:
         print(json.dumps(row.asDict()))
 
 
+def _mentions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the articles of a Parquet table that mention a keyword, and print their number."""
+    with publishing(spark, args.output) as draft:
+        found, n_articles = articles.extract_mentions(_table(spark, args.table), args.keyword)
+        found.write.parquet(draft)
+    print(json.dumps({"keyword": args.keyword, "n_articles": n_articles}))
+
+
+def _sort_parts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Lay a Parquet table out in sorted parts that keep each leading key together."""
+    SortedParts.write(_table(spark, args.input), args.output, args.parts, args.key, args.then_by)
+
+
+def _daily_segments(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store one index of named documents per day, from a Parquet table of their lines."""
+    segments.write_daily_segments(_table(spark, args.table), args.output)
+
+
+def _add_pair_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one load, a Parquet table of lines, into a stored table of pair counts."""
+    applied = PairCountTable(spark, args.store).merge_load(args.load, _table(spark, args.table))
+    print(json.dumps({"load": args.load, "applied": applied}))
+
+
+def _apply_edits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply one load, a Parquet table of edits, to a stored index of articles."""
+    index, edits = editable_term_index(spark, args.store), _table(spark, args.table)
+    if args.snapshot:
+        index.index_snapshot(_table(spark, args.snapshot))
+    print(json.dumps({"load": args.load, "applied": index.apply_edits(args.load, edits)}))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a corpus folder, and store its result as Parquet."""
     require_input(spark, args.corpus)
@@ -122,7 +172,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored result current while Parquet files arrive in a folder."""
     require_input(spark, args.inbox)
     make_job, needs = STREAM_JOBS[args.name]
-    job = make_job(spark, args.output, *[_fixed_input(spark, args, name) for name in needs])
+    job = make_job(spark, args.store, *[_fixed_input(spark, args, name) for name in needs])
     arrivals = read_arrivals(spark, args.inbox, job.source, args.files_per_batch)
     if args.every:
         job.start(arrivals, args.every).awaitTermination()
@@ -130,7 +180,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.catch_up(arrivals)
 
 
-def _fixed_input(spark: SparkSession, args: argparse.Namespace, name: str):
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    require_input(spark, path)
+    return spark.read.parquet(path)
+
+
+def _fixed_input(
+    spark: SparkSession, args: argparse.Namespace, name: str
+) -> DataFrame | KeywordLists | StoredIndex:
     option = "index" if name == "index" else "corpus"
     if not getattr(args, option):
         raise ValueError(f"{args.name} needs --{option}")
@@ -141,56 +198,54 @@ def _fixed_input(spark: SparkSession, args: argparse.Namespace, name: str):
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wordloom", description=sys.modules["wordloom"].__doc__)
+    parser = argparse.ArgumentParser(prog="wordloom", description=wordloom.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(name: str, run: Callable, described_by: Callable | None = None):
-        purpose = inspect.getdoc(described_by or run).splitlines()[0]
+    def add(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(FILE_JOBS.get(name, run)).splitlines()[0]
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run)
+        for positional in positionals:
+            command.add_argument(positional, **POSITIONALS[positional])
         return command
 
-    def add_file_job(*settings):
-        command = add(*settings)
-        command.add_argument("parts", type=int, help="number of output parts")
-        command.add_argument("input", help="file or folder to read")
-        command.add_argument("output", help="folder to create")
-        return command
-
-    for name, job in FILE_JOBS.items():
-        add_file_job(name, _run_file_job, job)
+    for name in FILE_JOBS:
+        add(name, _run_file_job, "parts", "input", "output")
 
-    named = add_file_job("named-index", _named_index)
+    named = add("named-index", _named_index, "parts", "input", "output")
     named.add_argument("--input-format", choices=indexing.INPUT_FORMATS, default="text")
     named.add_argument("--header-prefix", default=STANDARD_HEADERS.prefix)
     named.add_argument("--name-start", type=int, default=STANDARD_HEADERS.name_start)
 
-    lookup = add("lookup", _lookup)
-    lookup.add_argument("index", help="folder written by line-index")
-    lookup.add_argument("term")
+    lookup = add("lookup", _lookup, "index", "term")
     lookup.add_argument("--postings", help="folder to create for the term's postings")
 
-    load, rank = add("load-dumps", _load_dumps), add("rank-keywords", _rank_keywords)
-    for command in (load, rank):
-        command.add_argument("shards", nargs="+", help="files or folders, one article to a line")
-        command.add_argument("output", help="folder to create")
+    load = add("load-dumps", _load_dumps, "shards", "output")
     widths = (STANDARD_ENVELOPE.opening, STANDARD_ENVELOPE.closing)
     load.add_argument("--envelope", type=int, nargs=2, default=widths, metavar=("OPEN", "CLOSE"))
+    rank = add("rank-keywords", _rank_keywords, "shards", "output")
     rank.add_argument("--keywords", nargs="+", default=articles.LANGUAGES)
     for command in (named, load, rank):
         command.add_argument("--strict", action="store_true", help="fail on malformed lines")
 
+    add("mentions", _mentions, "table", "keyword", "output")
+    add("sort-parts", _sort_parts, "parts", "input", "output", "key", "then_by")
+    add("daily-segments", _daily_segments, "table", "output")
+    add("add-pair-counts", _add_pair_counts, "store", "load", "table")
+    edits = add("apply-edits", _apply_edits, "store", "load", "table")
+    edits.add_argument("--snapshot", help="table of the articles before any edit; indexed once")
+
     query = add("query", _query)
     query.add_argument("name", choices=sorted(table_queries()), metavar="name", help="%(choices)s")
     query.add_argument("corpus", help="folder of Parquet tables")
-    query.add_argument("output", help="folder to create")
+    query.add_argument("output", **POSITIONALS["output"])
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder in which files arrive")
-    stream.add_argument("output", help="the job's folder; an earlier run in it is continued")
+    stream.add_argument("store", **POSITIONALS["store"])
     stream.add_argument("--corpus", help="folder with the keyword lists, searches or articles")
-    stream.add_argument("--index", help="folder written by line-index")
+    stream.add_argument("--index", **POSITIONALS["index"])
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help="keep running, e.g. '1 minute'; else stop when caught up")
     return parser

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.plans.joins import Lookup, lookup_join, with_totals
+from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize
 from wordloom.plans.ranking import best_first, top_k
-from wordloom.plans.sizing import gather_by
+from wordloom.plans.sparse import SparseTargets
 
 # A stripe of up to this many successors is scored within one task; a longer one is shared out.
 SHORT_STRIPE = 2000
+TERMS_PER_PACK = 1000
 
 
 def similar_words(pairs: DataFrame, terms: DataFrame, k: int = 10, min_count: int = 5) -> DataFrame:
@@ -19,26 +20,29 @@ def similar_words(pairs: DataFrame, terms: DataFrame, k: int = 10, min_count: in
     of the asked terms are joined onto all others by successor, so the work is at most the number
     of pairs times the number of terms; the vocabulary is never paired with itself.
     """
-    n = F.col("n").cast("double")
-    totalled = with_totals(
-        materialize(pairs), ["w1"], size=F.count("*"), followed=F.sum("n"), squares=F.sum(n * n)
+    pairs, n = materialize(pairs), F.col("n").cast("double")
+    # Words get numbers in alphabetical order, which are cheaper to group by and break ties alike.
+    totals = (
+        pairs.groupBy("w1")
+        .agg(F.count("*").alias("size"), F.sum("n").alias("total"), F.sum(n * n).alias("squares"))
+        .where(F.col("total") >= min_count)
+        .orderBy("w1")
+        .withColumn("vector", F.monotonically_increasing_id())
     )
-    stripes = totalled.where(F.col("followed") >= min_count).select(
-        "w1", "w2", (n / F.sqrt("squares")).alias("weight"), "size"
+    words = Lookup(totals, ["w1"], load="size")
+    stripes = words.onto(pairs).select(
+        "vector", F.col("w2").alias("term"), (n / F.sqrt("squares")).alias("weight"), "size"
     )
-    wanted = lookup_join(stripes, terms.select(F.col("term").alias("w1")).distinct(), ["w1"])
-    asked = Lookup(wanted.drop("size").toDF("term", "w2", "asked_weight"), ["w2"])
-
-    def cosines(candidates: DataFrame) -> DataFrame:
-        return (
-            asked.onto(candidates)
-            .where(F.col("term") != F.col("w1"))
-            .groupBy("term", "w1")
-            .agg(F.sum(F.col("weight") * F.col("asked_weight")).alias("cosine"))
-            .withColumnRenamed("w1", "similar_term")
-        )
+    names = words.table.select("vector", F.col("w1").alias("term"))
+    asked = Lookup(names.join(terms.select("term").distinct(), "term"), ["vector"])
+    asked_stripes = asked.onto(stripes.drop("size"), "semi").toDF("other", "term", "other_weight")
+    targets = SparseTargets(asked_stripes, packs=asked.table.count() // TERMS_PER_PACK + 1)
 
     is_short = F.col("size") <= SHORT_STRIPE
-    short, long = gather_by(stripes.where(is_short), "w1"), stripes.where(~is_short)
-    scored = cosines(short).unionByName(cosines(long))
-    return top_k(scored, ["term"], [best_first("cosine", 8), "similar_term"], k)
+    short = targets.dot(stripes.where(is_short))
+    long = targets.dot(stripes.where(~is_short), short_vectors=False)
+    best = top_k(short.union(long), ["other"], [best_first("dot", 8), "vector"], k)
+    found = lookup_join(names.withColumnRenamed("term", "similar_term"), best, ["vector"])
+    return asked.onto(found.withColumn("vector", F.col("other"))).select(
+        "term", "similar_term", F.col("dot").alias("cosine"), "rank"
+    )
