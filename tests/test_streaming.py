@@ -14,6 +14,7 @@ from wordloom.queries import streams
 from wordloom.sources.tables import read_table
 from wordloom.streaming.arrivals import read_arrivals
 from wordloom.streaming.indexes import LineIndex, NamedIndex
+from wordloom.streaming.job import STATE_ON_DISK
 from wordloom.streaming.keywords import EditedKeywordIndex, KeywordRanking
 from wordloom.streaming.search import SearchAlerts, TermAnswers
 from wordloom.streaming.word_statistics import DailyWordCounts, NextWordFrequencies
@@ -107,6 +108,15 @@ def test_a_batch_that_is_cut_short_counts_once(
     assert_matches_sql(resumed.result().toArrow(), STATEMENTS[make_job], awkward_corpus)
 
 
+def test_the_line_index_is_searchable_between_batches(spark, inbox, job_folder):
+    job = LineIndex(spark, job_folder)
+    inbox.feed(job, [(1, 0, "red fox")] * 1000)
+    assert rows_of(job.lookup(["fox"])) == [("fox", 1, 0, 1, 1)]
+    inbox.feed(job, [(1, 0, "red fox"), (2, 0, "fox fox")])
+    assert rows_of(job.lookup(["fox"])) == [("fox", 1, 0, 1, 2), ("fox", 2, 0, 2, 2)]
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+
+
 def test_a_late_header_takes_over_only_its_own_lines(spark, inbox, job_folder):
     job = NamedIndex(spark, job_folder)
     inbox.feed(job, [(1, 0, "owl"), (1, 50, "fox fox"), (1, 90, header("b")), (1, 200, "hen")])

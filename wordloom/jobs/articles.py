@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,7 @@ def read_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise ValueError("expected a list of at least one shard path")
     for path in paths:
         require_input(spark, path)
-    shards = reduce(DataFrame.unionByName, [read_lines(spark, path) for path in paths])
-    return shards.withColumnRenamed("path", "shard")
+    return read_lines(spark, paths).withColumnRenamed("path", "shard")
 
 
 def load_articles(

@@ -20,8 +20,10 @@ def stripes_per_line(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     pairs = pairs_at_distance(F.col("words")).cast("array<struct<w1: string, w2: string>>")
 
     def stripe(ordered: Column, start: Column, length: Column) -> Column:
-        successors = F.slice(ordered, start + 1, length)["w2"]
-        entries = tally(successors, "w2", "n")
+        several = tally(F.slice(ordered, start + 1, length)["w2"], "w2", "n")
+        # Most words of a line start one pair, which leaves nothing to count.
+        single = F.array(F.struct(ordered[start]["w2"].alias("w2"), length.cast("long").alias("n")))
+        entries = F.when(length == 1, single).otherwise(several)
         return F.struct(ordered[start]["w1"].alias("w1"), entries.alias("stripe"))
 
     stripes = summarise_runs(F.sort_array(pairs), stripe, key=lambda pair: pair["w1"])

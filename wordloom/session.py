@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs leave a checkpoint per step; Spark drops those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Small shuffles of text are followed by much work, so they should still use many tasks.

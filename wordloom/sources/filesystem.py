@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +48,19 @@ def stored_size(spark: SparkSession, pattern: str) -> StoredSize:
     return StoredSize(sum(c.getFileCount() for c in contents), sum(c.getLength() for c in contents))
 
 
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, from its footer."""
+    filesystem, location = _resolve(spark, path)
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader_class.open(filesystem.getConf(), location)) as reader:
+        return len(reader.getRowGroups())
+
+
 def write_small_file(spark: SparkSession, path: str, content: str = "") -> None:
     """Create a file that must not exist yet."""
     filesystem, location = _resolve(spark, path)
-    stream = filesystem.create(location, False)
-    try:
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(content.encode())
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, description: dict) -> None:
@@ -68,11 +73,8 @@ def read_json(spark: SparkSession, path: str) -> dict:
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
         raise InvalidStoreError(f"{path} is missing, so its folder holds something else")
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def require_input(spark: SparkSession, path: str) -> None:

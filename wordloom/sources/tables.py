@@ -1,8 +1,10 @@
 """The Parquet tables of a corpus folder, each stored as `<folder>/<name>.parquet`."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.sources.filesystem import stored_size
+from wordloom.sources.filesystem import count_row_groups, stored_size
 
 SCHEMAS = {
     "text_lines": (
@@ -26,9 +28,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
-# A table between these sizes is worth several cores but may have too few row groups to use them.
+# Below this size, tokenising in one task takes less time than dealing the rows out.
 SPREAD_FROM_BYTES = 2**20
-SPREAD_UP_TO_BYTES = 2**29
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,11 +45,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open a table whose text is about to be tokenised, which costs far more than reading it.
 
-    A modest table in a few files is first dealt out to all cores. A large one is left as it is.
+    A row group is read by one task, so a table with fewer of them than there are cores is first
+    dealt out to all cores. A large table has plenty, and is left as it is.
     """
     rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     n_files, n_bytes = stored_size(spark, table_path(folder, name))
-    if n_files < cores and SPREAD_FROM_BYTES <= n_bytes <= SPREAD_UP_TO_BYTES:
-        return rows.repartition(cores)
-    return rows
+    if n_files >= cores or n_bytes < SPREAD_FROM_BYTES:
+        return rows
+    n_row_groups = sum(count_row_groups(spark, unquote(file)) for file in rows.inputFiles())
+    return rows if n_row_groups >= cores else rows.repartition(cores)

@@ -41,8 +41,12 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None
     mark becomes a tab. `folders` names columns whose values get a subfolder each.
     """
     line = F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]|\A\x{FEFF}", "\t")
+    exported = rows.select(*folders, line.alias("line"))
+    if folders:
+        # Spark gathers the rows of small folders and splits those of large ones.
+        exported = exported.hint("rebalance", *folders)
     with publishing(rows.sparkSession, path) as draft:
-        rows.select(*folders, line.alias("line")).write.partitionBy(*folders).text(draft)
+        exported.write.partitionBy(*folders).text(draft)
 
 
 def write_files(files: DataFrame, path: str) -> None:
