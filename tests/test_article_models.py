@@ -110,3 +110,21 @@ def test_themes_follow_the_topics_and_mixes_sum_to_one(spark, medium_corpus):
     assert len({tuple(row.theme_words) for row in rows}) == 8
     main_themes = {article_id: max(mix, key=mix.get) for article_id, mix in mixes.items()}
     assert plain.purity(main_themes, medium_corpus) > 0.7
+
+
+def test_planted_themes_are_recovered_despite_odd_rows_and_copies(spark, tmp_path, no_broadcast):
+    chance = random.Random(0)
+    themes = [[corpora.word(100 * theme + n) for n in range(20)] for theme in range(3)]
+    texts = [" ".join(chance.choices(themes[n % 3], k=30)) for n in range(90)]
+    texts += [" ".join(themes[0] + themes[1]), None, "", "42 ?!", *[texts[2]] * 60]
+    folder = corpora.write(tmp_path, articles=[(n, None, text) for n, text in enumerate(texts)])
+
+    rows = models.article_topic_model(spark, folder, k=3).collect()
+    assert {row.article_id for row in rows} == set(range(len(texts))) - {91, 92, 93}
+    shares = defaultdict(lambda: [0.0] * 3)
+    for row in rows:
+        (planted,) = [n for n, words in enumerate(themes) if set(row.theme_words) <= set(words)]
+        shares[row.article_id][planted] = row.share
+    assert all(shares[n][n % 3] > 0.95 for n in range(90))
+    assert shares[90] == pytest.approx([0.5, 0.5, 0], abs=0.05)
+    assert shares[100] == shares[2]

@@ -16,6 +16,7 @@ from wordloom.sources.index_store import StoredIndex
 from wordloom.sources.index_text import read_index_text
 from wordloom.sources.keyword_index import KeywordIndex
 from wordloom.sources.pair_files import read_pair_files
+from wordloom.sources.sequence_files import read_index_sequence_files
 from wordloom.sources.tables import read_table, table_path
 
 PLAIN_TEXT = "The cat, the CAT sat.\n\ncat\n42 -- !!\nCaf\u00e9: the cat\nsat the\n"
@@ -229,6 +230,7 @@ def test_table_commands(spark, run, awkward_corpus, tmp_path, capsys):
     )
     assert run("mentions", articles, "Cobol", tmp_path / "none") == 0
     assert run("sort-parts", 2, articles, tmp_path / "sorted", "topic", "article_id") == 0
+    assert run("export-index", 2, articles, tmp_path / "exported", "--id", "article_id") == 0
     assert run("apply-edits", tmp_path / "index", "march", edits, "--snapshot", articles) == 0
     for _ in range(2):
         assert run("add-pair-counts", tmp_path / "pairs", "march", lines) == 0
@@ -237,6 +239,8 @@ def test_table_commands(spark, run, awkward_corpus, tmp_path, capsys):
         *[{"load": "march", "applied": applied} for applied in (True, True, False)],
     ]
     assert spark.read.parquet(str(tmp_path / "sorted")).count() == 10
+    exported = read_index_sequence_files(spark, str(tmp_path / "exported"))
+    assert rows_of(exported.where("term = 'silver'")) == [("silver", 2, 0, [(3, 1), (10, 2)])]
 
 
 def test_weekly_loads_can_come_in_any_order_and_again(spark, awkward_corpus, tmp_path):

@@ -84,7 +84,8 @@ def test_words_that_are_used_alike_get_the_nearest_vectors(spark, tmp_path):
     kinds = [[corpora.word(100 * kind + n) for n in range(15)] for kind in range(12)]
     patterns = [chance.sample(kinds, 3) for _ in range(20)]
     lines = [" ".join(map(chance.choice, chance.choice(patterns))) for _ in range(8000)]
-    folder = corpora.write(tmp_path, text_lines=corpora.lines_table([*lines, "alone"]))
+    odd_lines = ["alone", "Alone!", None, "", "42"]
+    folder = corpora.write(tmp_path, text_lines=corpora.lines_table([*lines, *odd_lines]))
 
     vectors = {row.term: row.vector for row in models.word_vectors(spark, folder).collect()}
     assert vectors.pop("alone") == [0] * 32

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import rows_of
 from tests.support.corpora import word
-from wordloom.jobs.indexing import import_legacy_index
+from wordloom.jobs.indexing import import_legacy_index, look_up_term
 from wordloom.sources import legacy_index
 
 SYNC = bytes(range(16))
@@ -52,12 +52,10 @@ def test_every_posting_is_read_once_at_any_split(spark, tmp_path, monkeypatch, r
 
 def test_an_imported_index_answers_lookups(spark, tmp_path):
     (tmp_path / "old").write_bytes(legacy_file(LISTS))
-    index = import_legacy_index(spark, 2, str(tmp_path / "old"), str(tmp_path / "new"))
-    assert rows_of(index.lookup(["wrapped"]), "byte_offset", "tf", "df") == [
-        (5, 1, 3),
-        (5, 3, 3),
-        (2**32 - 1, 2, 3),
-    ]
+    import_legacy_index(spark, 2, str(tmp_path / "old"), str(tmp_path / "new"))
+    report = look_up_term(spark, str(tmp_path / "new"), "wrapped")
+    assert report.df == 3
+    assert rows_of(report.postings, "byte_offset", "tf") == [(5, 1), (5, 3), (2**32 - 1, 2)]
 
 
 def test_the_record_framing_is_that_of_files_written_by_hadoop(spark, tmp_path):

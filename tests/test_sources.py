@@ -57,17 +57,19 @@ def test_ids_from_names_need_distinct_numbers(spark, tmp_path):
         number_files(list_files(spark, str(tmp_path)), ids_from_names=True)
 
 
-def test_sorted_parts_keep_files_together_and_in_order(spark, medium_corpus):
-    placed = rows_of(cluster_sorted(spark, medium_corpus))
+@pytest.mark.parametrize(("name", "fewest_parts"), [("medium_corpus", 8), ("awkward_corpus", 2)])
+def test_sorted_parts_keep_files_together_and_in_order(spark, request, name, fewest_parts):
+    folder = request.getfixturevalue(name)
+    placed = rows_of(cluster_sorted(spark, folder))
     parts = defaultdict(list)
     for part_no, row_no, file_id, byte_offset, _ in placed:
         parts[part_no].append((file_id, byte_offset))
         assert row_no == len(parts[part_no])
-    assert set(parts) == set(range(8))
+    assert set(parts) <= set(range(8)) and len(parts) >= fewest_parts
     assert all(keys == sorted(keys) for keys in parts.values())
     files = [file_id for keys in parts.values() for file_id in {key[0] for key in keys}]
     assert len(files) == len(set(files))
-    stored = [tuple(row.values())[:3] for row in corpora.read(medium_corpus, "text_lines")]
+    stored = [tuple(row.values())[:3] for row in corpora.read(folder, "text_lines")]
     assert sorted(repr(row[2:]) for row in placed) == sorted(map(repr, stored))
 
 

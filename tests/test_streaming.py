@@ -1,5 +1,7 @@
 """Streaming jobs under restarts, repeated batches and an unhelpful order of arrival."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +9,7 @@ from tests.support import corpora
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.corpora import at, dump_line, header
 from wordloom import cli
+from wordloom.errors import InvalidStoreError
 from wordloom.jobs.indexing import index_lines
 from wordloom.operators.keywords import KeywordLists
 from wordloom.operators.lines import distinct_lines
@@ -108,6 +111,13 @@ def test_a_batch_that_is_cut_short_counts_once(
     assert_matches_sql(resumed.result().toArrow(), STATEMENTS[make_job], awkward_corpus)
 
 
+def test_results_without_their_checkpoint_are_not_continued(spark, inbox, job_folder, tmp_path):
+    inbox.feed(NextWordFrequencies(spark, job_folder), [(1, 0, "red fox")])
+    shutil.copytree(job_folder, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(InvalidStoreError, match="lost its checkpoint"):
+        inbox.feed(NextWordFrequencies(spark, str(tmp_path / "copy")), [(1, 9, "red hen")])
+
+
 def test_the_line_index_is_searchable_between_batches(spark, inbox, job_folder):
     job = LineIndex(spark, job_folder)
     inbox.feed(job, [(1, 0, "red fox")] * 1000)

@@ -142,6 +142,12 @@ def _sort_parts(spark: SparkSession, args: argparse.Namespace) -> None:
     SortedParts.write(_table(spark, args.input), args.output, args.parts, args.key, args.then_by)
 
 
+def _export_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index a Parquet table by its own ids, and export the index as Hadoop sequence files."""
+    documents = _table(spark, args.table)
+    indexing.export_document_index(documents, args.output, args.parts, args.id, args.text)
+
+
 def _daily_segments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one index of named documents per day, from a Parquet table of their lines."""
     segments.write_daily_segments(_table(spark, args.table), args.output)
@@ -228,6 +234,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in (named, load, rank):
         command.add_argument("--strict", action="store_true", help="fail on malformed lines")
 
+    export = add("export-index", _export_index, "parts", "table", "output")
+    export.add_argument("--id", default="doc_id", help="column of integer ids")
+    export.add_argument("--text", default="text", help="column of texts")
+
     add("mentions", _mentions, "table", "keyword", "output")
     add("sort-parts", _sort_parts, "parts", "input", "output", "key", "then_by")
     add("daily-segments", _daily_segments, "table", "output")

@@ -1,12 +1,11 @@
 """A stored table of pair counts that takes in new text without recounting the old."""
 
-from datetime import UTC, datetime, time, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.calendar import utc_day, utc_week
 from wordloom.operators.bigrams import adjacent_pairs
+from wordloom.sources.filesystem import as_table
 from wordloom.sources.load_store import LoadStore, Table
 
 PAIRS = "w1 string, w2 string, n bigint, first_day date, last_day date"
@@ -20,26 +19,37 @@ class PairCountTable:
 
     def merge_load(self, name: str, lines: DataFrame) -> bool:
         """Add the pairs of one load of lines. A load whose name is known is ignored."""
-        day = utc_day("loaded_at")
-        dated = lines.withColumns({"n": F.lit(1), "first_day": day, "last_day": day})
-        pairs = adjacent_pairs(dated, ["n", "first_day", "last_day"])
-        return self.store.apply(name, lambda: {"pairs": _add_up(pairs)})
+        return self._merge_counts(name, _count(lines))
 
     def merge_weeks(self, lines: DataFrame) -> None:
-        """Merge the lines week by week. Offer only weeks that are over, as each is taken once."""
-        weeks = lines.select(utc_week("loaded_at")).distinct().collect()
-        for (monday,) in sorted(weeks):
-            start, loaded_at = datetime.combine(monday, time(), UTC), F.col("loaded_at")
-            in_week = (loaded_at >= start) & (loaded_at < start + timedelta(weeks=1))
-            self.merge_load(f"week-{monday}", lines.where(in_week))
+        """Merge a backlog of lines as one load per UTC week, leaving out the weeks merged before.
+
+        All new weeks are counted in one pass over the text, and then merged one by one. Offer
+        only weeks that are over, since each is taken once.
+        """
+        week = F.col("week")
+        named = lines.withColumn("week", F.concat(F.lit("week-"), utc_week("loaded_at")))
+        new_lines = named.where(~week.isin(self.store.applied_loads()))
+        counts = as_table(_count(new_lines, "week"), "weekly-pairs", partition_by=["week"])
+        for (name,) in sorted(new_lines.select(week).distinct().collect()):
+            self._merge_counts(name, counts.where(week == name))
 
     def counts(self) -> DataFrame:
         """(w1, w2, n, first_day, last_day) over all merged loads."""
         return self.store.read("pairs")
 
+    def _merge_counts(self, name: str, counts: DataFrame) -> bool:
+        return self.store.apply(name, lambda: {"pairs": counts})
+
+
+def _count(lines: DataFrame, *by: str) -> DataFrame:
+    day = utc_day("loaded_at")
+    dated = lines.withColumns({"n": F.lit(1), "first_day": day, "last_day": day})
+    return _add_up(adjacent_pairs(dated, [*by, "n", "first_day", "last_day"]), *by)
+
 
-def _add_up(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("w1", "w2").agg(
+def _add_up(pairs: DataFrame, *by: str) -> DataFrame:
+    return pairs.groupBy(*by, "w1", "w2").agg(
         F.sum("n").alias("n"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),

@@ -19,9 +19,11 @@ from wordloom.sources.file_ranges import list_files, number_files
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
 from wordloom.sources.index_text import write_index_text
 from wordloom.sources.legacy_index import read_legacy_index
+from wordloom.sources.sequence_files import write_index_sequence_files
 from wordloom.sources.text_files import read_lines_with_offsets
 
 INPUT_FORMATS = ("text", "parquet")
+EXCHANGE_BLOCK_SIZE = 4096
 
 
 @dataclass(frozen=True)
@@ -88,10 +90,23 @@ def build_named_index(
 def import_legacy_index(
     spark: SparkSession, parts: int, input_path: str, output_path: str
 ) -> StoredIndex:
-    """Convert the sequence files of an earlier MapReduce line index, without its corpus."""
+    """Convert the sequence files of an earlier MapReduce line index, without its corpus.
+
+    Those indexes did not record files, so every posting gets the file_id 0.
+    """
     check_job(spark, parts, input_path, output_path)
-    found = read_legacy_index(spark, input_path)
-    return StoredIndex.write(found, output_path, parts, ["byte_offset"])
+    unknown_file = F.lit(0).cast("long").alias("file_id")
+    found = read_legacy_index(spark, input_path).select("term", unknown_file, "byte_offset", "tf")
+    return StoredIndex.write(found, output_path, parts, LINE_KEY)
+
+
+def export_document_index(
+    documents: DataFrame, path: str, parts: int, key: str = "doc_id", text: str = "text"
+) -> None:
+    """Index a table by its own integer `key`, and export the index as sequence files."""
+    keyed = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    blocks = postings.inverted_index(keyed, ["doc"], block_size=EXCHANGE_BLOCK_SIZE)
+    write_index_sequence_files(blocks, path, parts)
 
 
 def look_up_term(spark: SparkSession, index_path: str, term: str) -> TermReport:

@@ -97,8 +97,6 @@ def proximity_matches(positional: DataFrame, searches: DataFrame, key: str) -> D
     wanted = parse_searches(searches).select(
         "search_id", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("term")
     )
-    # An occurrence stands for its term until the term's next one. A stretch that starts just
-    # after it must therefore reach that far, and at least to the first occurrence of every term.
     steps = F.arrays_zip("positions", F.slice("positions", 2, F.size("positions")))
     complete = (
         lookup_join(positional, wanted, ["term"])
@@ -112,6 +110,8 @@ def proximity_matches(positional: DataFrame, searches: DataFrame, key: str) -> D
         .select("*", F.inline("steps").alias("start", "next"))
         .drop("steps")
     )
+    # Each occurrence is tried as the start. The stretch must reach every term's first occurrence,
+    # and for each occurrence that it leaves behind, the next one of the same term.
     in_order = Window.partitionBy("search_id", key, "n_wanted").orderBy("start")
     passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.greatest("first_reach", F.max("next").over(passed))

@@ -12,7 +12,7 @@ from wordloom.queries import sql
 from wordloom.sources.filesystem import scratch_folder
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
 from wordloom.sources.index_text import read_index_text
-from wordloom.sources.sequence_files import read_index_sequence_files, write_index_sequence_files
+from wordloom.sources.sequence_files import read_index_sequence_files
 from wordloom.sources.sorted_parts import SortedParts
 from wordloom.sources.tables import read_table, read_text_table, table_path
 from wordloom.sources.text_files import write_files
@@ -104,10 +104,10 @@ SELECT term, df, file_id, byte_offset, tf
 FROM {sql.LINE_POSTINGS} WHERE term IN (SELECT term FROM term_lookups)"""
 
 
-def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Index the documents by their own id, each posting list in blocks of at most 4,096."""
+def inverted_index(spark: SparkSession, folder: str, block_size: int = 4096) -> DataFrame:
+    """Index the documents by their own id, each posting list in ordered, bounded blocks."""
     documents = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "doc")
-    return postings.inverted_index(documents, ["doc"], block_size=4096)
+    return postings.inverted_index(documents, ["doc"], block_size=block_size)
 
 
 DOCUMENT_INDEX_BLOCKS_SQL = f"""
@@ -126,7 +126,7 @@ def document_index_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """
     export = f"{scratch_folder(spark, 'index-exchange')}/index"
     parts = spark.sparkContext.defaultParallelism
-    write_index_sequence_files(inverted_index(spark, folder), export, parts)
+    indexing.export_document_index(read_table(spark, folder, "documents"), export, parts)
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "postings")))
     lists = read_index_sequence_files(spark, export).groupBy("term", "df")
     return lists.agg(F.flatten(in_order["postings"]).alias("postings"))

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -128,7 +128,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, path)
 
 
-def as_table(rows: DataFrame, label: str) -> DataFrame:
+def as_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a scratch table and read them from there.
 
     Unlike a checkpoint, this also resets the optimiser's estimate of their size. A loop that
@@ -136,7 +136,7 @@ def as_table(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/table"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

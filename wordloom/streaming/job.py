@@ -7,7 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordloom.errors import InvalidStoreError
 from wordloom.plans.lineage import materialize
+from wordloom.sources.filesystem import exists
 from wordloom.sources.load_store import LoadStore
 
 # Remembering every key outgrows the heap, where Spark keeps state unless it is told otherwise.
@@ -53,6 +55,10 @@ class StreamJob(ABC):
         return arrivals
 
     def _start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
+        checkpoint = f"{self.path}/_checkpoint"
+        if "batch-0" in self.store.applied_loads() and not exists(self.store.spark, checkpoint):
+            # Spark would number new batches from 0 again, and the store would ignore them.
+            raise InvalidStoreError(f"{self.path} holds results but has lost its checkpoint")
         prepared = self._prepare(arrivals)
 
         def take(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +68,7 @@ class StreamJob(ABC):
 
         writer = prepared.writeStream.foreachBatch(take).trigger(**trigger)
         with _defaults(arrivals.sparkSession, STATE_ON_DISK):
-            return writer.start(checkpointLocation=f"{self.path}/_checkpoint")
+            return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager
