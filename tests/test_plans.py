@@ -11,6 +11,7 @@ from tests.conftest import BROADCAST_LIMIT
 from tests.support.compare import plan_of, rows_of
 from wordloom.plans import joins, lineage, matrices, ranking, sizing
 from wordloom.plans.carry import carry_forward
+from wordloom.plans.sparse import SparseTargets
 
 N_ROWS = 6000
 
@@ -116,6 +117,17 @@ def test_leading_directions_are_the_strongest_eigenvectors(spark):
     assert np.abs(vectors.T @ expected) == pytest.approx(np.eye(2), abs=1e-6)
 
 
+@pytest.mark.parametrize("short_vectors", [True, False])
+def test_sparse_dot_products_equal_dense_ones(spark, either_join, short_vectors):
+    matrix = np.maximum(np.random.default_rng(0).integers(-6, 4, size=(20, 12)), 0)
+    cells = [(i, j, float(weight)) for (i, j), weight in np.ndenumerate(matrix) if weight]
+    entries = spark.createDataFrame(cells, "vector long, term long, weight double")
+    targets = SparseTargets(entries.where("vector < 5").toDF("other", "term", "other_weight"), 2)
+    dense = np.ndenumerate(matrix @ matrix[:5].T)
+    expected = [(i, j, dot) for (i, j), dot in dense if dot and i != j]
+    assert rows_of(targets.dot(entries, short_vectors)) == expected
+
+
 def unconfigured_session(master):
     chosen = []
     context = SimpleNamespace(

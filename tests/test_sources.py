@@ -5,6 +5,7 @@ import json
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tests.support.compare import plan_of, rows_of
 from wordloom.errors import InvalidStoreError
 from wordloom.operators import postings
 from wordloom.queries.ingestion import cluster_sorted
-from wordloom.sources import filesystem, index_store, index_text, sequence_files, text_files
+from wordloom.sources import filesystem, index_store, index_text, sequence_files, tables, text_files
 from wordloom.sources.file_ranges import list_files, number_files
 from wordloom.sources.index_store import StoredIndex
 from wordloom.sources.load_store import LoadStore, Table, adding
@@ -137,6 +138,20 @@ def test_sequence_files_keep_blocks_and_64_bit_ids(spark, tmp_path):
     assert rows_of(loaded, *blocks.columns) == rows_of(blocks)
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(1000, True), (1, False)])
+def test_only_a_table_with_few_row_groups_is_dealt_out(
+    spark, tmp_path, monkeypatch, rows_per_group, is_dealt_out
+):
+    monkeypatch.setattr(tables, "SPREAD_FROM_BYTES", 0)
+    folder = tmp_path / "with a blank"
+    folder.mkdir()
+    lines = pa.table({"line": ["text"] * 1000})
+    pq.write_table(lines, folder / "text_lines.parquet", row_group_size=rows_per_group)
+    opened = tables.read_text_table(spark, str(folder), "text_lines")
+    has_several_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in plan_of(opened)) == (is_dealt_out and has_several_cores)
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), filesystem.publishing(spark, f"{tmp_path}/out") as draft:
         filesystem.write_small_file(spark, f"{draft}/half", "done")

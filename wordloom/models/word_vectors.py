@@ -37,7 +37,7 @@ def learn_word_vectors(lines: DataFrame, size: int = 32, reach: int = 2) -> Data
             power=0.5,
         )
     values = F.coalesce(matrices.unit_length(F.col("values")), F.array_repeat(F.lit(0.0), size))
-    return vocabulary.join(directions.hint("shuffle_hash"), "term", "left").select(
+    return vocabulary.join(directions.hint("merge"), "term", "left").select(
         "term", "n", values.cast("array<float>").alias("vector")
     )
 

@@ -80,7 +80,7 @@ def likeliest_successors(pairs: DataFrame, k: int = 5) -> DataFrame:
     pairs = materialize(pairs)
     best = top_k(pairs, ["w1"], [F.desc("n"), "w2"], k)
     totals = pairs.groupBy("w1").agg(F.sum("n").alias("followed"))
-    return best.join(totals.hint("shuffle_hash"), "w1").select(
+    return best.join(totals.hint("merge"), "w1").select(
         "w1", "w2", "n", "rank", (F.col("n") / F.col("followed")).alias("rel_freq")
     )
 

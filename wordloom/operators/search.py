@@ -142,18 +142,7 @@ def bm25_ranking(
     """The `k` documents of highest BM25 score for each search; `unwanted` plays no part."""
     wanted = parse_searches(searches).select("search_id", F.explode("wanted").alias("term"))
     asked = Lookup(wanted, ["term"])
-    measured = documents.withColumn("words", words("text")).withColumns(
-        {"length": F.size("words"), "first_word": F.get("words", 0)}
-    )
-    postings = count_runs(measured, word_runs("words"), [key, "length", "first_word"]).select(
-        "term", key, "length", "tf", (F.col("term") == F.col("first_word")).alias("is_first")
-    )
-    # One pass over the text keeps the postings that are asked for, and one posting of every
-    # document, from which the statistics of the collection follow.
-    flagged = asked.table.select("term", F.lit(True).alias("is_asked")).distinct()
-    kept = materialize(
-        lookup_join(postings, flagged, ["term"], "left").where("is_asked OR is_first")
-    )
+    kept = materialize(_postings_to_keep(documents, key, asked.table))
     collection = summary(kept.where("is_first"), size=F.count("*"), length=F.avg("length"))
 
     hits, df, tf = kept.where("is_asked"), F.col("df"), F.col("tf")
@@ -185,3 +174,18 @@ def concordance(lines: DataFrame, term: str, width: int = 5) -> DataFrame:
             F.array_join(F.slice("words", place + 2, width), " ").alias("right_words"),
         )
     )
+
+
+def _postings_to_keep(documents: DataFrame, key: str, terms: DataFrame) -> DataFrame:
+    """The postings of some terms (`is_asked`) and of each document's first word (`is_first`).
+
+    Each has its document's `length`, so one pass over the text also tells the collection's size.
+    """
+    measured = documents.withColumn("words", words("text")).withColumns(
+        {"length": F.size("words"), "first_word": F.get("words", 0)}
+    )
+    postings = count_runs(measured, word_runs("words"), [key, "length", "first_word"]).select(
+        "term", key, "length", "tf", (F.col("term") == F.col("first_word")).alias("is_first")
+    )
+    flagged = terms.select("term", F.lit(True).alias("is_asked")).distinct()
+    return lookup_join(postings, flagged, ["term"], "left").where("is_asked OR is_first")

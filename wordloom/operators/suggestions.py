@@ -32,33 +32,41 @@ def corrections(dictionary: DataFrame, lookups: DataFrame) -> DataFrame:
         lookups.where(F.col("term") != "")
         .groupBy("term")
         .agg(F.count_distinct("lookup_id").alias("n_lookups"))
-        .join(dictionary.hint("shuffle_hash"), "term", "anti")
+        .join(dictionary.hint("merge"), "term", "anti")
     )
 
-    term, gap = F.col("term"), F.col("gap")
     # Patterns cost the square of a word's length; none is needed beyond the other side's reach.
-    longest = min(summary(side, n=F.max(F.length(term))).n or 0 for side in (dictionary, missed))
-    in_reach = F.length(term) <= longest + 1
-    gaps = F.explode(F.sequence(F.lit(0), F.length(term))).alias("gap")
-    shortened = F.overlay(term, F.lit(""), gap + 1, 1)
-    replaced, inserted, deleted = _pattern(shortened, gap), _pattern(term, gap), _pattern(shortened)
-    typed = (
-        missed.where(in_reach)
-        .select(term, gaps)
-        .select(term, F.explode(F.array(replaced, inserted, deleted)).alias("pattern"))
-    )
-    fitting = F.when(gap < F.length(term), replaced).otherwise(_pattern(term))
-    known = (
-        dictionary.where(in_reach)
-        .select("*", gaps)
-        .select(fitting.alias("pattern"), term.alias("suggestion"), "df")
-    )
+    longest = min(summary(side, n=F.max(F.length("term"))).n or 0 for side in (dictionary, missed))
+    in_reach = F.length("term") <= longest + 1
+    known = _own_patterns(dictionary.where(in_reach)).withColumnRenamed("term", "suggestion")
+    typed = _patterns_one_edit_away(missed.where(in_reach).select("term"))
+
     # Patterns are joined by their hash, so a match is confirmed on the words themselves.
-    close = lookup_join(known, typed, ["pattern"]).where(F.levenshtein(term, "suggestion", 1) == 1)
+    close = lookup_join(known, typed, ["pattern"]).where("levenshtein(term, suggestion, 1) = 1")
     best = top_k(close, ["term"], [F.desc("df"), "suggestion"], 1)
     return missed.join(best, "term", "left").select("term", "n_lookups", "suggestion", "df")
 
 
-def _pattern(characters: Column, gap: Column | None = None) -> Column:
-    """The words that have these characters and, at index `gap` if it is given, one more."""
+def _own_patterns(words: DataFrame) -> DataFrame:
+    """A row for each `pattern` that a term fits: a gap for any one character, or no gap."""
+    term, gap = F.col("term"), F.col("gap")
+    pattern = F.when(gap < F.length(term), _pattern("shortened", gap)).otherwise(_pattern("term"))
+    return _at_every_gap(words).select(*words.columns, pattern.alias("pattern"))
+
+
+def _patterns_one_edit_away(words: DataFrame) -> DataFrame:
+    """A row for each `pattern` that replacing, inserting or deleting one character leads to."""
+    gap = F.col("gap")
+    edits = F.array(_pattern("shortened", gap), _pattern("term", gap), _pattern("shortened"))
+    return _at_every_gap(words).select(*words.columns, F.explode(edits).alias("pattern"))
+
+
+def _at_every_gap(words: DataFrame) -> DataFrame:
+    """Add each index up to a term's end as `gap`, and the term without that character."""
+    gapped = words.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("term"))))
+    return gapped.withColumn("shortened", F.overlay("term", F.lit(""), F.col("gap") + 1, 1))
+
+
+def _pattern(characters: str, gap: Column | None = None) -> Column:
+    """The words that have a column's characters and, at index `gap` if it is given, one more."""
     return F.xxhash64(characters, F.lit(-1) if gap is None else gap)

@@ -61,6 +61,6 @@ def _shift(
     values = {name: F.last(name, ignorenulls=True).over(earlier) for name in names}
     if entering is None:
         return rows.withColumns(values)
-    seeds = entering.select(*keys, F.struct(*names).alias("_entering")).hint("shuffle_hash")
+    seeds = entering.select(*keys, F.struct(*names).alias("_entering")).hint("merge")
     seeded = {name: F.coalesce(value, F.col("_entering")[name]) for name, value in values.items()}
     return rows.join(seeds, keys).withColumns(seeded).drop("_entering")

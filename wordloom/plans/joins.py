@@ -2,6 +2,9 @@
 
 The smaller side is measured. If it is within spark.sql.autoBroadcastJoinThreshold it is
 broadcast. Otherwise both sides are shuffled, and the heavy keys of the large side are salted.
+
+Joins without heavy keys need none of this. Where they carry the hint "merge", it keeps Spark from
+broadcasting a table of words whose size it has guessed from the compressed text.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -95,6 +98,12 @@ def repeated_join(
         cached.unpersist()
 
 
+def shuffled(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a measured table for a shuffle join: hashed if its shares fit in memory, else sorted."""
+    fits = n_bytes <= HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash" if fits else "merge")
+
+
 class _Salting:
     """Spreads the rows of each heavy key over as many shards as its weight calls for.
 
@@ -105,9 +114,9 @@ class _Salting:
 
     def __init__(self, loads: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.n_tasks = shuffle_partitions(loads.sparkSession)
+        n_tasks = shuffle_partitions(loads.sparkSession)
         total = summary(loads, total=F.sum("_load")).total or 0
-        shard_rows = max(total / (SHARDS_PER_TASK * self.n_tasks), 1.0)
+        shard_rows = max(total / (SHARDS_PER_TASK * n_tasks), 1.0)
         self.heavy = materialize(
             loads.where(F.col("_load") > shard_rows)
             .groupBy("_route")
@@ -121,8 +130,7 @@ class _Salting:
     def join(self, scattered: DataFrame, table: DataFrame, n_bytes: int, how: str) -> DataFrame:
         """Join scattered rows with a table, whose rows are copied to every shard of their key."""
         copies = self._salted(table, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
-        strategy = "shuffle_hash" if n_bytes <= HASHED_BYTES_PER_TASK * self.n_tasks else "merge"
-        return scattered.join(copies.hint(strategy), [*self.keys, "_salt"], how).drop("_salt")
+        return scattered.join(shuffled(copies, n_bytes), [*self.keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         routed = rows.select("*", _route(self.keys)).join(F.broadcast(self.heavy), "_route", "left")

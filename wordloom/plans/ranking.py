@@ -68,7 +68,7 @@ def number_within(
     offsets = offsets.withColumns({k: F.sum(k).over(Window.partitionBy(*groups)) for k in sums})
     in_slice = F.row_number().over(Window.partitionBy(*groups, SLICE).orderBy(*order))
     return (
-        sliced.join(offsets.hint("shuffle_hash"), [*groups, SLICE])
+        sliced.join(offsets.hint("merge"), [*groups, SLICE])
         .withColumn(name, F.col("_rows_before") + in_slice)
         .drop(SLICE, "_rows_before")
     )
