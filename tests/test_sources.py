@@ -184,6 +184,15 @@ def test_loads_count_once_through_every_level_of_merging(spark, store):
     assert len({Path(path).parent.name for path in store.superseded_paths()} - in_use) == 15
 
 
+def test_no_load_absorbs_more_than_the_largest_merge(spark, store, monkeypatch):
+    monkeypatch.setattr("wordloom.sources.load_store.FAN_IN", 2)
+    monkeypatch.setattr("wordloom.sources.load_store.LARGEST_MERGE", 2)
+    for n in range(1, 6):
+        store.apply(f"load-{n}", load_of(spark, n))
+    assert rows_of(store.read("sums")) == [(0, 15)]
+    assert len(store.read("sums").inputFiles()) == 3
+
+
 def test_a_load_that_fails_halfway_is_invisible_and_can_be_repeated(spark, store):
     store.apply("first", load_of(spark, 1))
     failing = spark.range(1).select(F.raise_error("lost").cast("long").alias("n"))

@@ -166,7 +166,7 @@ SELECT term, n, (n - coalesce(followed, 0))::BIGINT AS n_line_final,
        coalesce(successors, 0) AS n_successors, coalesce(predecessors, 0) AS n_predecessors, entropy
 FROM {sql.WORD_COUNTS}
 LEFT JOIN (SELECT w1 AS term, sum(n) AS followed, count(*) AS successors,
-                  sum(-p * log2(p)) AS entropy FROM pairs GROUP BY ALL) USING (term)
+                  sum(p * log2(1 / p)) AS entropy FROM pairs GROUP BY ALL) USING (term)
 LEFT JOIN (SELECT w2 AS term, count(*) AS predecessors FROM pairs GROUP BY ALL) USING (term)"""
 
 

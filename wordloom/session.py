@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs leave a checkpoint per step; Spark drops those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch or a loop step uses more than the 100 generated classes that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Small shuffles of text are followed by much work, so they should still use many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

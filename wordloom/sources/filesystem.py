@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import InvalidStoreError
@@ -28,16 +29,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of files and folders that a path or glob pattern stands for."""
     filesystem, location = _resolve(spark, pattern)
-    matches = filesystem.globStatus(location)
-    return 0 if matches is None else len(matches)
+    return len(filesystem.globStatus(location) or [])
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder is missing."""
-    filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that a glob pattern stands for."""
+    filesystem, location = _resolve(spark, pattern)
+    return sorted(match.getPath().getName() for match in filesystem.globStatus(location) or [])
 
 
 def stored_size(spark: SparkSession, pattern: str) -> StoredSize:
@@ -51,7 +49,7 @@ def stored_size(spark: SparkSession, pattern: str) -> StoredSize:
 def count_row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file, from its footer."""
     filesystem, location = _resolve(spark, path)
-    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader_class = _java(spark, "parquet.hadoop.ParquetFileReader")
     with closing(reader_class.open(filesystem.getConf(), location)) as reader:
         return len(reader.getRowGroups())
 
@@ -146,8 +144,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def _resolve(spark: SparkSession, path: str):
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's FileSystem and Path for a path."""
     if not isinstance(path, str) or not path.strip():
         raise ValueError(f"a path must be a non-empty string, not {path!r}")
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.errors import InvalidStoreError
-from wordloom.sources.filesystem import child_names, publishing
+from wordloom.sources.filesystem import matching_names, publishing
 
 LOAD_NAME = r"[A-Za-z0-9_.-]+"
-LOAD_FOLDER = re.compile(rf"load=(\d{{10}})_({LOAD_NAME})")
 FAN_IN = 4
+LARGEST_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,16 @@ class LoadStore:
 
     A subfolder appears by one rename, so readers never see part of a load, and its name records
     that the load is applied. Every 4th load is merged with the 3 before it, every 16th with the
-    15 before it, and so on. A row is thus rewritten a logarithmic number of times, and a reader
-    opens a logarithmic number of subfolders. There must be one writer at a time.
+    15 before it, and so on up to LARGEST_MERGE. A reader thus opens few subfolders, yet a row is
+    rewritten at most four times and no load rewrites a long history. There must be one writer at
+    a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]):
         self.spark = spark
         self.path = path
         self.tables = tables
+        self._known: tuple[str, ...] = ()
 
     def applied_loads(self) -> list[str]:
         """The names of the loads in the store, oldest first."""
@@ -72,7 +74,7 @@ class LoadStore:
         number = len(folders) + 1
         absorbed = _covering(folders, after=number - _span(number))
         added = changes()
-        with publishing(self.spark, f"{self.path}/load={number:010d}_{load}") as draft:
+        with publishing(self.spark, f"{self.path}/{_prefix(number)}{load}") as draft:
             for name, table in self.tables.items():
                 rows = added[name].select(*StructType.fromDDL(table.schema).names)
                 if absorbed and not table.replaced:
@@ -97,10 +99,14 @@ class LoadStore:
         return [f"{self.path}/{old}/table={name}" for old in merged_away for name in self.tables]
 
     def _folders(self) -> list[str]:
-        found = [m for m in map(LOAD_FOLDER.fullmatch, child_names(self.spark, self.path)) if m]
-        if [int(match[1]) for match in found] != list(range(1, len(found) + 1)):
+        """The subfolders in order. Known ones never change, so only their successors are sought."""
+        folders = list(self._known) or matching_names(self.spark, f"{self.path}/load=*")
+        while newer := matching_names(self.spark, f"{self.path}/{_prefix(len(folders) + 1)}*"):
+            folders += newer
+        if not all(name.startswith(_prefix(number)) for number, name in enumerate(folders, 1)):
             raise InvalidStoreError(f"the loads in {self.path} are not numbered 1, 2, 3, ...")
-        return [match[0] for match in found]
+        self._known = tuple(folders)
+        return folders
 
     def _as_of(self, name: str, folders: Sequence[str]) -> DataFrame:
         table = self.tables[name]
@@ -127,6 +133,10 @@ def adding(keys: Sequence[str], count: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+def _prefix(number: int) -> str:
+    return f"load={number:010d}_"
+
+
 def _load_name(folder: str) -> str:
     return folder.partition("_")[2]
 
@@ -134,7 +144,7 @@ def _load_name(folder: str) -> str:
 def _span(number: int) -> int:
     """How many loads the folder of this number stands for: its own and those it absorbed."""
     span = 1
-    while number % (span * FAN_IN) == 0:
+    while span < LARGEST_MERGE and number % (span * FAN_IN) == 0:
         span *= FAN_IN
     return span
 

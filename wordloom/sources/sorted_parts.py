@@ -1,6 +1,5 @@
 """Tables laid out in a chosen number of sorted parts, with each leading key in one part."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,8 +105,8 @@ def write_text_parts(
     spark = rows.sparkSession
     ordered = rows.repartition(parts, *keys).sortWithinPartitions(*keys, *then_by)
     ordered.select(record).write.option("maxRecordsPerFile", 0).text(folder, lineSep=record_end)
-    names = "/".join(filesystem.child_names(spark, folder))
-    written = {int(number) for number in re.findall(r"part-(\d+)", names)}
+    names = filesystem.matching_names(spark, f"{folder}/part-*")
+    written = {int(name.split("-")[1]) for name in names}
     for empty in set(range(parts)) - written:
         filesystem.write_small_file(spark, f"{folder}/part-{empty:05d}.txt")
 
