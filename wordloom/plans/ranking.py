@@ -46,13 +46,12 @@ def slice_by(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def slice_offsets(sliced: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
-    """For each group and slice: some aggregates, and the group's rows in earlier slices."""
+    """For each group and slice: some aggregates, its `_rows` there and its `_rows_before`."""
     so_far = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.groupBy(*groups, SLICE)
         .agg(F.count("*").alias("_rows"), *aggregates)
         .withColumn("_rows_before", F.sum("_rows").over(so_far) - F.col("_rows"))
-        .drop("_rows")
     )
 
 
@@ -70,7 +69,7 @@ def number_within(
     return (
         sliced.join(offsets.hint("merge"), [*groups, SLICE])
         .withColumn(name, F.col("_rows_before") + in_slice)
-        .drop(SLICE, "_rows_before")
+        .drop(SLICE, "_rows", "_rows_before")
     )
 
 

@@ -16,6 +16,8 @@ COMPLETE_MARKER = "_SUCCESS"
 
 
 class StoredSize(NamedTuple):
+    """How much lies at a path."""
+
     n_files: int
     n_bytes: int
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.errors import InvalidStoreError, require_positive
+from wordloom.plans.joins import lookup_join
 from wordloom.plans.ranking import SLICE, slice_offsets
 from wordloom.sources import filesystem
 
@@ -72,12 +73,10 @@ class SortedParts:
         located = self._stored.select(
             "*", task.cast("int").alias(SLICE), F.col("_metadata.row_index").alias("_index")
         )
-        starts = slice_offsets(located, [within], F.min("_index").alias("_first")).select(
-            within, SLICE, (F.col("_rows_before") - F.col("_first") + 1).alias("_shift")
-        )
-        return located.join(starts, [within, SLICE]).select(
-            PART, (F.col("_index") + F.col("_shift")).alias(name), *self.schema.names
-        )
+        runs = slice_offsets(located, [within], F.min("_index").alias("_first"))
+        place = F.col("_rows_before") + F.col("_index") - F.col("_first") + 1
+        joined = lookup_join(located, runs, [within, SLICE], load="_rows")
+        return joined.select(PART, place.alias(name), *self.schema.names)
 
 
 def in_part_order(

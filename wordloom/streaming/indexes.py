@@ -31,6 +31,7 @@ class LineIndex(StreamJob):
         super().__init__(path, LoadStore(spark, path, {"postings": postings}))
 
     def result(self) -> DataFrame:
+        """(term, file_id, byte_offset, tf, df) so far."""
         return with_df(self.store.read("postings"))
 
     def lookup(self, terms: Sequence[str]) -> DataFrame:
@@ -66,6 +67,7 @@ class NamedIndex(StreamJob):
         self._headers = headers
 
     def result(self) -> DataFrame:
+        """(term, doc_name, tf) so far."""
         return self.store.read("postings")
 
     def quarantine(self) -> DataFrame:

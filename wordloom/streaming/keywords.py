@@ -31,6 +31,7 @@ class KeywordRanking(StreamJob):
         self._envelope = envelope
 
     def result(self) -> DataFrame:
+        """(list_name, keyword, n_articles, rank) so far; all counts are 0 before any batch."""
         published = self.store.read("ranking")
         if self.store.applied_loads():
             return published

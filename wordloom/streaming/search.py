@@ -24,6 +24,7 @@ class TermAnswers(StreamJob):
         self._dictionary = Lookup(index.terms(), ["term"])
 
     def result(self) -> DataFrame:
+        """(lookup_id, term, df, total_tf, max_tf) so far."""
         return self.store.read("answers")
 
     def _prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ class SearchAlerts(StreamJob):
         self._searches = StandingSearches(searches)
 
     def result(self) -> DataFrame:
+        """(search_id, file_id, byte_offset, line) so far."""
         return self.store.read("alerts")
 
     def _prepare(self, arrivals: DataFrame) -> DataFrame:

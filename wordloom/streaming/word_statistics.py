@@ -27,6 +27,7 @@ class NextWordFrequencies(StreamJob):
         super().__init__(path, LoadStore(spark, path, {"transitions": transitions}))
 
     def result(self) -> DataFrame:
+        """(w1, w2, n, by_occurrences, by_successors) so far."""
         return next_word_frequencies(self.store.read("transitions"))
 
     def _changes(self, batch: DataFrame) -> dict[str, DataFrame]:
@@ -54,6 +55,7 @@ class DailyWordCounts(StreamJob):
         self._allowed_delay = allowed_delay_minutes * MICROS_PER_MINUTE
 
     def result(self) -> DataFrame:
+        """(written_day, term, n) so far."""
         return self.store.read("counts")
 
     def set_aside(self) -> DataFrame:
