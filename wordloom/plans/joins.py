@@ -49,6 +49,11 @@ class Lookup:
         salting = _Salting(loads, self.keys)
         return salting.join(salting.scatter(rows), self.table, self.n_bytes, how)
 
+    def onto_even(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Like `onto`, for rows without heavy keys, such as ids. It spares counting them."""
+        table = F.broadcast(self.table) if self.is_small else shuffled(self.table, self.n_bytes)
+        return rows.join(table, self.keys, how)
+
 
 def lookup_join(
     rows: DataFrame,
@@ -125,7 +130,9 @@ class _Salting:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row in one shard. The choice depends on the row alone, so retries agree."""
-        return self._salted(rows, lambda shards: F.pmod(F.hash(*rows.columns), shards))
+        # Spark does not hash maps.
+        values = [F.col(c).cast("string") if "map<" in kind else c for c, kind in rows.dtypes]
+        return self._salted(rows, lambda shards: F.pmod(F.hash(*values), shards))
 
     def join(self, scattered: DataFrame, table: DataFrame, n_bytes: int, how: str) -> DataFrame:
         """Join scattered rows with a table, whose rows are copied to every shard of their key."""

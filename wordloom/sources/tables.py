@@ -43,14 +43,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open a table whose text is about to be tokenised, which costs far more than reading it.
+    """Open a table whose text is about to be tokenised, which costs far more than reading it."""
+    return on_all_cores(read_table(spark, folder, name), table_path(folder, name))
+
+
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Make sure that all cores share the work on the rows of the Parquet table at `path`.
 
     A row group is read by one task, so a table with fewer of them than there are cores is first
     dealt out to all cores. A large table has plenty, and is left as it is.
     """
-    rows = read_table(spark, folder, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_files, n_bytes = stored_size(spark, table_path(folder, name))
+    n_files, n_bytes = stored_size(spark, path)
     if n_files >= cores or n_bytes < SPREAD_FROM_BYTES:
         return rows
     n_row_groups = sum(count_row_groups(spark, unquote(file)) for file in rows.inputFiles())
