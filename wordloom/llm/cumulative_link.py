@@ -10,10 +10,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-TOLERANCE = 1e-8
+TOLERANCE = 1e-4
 REMEMBERED_STEPS = 10
+# A guess at what one example adds to the curvature. It decides how fast the fit ends, not where.
+USUAL_CURVATURE = 0.001
 # Keeps the thresholds finite around a grade that no example has.
 THRESHOLD_PENALTY = 0.01
+# A feature is tested if so many examples have it, and about so many pass the test by chance.
+FEWEST_EXAMPLES, CHANCE_FEATURES = 3, 2
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -28,14 +32,18 @@ def fit(
     n_features: int,
     penalty: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of the greatest likelihood, under a ridge penalty."""
+    """The weights and thresholds of the greatest likelihood, under an adaptive ridge penalty.
+
+    The less a feature moves the mean grade on its own, the more its weight is penalised.
+    """
+    effects = _effects(examples, grades, n_features)
+    telling = effects > 0
+    numbers = np.cumsum(telling) - 1
+    examples = [numbers[example[telling[example]]] for example in examples]
     features = np.concatenate(examples)
-    owners = np.repeat(np.arange(len(examples), dtype=np.int32), list(map(len, examples)))
-    telling = _telling_features(features, grades[owners], np.bincount(grades), n_features)
-    present = telling[features]
-    owners, features = owners[present], (np.cumsum(telling) - 1)[features[present]]
+    owners = np.repeat(np.arange(len(examples)), list(map(len, examples)))
     n_weights = int(telling.sum())
-    penalties = np.repeat([penalty, THRESHOLD_PENALTY], [n_weights, n_grades - 1])
+    penalties = np.append(penalty / effects[telling] ** 2, [THRESHOLD_PENALTY] * (n_grades - 1))
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         scores = np.bincount(owners, point[features], len(grades))
@@ -53,28 +61,34 @@ def fit(
         by_weight = np.bincount(features, -(by_above + by_below)[owners], n_weights)
         return loss + penalties @ point**2 / 2, np.append(by_weight, by_step) + penalties * point
 
-    best = _minimise(loss_and_gradient, np.zeros(len(penalties)))
+    n_using = np.append(np.bincount(features, minlength=n_weights), [len(grades)] * (n_grades - 1))
+    best = _minimise(loss_and_gradient, stiffness=penalties + USUAL_CURVATURE * n_using)
     weights = np.zeros(n_features, np.float32)
     weights[telling] = best[:n_weights]
     return weights, _ascending(best[n_weights:])
 
 
-def _telling_features(
-    features: np.ndarray, grades: np.ndarray, grade_sizes: np.ndarray, n_features: int
-) -> np.ndarray:
-    """Which features go with the grade more than any of so many would by chance (a G-test).
+def _effects(examples: Sequence[np.ndarray], grades: np.ndarray, n_features: int) -> np.ndarray:
+    """How far the mean grade of the examples with a feature lies from that of all.
 
-    Without this screen, the thousands of neutral words of a long text would add up to noise.
+    It is 0 unless the feature goes with the grade more than all but a few would by chance (a
+    G-test). Without this screen, the neutral words of a long text would add up to noise.
     """
-    overall = np.bincount(features, minlength=n_features)
-    evidence = np.zeros(n_features)
-    for grade, size in enumerate(grade_sizes):
-        having = np.bincount(features[grades == grade], minlength=n_features)
-        expected = overall * size / grade_sizes.sum()
-        for seen, due in ((having, expected), (size - having, size - expected)):
-            some = seen > 0
-            evidence[some] += seen[some] * np.log(seen[some] / due[some])
-    return evidence > np.log(np.count_nonzero(overall))
+    sizes = np.bincount(grades)
+    having = np.zeros((len(sizes), n_features), np.int32)
+    for example, grade in zip(examples, grades):
+        having[grade, example] += 1
+    tested = np.flatnonzero(having.sum(axis=0) >= FEWEST_EXAMPLES)
+    having = having[:, tested]
+    expected = np.outer(sizes, having.sum(axis=0)) / len(grades)
+    evidence = sum(
+        (seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-300))).sum(axis=0)
+        for seen, due in ((having, expected), (sizes[:, None] - having, sizes[:, None] - expected))
+    )
+    shifts = np.arange(len(sizes)) @ having / having.sum(axis=0) - grades.mean()
+    effects = np.zeros(n_features)
+    effects[tested] = np.abs(shifts) * (evidence > np.log1p(len(tested) / CHANCE_FEATURES))
+    return effects
 
 
 def _ascending(steps: np.ndarray) -> np.ndarray:
@@ -87,13 +101,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], stiffness: np.ndarray
 ) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, until the loss stops falling."""
+    """Limited-memory BFGS from 0, with backtracking, until the loss stops falling.
+
+    `stiffness` guesses the second derivative along each axis.
+    """
+    point = np.zeros(len(stiffness))
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
     loss, gradient = objective(point)
     while True:
-        step = -_divide_by_curvature(gradient, history)
+        step = -_divide_by_curvature(gradient, stiffness, history)
         while (trial := objective(point + step))[0] > loss + 1e-4 * (gradient @ step):
             step = step / 2
         if not loss - trial[0] > TOLERANCE * max(loss, 1):
@@ -104,16 +122,16 @@ def _minimise(
 
 
 def _divide_by_curvature(
-    gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
+    gradient: np.ndarray, stiffness: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
 ) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / stiffness / max(np.linalg.norm(gradient / stiffness), 1)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= step @ change / (change @ (change / stiffness)) / stiffness
     for (step, change), share in zip(history, reversed(shares)):
         direction += (share - change @ direction / (step @ change)) * step
     return direction

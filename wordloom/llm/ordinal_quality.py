@@ -4,7 +4,7 @@ It is fitted on a bounded sample of the rated documents. Grading then is one pas
 whole, without a shuffle; the model that travels to the tasks has a fixed size.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,10 @@ GRADING = "expected_grade double, tail_probability double, keep boolean"
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of hashed text features, and the ascending thresholds between grades 0, 1, ..."""
+    """The `weights` of some hashed text `features`, and the thresholds between grades 0, 1, ..."""
 
+    hash_bits: int
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     n_examples: int
@@ -34,9 +36,9 @@ class QualityModel:
         ratings: DataFrame,
         n_grades: int,
         max_examples: int = 20_000,
-        max_bytes: int = 64 * 2**20,
-        n_features: int = 2**20,
-        penalty: float = 0.3,
+        max_bytes: int = 32 * 2**20,
+        hash_bits: int = 22,
+        penalty: float = 0.1,
         seed: int = 0,
     ) -> "QualityModel":
         """Learn from documents (doc_id, text) and their ratings (doc_id, grade).
@@ -46,22 +48,21 @@ class QualityModel:
         ids, and grades that are null or not within 0 to `n_grades` - 1, are ignored.
         """
         require_positive("max_examples", max_examples)
-        require_positive("n_features", n_features)
-        if n_grades < 2 or penalty <= 0:
-            raise ValueError("a model needs at least two grades and a positive penalty")
+        if n_grades < 2 or penalty <= 0 or not 1 <= hash_bits <= 30:
+            raise ValueError("a model needs two grades, a positive penalty and 1 to 30 hash bits")
 
         def featurise(texts: pa.Array) -> tuple:
-            return ([hashed_features(text.as_py(), n_features) for text in texts],)
+            return ([hashed_features(text.as_py(), hash_bits) for text in texts],)
 
         usable = ratings.where(F.col("grade").between(0, n_grades - 1))
         sample = _draw_sample(documents, usable, max_examples, max_bytes, seed)
         sample = with_computed(sample, featurise, "features array<int>", F.col("text"))
         table = sample.where(F.size("features") > 0).drop("text").toArrow().sort_by("lot")
         if not table.num_rows:
-            return cls(np.zeros(n_features, np.float32), np.full(n_grades - 1, -np.inf), 0)
+            return cls(hash_bits, np.empty(0, int), np.empty(0), np.full(n_grades - 1, -np.inf), 0)
         examples = [features.values.to_numpy() for features in table["features"]]
-        fitted = fit(examples, table["grade"].to_numpy(), n_grades, n_features, penalty)
-        return cls(*fitted, table.num_rows)
+        weights, cuts = fit(examples, table["grade"].to_numpy(), n_grades, 2**hash_bits, penalty)
+        return cls(hash_bits, np.flatnonzero(weights), weights[weights != 0], cuts, table.num_rows)
 
     def grade(
         self, documents: DataFrame, min_grade: int, min_probability: float = 0.5
@@ -74,14 +75,12 @@ class QualityModel:
         """
         if not 1 <= min_grade <= len(self.thresholds):
             raise ValueError(f"min_grade must be from 1 to {len(self.thresholds)}")
-        # Most weights are 0, and need not be sent.
-        used, n_features = np.flatnonzero(self.weights), len(self.weights)
-        values, thresholds = self.weights[used], self.thresholds
+        hash_bits, features, values, thresholds, _ = astuple(self)
 
         def grade_batch(texts: pa.Array) -> tuple:
-            weights = np.zeros(n_features)
-            weights[used] = values
-            rows = [hashed_features(text.as_py(), n_features) for text in texts]
+            weights = np.zeros(2**hash_bits)
+            weights[features] = values
+            rows = [hashed_features(text.as_py(), hash_bits) for text in texts]
             tails = tail_probabilities(np.array([weights[row].sum() for row in rows]), thresholds)
             tails[np.array([not len(row) for row in rows], bool)] = 0
             tail = tails[:, min_grade - 1]

@@ -1,4 +1,4 @@
-"""Hashed yes-or-no features of a text: the words it has, and the marks of its style."""
+"""Hashed yes-or-no features of a text: its words, their beginnings, and the marks of its style."""
 
 import operator
 import string
@@ -8,19 +8,31 @@ import xxhash
 
 SYMBOLS = np.frombuffer(string.punctuation.encode(), np.uint8)
 SYMBOLS_TO_BLANKS = bytes.maketrans(SYMBOLS.tobytes(), b" " * len(SYMBOLS))
+# The first 4 to 8 bytes of a word let its inflections and compounds share what is learnt.
+BEGINNINGS = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(4, 9)], np.uint64)
 # A measure of style gives one feature for each of these steps that it reaches.
 STEPS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
-# Spreads consecutive numbers over all hash values (2^64 divided by the golden ratio).
+# The factor of Fibonacci hashing: 2^64 divided by the golden ratio.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hashed_features(text: str, n_features: int) -> np.ndarray:
-    """The sorted numbers of the features of a whole text; none if it is blank."""
+def hashed_features(text: str, hash_bits: int) -> np.ndarray:
+    """The sorted numbers, below 2^`hash_bits`, of a whole text's features; none if it is blank."""
     data = text.encode()
     tokens = data.split()
     if not tokens:
         return np.empty(0, np.int32)
-    words = set(text.lower().encode().translate(SYMBOLS_TO_BLANKS).split())
+    words = list(set(text.lower().encode().translate(SYMBOLS_TO_BLANKS).split()))
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    beginnings = np.array(words, "S8").view("<u8")[:, None] & BEGINNINGS
+    style = np.flatnonzero(_style(data, tokens, len(words))[:, None] >= STEPS).astype(np.uint64)
+    hashes = np.concatenate([whole, beginnings.ravel(), ~style]) * SCATTER >> (64 - hash_bits)
+    features = np.sort(hashes.astype(np.int32))
+    return features[np.append(True, features[1:] != features[:-1])]
+
+
+def _style(data: bytes, tokens: list[bytes], n_distinct_words: int) -> np.ndarray:
+    """Shares of capitals, digits, symbols and line ends; brevity, repetition, and each symbol."""
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     measures = [
         counts[ord("A") : ord("Z") + 1].sum() / len(data),
@@ -29,11 +41,7 @@ def hashed_features(text: str, n_features: int) -> np.ndarray:
         counts[ord("\n")] / len(tokens),
         len(tokens) / len(data),
         1 / len(tokens),
-        1 - len(words) / len(tokens),
+        1 - n_distinct_words / len(tokens),
         sum(map(operator.eq, tokens, tokens[1:])) / len(tokens),
     ]
-    style = np.concatenate([measures, counts[SYMBOLS] / len(tokens)])
-    steps_reached = np.flatnonzero(style[:, None] >= STEPS).astype(np.uint64)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    features = np.sort(np.concatenate([word_hashes, steps_reached * SCATTER]) % n_features)
-    return features[np.append(True, features[1:] != features[:-1])].astype(np.int32)
+    return np.concatenate([measures, counts[SYMBOLS] / len(tokens)])
