@@ -91,11 +91,11 @@ def calibrate(documents: DataFrame, margins: Sequence[Margin], budget: float) ->
         _targets(margin, _totals(of_cell, tokens, len(named) + 1), budget * total)
         for margin, of_cell, named in zip(margins, classes, values)
     ]
-    log_factors, kept = _rake(tokens, classes, targets)
-    return [
-        RakedMargin(m.column, named, factors, target, _totals(of_cell, kept * tokens, len(target)))
-        for m, named, factors, target, of_cell in zip(margins, values, log_factors, targets, classes)
-    ]
+    log_factors = [_first_factors(margin, len(target)) for margin, target in zip(margins, targets)]
+    kept = _rake(tokens, classes, targets, log_factors)
+    expected = [_totals(of_cell, kept * tokens, len(t)) for of_cell, t in zip(classes, targets)]
+    columns = [margin.column for margin in margins]
+    return list(map(RakedMargin, columns, values, log_factors, targets, expected))
 
 
 def sample(documents: DataFrame, margins: Sequence[RakedMargin], seed: int = 0) -> DataFrame:
@@ -145,11 +145,20 @@ def _targets(margin: Margin, available: np.ndarray, budget: float) -> np.ndarray
     return np.where(exhausted, available, 0.0)
 
 
+def _first_factors(margin: Margin, n_classes: int) -> np.ndarray:
+    """Logarithms of 1, and of 0 for the classes that are not wanted at all."""
+    if margin.weights is None:
+        return np.zeros(n_classes)
+    return np.where(np.array([margin.others, *margin.weights.values()]) > 0, 0, -np.inf)
+
+
 def _rake(
-    tokens: np.ndarray, classes: Sequence[np.ndarray], targets: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Scale margin after margin to its targets until the cells' probabilities stand still."""
-    log_factors = [np.where(target > 0, 0.0, -np.inf) for target in targets]
+    tokens: np.ndarray,
+    classes: Sequence[np.ndarray],
+    targets: Sequence[np.ndarray],
+    log_factors: Sequence[np.ndarray],
+) -> np.ndarray:
+    """Scale the factors, margin after margin, until the cells' probabilities stand still."""
 
     def probabilities() -> np.ndarray:
         return np.exp(np.minimum(sum(f[c] for f, c in zip(log_factors, classes)), 0))
@@ -162,4 +171,4 @@ def _rake(
             factors[present] += np.log(target[present]) - np.log(expected[present])
         after = probabilities()
         if np.abs(after - before).max(initial=0) < TOLERANCE:
-            return log_factors, after
+            return after
