@@ -145,20 +145,22 @@ def _with_posteriors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _prior_strength(nodes: DataFrame, parent_keys: Sequence[str]) -> float:
     """The moment estimate of a level's strength: variance within nodes over that among siblings."""
-    n, bad = F.col("n_labelled").cast("double"), F.col("n_bad").cast("double")
+    n = F.col("n_labelled").cast("double")
+    # Large nodes all weigh alike, or the largest would decide the estimate alone.
+    share, w = F.col("n_bad") / n, F.least(n, F.lit(USUAL_PRIOR))
     families = nodes.where(n > 0).groupBy(*parent_keys)
     squares = families.agg(
-        F.sum(bad - bad * bad / n).alias("within"),
-        F.sum(n - 1).alias("within_freedom"),
-        (F.sum(bad * bad / n) - F.sum(bad) ** 2 / F.sum(n)).alias("among"),
-        (F.count("*") - 1).alias("among_freedom"),
-        (F.sum(n) - F.sum(n * n) / F.sum(n)).alias("pages"),
+        F.sum(w * share * (1 - share)).alias("within"),
+        F.sum(w * (1 - 1 / n)).alias("within_freedom"),
+        (F.sum(w * share * share) - F.sum(w * share) ** 2 / F.sum(w)).alias("among"),
+        (F.sum(w / n) - F.sum(w * w / n) / F.sum(w)).alias("among_noise"),
+        (F.sum(w) - F.sum(w * w) / F.sum(w)).alias("among_freedom"),
     ).drop(*parent_keys)
     total = summary(squares, **{c: F.coalesce(F.sum(c), F.lit(0)) for c in squares.columns})
     if total.within_freedom < 1 or total.among_freedom < 1:
         return USUAL_PRIOR
     within = total.within / total.within_freedom
-    among = (total.among - within * total.among_freedom) / total.pages
+    among = (total.among - within * total.among_noise) / total.among_freedom
     if among <= 0:
         return STRONGEST_PRIOR
     return min(max(within / among, WEAKEST_PRIOR), STRONGEST_PRIOR)
