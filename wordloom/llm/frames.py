@@ -1,9 +1,9 @@
-"""Adding columns to a caller's table without minding what its other columns are called."""
+"""Adding columns to a caller's table, whatever its others are called, in bounded batches."""
 
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wordloom.plans.lineage import named
 
 CARRIED = "carried"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def carry(rows: DataFrame, columns: Sequence[str] = ("*",), **working: Column) -> DataFrame:
@@ -36,6 +37,7 @@ def with_computed(
 
     `compute` takes one array per input and returns one sequence per column.
     """
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -49,6 +51,16 @@ def with_computed(
     return restore(carry(rows, computed=computed), **added)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Arrow batches end at BATCH_BYTES, unless the session has chosen a size.
+
+    A task buffers its batch outside the heap, and the buffer outlives it until the next full
+    garbage collection. With Spark's own size, tasks on long texts pile up gigabytes that way.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with the empty one for null."""
     return F.coalesce(text, F.lit(""))
