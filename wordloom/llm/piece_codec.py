@@ -13,7 +13,7 @@ import base64
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,15 @@ from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from wordloom.errors import require_positive
-from wordloom.llm.frames import CARRIED, carried, carry, restore
+from wordloom.llm.frames import CARRIED, bound_batches, carried, carry, restore
 from wordloom.llm.piece_lattice import LONGEST_WORD, Lattice
 from wordloom.llm.piece_model import BLANK, PieceModel
 from wordloom.plans.lineage import materialize
-from wordloom.sources.filesystem import as_table
 
-PACK_BYTES = 4 * 2**20
+# A task adds up the words of so many batches before it shuffles their counts.
+COUNTED_TOGETHER = 8
+# A rare word is segmented once for so many tasks, which bounds the list of packs that want it.
+TASKS_PER_REGION = 1024
 DICTIONARY = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
@@ -45,6 +47,7 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
     """
     require_positive("common_words", common_words)
     spark = documents.sparkSession
+    bound_batches(spark)
     lattice = Lattice(spark, model)
     speller = _Speller(model.breaks().ravel(), model.adds_blank, model.word_model)
     common = lattice.segment(_commonest_words(documents, speller, common_words)).toArrow()
@@ -71,10 +74,11 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
 
     # The order makes both passes form the same packs, and lays copies side by side.
     rows = carry(documents).sortWithinPartitions(F.xxhash64(carried("text")))
-    requests = as_table(rows.mapInArrow(ask, "pack bigint, word string"), "rare-words")
+    requests = rows.mapInArrow(ask, "pack bigint, word string")
+    requests = requests.withColumn("region", F.floor(F.spark_partition_id() / TASKS_PER_REGION))
     answers = (
-        requests.join(lattice.segment(requests).hint("merge"), "word")
-        .dropDuplicates(["word", "pack"])
+        lattice.segment(requests, ["region"], packs=F.collect_set("pack"))
+        .select(F.explode_outer("packs").alias("pack"), "word", "ids")
         .groupBy("pack")
         .agg(F.collect_list(F.struct("word", "ids")).alias("answers"))
     )
@@ -141,10 +145,10 @@ def _commonest_words(documents: DataFrame, speller: _Speller, limit: int) -> Dat
     """The words above the lowest count that leaves at most `limit` of them."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [speller.split(texts).values for texts in _cut_up(batch["text"], batch["text"])]
-            words, counts = pa.chunked_array(parts, pa.string()).value_counts().flatten()
-            # A word that a whole batch has once is not worth shuffling as a candidate.
+        for several in batched(batches, COUNTED_TOGETHER):
+            parts = [speller.split(batch["text"]).values for batch in several]
+            words, counts = pa.chunked_array(parts).value_counts().flatten()
+            # A word that so much text has only once is not worth shuffling as a candidate.
             repeated = pc.and_(pc.greater(counts, 1), _is_short(words))
             yield pa.record_batch({"word": words, "n": counts}).filter(repeated)
 
@@ -154,24 +158,17 @@ def _commonest_words(documents: DataFrame, speller: _Speller, limit: int) -> Dat
     # Levels are logarithms, so there are at most 256 of them.
     levels = sorted(words.groupBy("level").count().collect(), reverse=True)
     fitting = np.cumsum([n_words for _, n_words in levels]) <= limit
-    return words.where(F.col("level").isin([row.level for row in levels[: fitting.sum()]]))
+    highest = [row.level for row in levels[: fitting.sum()]]
+    return words.where(F.col("level").isin(highest)).select("word")
 
 
 def _packs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.StructArray]]:
-    """Runs of rows, each named by a hash of its texts."""
+    """The rows of each batch, named by a hash of their texts."""
     for batch in batches:
-        for rows in _cut_up(batch[CARRIED], batch[CARRIED].field("text")):
-            name = xxhash.xxh3_64()
-            for text in rows.field("text").drop_null():
-                name.update(text.as_buffer())
-            yield name.intdigest() >> 1, rows
-
-
-def _cut_up(rows: pa.Array, texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of rows whose texts have about PACK_BYTES together."""
-    runs = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // PACK_BYTES
-    for start, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(rows)]):
-        yield rows[start:end]
+        name = xxhash.xxh3_64()
+        for text in batch[CARRIED].field("text").drop_null():
+            name.update(text.as_buffer())
+        yield name.intdigest() >> 1, batch[CARRIED]
 
 
 def _is_short(words: pa.Array) -> pa.BooleanArray:

@@ -3,20 +3,25 @@
 A word's substrings up to the longest piece are joined with the piece table. The matches are the
 edges of its lattice; they are grouped by word, and a Viterbi fold finds the cheapest path.
 
-For a unigram model, a path costs the sum of its pieces. The scores of a BPE model are ranks,
-whose sum means nothing. There a path costs the sorted list of the merges that build its pieces,
-compared like words in a dictionary. BPE always makes the best merge on offer, so no other path
-has a lesser list, and the same fold gives exactly the ids that the model was meant to give.
+For a unigram model, an edge costs its negated score. The scores of a BPE model are ranks, whose
+sum means nothing. There an edge earns a reward for each merge that builds its piece, and each
+merge on offer in the word is worth more than all later ones together. BPE always makes the best
+merge on offer, so the same fold gives exactly the ids that the model was meant to give.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.piece_model import POSITIONS, PieceModel
+from wordloom.plans.lineage import named
 from wordloom.plans.sizing import gather_by
 
-# The work of the fold grows with the square of a word's length.
+# In bytes. The work of the fold grows with the square of a word's length.
 LONGEST_WORD = POSITIONS
+# The rewards of so many merges fit into one number.
+REWARD_BITS = 62
 # Ends every list of merges, so that one more merge makes a list less.
 NO_MORE_MERGES = 2**31 - 1
 
@@ -28,52 +33,77 @@ class Lattice:
         self.model = model
         self.pieces = spark.createDataFrame(model.piece_table())
 
-    def segment(self, words: DataFrame) -> DataFrame:
-        """(word, ids) for each distinct `word`, which must have 1 to LONGEST_WORD characters."""
-        # The one shuffle moves words. Their edges arise, and are grouped, where the words are.
-        distinct = gather_by(words.select("word"), "word").distinct()
-        edges = F.collect_list(F.struct("start", "end", "id", "cost")).alias("edges")
-        lattices = self._edges(distinct).groupBy("word").agg(edges)
-        return lattices.select("word", self._best_path().alias("ids"))
+    def segment(self, words: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        """(word, `by`, `aggregates`, ids) for each distinct `word` of 1 to LONGEST_WORD bytes."""
+        keys = ["word", *by]
+        # The one shuffle moves words. Their edges arise where the words are, already in order.
+        distinct = gather_by(words, *keys).groupBy(*keys).agg(F.count("*"), *named(aggregates))
+        edges = self._edges(distinct.sortWithinPartitions(*keys))
+        edges = edges.withColumns({a: F.when(F.col("end") == 1, F.col(a)) for a in aggregates})
+        gathered = {
+            "edges": F.collect_list(F.struct("start", "end", "id", "cost")),
+            **{name: F.first(name, ignorenulls=True) for name in aggregates},
+        }
+        if self.model.is_bpe:
+            last_merge = F.try_element_at("cost", F.lit(-1)) + F.col("start")
+            gathered["offered"] = F.sort_array(F.collect_list(last_merge), asc=False)
+            by_rewards = _viterbi(F.lit(0).cast("long"), _add_rewards, "bigint")
+            by_lists = _viterbi(F.array(F.lit(NO_MORE_MERGES)), _add_merges, "array<int>")
+            ids = F.when(F.size("offered") <= REWARD_BITS, by_rewards).otherwise(by_lists)
+        else:
+            ids = _viterbi(F.lit(0.0), lambda cost, edge: cost + edge.cost, "double")
+        lattices = edges.groupBy(*keys).agg(*named(gathered))
+        return lattices.select(*keys, *aggregates, ids.alias("ids"))
 
     def _edges(self, words: DataFrame) -> DataFrame:
-        """The substrings that are pieces, and with a null id the characters that are none."""
-        start, end, length = F.col("start"), F.col("end"), F.length("word")
+        """The substrings that are pieces, from `start` to `end` in bytes."""
+        start, end, length = F.col("start"), F.col("end"), F.length("bytes")
         last_end = F.least(start + self.model.longest_piece, length)
         return (
-            words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+            words.withColumn("bytes", F.col("word").cast("binary"))
+            .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
             .withColumn("end", F.explode(F.sequence(start + 1, last_end)))
-            .withColumn("piece", F.substring("word", start + 1, end - start))
-            .join(F.broadcast(self.pieces), "piece", "left")
-            .where(F.col("id").isNotNull() | (end == start + 1))
+            .withColumn("piece", F.substring("bytes", start + 1, end - start))
+            .join(F.broadcast(self.pieces), "piece")
         )
 
-    def _best_path(self) -> Column:
-        """Fold over the positions of a word, appending the cheapest path that ends at each."""
-
-        def step(paths: Column, position: Column) -> Column:
-            arriving = F.filter("edges", lambda edge: edge.end == position)
-            extended = F.transform(arriving, lambda edge: self._extend(paths[edge.start], edge))
-            return F.concat(paths, F.array(F.array_min(extended)))
 
-        cost_type = self.pieces.schema["cost"].dataType.simpleString()
-        no_cost = F.array(F.lit(NO_MORE_MERGES)) if self.model.is_bpe else F.lit(0.0)
-        start = F.array(F.struct(no_cost, F.array()))
-        start = start.cast(f"array<struct<cost: {cost_type}, ids: array<int>>>")
-        positions = F.sequence(F.lit(1), F.length("word"))
-        return F.aggregate(positions, start, step, lambda paths: F.element_at(paths, -1).ids)
+def _viterbi(no_cost: Column, add: Callable[[Column, Column], Column], cost_type: str) -> Column:
+    """The ids along the cheapest path through a word's `edges`; longer edges win ties."""
 
-    def _extend(self, path: Column, edge: Column) -> Column:
-        if self.model.is_bpe:
-            merges = F.transform(edge.cost, lambda merge: merge + edge.start)
-            cost = F.sort_array(F.concat(path.cost, merges))
-        else:
-            cost = path.cost + edge.cost
-        ids = F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(self._byte_ids(edge.end))
-        return F.struct(
-            F.coalesce(cost, path.cost).alias("cost"), F.concat(path.ids, ids).alias("ids")
+    def forward(best: Column, position: Column) -> Column:
+        arrivals = F.transform(
+            F.filter("edges", lambda edge: edge.end == position),
+            lambda edge: _arrival(add(best[edge.start].cost, edge), edge.start, edge.id),
         )
+        return F.array_append(best, F.array_min(arrivals))
+
+    def trace_back(best: Column) -> Column:
+        def back(path: Column, _: Column) -> Column:
+            start = path[0].start
+            return F.when(start > 0, F.array_prepend(path, best[start])).otherwise(path)
+
+        return F.aggregate(best, F.slice(best, -1, 1), back)["id"]
+
+    origin = F.array(_arrival(no_cost, F.lit(0), F.lit(0)))
+    origin = origin.cast(f"array<struct<cost: {cost_type}, start: int, id: int>>")
+    return F.aggregate(F.sequence(F.lit(1), F.octet_length("word")), origin, forward, trace_back)
+
+
+def _arrival(cost: Column, start: Column, piece_id: Column) -> Column:
+    return F.struct(cost.alias("cost"), start.alias("start"), piece_id.alias("id"))
+
+
+def _add_rewards(cost: Column, edge: Column) -> Column:
+    """The worst of the `offered` merges is worth 2, and each better one twice as much."""
+
+    def earn(total: Column, merge: Column) -> Column:
+        place = F.array_position("offered", merge + edge.start).cast("int")
+        return total - F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    return F.aggregate(edge.cost, cost, earn)
+
 
-    def _byte_ids(self, position: Column) -> Column:
-        pairs = F.regexp_extract_all(F.hex(F.substring("word", position, 1)), F.lit(".."), 0)
-        return F.transform(pairs, lambda x: F.conv(x, 16, 10).cast("int") + self.model.first_byte_id)
+def _add_merges(cost: Column, edge: Column) -> Column:
+    """Sorted lists of merges compare just as their rewards do. They are slower, but unlimited."""
+    return F.sort_array(F.concat(cost, F.transform(edge.cost, lambda merge: merge + edge.start)))

@@ -9,8 +9,12 @@ from sentencepiece import sentencepiece_model_pb2 as formats
 
 BLANK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# A merge is numbered by its rank times this, plus its position in the word.
+# A merge is numbered by its rank times this, plus its byte position in the word.
 POSITIONS = 256
+# The bytes that continue a character in UTF-8.
+INNER_BYTES = range(0x80, 0xC0)
+# How much worse than its worst piece a unigram model scores a character that it lacks.
+UNKNOWN_PENALTY = 10.0
 
 
 class PieceModel:
@@ -29,36 +33,41 @@ class PieceModel:
         self.is_bpe = model.trainer_spec.model_type == formats.TrainerSpec.BPE
         self.adds_blank = model.normalizer_spec.add_dummy_prefix
         self.surfaces = [_surface(piece) for piece in model.pieces]
-        self.first_byte_id = next(i for i, p in enumerate(model.pieces) if p.type == p.BYTE)
+        self.byte_ids = {_surface(p): n for n, p in enumerate(model.pieces) if p.type == p.BYTE}
         self.pieces = {
             piece.piece.replace(BLANK, " "): (number, piece.score)
             for number, piece in enumerate(model.pieces)
             if piece.type == piece.NORMAL
         }
-        self.longest_piece = max(map(len, self.pieces))
+        self.longest_piece = max(len(piece.encode()) for piece in self.pieces)
         model.normalizer_spec.add_dummy_prefix = False
         self.word_model = model.SerializeToString()
 
     def piece_table(self) -> pa.Table:
-        """(piece, id, cost), with blanks written as spaces.
+        """(piece, id, cost): the bytes of each piece, blanks being spaces, and each other byte.
 
-        A unigram piece costs its negated score. The cost of a BPE piece lists the merges that
-        build it; a piece that merging never arrives at is left out.
+        A unigram piece costs its negated score, and a character spelled in bytes more than any.
+        The cost of a BPE piece lists the merges that build it; a piece that merging never arrives
+        at is left out.
         """
+        scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
         if self.is_bpe:
-            scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
             rank_of_score = {score: rank for rank, score in enumerate(scores)}
             ranks = {piece: rank_of_score[score] for piece, (_, score) in self.pieces.items()}
-            costs = pa.array((_merges(piece, ranks) for piece in self.pieces), pa.list_(pa.int32()))
+            rows = {byte: (number, []) for byte, number in self.byte_ids.items()}
+            rows |= {p.encode(): (n, _merges(p, ranks)) for p, (n, _) in self.pieces.items()}
         else:
-            costs = pa.array(-score for _, score in self.pieces.values())
-        ids = pa.array((number for number, _ in self.pieces.values()), pa.int32())
-        return pa.table({"piece": list(self.pieces), "id": ids, "cost": costs}).drop_null()
+            unknown = UNKNOWN_PENALTY - scores[-1]
+            rows = {b: (n, unknown * (b[0] not in INNER_BYTES)) for b, n in self.byte_ids.items()}
+            rows |= {p.encode(): (n, -score) for p, (n, score) in self.pieces.items()}
+        cost_type = pa.list_(pa.int32()) if self.is_bpe else pa.float64()
+        schema = pa.schema({"piece": pa.binary(), "id": pa.int32(), "cost": cost_type})
+        return pa.table([list(rows), *map(list, zip(*rows.values()))], schema=schema).drop_null()
 
     def breaks(self) -> np.ndarray:
         """For each pair of bytes, whether a character starts between them that no piece joins."""
         breaks = np.ones((256, 256), bool)
-        breaks[:, 0x80:0xC0] = False
+        breaks[:, INNER_BYTES] = False
         for pair in {pair for piece in self.pieces for pair in pairwise(piece.encode())}:
             breaks[pair] = False
         return breaks
@@ -69,7 +78,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
     cuts, merges = list(range(len(piece) + 1)), []
     while len(cuts) > 2:
         options = [
-            (ranks[joined] * POSITIONS + start, middle)
+            (ranks[joined] * POSITIONS + len(piece[:start].encode()), middle)
             for start, middle, end in zip(cuts, cuts[1:], cuts[2:])
             if (joined := piece[start:end]) in ranks
         ]
