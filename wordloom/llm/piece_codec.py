@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from wordloom.errors import require_positive
-from wordloom.llm.frames import CARRIED, bound_batches, carried, carry, restore
+from wordloom.llm.frames import CARRIED, bound_batches, carry, restore
 from wordloom.llm.piece_lattice import LONGEST_WORD, Lattice
 from wordloom.llm.piece_model import BLANK, PieceModel
 from wordloom.plans.lineage import materialize
@@ -72,8 +72,10 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
                 ids = speller.spell(rows.field("text"), pa.concat_tables([known, rare]))
                 yield pa.record_batch({CARRIED: rows, "token_ids": ids})
 
-    # The order makes both passes form the same packs, and lays copies side by side.
-    rows = carry(documents).sortWithinPartitions(F.xxhash64(carried("text")))
+    # A fixed order makes both passes, and any retry, form the same packs. Copies pack tightly.
+    other_columns = F.col(CARRIED).withField("text", F.lit("")).cast("string")
+    rows = carry(documents, order=F.xxhash64("text")).withColumn("tie", F.xxhash64(other_columns))
+    rows = rows.sortWithinPartitions("order", "tie").select(CARRIED)
     requests = rows.mapInArrow(ask, "pack bigint, word string")
     requests = requests.withColumn("region", F.floor(F.spark_partition_id() / TASKS_PER_REGION))
     answers = (
