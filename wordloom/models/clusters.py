@@ -16,7 +16,8 @@ from wordloom.plans import matrices
 from wordloom.plans.joins import lookup_join
 from wordloom.plans.lineage import materialize, summary
 
-SPECTRAL_PASSES = 3
+# The directions for the first grouping are refined while a pass strengthens them by this share.
+SPECTRAL_GAIN = 0.1
 SEED = 1
 
 
@@ -95,8 +96,8 @@ def spectral_groups(matrix: DocumentMatrix, k: int) -> DataFrame:
         lambda dense: matrix.onto_vectors(matrix.onto_terms(dense)),
         matrices.random_matrix(matrix.rows.select("vector"), matrix.width),
         matrix.width,
-        SPECTRAL_PASSES,
         keep=k,
+        min_gain=SPECTRAL_GAIN,
     )
     features = array_to_vector(matrices.unit_length(F.col("values"))).alias("features")
     points = materialize(directions.select("vector", features).join(matrix.rows, "vector"))

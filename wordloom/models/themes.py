@@ -14,7 +14,8 @@ from wordloom.plans.joins import lookup_join
 from wordloom.plans.lineage import materialize
 from wordloom.plans.ranking import best_first, top_k
 
-SWEEPS = 30
+# A row is solved once no coefficient moves by more than this share of the largest.
+TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -75,10 +76,14 @@ def _non_negative_fit(projections: DataFrame, products: np.ndarray) -> DataFrame
     """
 
     def solve(rows: np.ndarray) -> np.ndarray:
-        fitted = np.zeros_like(rows)
-        for i in np.tile(np.flatnonzero(np.diag(products)), SWEEPS):
-            shortfall = (rows[:, i] - fitted @ products[:, i]) / products[i, i]
-            fitted[:, i] = np.maximum(fitted[:, i] + shortfall, 0)
+        fitted, moving = np.zeros_like(rows), np.arange(len(rows))
+        while len(moving):
+            wanted, current = rows[moving], fitted[moving]
+            for i in np.flatnonzero(np.diag(products)):
+                shortfall = (wanted[:, i] - current @ products[:, i]) / products[i, i]
+                current[:, i] = np.maximum(current[:, i] + shortfall, 0)
+            moved = np.abs(current - fitted[moving]).max(axis=1) > TOLERANCE * current.max(axis=1)
+            fitted[moving], moving = current, moving[moved]
         return fitted
 
     return materialize(matrices.map_rows(projections, len(products), solve))

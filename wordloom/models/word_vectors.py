@@ -12,30 +12,24 @@ from wordloom.errors import require_positive
 from wordloom.operators.cooccurrence import window_counts
 from wordloom.operators.vocabulary import word_counts
 from wordloom.plans import matrices
+from wordloom.plans.eigenvectors import strongest_eigenvectors
 from wordloom.plans.joins import Lookup
 from wordloom.plans.lineage import materialize, summary
 
-PASSES = 3
 
-
-def learn_word_vectors(lines: DataFrame, size: int = 32, reach: int = 2) -> DataFrame:
+def learn_word_vectors(
+    lines: DataFrame, size: int = 32, reach: int = 2, tolerance: float = 1e-3
+) -> DataFrame:
     """(term, n, vector) for every word, with vectors of length 1.
 
-    A word that has no neighbour more often than chance would give it gets a vector of zeros.
+    The reduction goes on until the residual of every direction is within `tolerance`. A word that
+    has no neighbour more often than chance would give it gets a vector of zeros.
     """
     require_positive("size", size)
-    vocabulary = materialize(word_counts(lines))
-    start = matrices.random_matrix(vocabulary.select("term"), size)
-    associations = positive_pmi(window_counts(lines, reach)).toDF("word", "term", "weight")
-    with matrices.multiplier(associations, "term", "word", size, like=start) as multiply:
-        directions = matrices.leading_directions(
-            lambda dense: multiply(dense).withColumnRenamed("word", "term"),
-            start,
-            size,
-            PASSES,
-            keep=size,
-            power=0.5,
-        )
+    vocabulary = word_counts(lines)
+    associations = positive_pmi(window_counts(lines, reach))
+    directions = strongest_eigenvectors(associations, size, tolerance, power=0.5)
+    directions = directions.withColumnRenamed("key", "term")
     values = F.coalesce(matrices.unit_length(F.col("values")), F.array_repeat(F.lit(0.0), size))
     return vocabulary.join(directions.hint("merge"), "term", "left").select(
         "term", "n", values.cast("array<float>").alias("vector")

@@ -80,23 +80,32 @@ def times(dense: DataFrame, small: np.ndarray) -> DataFrame:
 
 
 def leading_directions(
-    apply: Multiply, start: DataFrame, width: int, passes: int, keep: int, power: float = 0.0
+    apply: Multiply, start: DataFrame, width: int, keep: int, min_gain: float
 ) -> DataFrame:
-    """The `keep` strongest eigenvectors of the symmetric matrix that `apply` multiplies by.
+    """A rough basis for the `keep` strongest directions of the matrix that `apply` multiplies by.
 
-    This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each vector is
-    scaled by its eigenvalue's magnitude to the given `power`.
+    This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). It ends once a pass
+    raises the summed strength of those directions by less than the share `min_gain`.
     """
-    basis = start
-    for remaining in reversed(range(passes)):
+    basis, strength = times(start, whitening(gram(start, width))[1]), 0.0
+    while True:
         product = apply(basis)
-        squares, axes = np.linalg.eigh(gram(product, width))
-        strengths, axes = np.sqrt(np.maximum(squares[::-1], 0)), axes[:, ::-1]
-        real = strengths**2 > NEGLIGIBLE * strengths[0] ** 2
-        scales = np.zeros(width)
-        scales[real] = strengths[real] ** (-1 if remaining else power - 1)
-        basis = times(product, (axes * scales)[:, : width if remaining else keep])
-    return basis
+        squares, axes = whitening(gram(product, width))
+        before, strength = strength, np.sqrt(squares[:keep]).sum()
+        if strength <= before * (1 + min_gain):
+            return times(product, axes[:, :keep])
+        basis = times(product, axes)
+
+
+def whitening(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From a `gram`: the squared strengths, descending, and the mixes that are orthonormal.
+
+    Directions that are mere noise get a mix of zeros.
+    """
+    squares, axes = np.linalg.eigh(products)
+    squares, axes = np.maximum(squares[::-1], 0), axes[:, ::-1]
+    real = squares > NEGLIGIBLE * squares[0]
+    return squares, axes * real / np.sqrt(np.where(real, squares, 1))
 
 
 def unit_length(values: Column) -> Column:
