@@ -1,6 +1,5 @@
 """Neighbours, topics, clusters and themes of articles, against brute force and held-out labels."""
 
-import logging
 import random
 from collections import Counter, defaultdict
 
@@ -28,7 +27,7 @@ def assert_related(spark, folder):
     for article_id, related_id, cosine in rows:
         assert 0.2 <= cosine == pytest.approx(cosines[place[article_id], place[related_id]])
     n_good = sum(row.cosine >= true[place[row.article_id]][0] - 1e-6 for row in rows)
-    assert n_good >= 0.9 * sum(map(len, true))
+    assert n_good == sum(map(len, true))
 
 
 def test_related_articles(spark, medium_corpus):
@@ -39,15 +38,22 @@ def test_related_articles_among_awkward_ones(spark, awkward_corpus, no_broadcast
     assert_related(spark, awkward_corpus)
 
 
-def test_lists_are_deepened_when_they_miss_neighbours(spark, tmp_path, monkeypatch, caplog):
+def test_related_articles_that_share_only_common_terms(spark, tmp_path):
     chance, vocabulary = random.Random(0), [corpora.word(n) for n in range(150)]
     texts = [" ".join(chance.choices(vocabulary, k=12)) for _ in range(300)]
     texts += [texts[0].upper()] * 150
     articles = [(number, None, f"everywhere {text}") for number, text in enumerate([*texts, ""])]
-    monkeypatch.setattr(related, "FIRST_DEPTH", 3)
-    with caplog.at_level(logging.INFO, related.log.name):
-        assert_related(spark, corpora.write(tmp_path, articles=articles))
-    assert "depth 6" in caplog.text
+    assert_related(spark, corpora.write(tmp_path, articles=articles))
+
+
+def test_long_near_copies_are_found_among_many_short_articles_with_their_terms(spark):
+    chance, shared = random.Random(0), [corpora.word(n) for n in range(1000)]
+    texts = [f"{chance.choice(shared)} {f'own{corpora.word(n)} ' * 2}" for n in range(20_000)]
+    for start in range(0, 1000, 200):
+        texts += [" ".join(shared[start : start + 200]), " ".join(shared[start : start + 198])]
+    articles = spark.createDataFrame(enumerate(texts), "article_id long, text string")
+    found = rows_of(related.related_documents(articles, "article_id"))
+    assert found == [(n, n ^ 1, pytest.approx(0.995, abs=1e-3)) for n in range(20_000, 20_010)]
 
 
 def test_topics_are_predicted_well_without_the_own_label(spark, medium_corpus):
