@@ -136,6 +136,16 @@ def test_a_late_header_takes_over_only_its_own_lines(spark, inbox, job_folder):
     assert rows_of(job.quarantine()) == [(1, 70, "###short")]
 
 
+@pytest.mark.parametrize("skipped", [1, 50])
+def test_a_late_header_rereads_only_its_own_section(spark, inbox, job_folder, monkeypatch, skipped):
+    monkeypatch.setattr("wordloom.streaming.indexes.SKIPPED_STRETCHES", skipped)
+    job = NamedIndex(spark, job_folder)
+    inbox.feed(job, [(1, 10 * n, header("old") if n % 100 == 0 else "fox") for n in range(10_000)])
+    late = [(1, offset, header("new")) for offset in (975, 985, 4995, 99_985)]
+    reread = job._context_of(spark.createDataFrame(late, ["file_id", "byte_offset", "line"]))
+    assert rows_of(reread.where("line = 'fox'"), "byte_offset") == [(980,), (990,), (99_990,)]
+
+
 def test_rankings_are_published_after_each_batch(spark, inbox, job_folder):
     job = KeywordRanking(spark, job_folder, KeywordLists.of(spark, ["Java", "Perl"]))
     columns = ("rank", "keyword", "n_articles")

@@ -9,6 +9,10 @@ class InvalidStoreError(ValueError):
     """A stored result is incomplete, or is not of the kind that the reader expects."""
 
 
+class ChangedLoadError(ValueError):
+    """A load that a store has taken already is offered again with other rows."""
+
+
 def require_positive(name: str, value: int) -> None:
     """Refuse anything but a whole number of at least 1."""
     if isinstance(value, bool) or not isinstance(value, int) or value < 1:

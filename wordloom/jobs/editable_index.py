@@ -1,6 +1,6 @@
 """Indexes of articles that follow inserts, replacements and removals without a rebuild."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
 from wordloom.operators.postings import term_frequencies
-from wordloom.plans.joins import lookup_join
+from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
 from wordloom.sources.load_store import LoadStore, Table
 
@@ -20,8 +20,9 @@ class EditableIndex:
 
     A load of edits only appends: the entries of the new texts, and the new version of each
     edited article. Readers keep the entries of current versions. A removal is a version without
-    entries, so it holds against older edits that arrive after it. The snapshot has a store of
-    its own and is never rewritten, however many loads follow.
+    entries, so it holds against older edits that arrive after it. Whenever loads are merged, the
+    entries of the versions that they supersede among themselves are dropped. The snapshot has a
+    store of its own and is never rewritten, however many loads follow.
 
     `entries_of` turns rows of (article_id, text) into entries of the given `schema`.
     """
@@ -46,6 +47,7 @@ class EditableIndex:
                 "entries": Table(f"{schema}, version {VERSION}", sort_by=order),
                 "versions": Table(f"article_id bigint, current {VERSION}", merge=_latest_versions),
             },
+            purge=_without_superseded,
         )
 
     def index_snapshot(self, articles: DataFrame) -> bool:
@@ -113,3 +115,8 @@ def editable_term_index(spark: SparkSession, path: str) -> EditableIndex:
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("article_id").agg(F.max("current").alias("current"))
+
+
+def _without_superseded(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    current = Lookup(tables["versions"].toDF("article_id", "version"), ["article_id", "version"])
+    return {**tables, "entries": current.onto_even(tables["entries"], "semi")}

@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.errors import ChangedLoadError
 from wordloom.functions.calendar import utc_day, utc_week
 from wordloom.operators.bigrams import adjacent_pairs
+from wordloom.plans.lineage import materialize
 from wordloom.sources.filesystem import as_table
 from wordloom.sources.load_store import LoadStore, Table
 
 PAIRS = "w1 string, w2 string, n bigint, first_day date, last_day date"
+RECEIPTS = "name string, n_rows bigint, checksum decimal(38)"
 
 
 class PairCountTable:
-    """Each pair's count, with the first and the last UTC day on which it was loaded."""
+    """Each pair's count, with the first and the last UTC day on which it was loaded.
+
+    A load that is offered again is ignored if its rows are the same, and refused if they are not.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = LoadStore(spark, path, {"pairs": Table(PAIRS, merge=_add_up)})
+        tables = {"pairs": Table(PAIRS, merge=_add_up), "receipts": Table(RECEIPTS)}
+        self.store = LoadStore(spark, path, tables)
 
     def merge_load(self, name: str, lines: DataFrame) -> bool:
-        """Add the pairs of one load of lines. A load whose name is known is ignored."""
-        return self._merge_counts(name, _count(lines))
+        """Add the pairs of one load of lines, and return whether the load was new."""
+        receipt = self._checked(_receipts(lines).withColumn("name", F.lit(name)))
+        return self._merge(name, _count(lines), receipt)
 
     def merge_weeks(self, lines: DataFrame) -> None:
         """Merge a backlog of lines as one load per UTC week, leaving out the weeks merged before.
@@ -27,19 +35,33 @@ class PairCountTable:
         All new weeks are counted in one pass over the text, and then merged one by one. Offer
         only weeks that are over, since each is taken once.
         """
-        week = F.col("week")
-        named = lines.withColumn("week", F.concat(F.lit("week-"), utc_week("loaded_at")))
+        week = F.col("name")
+        named = lines.withColumn("name", F.concat(F.lit("week-"), utc_week("loaded_at")))
+        receipts = self._checked(_receipts(named, "name"))
         new_lines = named.where(~week.isin(self.store.applied_loads()))
-        counts = as_table(_count(new_lines, "week"), "weekly-pairs", partition_by=["week"])
-        for (name,) in sorted(new_lines.select(week).distinct().collect()):
-            self._merge_counts(name, counts.where(week == name))
+        counts = as_table(_count(new_lines, "name"), "weekly-pairs", partition_by=["name"])
+        for (name,) in sorted(receipts.select(week).collect()):
+            self._merge(name, counts.where(week == name), receipts.where(week == name))
 
     def counts(self) -> DataFrame:
         """(w1, w2, n, first_day, last_day) over all merged loads."""
         return self.store.read("pairs")
 
-    def _merge_counts(self, name: str, counts: DataFrame) -> bool:
-        return self.store.apply(name, lambda: {"pairs": counts})
+    def _checked(self, receipts: DataFrame) -> DataFrame:
+        stored = self.store.read("receipts")
+        receipts = materialize(receipts.select(*stored.columns))
+        if changed := receipts.join(stored, "name", "semi").subtract(stored).first():
+            raise ChangedLoadError(f"{changed.name} was merged before, with other rows")
+        return receipts
+
+    def _merge(self, name: str, counts: DataFrame, receipt: DataFrame) -> bool:
+        return self.store.apply(name, lambda: {"pairs": counts, "receipts": receipt})
+
+
+def _receipts(lines: DataFrame, *by: str) -> DataFrame:
+    """The number of rows, and a checksum that does not depend on their order."""
+    mark = F.xxhash64("line", "loaded_at").cast("decimal(28)")
+    return lines.groupBy(*by).agg(F.count("*").alias("n_rows"), F.sum(mark).alias("checksum"))
 
 
 def _count(lines: DataFrame, *by: str) -> DataFrame:

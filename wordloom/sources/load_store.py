@@ -49,12 +49,22 @@ class LoadStore:
     15 before it, and so on up to LARGEST_MERGE. A reader thus opens few subfolders, yet a row is
     rewritten at most four times and no load rewrites a long history. There must be one writer at
     a time.
+
+    `purge` may take the tables of a merge, and return them without the rows that rows of another
+    table have made obsolete.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Mapping[str, Table],
+        purge: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] = dict,
+    ):
         self.spark = spark
         self.path = path
         self.tables = tables
+        self._purge = purge
         self._known: tuple[str, ...] = ()
 
     def applied_loads(self) -> list[str]:
@@ -74,13 +84,15 @@ class LoadStore:
         number = len(folders) + 1
         absorbed = _covering(folders, after=number - _span(number))
         added = changes()
+        rows = {
+            name: added[name].select(*StructType.fromDDL(table.schema).names)
+            for name, table in self.tables.items()
+        }
+        if absorbed:
+            rows = self._purge({name: self._absorb(name, rows[name], absorbed) for name in rows})
         with publishing(self.spark, f"{self.path}/{_prefix(number)}{load}") as draft:
             for name, table in self.tables.items():
-                rows = added[name].select(*StructType.fromDDL(table.schema).names)
-                if absorbed and not table.replaced:
-                    rows = rows.unionByName(self._scan(name, absorbed))
-                    rows = table.merge(rows) if table.merge else rows
-                table.write(rows, f"{draft}/table={name}")
+                table.write(rows[name], f"{draft}/table={name}")
         return True
 
     def read(self, name: str) -> DataFrame:
@@ -108,6 +120,13 @@ class LoadStore:
         self._known = tuple(folders)
         return folders
 
+    def _absorb(self, name: str, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        table = self.tables[name]
+        if table.replaced:
+            return rows
+        together = rows.unionByName(self._scan(name, folders))
+        return table.merge(together) if table.merge else together
+
     def _as_of(self, name: str, folders: Sequence[str]) -> DataFrame:
         table = self.tables[name]
         live = folders[-1:] if table.replaced else _covering(folders)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.lines import LINE_KEY
@@ -10,15 +10,16 @@ from wordloom.operators.postings import term_frequencies, with_df
 from wordloom.operators.sections import STANDARD_HEADERS, HeaderFormat, short_headers
 from wordloom.plans.carry import carry_forward
 from wordloom.plans.joins import Lookup
-from wordloom.plans.lineage import summary
+from wordloom.plans.lineage import materialize, summary
 from wordloom.sources.index_store import LINE_POSTINGS
 from wordloom.sources.load_store import LoadStore, Table, adding
 from wordloom.streaming.arrivals import first_deliveries
 from wordloom.streaming.job import StreamJob
 
 LINES = "file_id bigint, byte_offset bigint, line string"
-# For this many of a batch's longest files, the scan of stored text is told where it may start.
-PRUNED_FILES = 50
+# The scan of stored text is told to skip this many of the longest stretches that keep their names.
+SKIPPED_STRETCHES = 50
+END_OF_FILE = 2**63 - 1
 
 
 class LineIndex(StreamJob):
@@ -105,16 +106,39 @@ class NamedIndex(StreamJob):
 
     def _context_of(self, arrived: DataFrame) -> DataFrame:
         """The stored lines that matter to a batch: its files' headers, and text it may rename."""
-        file_id, offset, start = F.col("file_id"), F.col("byte_offset"), F.col("first_header")
-        first_header = F.min(F.when(self._headers.name().isNotNull(), offset)).alias("first_header")
-        files = Lookup(arrived.groupBy(file_id).agg(first_header), ["file_id"])
-
-        # Stored lines are sorted, so these conditions let the scans skip most row groups.
-        ids = summary(files.table, least=F.min(file_id), greatest=F.max(file_id))
-        span = file_id.between(F.lit(ids.least), F.lit(ids.greatest))
+        files = Lookup(arrived.select("file_id").distinct(), ["file_id"])
+        # Stored lines are sorted, so conditions on their keys let the scans skip most row groups.
+        ids = summary(files.table, least=F.min("file_id"), greatest=F.max("file_id"))
+        span = F.col("file_id").between(F.lit(ids.least), F.lit(ids.greatest))
         headers, text = (rows.where(span) for rows in self.store.read_together("headers", "text"))
-        for long in files.table.where(start.isNotNull()).orderBy(start.desc()).take(PRUNED_FILES):
-            text = text.where(f"file_id != {long.file_id} OR byte_offset > {long.first_header}")
-
-        matters = self._headers.is_marked() | (offset > start)
-        return files.onto(headers.unionByName(text)).where(matters).drop("first_header")
+        known = materialize(files.onto(headers))
+        new = arrived.where(self._headers.name().isNotNull())
+        return known.unionByName(_lines_within(text, _renamed_stretches(new, known)))
+
+
+def _renamed_stretches(new_headers: DataFrame, known_headers: DataFrame) -> Lookup:
+    """(file_id, start, end): from a new header up to the next known one. They do not overlap."""
+    offset = F.col("byte_offset")
+    marked = known_headers.withColumn("known", offset)
+    headers = marked.unionByName(new_headers, allowMissingColumns=True)
+    backwards = headers.select(*LINE_KEY, "known", F.bitwise_not(offset).alias("from_end"))
+    ended = carry_forward(backwards, "file_id", "from_end", {"next": "known"})
+    end = F.coalesce("next", F.lit(END_OF_FILE)).alias("end")
+    stretches = ended.where(F.col("known").isNull()).groupBy("file_id", end)
+    return Lookup(stretches.agg(F.min(offset).alias("start")), ["file_id"])
+
+
+def _lines_within(text: DataFrame, stretches: Lookup) -> DataFrame:
+    if not stretches.n_bytes:
+        return text.where(F.lit(False))
+    file_ends = stretches.table.select("file_id", F.lit(END_OF_FILE).alias("start")).distinct()
+    earlier_end = F.lag("end", default=-1).over(Window.partitionBy("file_id").orderBy("start"))
+    gaps = stretches.table.unionByName(file_ends, allowMissingColumns=True)
+    gaps = gaps.withColumn("after", earlier_end)
+    length = F.col("start").cast("double") - F.col("after")
+    for gap in gaps.orderBy(length.desc()).take(SKIPPED_STRETCHES):
+        text = text.where(
+            f"file_id != {gap.file_id} OR byte_offset <= {gap.after} OR byte_offset >= {gap.start}"
+        )
+    within = F.col("byte_offset").between(F.col("start"), F.col("end"))
+    return stretches.onto(text).where(within).select(*text.columns)
