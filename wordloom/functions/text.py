@@ -16,7 +16,12 @@ def words(text: Column | str) -> Column:
 
     Everything else separates words, so "Don't x2y" gives don, t, x, y.
     """
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+
+
+def lower_case(text: Column | str) -> Column:
+    """Full Unicode lower-casing. Unlike a bare `lower`, it does not follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def pieces(text: Column | str) -> Column:

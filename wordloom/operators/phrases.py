@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.plans.joins import Lookup
-from wordloom.plans.lineage import summary
+
+# First tokens are hashed into so many buckets, which bounds the table of their phrases' lengths.
+FIRST_TOKEN_BUCKETS = 2**18
 
 
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -18,14 +20,18 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """
     phrase, tokens, place = F.col("phrase"), F.col("tokens"), F.col("_place")
     starts = Lookup(phrases.where(F.size(phrase) > 0).withColumn("_first", phrase[0]), ["_first"])
-    longest = summary(starts.table, n=F.max(F.size(phrase))).n or 1
+    bucket = F.pmod(F.hash("_first"), F.lit(FIRST_TOKEN_BUCKETS)).alias("_bucket")
+    reaches = starts.table.groupBy(bucket).agg(F.max(F.size(phrase)).alias("_longest"))
     text_columns = [name for name in texts.columns if name != "tokens"]
-    places = texts.select("*", F.posexplode_outer(tokens).alias("_place", "_first")).select(
+    places = texts.select("*", F.posexplode_outer(tokens).alias("_place", "_first"))
+    # Only a token that may start a phrase takes along the tokens after it, and only enough.
+    places = places.select("*", bucket).join(F.broadcast(reaches), "_bucket")
+    places = places.select(
         *text_columns,
         "_first",
         (place + 1).alias("pos"),
         F.get(tokens, place - 1).alias("before"),
-        F.slice(tokens, place + 1, longest + 1).alias("_ahead"),
+        F.slice(tokens, place + 1, F.col("_longest") + 1).alias("_ahead"),
     )
     return (
         starts.onto(places)
