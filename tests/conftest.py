@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import corpora
+from tests.support.compare import plan_of
 from wordloom.session import DEFAULT_SETTINGS
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
         .config(map=DEFAULT_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.maxMetadataStringLength", "1000")
         # Far from UTC, so that a day or month that depends on the session's zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -27,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample corpus {name}", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_corpus():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_corpus():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +71,24 @@ def every_task(spark):
     spark.conf.unset(COALESCING)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Gathers the plan of every table that is checkpointed, written or collected."""
+    seen, frame_class = [], type(spark.range(0))
+
+    def recording(action):
+        def run(frame, *arguments, **options):
+            seen.append(plan_of(frame))
+            return action(frame, *arguments, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "count", "toArrow"):
+        monkeypatch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    return seen
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request):
     if request.param == "shuffle":

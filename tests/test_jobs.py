@@ -1,6 +1,7 @@
 """The batch jobs, run from the command line on real files."""
 
 import json
+import zlib
 
 import pytest
 
@@ -8,10 +9,12 @@ from tests.support import corpora
 from tests.support.compare import rows_of
 from tests.support.corpora import dump_line, header
 from wordloom import cli
-from wordloom.errors import InvalidStoreError
-from wordloom.jobs import indexing, pair_statistics, segments
+from wordloom.errors import ChangedLoadError, InvalidStoreError
+from wordloom.jobs import indexing, segments
 from wordloom.jobs.editable_index import editable_term_index
 from wordloom.jobs.incremental_pairs import PairCountTable
+from wordloom.models.topic_classifier import TopicClassifier
+from wordloom.queries.indexes import line_index_audit
 from wordloom.sources.index_store import StoredIndex
 from wordloom.sources.index_text import read_index_text
 from wordloom.sources.keyword_index import KeywordIndex
@@ -41,6 +44,10 @@ def output(tmp_path):
     return tmp_path / "output"
 
 
+def text_of(part):
+    return "".join(file.read_text() for file in sorted(part.glob("part-*")))
+
+
 def printed(capsys):
     return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
@@ -60,7 +67,7 @@ def test_pair_jobs_write_the_requested_sorted_parts(
 ):
     assert run(command, n_parts, text_file, output) == 0
     parts = [
-        [tuple(line.split("\t")) for line in part.read_text().splitlines()]
+        [tuple(line.split("\t")) for line in text_of(part).splitlines()]
         for part in output.glob("part-*")
     ]
     assert len(parts) == n_parts and (output / "_SUCCESS").exists()
@@ -71,17 +78,15 @@ def test_pair_jobs_write_the_requested_sorted_parts(
         assert sum(any(w1 == "cat" for w1, _, _ in part) for part in parts) == 1
 
 
-def test_large_inputs_get_parts_that_many_tasks_write(
-    spark, run, tmp_path, output, monkeypatch, every_task
+def test_many_tasks_write_a_common_word_and_all_parts_are_there(
+    spark, run, tmp_path, output, every_task
 ):
-    monkeypatch.setattr(pair_statistics, "SINGLE_FILE_PARTS_UP_TO_BYTES", 1000)
     successors = [corpora.word(n) for n in range(2000)]
     (tmp_path / "large.txt").write_text("".join(f"the {w2}\n" for w2 in reversed(successors)))
     assert run("stripes", 3, tmp_path / "*.txt", output) == 0
-    (part,) = output.glob("part_no=*")
-    files = sorted(part.glob("part-*"))
-    assert len(files) == 8
-    assert "".join(f.read_text() for f in files) == "".join(f"the\t{w2}\t1\n" for w2 in successors)
+    parts = sorted(output.glob("part-*"), key=text_of)
+    assert [len(list(part.glob("part-*"))) for part in parts] == [0, 0, 8]
+    assert text_of(parts[-1]) == "".join(f"the\t{w2}\t1\n" for w2 in successors)
     assert read_pair_files(spark, str(output), "n", "bigint").count() == 2000
 
 
@@ -99,13 +104,45 @@ def test_jobs_refuse_bad_arguments(run, text_file, output, tmp_path, capsys, com
     assert text_file.read_text(encoding="utf-8") == PLAIN_TEXT
 
 
-def test_a_job_that_fails_leaves_no_output_and_can_be_rerun(run, text_file, output, tmp_path):
-    # A deliberately damaged archive, made up for the test.
-    (tmp_path / "broken.gz").write_bytes(b"not an archive")
+@pytest.mark.parametrize("command", ["pairs", "line-index", "named-index"])
+def test_a_job_that_fails_leaves_no_output_and_can_be_rerun(
+    run, text_file, output, tmp_path, capsys, command
+):
+    # Deliberately damaged archives, made up for the test.
+    for name in ("broken.gz", "unknown.xz"):
+        (tmp_path / name).write_bytes(b"not an archive")
     with pytest.raises(Exception, match="broken.gz"):
-        run("pairs", 2, tmp_path / "broken.gz", output)
+        run(command, 2, tmp_path / "broken.gz", output)
+    assert run(command, 2, tmp_path / "unknown.xz", output) == 1
+    assert "unknown.xz is compressed" in capsys.readouterr().err
     assert not output.exists()
-    assert run("pairs", 2, text_file, output) == 0
+    assert run(command, 2, text_file, output) == 0
+
+
+def test_a_compressed_file_gives_the_index_of_its_text(spark, run, text_file, tmp_path):
+    (tmp_path / "packed.deflate").write_bytes(zlib.compress(text_file.read_bytes()))
+    plain, packed = (
+        indexing.build_line_index(spark, 8, str(tmp_path / name), str(tmp_path / f"{name}.index"))
+        for name in ("plain.txt", "packed.deflate")
+    )
+    assert rows_of(packed.entries()) == rows_of(plain.entries())
+    assert len(list(tmp_path.glob("plain.txt.index/postings/part_no=*"))) == 8
+
+
+def test_files_are_reached_by_the_settings_of_the_session(spark, run, text_file, tmp_path, capsys):
+    mount = "fs.viewfs.mounttable.corpus.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    assert run("line-index", 2, "viewfs://corpus/data/plain.txt", "viewfs://corpus/data/out") == 0
+    assert run("lookup", tmp_path / "out", "cat") == 0
+    assert printed(capsys)[0]["df"] == 3
+
+
+@pytest.mark.parametrize("command", ["line-index", "named-index"])
+def test_an_index_reads_and_tokenises_its_text_once(run, text_file, output, plans, command):
+    assert run(command, 2, text_file, output) == 0
+    (reading,) = [plan for plan in plans if "input_file_name" in plan]
+    assert "rangepartitioning" not in reading
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
 
 
 def test_a_line_index_reports_postings_and_histogram(spark, run, text_file, output, capsys):
@@ -164,6 +201,9 @@ def test_the_named_index_counts_lines_and_starts_each_file_afresh(spark, run, tm
     assert run("named-index", 2, folder, output, "--strict") == 1
     assert run("named-index", 2, folder, output) == 0
     assert len(list(output.glob("part-*"))) == 2
+    lines = "".join(map(text_of, output.glob("part-*"))).splitlines(keepends=True)
+    assert sorted(json.loads(line)["term"] for line in lines) == ["fox", "hen", "owl", "red"]
+    assert all(line.endswith("\n") for line in lines)
     assert rows_of(read_index_text(spark, str(output))) == [
         ("fox", 2, 2, 1, "10", 1),
         ("fox", 2, 2, 2, "default", 1),
@@ -204,6 +244,12 @@ def test_shards_are_concatenated_and_bad_lines_set_aside(spark, run, shards, out
     assert rows_of(quarantine, "shard", "line") == [(f"file:{shards[1]}", "cut off")]
 
 
+def test_a_shard_that_is_listed_twice_counts_twice(run, shards, output, capsys, plans):
+    assert run("rank-keywords", shards[0], *shards, output, "--keywords", "Scala") == 0
+    assert printed(capsys)[0]["n_articles"] == 5
+    assert sum("array_distinct" in plan for plan in plans) == 1
+
+
 def test_keywords_are_ranked_directly_and_through_the_index(spark, run, shards, output, capsys):
     keywords = ["--keywords", "Perl", "Java", "not", "Scala", "C"]
     assert run("rank-keywords", *shards, output, "--strict", *keywords) == 1
@@ -224,6 +270,17 @@ def test_any_query_can_be_stored_from_the_command_line(spark, run, awkward_corpu
     assert rows_of(spark.read.parquet(str(output))) == [("Java", 4)]
 
 
+def test_what_a_query_stores_is_kept_beside_its_result(spark, run, awkward_corpus, tmp_path):
+    for name in ("article_topic_classifier", "approx_term_counts", "assign_sections"):
+        assert run("query", name, awkward_corpus, tmp_path / name) == 0
+    later = spark.newSession()
+    model = TopicClassifier.load(later, f"{tmp_path}/article_topic_classifier/_store/model")
+    assert model.predict(read_table(later, awkward_corpus, "articles")).count() == 10
+    assert later.read.parquet(f"{tmp_path}/article_topic_classifier").count() == 10
+    assert not later.read.parquet(f"{tmp_path}/approx_term_counts/_store/count-sketch").isEmpty()
+    assert later.read.parquet(f"{tmp_path}/assign_sections/_store/quarantine").count() == 2
+
+
 def test_table_commands(spark, run, awkward_corpus, tmp_path, capsys):
     lines, articles, edits = (
         table_path(awkward_corpus, name) for name in ("text_lines", "articles", "article_edits")
@@ -255,6 +312,33 @@ def test_weekly_loads_can_come_in_any_order_and_again(spark, awkward_corpus, tmp
     assert rows_of(shuffled.counts()) == rows_of(in_order.counts())
 
 
+def test_a_load_that_comes_again_with_other_rows_is_refused(spark, tmp_path):
+    tuesday, thursday = ("red fox", corpora.at(24)), ("red hen", corpora.at(72))
+    table = PairCountTable(spark, str(tmp_path))
+    table.merge_weeks(spark.createDataFrame([tuesday], ["line", "loaded_at"]))
+    for rows in ([tuesday, thursday], [thursday]):
+        lines = spark.createDataFrame(rows, ["line", "loaded_at"])
+        with pytest.raises(ChangedLoadError, match="week-2024-03-04"):
+            table.merge_weeks(lines)
+        with pytest.raises(ChangedLoadError):
+            table.merge_load("week-2024-03-04", lines)
+    assert rows_of(table.counts(), "w2", "n") == [("fox", 1)]
+
+
+def test_merging_loads_drops_the_postings_of_superseded_versions(spark, tmp_path):
+    index = editable_term_index(spark, str(tmp_path))
+    columns = "edit_id long, article_id long, is_removal boolean, text string, edited_at timestamp"
+    for n in range(4):
+        edits = [(n, 1, n == 3, "red fox", corpora.at(n)), (n, 2, False, "hen " * n, corpora.at(n))]
+        index.apply_edits(f"load-{n}", spark.createDataFrame(edits, columns))
+    stored = rows_of(index.edits.read("entries").drop("version"))
+    assert stored == rows_of(index.entries()) == [("hen", 2, 3)]
+
+
+def test_the_audit_finds_stale_files_in_the_sample(spark, sample_corpus):
+    assert not line_index_audit(spark, sample_corpus).where("NOT is_current").isEmpty()
+
+
 def test_applying_edits_again_changes_nothing(spark, awkward_corpus, tmp_path):
     index = editable_term_index(spark, str(tmp_path))
     articles, edits = (read_table(spark, awkward_corpus, t) for t in ("articles", "article_edits"))

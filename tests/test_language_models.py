@@ -2,16 +2,20 @@
 
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tests.support import corpora, plain
 from tests.support.compare import rows_of
+from wordloom.models.generation import generate_lines
 from wordloom.models.held_out import mixture_weights
 from wordloom.models.kneser_ney import KneserNeyModel
 from wordloom.models.next_word import NextWordPredictor
 from wordloom.operators.bigrams import pair_counts
+from wordloom.plans import eigenvectors
 from wordloom.queries import models
 from wordloom.sources.tables import read_table
 
@@ -94,3 +98,69 @@ def test_words_that_are_used_alike_get_the_nearest_vectors(spark, tmp_path):
     assert np.linalg.norm(matrix, axis=1) == pytest.approx(1, abs=1e-5)
     nearest = (matrix @ matrix.T - 2 * np.eye(len(terms))).argmax(axis=1)
     assert np.mean([term[:2] == terms[i][:2] for term, i in zip(terms, nearest)]) > 0.95
+
+
+def test_word_vectors_match_an_exact_eigendecomposition(spark, sample_corpus):
+    lines = [plain.words(line) for line in plain.lines_in(sample_corpus)]
+    place = {term: n for n, term in enumerate({word for line in lines for word in line})}
+    counts = np.zeros((len(place), len(place)))
+    for a, b in (pair for line in lines for gap in (1, 2) for pair in zip(line, line[gap:])):
+        counts[place[a], place[b]] += 1
+    counts += counts.T
+    by_chance = np.outer(counts.sum(axis=0), counts.sum(axis=0)) / counts.sum()
+    lifts = np.divide(counts, by_chance, out=np.ones_like(counts), where=counts > by_chance)
+    values, vectors = np.linalg.eigh(np.log(lifts))
+    strongest = np.argsort(-np.abs(values))[:32]
+    exact = vectors[:, strongest] * np.abs(values[strongest]) ** 0.5
+
+    common = models.word_vectors(spark, sample_corpus).where("n >= 5").collect()
+    learned = np.array([row.vector for row in common])
+    exact = exact[[place[row.term] for row in common]]
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    assert np.abs(learned @ learned.T - exact @ exact.T).max() < 0.01
+
+
+@pytest.mark.parametrize("n_keys", [0, 3, 60])
+def test_eigenvectors_over_many_panels_and_strips(spark, monkeypatch, no_broadcast, n_keys):
+    monkeypatch.setattr(eigenvectors, "PANEL_ROWS", 20)
+    monkeypatch.setattr(eigenvectors, "STRIP_ENTRIES", 500)
+    turn, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((n_keys, n_keys)))
+    values = (-0.6) ** np.arange(n_keys)
+    cells = [(*key, float(weight)) for key, weight in np.ndenumerate(turn * values @ turn.T)]
+    entries = spark.createDataFrame(cells, "a long, b long, weight double")
+    rows = rows_of(eigenvectors.strongest_eigenvectors(entries, 4, 1e-5, power=1))
+    found, exact = np.reshape([row for _, row in rows], (n_keys, 4)), (turn * values)[:, :4]
+    assert found @ found.T == pytest.approx(exact @ exact.T, abs=1e-5)
+
+
+def steps_of(lines):
+    return Counter(step for words in lines if words for step in pairwise(["", *words, ""]))
+
+
+def test_generated_lines_take_each_step_about_as_often_as_is_due(spark, medium_corpus):
+    given = [tuple(words) for line in plain.lines_in(medium_corpus) if (words := plain.words(line))]
+    made = dict(rows_of(models.generate_text(spark, medium_corpus)))
+    assert list(made) == list(range(1, len(given) + 1))
+    known, taken = steps_of(given), steps_of(made.values())
+    assert taken.keys() <= known.keys()
+    occurrences, visits = plain.marginal(known, 0), plain.marginal(taken, 0)
+    for (a, b), n in known.items():
+        due = visits[a] * n / occurrences[a]
+        assert abs(taken[a, b] - due) <= 6 * due**0.5 + 6
+    long_lines = {tuple(words) for words in made.values() if len(words) >= 5}
+    assert len(long_lines & set(given)) < 0.05 * len(long_lines)
+
+
+def test_generated_lines_depend_on_the_seed_alone(spark, no_broadcast):
+    texts = ["a b c", "a b d", "b c", "e a c", None, "42"] * 5 + ["a f", "f c", "g"]
+    lines = spark.createDataFrame([(text,) for text in texts], "line string")
+    made = rows_of(generate_lines(lines))
+    assert len(made) == 23 and made != rows_of(generate_lines(lines, seed=1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("wordloom.models.generation.PAGE_TICKETS", 7)
+        for common_steps in (1, 8):
+            assert rows_of(generate_lines(lines.repartition(3), 0, common_steps)) == made
+
+
+def test_without_words_no_lines_are_generated(spark, empty_corpus):
+    assert models.generate_text(spark, empty_corpus).collect() == []

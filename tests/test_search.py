@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, plan_of, rows_of
 from wordloom.operators import postings, search, suggestions, word_similarity
 from wordloom.operators.lines import LINE_KEY
 from wordloom.queries import search as search_queries
+from wordloom.sources.sorted_parts import SortedParts
 
 LINES = "file_id long, byte_offset long, line string"
 
@@ -20,19 +21,24 @@ def test_overlapping_phrases_all_count_but_redeliveries_do_not(spark):
     assert rows_of(search.phrase_matches(lines, searches_of(spark, "a a"))) == [(1, 1, 0, 2, 2)]
 
 
-def test_the_span_is_that_of_the_closest_occurrences(spark):
+def test_the_span_is_that_of_the_closest_occurrences(spark, tmp_path):
     texts = [(1, "red x x fox x x x hen fox x red"), (2, "red fox")]
-    index = postings.positional_postings(spark.createDataFrame(texts, ["doc", "text"]), ["doc"])
+    found = postings.positional_postings(spark.createDataFrame(texts, ["doc", "text"]), ["doc"])
+    index = SortedParts.write(found, str(tmp_path / "index"), 2, "term")
     spans = search.proximity_matches(index, searches_of(spark, "red fox hen", "fox red"), "doc")
     assert rows_of(spans) == [(1, 1, 4), (2, 1, 3), (2, 2, 2)]
+    assert "In(term, [fox,hen,red])" in plan_of(spans)
 
 
-def test_the_densest_lines_are_found_in_any_block(spark):
+def test_the_densest_lines_are_found_in_any_block(spark, tmp_path, plans):
     repeats = [1, 1, 3, 1, 1, 1, 2, 2, 1, 5, 2, 1]
     lines = spark.createDataFrame([(1, i, "fox " * n) for i, n in enumerate(repeats)], LINES)
     blocks = postings.with_skip_data(postings.inverted_index(lines, LINE_KEY, "line", 2))
-    best = search.densest_postings(blocks, spark.createDataFrame([("fox",)], ["term"]), k=3)
+    index = SortedParts.write(blocks, str(tmp_path / "index"), 2, "term", ["block_no"])
+    best = search.densest_postings(index, spark.createDataFrame([("fox",)], ["term"]), k=3)
     assert rows_of(best, "rank", "byte_offset", "tf") == [(1, 9, 5), (2, 2, 3), (3, 6, 2)]
+    choosing, fetching = [plan for plan in plans if "EqualTo(term,fox)" in plan]
+    assert "postings:" not in choosing and "postings:" in fetching
 
 
 def test_corrections_are_one_edit_away_and_endless_words_cost_nothing(spark):

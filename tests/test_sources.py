@@ -1,8 +1,11 @@
 """Readers and writers: exact offsets, sorted layouts, round trips and refusals."""
 
+import bz2
 import gzip
 import json
+import zlib
 from collections import defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,8 +18,8 @@ from tests.support.compare import plan_of, rows_of
 from wordloom.errors import InvalidStoreError
 from wordloom.operators import postings
 from wordloom.queries.ingestion import cluster_sorted
-from wordloom.sources import filesystem, index_store, index_text, sequence_files, tables, text_files
-from wordloom.sources.file_ranges import list_files, number_files
+from wordloom.sources import filesystem, index_text, sequence_files, tables, text_files
+from wordloom.sources.file_lists import list_files, number_files
 from wordloom.sources.index_store import StoredIndex
 from wordloom.sources.load_store import LoadStore, Table, adding
 from wordloom.sources.sorted_parts import SortedParts
@@ -26,25 +29,44 @@ MIXED_LINES = [(0, "\u00e9 a"), (6, "b"), (8, "c"), (10, ""), (11, "d")]
 
 
 def scan(spark, folder, **options):
-    files = number_files(list_files(spark, str(folder)))
-    return rows_of(text_files.read_lines_with_offsets(files, **options))
+    return rows_of(text_files.NumberedFiles(spark, str(folder)).lines(**options))
 
 
-@pytest.mark.parametrize("range_bytes", [1, 2, 5, 1000])
-def test_offsets_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch, range_bytes):
-    monkeypatch.setattr(text_files, "READ_BYTES", 3)
-    (tmp_path / "a 100%.txt").write_bytes(MIXED_ENDINGS)
+@pytest.mark.parametrize("split_bytes", [1, 2, 5, 1000])
+def test_offsets_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
+    (tmp_path / "a [1], {100%}*.txt").write_bytes(MIXED_ENDINGS)
     (tmp_path / "b.txt").write_bytes("\ufeffx\r\r\ny\n".encode())
     (tmp_path / "c.txt").write_bytes("\ufeff".encode())
     (tmp_path / "deeper").mkdir()
     (tmp_path / "deeper" / "d.txt.gz").write_bytes(gzip.compress(MIXED_ENDINGS))
-    assert scan(spark, tmp_path, range_bytes=range_bytes) == [
+    assert scan(spark, tmp_path, split_bytes=split_bytes) == [
         *[(1, *line) for line in MIXED_LINES],
         *[(2, 0, "x"), (2, 5, ""), (2, 7, "y")],
         *[(4, *line) for line in MIXED_LINES],
     ]
 
 
+def test_offsets_in_compressed_files_count_decoded_bytes(spark, tmp_path, no_broadcast):
+    lines = [f"{corpora.word(n * 7919)} \u00e9" for n in range(30_000)]
+    data = "\r\n".join(lines).encode()
+    (tmp_path / "1.bz2").write_bytes(bz2.compress(data, compresslevel=1))
+    (tmp_path / "2.deflate").write_bytes(zlib.compress(data))
+    rows = spark.createDataFrame(lines, "string").coalesce(1)
+    rows.write.text(str(tmp_path / "3"), compression="snappy", lineSep="\r\n")
+    offsets = list(accumulate((len(line.encode()) + 2 for line in lines), initial=0))
+    expected = [(file_id, *line) for file_id in (1, 2, 3) for line in zip(offsets, lines)]
+    assert scan(spark, tmp_path, split_bytes=20_000) == expected
+
+
+def test_a_file_that_many_tasks_wrote_is_read_as_one(spark, tmp_path, every_task):
+    lines = spark.range(900).selectExpr("7L file_id", "id * 4 byte_offset", "string(id + 100) line")
+    path = str(tmp_path / "files")
+    text_files.write_in_pieces(lines, path)
+    files = text_files.NumberedFiles(spark, path, ids_from_names=True, in_pieces=True)
+    assert files.table.count() == 8
+    assert rows_of(files.lines()) == rows_of(lines)
+
+
 def test_offsets_count_bytes_that_are_not_valid_utf8(spark, tmp_path):
     # Deliberately damaged text, made up for the test.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9\nnext\n")
@@ -107,21 +129,22 @@ def test_a_lookup_opens_one_part_and_pushes_its_term_down(small_index):
 
 @pytest.mark.parametrize("pushed_terms", [0, 200])
 def test_a_table_of_lookups_is_filtered_or_joined(spark, small_index, monkeypatch, pushed_terms):
-    monkeypatch.setattr(index_store, "PUSHED_TERMS", pushed_terms)
+    monkeypatch.setattr("wordloom.sources.sorted_parts.PUSHED_KEYS", pushed_terms)
     asked = [("aaab",), ("aaab",), ("common",), ("Common",), (None,)]
     found = small_index.lookup_all(spark.createDataFrame(asked, "term string"))
     assert rows_of(found.groupBy("term", "df").count()) == [("aaab", 5, 5), ("common", 200, 200)]
 
 
-def test_text_export_has_one_line_per_term_however_many_blocks(spark, tmp_path):
+def test_text_export_has_one_line_per_term_however_many_blocks(spark, tmp_path, every_task):
     names = ["", "10", "9", 'a,\t"b"\n', "\u2028", "\U0001f41f"]
     lines = [(name, "fox hen hen") for name in names] + [("9", "hen owl")]
     named = spark.createDataFrame(lines, "doc_name string, line string")
     blocks, path = postings.named_inverted_index(named, block_size=2), tmp_path / "export"
     index_text.write_index_text(blocks, str(path), 1)
 
-    (part,) = path.glob("part-*")
-    exported = [line.rstrip().split(b"\t") for line in part.read_bytes().splitlines()]
+    pieces = [file.read_bytes() for file in sorted(path.glob("part-00000/part-*"))]
+    assert sum(b'"hen"' in piece for piece in pieces) == 3
+    exported = [line.rstrip().split(b"\t") for line in b"".join(pieces).splitlines()]
     terms = [[json.loads(block)["term"] for block in line] for line in exported]
     assert terms == [["fox"] * 3, ["hen"] * 3, ["owl"]]
     hen = index_text.read_index_text(spark, str(path)).where("term = 'hen'").drop("term")

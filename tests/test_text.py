@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import plain
 from tests.support.compare import plan_of, rows_of
 from wordloom.functions import text
-from wordloom.operators import bigrams, postings, stripes
+from wordloom.operators import bigrams, postings, search, stripes
 from wordloom.sources.tables import read_table
 
 EXAMPLE = ["The cat, the CAT sat.", "", "cat", "42 -- !!", "Caf\u00e9: the cat", "sat the"]
@@ -45,6 +45,20 @@ def test_digits_apostrophes_and_accents_separate_words(spark):
     assert found == ["don", "t", "caf", "x", "y"]
 
 
+def test_words_do_not_follow_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    rows = [(1, 0, "SILVER caf\u00e9"), (1, 1, "\u0130x \u212a")]
+    lines = spark.createDataFrame(rows, "file_id long, byte_offset long, line string")
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        found = rows_of(lines.select("byte_offset", text.words("line")))
+        assert found == [(0, ["silver", "caf"]), (1, ["i", "x", "k"])]
+        assert rows_of(search.concordance(lines, "silver")) == [(1, 0, 1, "", "caf")]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_the_two_next_word_frequencies_differ_by_line_ends(spark, either_join):
     shares = bigrams.next_word_frequencies(bigrams.transition_counts(lines_frame(spark, EXAMPLE)))
     assert rows_of(shares) == [

@@ -38,7 +38,6 @@ FILE_JOBS = {
     "relfreq-occurrences": pair_statistics.share_by_occurrences,
     "relfreq-successors": pair_statistics.share_by_successors,
     "line-index": indexing.build_line_index,
-    "import-legacy-index": indexing.import_legacy_index,
     "merge-segments": segments.merge_segments,
 }
 # Each streaming job, with the fixed inputs that it takes after its session and folder.
@@ -52,6 +51,7 @@ STREAM_JOBS = {
     "term-answers": (TermAnswers, ("index",)),
     "search-alerts": (SearchAlerts, ("saved_searches",)),
 }
+STORE = "_store"
 POSITIONALS = {
     "parts": {"type": int, "help": "number of output parts"},
     "input": {"help": "file or folder to read"},
@@ -168,10 +168,16 @@ def _apply_edits(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a corpus folder, and store its result as Parquet."""
+    """Run a ready-made query over a corpus folder, and store its result as Parquet.
+
+    A model, sketch, index or quarantine that the query makes is kept beside it, below `_store`.
+    """
     require_input(spark, args.corpus)
+    query = table_queries()[args.name]
     with publishing(spark, args.output) as draft:
-        table_queries()[args.name](spark, args.corpus).write.parquet(draft)
+        keeps = "store" in inspect.signature(query).parameters
+        options = {"store": f"{draft}/{STORE}"} if keeps else {}
+        query(spark, args.corpus, **options).write.parquet(draft, mode="append")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wordloom.errors import MalformedInputError
 from wordloom.operators.dumps import OK, STANDARD_ENVELOPE, Envelope, parse_dump_lines
 from wordloom.operators.keywords import KeywordLists, article_counts, filter_mentions
 from wordloom.plans.lineage import materialize
-from wordloom.sources.filesystem import publishing, require_absent, require_input
+from wordloom.sources.filesystem import as_table, publishing, require_absent, require_input
 from wordloom.sources.keyword_index import KeywordIndex
 from wordloom.sources.text_files import read_lines
 
@@ -42,7 +43,9 @@ def read_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise ValueError("expected a list of at least one shard path")
     for path in paths:
         require_input(spark, path)
-    return read_lines(spark, paths).withColumnRenamed("path", "shard")
+    # One scan of all paths would read a file once, however often it is listed.
+    lines = reduce(DataFrame.union, (read_lines(spark, path) for path in paths))
+    return lines.withColumnRenamed("path", "shard")
 
 
 def load_articles(
@@ -90,8 +93,9 @@ def rank_keywords(
             "text",
         )
         key = ["table_file", "table_row"]
-        direct = lists.rank_all(article_counts(lists.match(articles, key)))
-        index = KeywordIndex.write(articles, key, lists, f"{draft}/index")
+        groups = as_table(lists.group_articles(articles, key), "groups")
+        direct = lists.rank_all(article_counts(groups))
+        index = KeywordIndex.write_groups(groups, key, f"{draft}/index")
         indexed = lists.rank_mentioned(index.group_sizes()).select(
             "keyword", F.col("n_articles").alias("n_indexed"), F.col("rank").alias("index_rank")
         )

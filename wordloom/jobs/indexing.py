@@ -15,14 +15,13 @@ from wordloom.operators.sections import (
     assign_sections,
     short_headers,
 )
-from wordloom.sources.file_ranges import list_files, number_files
+from wordloom.sources.filesystem import as_table
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
 from wordloom.sources.index_text import write_index_text
-from wordloom.sources.legacy_index import read_legacy_index
 from wordloom.sources.sequence_files import write_index_sequence_files
-from wordloom.sources.text_files import read_lines_with_offsets
+from wordloom.sources.text_files import NumberedFiles
 
-INPUT_FORMATS = ("text", "parquet")
+INPUT_FORMATS = ("text", "text-pieces", "parquet")
 EXCHANGE_BLOCK_SIZE = 4096
 
 
@@ -37,7 +36,7 @@ class TermReport:
 
 def index_lines(lines: DataFrame, path: str, parts: int, **side_tables: DataFrame) -> StoredIndex:
     """Store an index in which each row of (file_id, byte_offset, line) is a document."""
-    found = postings.term_frequencies(lines, LINE_KEY, "line")
+    found = as_table(postings.term_frequencies(lines, LINE_KEY, "line"), "postings")
     return StoredIndex.write(found, path, parts, LINE_KEY, **side_tables)
 
 
@@ -50,12 +49,27 @@ def build_line_index(
 ) -> StoredIndex:
     """Index the lines of a text file or folder, each known by its file and byte offset.
 
-    Files are numbered in order of path unless `ids_from_names`. The index keeps their paths in
-    its side table `files`.
+    Files may be compressed with any codec of the session, and are numbered in order of path unless
+    `ids_from_names`. The index keeps their paths in its side table `files`.
     """
     check_job(spark, parts, input_path, output_path)
-    files = number_files(list_files(spark, input_path), ids_from_names)
-    return index_lines(read_lines_with_offsets(files), output_path, parts, files=files)
+    files = NumberedFiles(spark, input_path, ids_from_names)
+    with files.naming_failures():
+        return index_lines(files.lines(), output_path, parts, files=files.table)
+
+
+def file_contributions(index: StoredIndex) -> DataFrame:
+    """(file_id, n_terms, n_postings, n_words, last_offset) for the files that have postings."""
+    return (
+        index.postings()
+        .groupBy("file_id")
+        .agg(
+            F.count_distinct("term").alias("n_terms"),
+            F.count("*").alias("n_postings"),
+            F.sum("tf").alias("n_words"),
+            F.max("byte_offset").alias("last_offset"),
+        )
+    )
 
 
 def build_named_index(
@@ -69,37 +83,26 @@ def build_named_index(
 ) -> None:
     """Index the documents that header lines name, and export one text line per term.
 
-    The input is a text file or folder, or a Parquet table of (file_id, byte_offset, line).
-    Headers too short to hold a name go to the side table `quarantine`, or, if `strict`, stop
-    the job.
+    The input is a "text" file or folder, a folder that has a subfolder of "text-pieces" for each
+    file, or a "parquet" table of (file_id, byte_offset, line). Text is read once. Headers too
+    short to hold a name go to the side table `quarantine`, or, if `strict`, stop the job.
     """
     check_job(spark, parts, input_path, output_path)
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"input_format must be one of {INPUT_FORMATS}, not {input_format!r}")
     side_tables = {}
-    if input_format == "text":
-        side_tables["files"] = number_files(list_files(spark, input_path))
-        lines = read_lines_with_offsets(side_tables["files"])
-    else:
+    if input_format == "parquet":
         lines = spark.read.parquet(input_path).select(*LINE_KEY, "line")
+    else:
+        files = NumberedFiles(spark, input_path, in_pieces=input_format == "text-pieces")
+        side_tables["files"] = files.table
+        with files.naming_failures():
+            lines = as_table(files.lines(), "lines")
     side_tables["quarantine"] = short_headers(lines, headers, strict)
     index = postings.named_inverted_index(assign_sections(lines, headers))
     write_index_text(index, output_path, parts, **side_tables)
 
 
-def import_legacy_index(
-    spark: SparkSession, parts: int, input_path: str, output_path: str
-) -> StoredIndex:
-    """Convert the sequence files of an earlier MapReduce line index, without its corpus.
-
-    Those indexes did not record files, so every posting gets the file_id 0.
-    """
-    check_job(spark, parts, input_path, output_path)
-    unknown_file = F.lit(0).cast("long").alias("file_id")
-    found = read_legacy_index(spark, input_path).select("term", unknown_file, "byte_offset", "tf")
-    return StoredIndex.write(found, output_path, parts, LINE_KEY)
-
-
 def export_document_index(
     documents: DataFrame, path: str, parts: int, key: str = "doc_id", text: str = "text"
 ) -> None:

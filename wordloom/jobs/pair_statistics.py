@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.jobs.arguments import check_job
 from wordloom.operators import bigrams
-from wordloom.sources.filesystem import stored_size
 from wordloom.sources.pair_files import write_pair_files
 from wordloom.sources.text_files import read_lines
 
-# Beyond this much input one part may be too much for one task, and parts become folders.
-SINGLE_FILE_PARTS_UP_TO_BYTES = 4 * 2**30
-
 
 def count_pairs(spark: SparkSession, parts: int, input_path: str, output_path: str) -> None:
     """Count each adjacent word pair, and deal the pairs evenly over the parts."""
@@ -46,11 +42,5 @@ class _PairJob:
 
     def run(self, spark: SparkSession, parts: int, input_path: str, output_path: str) -> None:
         check_job(spark, parts, input_path, output_path)
-        write_pair_files(
-            self.statistic(read_lines(spark, input_path)),
-            self.value,
-            output_path,
-            parts,
-            self.keep_stripes_together,
-            parts_as_folders=stored_size(spark, input_path).n_bytes > SINGLE_FILE_PARTS_UP_TO_BYTES,
-        )
+        pairs = self.statistic(read_lines(spark, input_path))
+        write_pair_files(pairs, self.value, output_path, parts, self.keep_stripes_together)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import word_runs, words
+from wordloom.functions.text import lower_case, word_runs, words
 from wordloom.operators.lines import LINE_KEY, distinct_lines, tokenize
 from wordloom.operators.phrases import find_phrases
 from wordloom.operators.postings import count_runs, term_frequencies
 from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import best_first, top_k
+from wordloom.sources.sorted_parts import SortedParts
 
 
 def parse_searches(searches: DataFrame) -> DataFrame:
@@ -55,18 +56,13 @@ class StandingSearches:
         self._searches = searches
         self._triggers = Lookup(triggers, ["trigger"])
 
-    @property
-    def need_no_shuffle(self) -> bool:
-        """Whether each line is matched where it lies, so that the lines may be a stream."""
-        return self._triggers.is_small
-
     def satisfying(self, lines: DataFrame) -> DataFrame:
         """(search_id, all columns of `lines`) for each search and each line that satisfies it.
 
         A search is tried only on lines with its longest wanted word, which tends to be its
         rarest. Searches that are too many to broadcast are answered from the lines' postings.
         """
-        if not self.need_no_shuffle:
+        if not self._triggers.is_small:
             postings = term_frequencies(lines, LINE_KEY, "line")
             found = boolean_matches(postings, self._searches, LINE_KEY).join(lines, list(LINE_KEY))
             return found.select("search_id", *lines.columns)
@@ -89,7 +85,7 @@ def phrase_matches(lines: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def proximity_matches(positional: DataFrame, searches: DataFrame, key: str) -> DataFrame:
+def proximity_matches(positional: SortedParts, searches: DataFrame, key: str) -> DataFrame:
     """(search_id, `key`, span) for the documents with all wanted words, from positional postings.
 
     The span is the length in words of the shortest stretch that holds them all, in any order.
@@ -97,9 +93,10 @@ def proximity_matches(positional: DataFrame, searches: DataFrame, key: str) -> D
     wanted = parse_searches(searches).select(
         "search_id", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("term")
     )
+    asked = Lookup(wanted, ["term"])
     steps = F.arrays_zip("positions", F.slice("positions", 2, F.size("positions")))
     complete = (
-        lookup_join(positional, wanted, ["term"])
+        asked.onto(positional.pruned_to(asked))
         .groupBy("search_id", key, "n_wanted")
         .agg(
             F.count("*").alias("n_found"),
@@ -120,13 +117,17 @@ def proximity_matches(positional: DataFrame, searches: DataFrame, key: str) -> D
     return stretches.groupBy("search_id", key).agg(F.min("span").alias("span"))
 
 
-def densest_postings(blocks: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+def densest_postings(blocks: SortedParts, requests: DataFrame, k: int = 10) -> DataFrame:
     """Each requested term's `k` postings of highest tf, from line index blocks with skip data.
 
-    They must lie in the term's `k` blocks of highest max_tf, so no other block is unpacked.
+    They must lie in the term's `k` blocks of highest max_tf. Those are chosen from the skip data
+    alone, and no other block is unpacked.
     """
-    asked = lookup_join(blocks, requests.select("term").distinct(), ["term"], "semi")
-    opened = top_k(asked, ["term"], [F.desc("max_tf"), "block_no"], k)
+    asked = Lookup(requests.select("term").distinct(), ["term"])
+    stored = blocks.pruned_to(asked)
+    skip_data = asked.onto(stored.select("term", "block_no", "max_tf"), "semi")
+    chosen = top_k(skip_data, ["term"], [F.desc("max_tf"), "block_no"], k)
+    opened = Lookup(chosen, ["term", "block_no"]).onto_even(stored, "semi")
     postings = opened.select("term", F.inline("postings"))
     return top_k(postings, ["term"], [F.desc("tf"), *LINE_KEY], k)
 
@@ -160,7 +161,7 @@ def bm25_ranking(
 def concordance(lines: DataFrame, term: str, width: int = 5) -> DataFrame:
     """Each occurrence of a term, with its `pos` and up to `width` words of its line either side."""
     # The substring test spares most lines both the tokeniser and the shuffle.
-    candidates = lines.select(*LINE_KEY, "line").where(F.lower("line").contains(term))
+    candidates = lines.select(*LINE_KEY, "line").where(lower_case("line").contains(term))
     place = F.col("place")
     n_before = F.least(place, F.lit(width))
     return (

@@ -1,5 +1,7 @@
 """Intermediate results that outlive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,14 +12,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in spark.checkpoint.dir.
 
-    Only a session in local mode may leave it unset; it then gets a temporary folder.
+    Only a session in local mode may leave it unset; it then gets a folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wordloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -79,8 +79,14 @@ def rank_all(rows: DataFrame, order: Order, weight: str | None = None) -> DataFr
     With `weight`, a column of counts, also add `coverage`: the share of its total that this row
     and all earlier ones hold.
     """
+    ranked, total = running_totals(rows, order, F.col(weight) if weight else F.lit(1))
+    coverage = F.try_divide("running_total", F.lit(total)).alias("coverage")
+    return ranked.select(*rows.columns, "rank", *([coverage] if weight else []))
+
+
+def running_totals(rows: DataFrame, order: Order, amount: Column) -> tuple[DataFrame, int]:
+    """Add `rank` and the `running_total` of a count over the whole table; also return its sum."""
     sliced = slice_by(rows, order)
-    amount = F.col(weight) if weight else F.lit(1)
     # One row per slice, so no more than there are shuffle partitions.
     totals = sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.sum(amount)).collect())
     rows_before = list(accumulate((row[1] for row in totals), initial=0))
@@ -93,9 +99,10 @@ def rank_all(rows: DataFrame, order: Order, weight: str | None = None) -> DataFr
         }
     )
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    added = [(F.col("_rows_before") + F.row_number().over(so_far)).alias("rank")]
-    if weight:
-        covered = F.col("_weight_before") + F.sum(amount).over(so_far)
-        added.append(F.try_divide(covered, F.lit(weight_before[-1])).alias("coverage"))
     placed = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), SLICE)
-    return placed.select(*rows.columns, *added)
+    totalled = placed.select(
+        *rows.columns,
+        (F.col("_rows_before") + F.row_number().over(so_far)).alias("rank"),
+        (F.col("_weight_before") + F.sum(amount).over(so_far)).alias("running_total"),
+    )
+    return totalled, weight_before[-1]

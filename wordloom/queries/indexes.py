@@ -8,18 +8,20 @@ from wordloom.jobs.editable_index import editable_term_index
 from wordloom.operators import postings
 from wordloom.operators.lines import LINE_KEY, distinct_lines
 from wordloom.operators.search import densest_postings
+from wordloom.plans.lineage import summary
 from wordloom.queries import sql
-from wordloom.sources.filesystem import scratch_folder
+from wordloom.sources.filesystem import as_table, place_for, scratch_folder
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
 from wordloom.sources.index_text import read_index_text
 from wordloom.sources.sequence_files import read_index_sequence_files
 from wordloom.sources.sorted_parts import SortedParts
-from wordloom.sources.tables import read_table, read_text_table, table_path
-from wordloom.sources.text_files import write_files
+from wordloom.sources.tables import read_table, read_text_table
+from wordloom.sources.text_files import write_files, write_in_pieces
 
-# A Parquet part is a folder of any number of files, so this does not limit the parallelism.
+# A part is a folder of any number of files, so this does not limit the parallelism.
 INDEX_PARTS = 4
 BLOCK_SIZE = 128
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,12 +68,11 @@ FROM (SELECT term, file_id, byte_offset, count(*) AS tf
       FROM {sql.words_in(sql.FILE_LINES)} GROUP BY ALL)"""
 
 
-def named_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Index the documents that header lines name, export the index as text and read it back."""
-    source = table_path(folder, "section_lines")
-    export = f"{scratch_folder(spark, 'named-index')}/index"
-    parts = spark.sparkContext.defaultParallelism
-    indexing.build_named_index(spark, parts, source, export, input_format="parquet")
+def named_index_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Index the named documents of text files, export the index as text and read it back."""
+    source, export = place_for(spark, "files"), place_for(spark, "index", store)
+    write_in_pieces(read_table(spark, folder, "section_lines"), source)
+    indexing.build_named_index(spark, INDEX_PARTS, source, export, input_format="text-pieces")
     return read_index_text(spark, export)
 
 
@@ -137,11 +138,16 @@ SELECT term, count(*) AS df, list({{'doc': doc_id, 'tf': tf}} ORDER BY doc_id) A
 FROM ({TERM_FREQUENCIES_SQL}) GROUP BY ALL"""
 
 
-def positional_index(spark: SparkSession, folder: str) -> DataFrame:
+def positional_index(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store where in each article each term occurs, for phrase and proximity lookups."""
-    found = postings.positional_postings(read_text_table(spark, folder, "articles"), ["article_id"])
-    path = f"{scratch_folder(spark, 'positional-index')}/index"
-    return SortedParts.write(found, path, INDEX_PARTS, "term", ["article_id"]).rows()
+    return store_positions(read_text_table(spark, folder, "articles"), store).rows()
+
+
+def store_positions(articles: DataFrame, store: str | None = None) -> SortedParts:
+    """The stored positional index of the articles."""
+    found = as_table(postings.positional_postings(articles, ["article_id"]), "positions")
+    path = place_for(articles.sparkSession, "index", store)
+    return SortedParts.write(found, path, INDEX_PARTS, "term", ["article_id"])
 
 
 POSITIONAL_INDEX_SQL = f"""
@@ -149,9 +155,11 @@ SELECT term, article_id, count(*) AS tf, list(pos ORDER BY pos) AS positions
 FROM {sql.words_in("articles", "text")} GROUP BY ALL"""
 
 
-def posting_blocks(spark: SparkSession, folder: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def posting_blocks(
+    spark: SparkSession, folder: str, block_size: int = BLOCK_SIZE, store: str | None = None
+) -> DataFrame:
     """Store the line index in bounded blocks, and return the skip data of every block."""
-    return _store_blocks(spark, folder, block_size).drop("postings")
+    return _store_blocks(spark, folder, block_size, store).rows().drop("postings")
 
 
 SKIP_DATA_SQL = f"""
@@ -176,15 +184,23 @@ SELECT term, file_id, byte_offset, tf,
 FROM ({REQUESTED_POSTINGS_SQL}) QUALIFY rank <= 10"""
 
 
-def line_index_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the line index, then check it against the text, file by file, by checksums."""
-    index = StoredIndex(spark, _store_line_index(spark, folder), LINE_POSTINGS)
-    return indexing.audit_line_index(index, distinct_lines(read_table(spark, folder, "text_lines")))
+def line_index_audit(spark: SparkSession, folder: str, age_in_hours: int = 168) -> DataFrame:
+    """Store the line index as of a week before the last load, and find the files it has wrong."""
+    lines, arrival = read_table(spark, folder, "text_lines"), F.unix_micros("loaded_at")
+    cut_off = (summary(lines, last=F.max(arrival)).last or 0) - age_in_hours * MICROS_PER_HOUR
+    earlier = distinct_lines(lines.where(arrival <= cut_off))
+    index = indexing.index_lines(earlier, place_for(spark, "index"), INDEX_PARTS)
+    return indexing.audit_line_index(index, distinct_lines(lines))
 
 
 INDEXED_WORDS_PER_FILE_SQL = f"""
-SELECT file_id, count(*) AS n_words, count(*) AS n_indexed, true AS is_current
-FROM {sql.words_in(sql.DISTINCT_LINES)} GROUP BY ALL"""
+WITH aged AS (
+    SELECT DISTINCT file_id, byte_offset, line,
+           max(epoch_us(loaded_at)) OVER () - epoch_us(loaded_at) >= 168 * 3600000000 AS is_old
+    FROM text_lines)
+SELECT file_id, count(*) AS n_words, count(*) FILTER (is_old) AS n_indexed,
+       bool_and(is_old) AS is_current
+FROM {sql.words_in("aged")} GROUP BY ALL"""
 
 
 def index_segment_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,8 +240,10 @@ def _store_line_index(spark: SparkSession, folder: str) -> str:
     return path
 
 
-def _store_blocks(spark: SparkSession, folder: str, block_size: int) -> DataFrame:
+def _store_blocks(
+    spark: SparkSession, folder: str, block_size: int, store: str | None = None
+) -> SortedParts:
     lines = distinct_lines(read_table(spark, folder, "text_lines"))
     blocks = postings.with_skip_data(postings.inverted_index(lines, LINE_KEY, "line", block_size))
-    path = f"{scratch_folder(spark, 'posting-blocks')}/index"
-    return SortedParts.write(blocks, path, INDEX_PARTS, "term", ["block_no"]).rows()
+    path = place_for(spark, "index", store)
+    return SortedParts.write(as_table(blocks, "blocks"), path, INDEX_PARTS, "term", ["block_no"])

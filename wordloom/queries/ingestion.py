@@ -8,11 +8,10 @@ from wordloom.operators.dumps import STANDARD_ENVELOPE, Envelope
 from wordloom.operators.lines import LINE_KEY
 from wordloom.operators.sections import STANDARD_HEADERS, HeaderFormat
 from wordloom.queries import sql
-from wordloom.sources.file_ranges import list_files, number_files
-from wordloom.sources.filesystem import scratch_folder
+from wordloom.sources.filesystem import place_for
 from wordloom.sources.sorted_parts import PART, SortedParts
 from wordloom.sources.tables import read_table
-from wordloom.sources.text_files import read_lines_with_offsets, write_files
+from wordloom.sources.text_files import NumberedFiles, write_files
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,20 +28,24 @@ FROM (SELECT doc_id, {sql.lines_of("body")} AS parts
 
 def scan_line_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack the stored files into a folder, and read each line there with its byte offset."""
-    unpacked = f"{scratch_folder(spark, 'line-offsets')}/files"
+    unpacked = place_for(spark, "files")
     write_files(read_table(spark, folder, "text_files"), unpacked)
-    return read_lines_with_offsets(number_files(list_files(spark, unpacked), ids_from_names=True))
+    return NumberedFiles(spark, unpacked, ids_from_names=True).lines()
 
 
 LINE_OFFSETS_SQL = f"SELECT * FROM {sql.FILE_LINES}"
 
 
 def load_article_dumps(
-    spark: SparkSession, folder: str, envelope: Envelope = STANDARD_ENVELOPE, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    envelope: Envelope = STANDARD_ENVELOPE,
+    strict: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Parse all dump shards into one stored table, in which malformed lines are set aside."""
     dumps = read_table(spark, folder, "dump_lines").drop("loaded_at")
-    loaded = load_articles(dumps, f"{scratch_folder(spark, 'dumps')}/articles", envelope, strict)
+    loaded = load_articles(dumps, place_for(spark, "articles", store), envelope, strict)
     return loaded.select("shard_id", "line_no", "status", "title", "text")
 
 
@@ -50,12 +53,16 @@ PARSED_DUMPS_SQL = f"SELECT * FROM {sql.PARSED_DUMPS}"
 
 
 def assign_sections(
-    spark: SparkSession, folder: str, headers: HeaderFormat = STANDARD_HEADERS, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    headers: HeaderFormat = STANDARD_HEADERS,
+    strict: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Label every line with the document that its latest header names; set short headers aside."""
     rows = read_table(spark, folder, "section_lines").select(*LINE_KEY, "line")
     short = sections.short_headers(rows, headers, strict)
-    short.write.parquet(f"{scratch_folder(spark, 'sections')}/quarantine")
+    short.write.parquet(place_for(spark, "quarantine", store))
     return sections.assign_sections(rows, headers).select(*LINE_KEY, "doc_name", "line")
 
 
@@ -73,5 +80,5 @@ LINE_WORDS_SQL = f"SELECT file_id, byte_offset, {sql.words_of('line')} AS words
 def cluster_sorted(spark: SparkSession, folder: str, parts: int = 8) -> DataFrame:
     """Store the lines in sorted parts that keep each file together; show where each row lies."""
     rows = read_table(spark, folder, "text_lines").select(*LINE_KEY, "line")
-    path = f"{scratch_folder(spark, 'sorted-lines')}/parts"
+    path = place_for(spark, "parts")
     return SortedParts.write(rows, path, parts, "file_id", ["byte_offset"]).numbered(PART, "row_no")

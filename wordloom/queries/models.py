@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.models import held_out
 from wordloom.models.clusters import Clustering
+from wordloom.models.generation import generate_lines
 from wordloom.models.kneser_ney import KneserNeyModel
 from wordloom.models.next_word import NextWordPredictor
 from wordloom.models.themes import ThemeModel
@@ -16,16 +17,16 @@ from wordloom.operators.lines import split_into_lines
 from wordloom.operators.vectors import unit_vectors
 from wordloom.plans.lineage import materialize
 from wordloom.queries import sql
-from wordloom.sources.filesystem import scratch_folder, write_json
+from wordloom.sources.filesystem import place_for, write_json
 from wordloom.sources.tables import read_text_table
 
 log = logging.getLogger(__name__)
 
 
-def smoothed_bigram_model(spark: SparkSession, folder: str) -> DataFrame:
+def smoothed_bigram_model(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Fit and store an interpolated Kneser-Ney model, and list its seen pairs."""
     model = KneserNeyModel.fit(pair_counts(read_text_table(spark, folder, "text_lines")))
-    return model.save(_model_path(spark)).seen_pairs()
+    return model.save(place_for(spark, "model", store)).seen_pairs()
 
 
 KNESER_NEY_SQL = f"""
@@ -62,10 +63,10 @@ def interpolation_weights(spark: SparkSession, folder: str) -> DataFrame:
     return held_out.interpolation_weights(training, _article_lines(spark, folder))
 
 
-def next_word_predictor(spark: SparkSession, folder: str) -> DataFrame:
+def next_word_predictor(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Train and store a next-word predictor on the lines, and score it on the articles."""
     model = NextWordPredictor.fit(read_text_table(spark, folder, "text_lines"))
-    return model.save(_model_path(spark)).evaluate(_article_lines(spark, folder))
+    return model.save(place_for(spark, "model", store)).evaluate(_article_lines(spark, folder))
 
 
 PREDICTOR_SCORES_SQL = f"""
@@ -91,12 +92,19 @@ LEFT JOIN best b1 ON b1.context = one LEFT JOIN best b2 ON b2.context = two
 WHERE NOT trains GROUP BY 1"""
 
 
-def article_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def generate_text(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Draw as many new lines as the corpus has, word by word, from its next-word frequencies."""
+    return generate_lines(read_text_table(spark, folder, "text_lines"), seed)
+
+
+def article_topic_classifier(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Learn topics from the labelled articles and give every article one, without its own label.
 
     The held-out accuracy is logged, and stored beside the model.
     """
-    articles, path = read_text_table(spark, folder, "articles"), _model_path(spark)
+    articles, path = read_text_table(spark, folder, "articles"), place_for(spark, "model", store)
     predictions = materialize(TopicClassifier.fit(articles).save(path).predict_held_out(articles))
     report = {"held_out_accuracy": accuracy(predictions)}
     write_json(spark, f"{path}/report.json", report)
@@ -104,16 +112,20 @@ def article_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
-def article_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+def article_clusters(
+    spark: SparkSession, folder: str, k: int = 8, store: str | None = None
+) -> DataFrame:
     """Group the articles by their weighted term frequencies, and store the clusters' centres."""
     vectors = unit_vectors(read_text_table(spark, folder, "articles"), "article_id")
-    return Clustering.fit(vectors, k).save(_model_path(spark)).assignments
+    return Clustering.fit(vectors, k).save(place_for(spark, "model", store)).assignments
 
 
-def article_topic_model(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+def article_topic_model(
+    spark: SparkSession, folder: str, k: int = 8, store: str | None = None
+) -> DataFrame:
     """Discover and store themes; give each article its share of them, and each theme its words."""
     vectors = unit_vectors(read_text_table(spark, folder, "articles"), "article_id")
-    return ThemeModel.fit(vectors, k).save(_model_path(spark)).described_mixes()
+    return ThemeModel.fit(vectors, k).save(place_for(spark, "model", store)).described_mixes()
 
 
 def word_vectors(spark: SparkSession, folder: str, size: int = 32) -> DataFrame:
@@ -123,7 +135,3 @@ def word_vectors(spark: SparkSession, folder: str, size: int = 32) -> DataFrame:
 
 def _article_lines(spark: SparkSession, folder: str) -> DataFrame:
     return split_into_lines(read_text_table(spark, folder, "articles"))
-
-
-def _model_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'model')}/model"

@@ -8,10 +8,12 @@ from wordloom.sources.filesystem import as_table
 from wordloom.sources.tables import read_table, read_text_table
 
 
-def approx_vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def approx_vocabulary_sizes(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Store a sketch per day, and estimate from those how vocabulary and pairs grow."""
     daily = sketches.daily_vocabulary_sketches(read_text_table(spark, folder, "text_lines"))
-    return sketches.vocabulary_growth(as_table(daily, "daily-sketches"))
+    return sketches.vocabulary_growth(as_table(daily, "daily-sketches", store=store))
 
 
 def approx_frequent_bigrams(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,11 +21,11 @@ def approx_frequent_bigrams(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.frequent_pairs(read_text_table(spark, folder, "text_lines"))
 
 
-def approx_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_term_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store a sketch of fixed size, and estimate from it the count of each looked-up term."""
     sketch = sketches.count_min_sketch(read_text_table(spark, folder, "text_lines"))
     requests = read_table(spark, folder, "term_lookups")
-    return sketches.estimate_counts(as_table(sketch, "count-sketch"), requests)
+    return sketches.estimate_counts(as_table(sketch, "count-sketch", store=store), requests)
 
 
 def approx_posting_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +34,10 @@ def approx_posting_length_quantiles(spark: SparkSession, folder: str) -> DataFra
     return sketches.posting_length_quantiles(lines)
 
 
-def approx_file_term_filter(spark: SparkSession, folder: str) -> DataFrame:
+def approx_file_term_filter(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Store a filter of each file's words, and tell from those which files may satisfy a search."""
     filters = file_filters.build_filters(read_text_table(spark, folder, "text_lines"))
     searches = read_table(spark, folder, "saved_searches")
-    return file_filters.candidate_files(as_table(filters, "file-filters"), searches)
+    return file_filters.candidate_files(as_table(filters, "file-filters", store=store), searches)

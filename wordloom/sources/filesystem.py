@@ -56,6 +56,28 @@ def count_row_groups(spark: SparkSession, path: str) -> int:
         return len(reader.getRowGroups())
 
 
+def has_codec(spark: SparkSession, path: str) -> bool:
+    """Whether the session's readers decompress a file of this name."""
+    filesystem, location = _resolve(spark, path)
+    codecs = _java(spark, "hadoop.io.compress.CompressionCodecFactory")(filesystem.getConf())
+    return codecs.getCodec(location) is not None
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    filesystem, location = _resolve(spark, path)
+    if not (filesystem.exists(location) or filesystem.mkdirs(location)):
+        raise OSError(f"could not create {path}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    require_absent(spark, new_path)
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def write_small_file(spark: SparkSession, path: str, content: str = "") -> None:
     """Create a file that must not exist yet."""
     filesystem, location = _resolve(spark, path)
@@ -111,9 +133,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         yield draft_path
         if not exists(spark, f"{draft_path}/{COMPLETE_MARKER}"):
             write_small_file(spark, f"{draft_path}/{COMPLETE_MARKER}")
-        require_absent(spark, path)
-        if not filesystem.rename(draft, target):
-            raise OSError(f"could not move {draft_path} to {path}")
+        rename(spark, draft_path, path)
     except Exception:
         filesystem.delete(draft, True)
         raise
@@ -128,14 +148,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, path)
 
 
-def as_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows to a scratch table and read them from there.
+def place_for(spark: SparkSession, label: str, store: str | None = None) -> str:
+    """A path for a result: `label` in the lasting folder `store`, or else in a scratch folder."""
+    return f"{store or scratch_folder(spark, label)}/{label}"
+
+
+def as_table(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
+    """Write the rows to a table at `place_for(label, store)`, and read them from there.
 
     Unlike a checkpoint, this also resets the optimiser's estimate of their size. A loop that
     joins a table with itself needs that, since the estimate is squared by every join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/table"
+    path = place_for(spark, label, store)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -13,8 +13,6 @@ from wordloom.sources.sorted_parts import PART, SortedParts
 
 LINE_POSTINGS = "term string, file_id bigint, byte_offset bigint, tf bigint"
 TERMS = "term string, df bigint, total_tf bigint, max_tf bigint"
-# Up to this many requested terms are pushed into the scan as a filter; more are joined.
-PUSHED_TERMS = 200
 
 
 class StoredIndex:
@@ -88,7 +86,4 @@ class StoredIndex:
         """Like `lookup`, for a table of any size with a column `term`."""
         asked = requests.select("term").distinct()
         found = Lookup(self.terms().select("term", "df").join(asked, "term", "semi"), ["term"])
-        few = found.table.select("term").take(PUSHED_TERMS + 1)
-        if len(few) <= PUSHED_TERMS:
-            return found.onto(self._postings.rows_for([row.term for row in few]))
-        return found.onto(self.postings())
+        return found.onto(self._postings.pruned_to(found))

@@ -6,44 +6,49 @@ term's postings, and all but the commonest terms have a single block:
     {"term":"fox","df":2,"n_docs":2,"first_pos":1,"postings":[{"doc_name":"10","tf":1},...]}
 
 JSON escapes tabs and line breaks, so any name survives. Because the tab ends a record, Spark
-writes and reads a long line block by block and never holds it whole.
+writes and reads a long line block by block and never holds it whole. A part is a folder whose
+files, joined in order, are its text, so many tasks can share even a single line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.sources.filesystem import publishing, require_complete
-from wordloom.sources.sorted_parts import write_text_parts
+from wordloom.sources import filesystem
+from wordloom.sources.sorted_parts import part_of, write_text_parts
 
 BLOCK = (
     "term string, df bigint, n_docs bigint, first_pos bigint,"
     " postings array<struct<doc_name: string, tf: bigint>>"
 )
 SIDE_TABLES = "_side"
-# monotonically_increasing_id counts a partition's rows in its low 33 bits.
-ROW_IN_PARTITION = 2**33 - 1
+# The last file of a part, which ends its last line.
+CLOSING_FILE = "part-end.txt"
 
 
 def write_index_text(blocks: DataFrame, path: str, parts: int, **side_tables: DataFrame) -> None:
-    """Write posting blocks into `parts` files, each sorted by term.
+    """Write posting blocks into `parts` parts, each sorted by term.
 
     Side tables go, as Parquet, below `_side`, which readers of the text pass over.
     """
-    opens_file = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) == 0
-    line_break = F.when((F.col("first_pos") == 1) & ~opens_file, "\n").otherwise("")
+    spark, blocks = blocks.sparkSession, filesystem.as_table(blocks, "blocks")
+    first_terms = dict(blocks.groupBy(part_of(["term"], parts)).agg(F.min("term")).collect())
+    follows_a_line = (F.col("first_pos") == 1) & ~F.col("term").isin(*first_terms.values())
     block = F.to_json(F.struct("term", "df", "n_docs", "first_pos", "postings"))
-    with publishing(blocks.sparkSession, path) as draft:
-        record = F.concat(line_break, block)
-        write_text_parts(blocks, record, draft, parts, ["term"], ["first_pos"], record_end="\t")
+    record = F.concat(F.when(follows_a_line, "\n").otherwise(""), block)
+    with filesystem.publishing(spark, path) as draft:
+        folders = write_text_parts(blocks, record, draft, parts, ["term"], ["first_pos"], "\t")
+        for part in first_terms:
+            filesystem.write_small_file(spark, f"{folders[part]}/{CLOSING_FILE}", "\n")
         for name, table in side_tables.items():
             table.write.parquet(f"{draft}/{SIDE_TABLES}/{name}")
 
 
 def read_index_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported index as rows of (term, df, n_docs, pos, doc_name, tf)."""
-    require_complete(spark, path)
+    filesystem.require_complete(spark, path)
     block = F.from_json("value", BLOCK, {"mode": "FAILFAST"})
-    blocks = spark.read.text(path, lineSep="\t").select(F.inline(F.array(block)))
+    records = spark.read.text(path, lineSep="\t", recursiveFileLookup=True)
+    blocks = records.where(F.col("value") != "\n").select(F.inline(F.array(block)))
     return blocks.select("*", F.posexplode_outer("postings").alias("i", "posting")).select(
         "term", "df", "n_docs", (F.col("first_pos") + F.col("i")).alias("pos"), "posting.*"
     )

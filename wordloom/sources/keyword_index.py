@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.operators.keywords import KEYWORD_KEY, KeywordLists, article_counts
 from wordloom.plans.joins import lookup_join
+from wordloom.sources.filesystem import as_table
 from wordloom.sources.sorted_parts import SortedParts
 
 
@@ -26,8 +27,13 @@ class KeywordIndex:
     ) -> "KeywordIndex":
         """Store the `key` that identifies each article, and its `payload` columns."""
         groups = lists.group_articles(articles, key).select(*KEYWORD_KEY, *key, *payload)
+        return cls.write_groups(as_table(groups, "groups"), key, path)
+
+    @classmethod
+    def write_groups(cls, groups: DataFrame, key: Sequence[str], path: str) -> "KeywordIndex":
+        """Store a table that `KeywordLists.group_articles` gave."""
         SortedParts.write(groups, path, 1, "keyword", key)
-        return cls(articles.sparkSession, path)
+        return cls(groups.sparkSession, path)
 
     def articles_of(self, keyword: str) -> DataFrame:
         """The group of one keyword."""

@@ -4,36 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.sources.filesystem import publishing, require_complete
-from wordloom.sources.sorted_parts import PART, in_part_order, write_text_parts
+from wordloom.sources.sorted_parts import write_text_parts
 
 
 def write_pair_files(
-    pairs: DataFrame,
-    value: str,
-    path: str,
-    parts: int,
-    keep_stripes_together: bool = True,
-    parts_as_folders: bool = False,
+    pairs: DataFrame, value: str, path: str, parts: int, keep_stripes_together: bool = True
 ) -> None:
     """Write the pairs into `parts` parts, each sorted by w1 and then w2.
 
     If a word's successors need not share a part, pairs are dealt out singly and parts are even.
-    A part is one file, written by one task. With `parts_as_folders` it is a folder of files that
-    are sorted when read in order, so neither a large part nor a very common word holds up a task.
+    A part is a folder of files that are sorted when read in order, so neither a large part nor a
+    very common word holds up a task.
     """
     keys, then_by = (["w1"], ["w2"]) if keep_stripes_together else (["w1", "w2"], [])
-    record = F.concat_ws("\t", "w1", "w2", F.col(value).cast("string")).alias("record")
+    record = F.concat_ws("\t", "w1", "w2", F.col(value).cast("string"))
     with publishing(pairs.sparkSession, path) as draft:
-        if parts_as_folders:
-            ordered = in_part_order(pairs, parts, keys, then_by)
-            ordered.select(PART, record).write.partitionBy(PART).text(draft)
-        else:
-            write_text_parts(pairs, record, draft, parts, keys, then_by)
+        write_text_parts(pairs, record, draft, parts, keys, then_by)
 
 
 def read_pair_files(spark: SparkSession, path: str, value: str, value_type: str) -> DataFrame:
     """Read completed pair files as (w1, w2, `value`)."""
     require_complete(spark, path)
-    fields = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    fields = lines.select(F.split("value", "\t").alias("fields"))
     w1, w2, number = (F.col("fields")[i] for i in range(3))
     return fields.select(w1.alias("w1"), w2.alias("w2"), number.cast(value_type).alias(value))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
 from wordloom.sources.filesystem import publishing, require_complete
+from wordloom.sources.hadoop_records import as_rows
 
 OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT_CLASS = "org.apache.hadoop.io.Text"
@@ -35,8 +36,7 @@ def write_index_sequence_files(blocks: DataFrame, path: str, parts: int) -> None
 def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
     """Read all parts back as typed blocks (term, df, block_no, postings)."""
     require_complete(spark, path)
-    pairs = spark.sparkContext.sequenceFile(path)
-    records = spark.createDataFrame(pairs, "term string, value string", verifySchema=False)
+    records = as_rows(spark, spark.sparkContext.sequenceFile(path), "term string, value string")
     df, block_no, listed = (F.col("fields")[i] for i in range(3))
     postings = F.transform(
         F.split(listed, " "),

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.errors import InvalidStoreError, require_positive
-from wordloom.plans.joins import lookup_join
+from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.ranking import SLICE, slice_offsets
 from wordloom.sources import filesystem
 
 PART = "part_no"
 LAYOUT_FILE = "_layout.json"
 DATA_FILES = f"{PART}=*/part-*"
+# Up to this many requested keys are pushed into the scan as a filter; more are only joined.
+PUSHED_KEYS = 4096
 
 
 class SortedParts:
@@ -39,12 +41,17 @@ class SortedParts:
     def write(
         cls, rows: DataFrame, path: str, parts: int, key: str, then_by: Sequence[str] = ()
     ) -> "SortedParts":
-        """Store the rows in `parts` parts chosen by `key`, sorted by `key` and `then_by`."""
+        """Store the rows in `parts` parts chosen by `key`, sorted by `key` and `then_by`.
+
+        The rows are read twice, first for a sample of their keys. Pass costly ones as a table.
+        """
         spark = rows.sparkSession
         writer = in_part_order(rows, parts, [key], then_by).write
         with filesystem.publishing(spark, path) as draft:
             # With one file per task and part, the task number in a file's name gives its place.
             writer.option("maxRecordsPerFile", 0).partitionBy(PART).parquet(draft)
+            for part in range(parts):
+                filesystem.make_folder(spark, f"{draft}/{PART}={part}")
             layout = {
                 "parts": parts,
                 "key": key,
@@ -63,10 +70,15 @@ class SortedParts:
         kind = self.schema[self.key].dataType
         wanted = self._stored.where(F.col(self.key).isin(*keys))
         if len(keys) < self.parts:
-            parts = [_part_of([F.lit(key).cast(kind)], self.parts) for key in keys]
+            parts = [part_of([F.lit(key).cast(kind)], self.parts) for key in keys]
             wanted = wanted.where(F.col(PART).isin(*parts))
         return wanted.drop(PART)
 
+    def pruned_to(self, wanted: Lookup) -> DataFrame:
+        """Rows to join `wanted` onto: those of its keys if they are few, and otherwise all."""
+        few = wanted.table.select(self.key).distinct().take(PUSHED_KEYS + 1)
+        return self.rows_for([key for (key,) in few]) if len(few) <= PUSHED_KEYS else self.rows()
+
     def numbered(self, within: str, name: str) -> DataFrame:
         """All rows with their `part_no` and their stored place, from 1, in a part or a key."""
         task = F.substring_index(F.substr("_metadata.file_name", F.lit(len("part-") + 1)), "-", 1)
@@ -86,7 +98,7 @@ def in_part_order(
     require_positive("parts", parts)
     order = [PART, *keys, *then_by]
     # The task that a row comes from tells equal rows apart, so even those can span ranges.
-    placed = rows.withColumns({PART: _part_of(keys, parts), "_origin": F.spark_partition_id()})
+    placed = rows.withColumns({PART: part_of(keys, parts), "_origin": F.spark_partition_id()})
     return placed.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
 
 
@@ -98,17 +110,22 @@ def write_text_parts(
     keys: Sequence[str],
     then_by: Sequence[str] = (),
     record_end: str = "\n",
-) -> None:
-    """Write `record` for each row into exactly `parts` sorted text files, chosen by `keys`."""
-    require_positive("parts", parts)
+) -> list[str]:
+    """Write `record` for each row into exactly `parts` sorted parts, chosen by `keys`.
+
+    The parts are the folders `part-00000`, `part-00001` and so on, whose paths are returned. A
+    part's text is that of its files in order, so any number of tasks can share in writing it.
+    """
     spark = rows.sparkSession
-    ordered = rows.repartition(parts, *keys).sortWithinPartitions(*keys, *then_by)
-    ordered.select(record).write.option("maxRecordsPerFile", 0).text(folder, lineSep=record_end)
-    names = filesystem.matching_names(spark, f"{folder}/part-*")
-    written = {int(name.split("-")[1]) for name in names}
-    for empty in set(range(parts)) - written:
-        filesystem.write_small_file(spark, f"{folder}/part-{empty:05d}.txt")
+    writer = in_part_order(rows, parts, keys, then_by).select(PART, record.alias("record")).write
+    writer.option("maxRecordsPerFile", 0).partitionBy(PART).text(folder, lineSep=record_end)
+    paths = [f"{folder}/part-{part:05d}" for part in range(parts)]
+    for part, path in enumerate(paths):
+        filesystem.make_folder(spark, f"{folder}/{PART}={part}")
+        filesystem.rename(spark, f"{folder}/{PART}={part}", path)
+    return paths
 
 
-def _part_of(keys: Sequence[Column | str], parts: int) -> Column:
+def part_of(keys: Sequence[Column | str], parts: int) -> Column:
+    """The number of the part that holds these keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")

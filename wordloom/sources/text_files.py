@@ -1,37 +1,114 @@
-"""Plain UTF-8 text files, in which lines end at CRLF, CR or LF."""
+"""UTF-8 text files, plain or compressed, in which lines end at CRLF, CR or LF.
 
-import codecs
-import math
-from collections.abc import Iterator, Sequence
+All reading goes through Hadoop, with the session's file-system settings and codecs.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from urllib.parse import quote
+
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.sources.file_ranges import RANGE_BYTES, arrow_location, cut_into_ranges
+from wordloom.errors import require_positive
+from wordloom.plans.joins import Lookup
+from wordloom.plans.lineage import summary
+from wordloom.sources import file_lists
 from wordloom.sources.filesystem import publishing, qualified
-
-READ_BYTES = 2**20
-BATCH_BYTES = 4 * 2**20
-
-
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row (path, line) for each line of the given files and of the files below folders."""
-    text = spark.read.text(paths if isinstance(paths, str) else [*paths], recursiveFileLookup=True)
+from wordloom.sources.hadoop_records import as_rows
+
+SPLIT_BYTES = 64 * 2**20
+UNSPLIT = 2**62
+LINE_READER = (
+    "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+    "org.apache.hadoop.io.LongWritable",
+    "org.apache.hadoop.io.Text",
+)
+RECORD = "byte_offset bigint, line string"
+# Hadoop's names for file systems that Arrow knows under another scheme.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row (path, line) for each line of a file, or of the files below a folder."""
+    text = spark.read.text(path, recursiveFileLookup=True)
+    file_lists.compressed_among(spark, file_lists.listed_paths(text))
     return text.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
-def read_lines_with_offsets(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """One row (file_id, byte_offset, line) for each line of the numbered files.
+class NumberedFiles:
+    """The text files at a path, ready to be read with the byte offset of every line.
 
-    Spark's text source does not tell where a line starts, so tasks read byte ranges themselves.
-    A file of any size is shared between tasks, and no text is shuffled. A byte order mark is
-    left out of a file's first line, but counts in the offsets of the others.
+    `table` has their path, length and file_id. They are numbered in order of path, unless
+    `ids_from_names`. With `in_pieces`, each folder holds one file in plain pieces that end at line
+    ends, as `write_in_pieces` leaves them. Compression without a codec is refused at once.
     """
-    ranges = cut_into_ranges(files, range_bytes).select("file_id", "path", "start", "stop")
-    raw = ranges.mapInArrow(_scan_ranges, "file_id bigint, byte_offset bigint, line binary")
-    return raw.withColumn("line", F.col("line").cast("string"))
+
+    def __init__(
+        self, spark: SparkSession, path: str, ids_from_names: bool = False, in_pieces: bool = False
+    ):
+        listing = file_lists.list_files(spark, path)
+        paths = set(file_lists.listed_paths(listing))
+        self._spark, self._path = spark, path
+        self._compressed = file_lists.compressed_among(spark, paths)
+        self._plain = paths - self._compressed
+        if in_pieces and self._compressed:
+            raise ValueError(f"pieces must be plain text, which {min(self._compressed)} is not")
+        if in_pieces:
+            self.table = file_lists.number_folders(listing, ids_from_names)
+        else:
+            numbered = file_lists.number_files(listing, ids_from_names)
+            self.table = numbered.withColumn("start", F.lit(0).cast("long"))
+
+    def lines(self, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """One row (file_id, byte_offset, line) for each line; offsets count decoded bytes.
+
+        Spark's text source does not tell where a line starts, but Hadoop's line reader does. A
+        plain file of any size is shared between tasks. A byte order mark is left out of a file's
+        first line, but counts in the offsets of the others.
+        """
+        require_positive("split_bytes", split_bytes)
+        # Offsets into decoded bytes are known only to a reader that starts at the beginning.
+        groups = [(self._plain, split_bytes), (self._compressed, UNSPLIT)]
+        scans = [self._scan(paths, size) for paths, size in groups if paths]
+        if not scans:
+            return self._spark.createDataFrame([], f"file_id bigint, {RECORD}")
+        files = Lookup(self.table, ["path"], load="length")
+        n_bytes = summary(files.table, n=F.sum("length")).n or 0
+        n_tasks = max(self._spark.sparkContext.defaultParallelism, n_bytes // split_bytes)
+        placed = files.onto(reduce(DataFrame.union, (scan.coalesce(n_tasks) for scan in scans)))
+        byte_offset = F.col("start") + F.col("byte_offset")
+        return placed.select("file_id", byte_offset.alias("byte_offset"), "line")
+
+    @contextmanager
+    def naming_failures(self) -> Iterator[None]:
+        """Wrap the work on `lines`, so that a file that cannot be decoded is named in the error."""
+        try:
+            yield
+        except (Py4JJavaError, PySparkException):
+            # The line reader does not say which file it failed on, but Spark's text source does.
+            if self._compressed:
+                read_lines(self._spark, self._path).count()
+            raise
+
+    def _scan(self, paths: Collection[str], split_bytes: int) -> DataFrame:
+        literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths))
+        settings = {
+            "inputdir": ",".join(re.sub(r"[\\,]", r"\\\g<0>", pattern) for pattern in literal),
+            "split.minsize": str(split_bytes),
+            "split.maxsize": str(split_bytes),
+        }
+        conf = {f"mapreduce.input.fileinputformat.{key}": value for key, value in settings.items()}
+        # The reader forgets its file's name at the end, so it must not run ahead of the rows.
+        records = self._spark.sparkContext.newAPIHadoopRDD(*LINE_READER, conf=conf, batchSize=1)
+        name = F.input_file_name()
+        path = F.when(name != "", name).otherwise(F.raise_error("a line has lost its file"))
+        return as_rows(self._spark, records, RECORD).withColumn("path", path)
 
 
 def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
@@ -40,8 +117,7 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None
     A null becomes an empty line. What a reader would take for a line ending or a byte order
     mark becomes a tab. `folders` names columns whose values get a subfolder each.
     """
-    line = F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]|\A\x{FEFF}", "\t")
-    exported = rows.select(*folders, line.alias("line"))
+    exported = rows.select(*folders, _one_line())
     if folders:
         # Spark gathers the rows of small folders and splits those of large ones.
         exported = exported.hint("rebalance", *folders)
@@ -49,68 +125,47 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None
         exported.write.partitionBy(*folders).text(draft)
 
 
-def write_files(files: DataFrame, path: str) -> None:
-    """Export each `body`, byte for byte, as the file `<file_id>.txt`."""
+def write_in_pieces(lines: DataFrame, path: str) -> None:
+    """Like `write_lines`, with a folder per `file_id` whose pieces follow `byte_offset`.
+
+    A file of any size is thus written by as many tasks as it needs.
+    """
+    order = ("file_id", "byte_offset")
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    with publishing(lines.sparkSession, path) as draft:
+        ordered.select("file_id", _one_line()).write.partitionBy("file_id").text(draft)
+
+
+def write_files(files: DataFrame, path: str, suffix: Column | str = "txt") -> None:
+    """Export each `body`, byte for byte, as the file `<file_id>.<suffix>`.
+
+    Spark has no writer for that, so tasks reach the folder through Arrow's file systems.
+    """
     spark = files.sparkSession
     with publishing(spark, path) as draft:
         target = qualified(spark, draft)
 
         def write(rows: Iterator[Row]) -> None:
-            filesystem, folder = arrow_location(target)
+            filesystem, folder = _arrow_location(target)
             filesystem.create_dir(folder)
-            for file_id, body in rows:
+            for name, body in rows:
                 # A task that is run again writes the same bytes under the same name.
-                with filesystem.open_output_stream(f"{folder}/{file_id}.txt") as stream:
+                with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as stream:
                     stream.write(body or b"")
 
-        files.select("file_id", F.col("body").cast("binary")).foreachPartition(write)
-
-
-def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gathered, n_bytes = [], 0
-    for batch in batches:
-        for item in batch.to_pylist():
-            for offsets, lines in _lines_in_range(item["path"], item["start"], item["stop"]):
-                ids = np.full(len(lines), item["file_id"], np.int64)
-                columns = [ids, offsets, pa.array(lines, pa.binary())]
-                gathered.append(pa.record_batch(columns, ["file_id", "byte_offset", "line"]))
-                n_bytes += gathered[-1].nbytes
-                if n_bytes >= BATCH_BYTES:
-                    yield pa.concat_batches(gathered)
-                    gathered, n_bytes = [], 0
-    if gathered:
-        yield pa.concat_batches(gathered)
-
-
-def _lines_in_range(
-    path: str, start: int, stop: int | None
-) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """The offsets and contents of the lines whose first byte lies in [start, stop)."""
-    filesystem, name = arrow_location(path)
-    # Reading begins one byte early, so whatever comes first belongs to the range before.
-    position = max(start - 1, 0)
-    with filesystem.open_input_file(name) if stop else filesystem.open_input_stream(name) as stream:
-        if position:
-            stream.seek(position)
-        for ended_lines in _whole_lines(stream):
-            offsets = np.cumsum([position, *map(len, ended_lines)], dtype=np.int64)
-            if position == 0:
-                ended_lines[0] = ended_lines[0].removeprefix(codecs.BOM_UTF8)
-                if not ended_lines[0]:
-                    return
-            first, last = np.searchsorted(offsets[:-1], [start, stop or math.inf])
-            yield offsets[first:last], [line.rstrip(b"\r\n") for line in ended_lines[first:last]]
-            position = int(offsets[-1])
-            if stop and position >= stop:
-                return
-
-
-def _whole_lines(stream: pa.NativeFile) -> Iterator[list[bytes]]:
-    """Lists of consecutive lines with their endings, up to the end of the stream."""
-    unfinished = b""
-    while chunk := stream.read(max(READ_BYTES, len(unfinished))):
-        *finished, unfinished = (unfinished + chunk).splitlines(keepends=True)
-        if finished:
-            yield finished
-    if unfinished:
-        yield [unfinished]
+        name = F.concat_ws(".", "file_id", F.lit(suffix))
+        files.select(name, F.col("body").cast("binary")).foreachPartition(write)
+
+
+def _one_line() -> Column:
+    return F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]|\A\x{FEFF}", "\t").alias("line")
+
+
+def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a fully qualified Hadoop path."""
+    scheme, _, rest = path.partition(":")
+    authority = ""
+    if rest.startswith("//"):
+        authority, _, rest = rest[2:].partition("/")
+    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/{quote(rest.lstrip('/'))}"
+    return fs.FileSystem.from_uri(uri)
