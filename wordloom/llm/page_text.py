@@ -1,7 +1,7 @@
 """The main text of one page's tree, once its site's template is known."""
 
 import re
-from collections.abc import Iterator, Set
+from collections.abc import Callable, Iterator, Set
 
 from wordloom.llm.page_tree import BLOCK_TAGS, PROSE_TAGS, Element
 
@@ -10,14 +10,15 @@ FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form head header iframe label menu nav noscript
     object select svg template video""".split()
 )
-# Words in a class, id or role that say the same.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar social sponsor
-    sponsored subscribe""".split()
+# What says the same in a class, id or role: short words on their own, and longer ones anywhere.
+FURNITURE_NAME = re.compile(
+    r"""(?<![a-z]) (?: ads? | alert | dialog | header | menu | modal | nav | notice | promo
+                     | replies | reply | search | share | social | tags | widget ) (?![a-z])
+    | advert | banner | breadcrumb | comment(?!ary) | complementary | consent | contentinfo | cookie
+    | copyright | footer | masthead | navbar | navigation | newsletter | pagination | popup
+    | related | sidebar | sponsor | subscribe | toolbar""",
+    re.VERBOSE,
 )
-NAME_WORD = re.compile("[a-z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A menu has no more than this between its links.
 SEPARATOR_CHARS = 3
@@ -61,16 +62,35 @@ def main_text(page: Element) -> str:
     """The blocks of the article, each with single spaces, joined by blank lines.
 
     Markup tells what recurrence cannot: it sets apart comments and changing adverts, and it
-    serves hosts with few pages. If it marks an article with text, nothing outside that counts.
+    serves hosts with few pages. The article is what the page marks as one, or else what belongs
+    with its headline.
     """
-    marked = [block for part in _marked_parts(page, page) for block in _blocks(part, page, True)]
-    return "\n\n".join(marked or _blocks(page, page, False))
-
-
-def _marked_parts(parent: Element, page: Element) -> Iterator[Element]:
-    for child in parent.elements():
-        if not _is_furniture(child, page):
-            yield from [child] if _is_marked(child) else _marked_parts(child, page)
+    parts = list(_outermost(page, page, _is_marked))
+    headed = [a for part in parts for a in _outermost(part, page, _is_headed_article)]
+    marked = [block for part in headed or parts for block in _blocks(part, page, True)]
+    return "\n\n".join(marked or _around_headline(page))
+
+
+def _outermost(top: Element, page: Element, fits: Callable[[Element], bool]) -> Iterator[Element]:
+    if _is_furniture(top, page):
+        return
+    if fits(top):
+        yield top
+    else:
+        for child in top.elements():
+            yield from _outermost(child, page, fits)
+
+
+def _around_headline(page: Element) -> list[str]:
+    """The blocks of the smallest element that holds the only headline and most of the text."""
+    top, blocks = page, _blocks(page, page, False)
+    n_chars = sum(map(len, blocks))
+    while True:
+        headed = [c for c in top.elements() if _has_headline(c) and not _is_furniture(c, page)]
+        inner = _blocks(headed[0], page, False) if len(headed) == 1 else []
+        if len(inner) < 2 or 2 * sum(map(len, inner)) <= n_chars:
+            return blocks
+        top, blocks = headed[0], inner
 
 
 def _blocks(top: Element, page: Element, keep_headlines: bool) -> list[str]:
@@ -125,7 +145,7 @@ def _is_named_furniture(element: Element) -> bool:
     if "hidden" in attributes or INVISIBLE.search(attributes.get("style", "")):
         return True
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return not FURNITURE_WORDS.isdisjoint(NAME_WORD.findall(names))
+    return bool(FURNITURE_NAME.search(names))
 
 
 def _is_menu(element: Element) -> bool:
@@ -141,10 +161,14 @@ def _is_marked(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") == "main"
 
 
-def _holds_article(element: Element) -> bool:
+def _is_headed_article(element: Element) -> bool:
     """Comments and teasers are <article> elements too, but they lack a headline."""
+    return element.tag == "article" and _has_headline(element)
+
+
+def _holds_article(element: Element) -> bool:
     marked = filter(_is_marked, element.subtrees())
-    return any(part.tag != "article" or _has_headline(part) for part in marked)
+    return any(part.tag != "article" or _is_headed_article(part) for part in marked)
 
 
 def _has_headline(element: Element) -> bool:
