@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wordloom.plans.lineage import materialize, summary
 
-# Values with less than this share of the tokens are pooled in one class, as sparse categories are
-# in survey raking. A margin thus has at most 1,001 classes however many values it has.
+# Values with less than this share of the tokens are too sparse to rake, and are pooled in one
+# class. A margin thus has at most 1,000 classes however many values it has.
 POOLED_BELOW = 0.001
 # The most occupied cells that are fitted; they are held in memory.
 MAX_CELLS = 2_000_000

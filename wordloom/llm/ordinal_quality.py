@@ -4,17 +4,18 @@ It is fitted on a bounded sample of the rated documents. Grading then is one pas
 whole, without a shuffle; the model that travels to the tasks has a fixed size.
 """
 
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
 from wordloom.llm.cumulative_link import fit, tail_probabilities
 from wordloom.llm.frames import or_empty, with_computed
 from wordloom.llm.text_features import hashed_features
+from wordloom.sources.filesystem import read_json, write_json
 
 GRADING = "expected_grade double, tail_probability double, keep boolean"
 
@@ -64,6 +65,18 @@ class QualityModel:
         weights, cuts = fit(examples, table["grade"].to_numpy(), n_grades, 2**hash_bits, penalty)
         return cls(hash_bits, np.flatnonzero(weights), weights[weights != 0], cuts, table.num_rows)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file, which must not exist yet."""
+        write_json(spark, path, {k: np.asarray(v).tolist() for k, v in asdict(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Open a stored model."""
+        stored = read_json(spark, path)
+        features = np.array(stored.pop("features"), int)
+        weights, thresholds = (np.array(stored.pop(name)) for name in ("weights", "thresholds"))
+        return cls(features=features, weights=weights, thresholds=thresholds, **stored)
+
     def grade(
         self, documents: DataFrame, min_grade: int, min_probability: float = 0.5
     ) -> DataFrame:

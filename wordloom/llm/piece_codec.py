@@ -113,7 +113,7 @@ class _Speller:
     word_model: bytes
 
     def split(self, texts: pa.Array) -> pa.ListArray:
-        """The words of each text. They are cut out of one buffer, and together make up all of it."""
+        """The words of each text. They are cut out of one buffer, and cover all of it."""
         texts = pc.replace_substring(texts.cast(pa.string()).fill_null(""), BLANK, " ")
         if self.adds_blank:
             blanks = pc.if_else(pc.equal(texts, ""), "", " ")
