@@ -9,12 +9,12 @@ Everything is built from Spark's own functions; no Python runs on the executors.
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.functions.arrays import let
 from wordloom.llm.frames import carry, restore
 from wordloom.llm.urls import domain_of, host_of, path_of, suffix_of
 from wordloom.plans.joins import lookup_join
@@ -24,6 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 LEVELS = ("suffix", "domain", "host")
 # The strength of a prior is the number of pages that it counts for.
 WEAKEST_PRIOR, USUAL_PRIOR, STRONGEST_PRIOR = 1.0, 20.0, 1000.0
+# The grid on which a posterior is summed up.
+GRID_CELLS, GRID_STEP = 200, 0.1
 
 
 class Rule(NamedTuple):
@@ -103,14 +105,39 @@ def host_reputations(
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a Beta(alpha, beta) variable exceeds with the given probability.
 
-    This is Paulson's cube-root approximation (1942). It is 0 where alpha is too small for it.
+    Spark has no such quantile, so the density is summed over cells of the log-odds. They are fine
+    at the mode and widen outward, which suits sharp peaks and long tails alike.
     """
-    z = NormalDist().inv_cdf(confidence)
-    a, b = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(0.5)))
-    spread = F.sqrt(F.greatest(a * (1 - b) ** 2 + b * (1 - a) ** 2 - z**2 * a * b, F.lit(0.0)))
-    root = F.try_divide((1 - a) ** 2 - z**2 * a, (1 - a) * (1 - b) + z * spread)
-    odds = root**3 * b / a
-    return F.when(1 - a > z * F.sqrt(a), odds / (1 + odds)).otherwise(0.0)
+    mode, width = F.ln(alpha / beta), F.least(F.sqrt(1 / alpha + 1 / beta), F.lit(2.0))
+
+    def stretch(cell: Column) -> Column:
+        return (cell - GRID_CELLS / 2) * GRID_STEP
+
+    def log_odds(cell: Column) -> Column:
+        return mode + width * F.sinh(stretch(cell))
+
+    def log_density(at: Column) -> Column:
+        return alpha * at - (alpha + beta) * _softplus(at)
+
+    def mass(cell: Column) -> Column:
+        middle = cell + 0.5
+        return F.exp(log_density(log_odds(middle)) - log_density(mode)) * F.cosh(stretch(middle))
+
+    def pass_cell(way: Column, held: Column) -> Column:
+        part = F.when(way.due >= held, 1.0).when(way.due > 0, way.due / held).otherwise(0.0)
+        return F.struct((way.due - held).alias("due"), (way.cells + part).alias("cells"))
+
+    def cells_below(masses: Column) -> Column:
+        due = (1 - confidence) * F.aggregate(masses, F.lit(0.0), lambda total, held: total + held)
+        start = F.struct(due.alias("due"), F.lit(0.0).alias("cells"))
+        return F.aggregate(masses, start, pass_cell).cells
+
+    cells = let(F.transform(F.sequence(F.lit(0), F.lit(GRID_CELLS - 1)), mass), cells_below)
+    return let(log_odds(cells), lambda at: F.exp(-_softplus(-at)))
+
+
+def _softplus(x: Column) -> Column:
+    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
 
 
 def _with_posteriors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -134,12 +161,13 @@ def _with_posteriors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     # The node's own pages are taken out of its prior, or they would count twice.
     others = F.col("alpha") + F.col("beta") - worth * n
-    mean = F.greatest((F.col("alpha") - worth * bad) / others, F.lit(1e-12))
+    mean = (F.col("alpha") - worth * bad) / others
+    mean = F.least(F.greatest(mean, F.lit(1e-9)), F.lit(1 - 1e-9))
     weight = strength * others / (strength + others + 1)
     return below.select(
         *nodes.columns,
         (weight * mean + bad).alias("alpha"),
-        (weight * (1 - mean) + n - bad).alias("beta"),
+        (weight * (1 - mean) + (n - bad)).alias("beta"),
     )
 
 
