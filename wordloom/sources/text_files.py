@@ -30,6 +30,8 @@ LINE_READER = (
     "org.apache.hadoop.io.Text",
 )
 RECORD = "byte_offset bigint, line string"
+# How pieces spell what a reader would take for a line ending or a byte order mark.
+PIECE_ESCAPES = {"\x1b": "\x1be", "\n": "\x1bn", "\r": "\x1br", "\ufeff": "\x1bb"}
 # Hadoop's names for file systems that Arrow knows under another scheme.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -54,7 +56,7 @@ class NumberedFiles:
     ):
         listing = file_lists.list_files(spark, path)
         paths = set(file_lists.listed_paths(listing))
-        self._spark, self._path = spark, path
+        self._spark, self._path, self._in_pieces = spark, path, in_pieces
         self._compressed = file_lists.compressed_among(spark, paths)
         self._plain = paths - self._compressed
         if in_pieces and self._compressed:
@@ -82,8 +84,11 @@ class NumberedFiles:
         n_bytes = summary(files.table, n=F.sum("length")).n or 0
         n_tasks = max(self._spark.sparkContext.defaultParallelism, n_bytes // split_bytes)
         placed = files.onto(reduce(DataFrame.union, (scan.coalesce(n_tasks) for scan in scans)))
-        byte_offset = F.col("start") + F.col("byte_offset")
-        return placed.select("file_id", byte_offset.alias("byte_offset"), "line")
+        byte_offset, line = F.col("start") + F.col("byte_offset"), F.col("line")
+        if self._in_pieces:
+            for character, escape in reversed(PIECE_ESCAPES.items()):
+                line = F.replace(line, F.lit(escape), F.lit(character))
+        return placed.select("file_id", byte_offset.alias("byte_offset"), line.alias("line"))
 
     @contextmanager
     def naming_failures(self) -> Iterator[None]:
@@ -117,7 +122,8 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None
     A null becomes an empty line. What a reader would take for a line ending or a byte order
     mark becomes a tab. `folders` names columns whose values get a subfolder each.
     """
-    exported = rows.select(*folders, _one_line())
+    line = F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]|\A\x{FEFF}", "\t")
+    exported = rows.select(*folders, line.alias("line"))
     if folders:
         # Spark gathers the rows of small folders and splits those of large ones.
         exported = exported.hint("rebalance", *folders)
@@ -126,14 +132,17 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None
 
 
 def write_in_pieces(lines: DataFrame, path: str) -> None:
-    """Like `write_lines`, with a folder per `file_id` whose pieces follow `byte_offset`.
+    """Export lines with a folder per `file_id`, whose pieces follow `byte_offset`.
 
-    A file of any size is thus written by as many tasks as it needs.
+    A file of any size is thus written by as many tasks as it needs. Every line is read back as it
+    was, but for a null, which becomes an empty one.
     """
-    order = ("file_id", "byte_offset")
+    order, line = ("file_id", "byte_offset"), F.coalesce("line", F.lit(""))
+    for character, escape in PIECE_ESCAPES.items():
+        line = F.replace(line, F.lit(character), F.lit(escape))
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     with publishing(lines.sparkSession, path) as draft:
-        ordered.select("file_id", _one_line()).write.partitionBy("file_id").text(draft)
+        ordered.select("file_id", line.alias("line")).write.partitionBy("file_id").text(draft)
 
 
 def write_files(files: DataFrame, path: str, suffix: Column | str = "txt") -> None:
@@ -157,10 +166,6 @@ def write_files(files: DataFrame, path: str, suffix: Column | str = "txt") -> No
         files.select(name, F.col("body").cast("binary")).foreachPartition(write)
 
 
-def _one_line() -> Column:
-    return F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]|\A\x{FEFF}", "\t").alias("line")
-
-
 def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a fully qualified Hadoop path."""
     scheme, _, rest = path.partition(":")
