@@ -16,8 +16,10 @@ REMEMBERED_STEPS = 10
 USUAL_CURVATURE = 0.001
 # Keeps the thresholds finite around a grade that no example has.
 THRESHOLD_PENALTY = 0.01
-# A feature is tested if so many examples have it, and about so many pass the test by chance.
-FEWEST_EXAMPLES, CHANCE_FEATURES = 3, 2
+# About so many features pass the screen by chance.
+CHANCE_FEATURES = 2
+# The loss is taken over so many examples at a time, which bounds its working memory.
+EXAMPLES_AT_ONCE = 512
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -25,28 +27,33 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit(
-    examples: Sequence[np.ndarray],
-    grades: np.ndarray,
-    n_grades: int,
-    n_features: int,
-    penalty: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of the greatest likelihood, under an adaptive ridge penalty.
+def feature_effects(having: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How far the mean grade of the examples with each feature lies from that of all examples.
 
-    The less a feature moves the mean grade on its own, the more its weight is penalised.
+    `having` counts the examples by grade and feature, and `sizes` by grade alone. An effect is 0
+    unless the feature goes with the grade more than all but a few would by chance (a G-test).
+    Without this screen, the neutral words of a long text would add up to noise.
     """
-    effects = _effects(examples, grades, n_features)
-    telling = effects > 0
-    numbers = np.cumsum(telling) - 1
-    examples = [numbers[example[telling[example]]] for example in examples]
-    features = np.concatenate(examples)
-    owners = np.repeat(np.arange(len(examples)), list(map(len, examples)))
-    n_weights = int(telling.sum())
-    penalties = np.append(penalty / effects[telling] ** 2, [THRESHOLD_PENALTY] * (n_grades - 1))
+    overall, grades = having.sum(axis=0), np.arange(len(sizes))
+    evidence = np.zeros(len(overall))
+    for counts, size in zip(having, sizes):
+        expected = overall * size / sizes.sum()
+        for seen, due in ((counts, expected), (size - counts, size - expected)):
+            evidence += seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-300))
+    shifts = grades @ having / overall - grades @ sizes / sizes.sum()
+    return np.abs(shifts) * (evidence > np.log1p(len(overall) / CHANCE_FEATURES))
+
+
+def fit(
+    examples: Sequence[np.ndarray], grades: np.ndarray, n_grades: int, ridges: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and thresholds of the greatest likelihood, under a ridge penalty per feature."""
+    n_weights = len(ridges)
+    design = _Design(examples, n_weights)
+    penalties = np.append(ridges, [THRESHOLD_PENALTY] * (n_grades - 1))
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = np.bincount(owners, point[features], len(grades))
+        scores = design.per_example(point)
         steps = point[n_weights:]
         cuts = np.concatenate([[-np.inf], _ascending(steps), [np.inf]])
         below, above = cuts[grades] - scores, cuts[grades + 1] - scores
@@ -58,37 +65,32 @@ def fit(
         by_cut = np.bincount(grades, by_above, n_grades)[:-1]
         by_cut += np.bincount(grades, by_below, n_grades)[1:]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, _sigmoid(steps[1:]))
-        by_weight = np.bincount(features, -(by_above + by_below)[owners], n_weights)
+        by_weight = design.per_feature(-(by_above + by_below))
         return loss + penalties @ point**2 / 2, np.append(by_weight, by_step) + penalties * point
 
-    n_using = np.append(np.bincount(features, minlength=n_weights), [len(grades)] * (n_grades - 1))
+    n_using = np.append(design.per_feature(np.ones(len(grades))), [len(grades)] * (n_grades - 1))
     best = _minimise(loss_and_gradient, stiffness=penalties + USUAL_CURVATURE * n_using)
-    weights = np.zeros(n_features, np.float32)
-    weights[telling] = best[:n_weights]
-    return weights, _ascending(best[n_weights:])
+    return best[:n_weights], _ascending(best[n_weights:])
 
 
-def _effects(examples: Sequence[np.ndarray], grades: np.ndarray, n_features: int) -> np.ndarray:
-    """How far the mean grade of the examples with a feature lies from that of all.
+class _Design:
+    """The sparse matrix of examples by features."""
 
-    It is 0 unless the feature goes with the grade more than all but a few would by chance (a
-    G-test). Without this screen, the neutral words of a long text would add up to noise.
-    """
-    sizes = np.bincount(grades)
-    having = np.zeros((len(sizes), n_features), np.int32)
-    for example, grade in zip(examples, grades):
-        having[grade, example] += 1
-    tested = np.flatnonzero(having.sum(axis=0) >= FEWEST_EXAMPLES)
-    having = having[:, tested]
-    expected = np.outer(sizes, having.sum(axis=0)) / len(grades)
-    evidence = sum(
-        (seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-300))).sum(axis=0)
-        for seen, due in ((having, expected), (sizes[:, None] - having, sizes[:, None] - expected))
-    )
-    shifts = np.arange(len(sizes)) @ having / having.sum(axis=0) - grades.mean()
-    effects = np.zeros(n_features)
-    effects[tested] = np.abs(shifts) * (evidence > np.log1p(len(tested) / CHANCE_FEATURES))
-    return effects
+    def __init__(self, examples: Sequence[np.ndarray], n_features: int):
+        self.n_examples, self.n_features = len(examples), n_features
+        self.runs = []
+        for start in range(0, len(examples), EXAMPLES_AT_ONCE):
+            run = examples[start : start + EXAMPLES_AT_ONCE]
+            owners = np.arange(start, start + len(run), dtype=np.int32).repeat(list(map(len, run)))
+            self.runs.append((owners, np.concatenate(run)))
+
+    def per_example(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each example's features."""
+        return sum(np.bincount(rows, weights[held], self.n_examples) for rows, held in self.runs)
+
+    def per_feature(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of each feature's examples."""
+        return sum(np.bincount(held, values[rows], self.n_features) for rows, held in self.runs)
 
 
 def _ascending(steps: np.ndarray) -> np.ndarray:

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
-from wordloom.llm.cumulative_link import fit, tail_probabilities
+from wordloom.llm.cumulative_link import feature_effects, fit, tail_probabilities
 from wordloom.llm.frames import or_empty, with_computed
 from wordloom.llm.text_features import hashed_features
-from wordloom.sources.filesystem import read_json, write_json
+from wordloom.sources.filesystem import as_table, read_json, write_json
 
 GRADING = "expected_grade double, tail_probability double, keep boolean"
+# A feature can get a weight if so many examples have it.
+FEWEST_EXAMPLES = 3
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class QualityModel:
 
         Distinct rated texts are drawn at random until there are `max_examples` of them or they
         would exceed `max_bytes`. A text with several ratings gets the lowest. Blank texts, null
-        ids, and grades that are null or not within 0 to `n_grades` - 1, are ignored.
+        ids, and grades that are null or not within 0 to `n_grades` - 1, are ignored. The less a
+        feature moves the mean grade on its own, the more of the ridge `penalty` it bears.
         """
         require_positive("max_examples", max_examples)
         if n_grades < 2 or penalty <= 0 or not 1 <= hash_bits <= 30:
@@ -58,12 +61,22 @@ class QualityModel:
         usable = ratings.where(F.col("grade").between(0, n_grades - 1))
         sample = _draw_sample(documents, usable, max_examples, max_bytes, seed)
         sample = with_computed(sample, featurise, "features array<int>", F.col("text"))
-        table = sample.where(F.size("features") > 0).drop("text").toArrow().sort_by("lot")
+        sample = as_table(sample.where(F.size("features") > 0).drop("text"), "examples")
+        features, effects = _telling_features(sample, n_grades)
+
+        def renumber(examples: pa.Array) -> tuple:
+            numbers = np.full(2**hash_bits, -1, np.int32)
+            numbers[features] = np.arange(len(features))
+            rows = (numbers[example.values.to_numpy()] for example in examples)
+            return ([row[row >= 0] for row in rows],)
+
+        table = with_computed(sample, renumber, "features array<int>", F.col("features")).toArrow()
         if not table.num_rows:
-            return cls(hash_bits, np.empty(0, int), np.empty(0), np.full(n_grades - 1, -np.inf), 0)
-        examples = [features.values.to_numpy() for features in table["features"]]
-        weights, cuts = fit(examples, table["grade"].to_numpy(), n_grades, 2**hash_bits, penalty)
-        return cls(hash_bits, np.flatnonzero(weights), weights[weights != 0], cuts, table.num_rows)
+            return cls(hash_bits, features, np.empty(0), np.full(n_grades - 1, -np.inf), 0)
+        order = np.argsort(table["lot"].to_numpy())
+        examples = [table["features"][row].values.to_numpy() for row in order]
+        fitted = fit(examples, table["grade"].to_numpy()[order], n_grades, penalty / effects**2)
+        return cls(hash_bits, features, *fitted, table.num_rows)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file, which must not exist yet."""
@@ -121,3 +134,16 @@ def _draw_sample(
     picks = picks.filter(np.cumsum(picks["n_bytes"].to_numpy()) <= max_bytes)
     picked = F.broadcast(documents.sparkSession.createDataFrame(picks, drawn.schema))
     return texts.join(picked, ["doc_id", "lot"]).select("lot", "text", "grade").distinct()
+
+
+def _telling_features(sample: DataFrame, n_grades: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that have an effect on the grade, in ascending order, and those effects."""
+    names = [f"n_{grade}" for grade in range(n_grades)]
+    counts = [F.count_if(F.col("grade") == g).cast("int").alias(n) for g, n in enumerate(names)]
+    held = sample.select("grade", F.explode("features").alias("feature"))
+    tested = held.groupBy("feature").agg(*counts).where(sum(map(F.col, names)) >= FEWEST_EXAMPLES)
+    table = tested.toArrow().sort_by("feature")
+    having = np.array([table[name].to_numpy() for name in names])
+    sizes = np.array(sample.agg(*counts).first())
+    effects = feature_effects(having, sizes) if table.num_rows else np.empty(0)
+    return table["feature"].to_numpy()[effects > 0], effects[effects > 0]
