@@ -83,34 +83,23 @@ def expand_replies(
 ) -> DataFrame:
     """One example for each assistant turn among rows of (conv_id, turn, role, text).
 
-    Returns conv_id, example_no (from 1), n_examples, text, loss_start and loss_end. The text is
-    the formatted conversation up to and with the reply. The loss mask covers that reply's text
-    alone, in code points from 0, the end being exclusive. With `keep_unanswered`, a conversation
-    that does not end in a reply gets a last example with all its turns and an empty mask.
+    Returns conv_id, example_no (from 1), n_examples, text, loss_start, loss_end, and whether the
+    conversation is_spread over several tasks. The text is the formatted conversation up to and
+    with the reply. The loss mask covers that reply's text alone, in code points from 0, the end
+    being exclusive. With `keep_unanswered`, a conversation that does not end in a reply gets a
+    last example with all its turns and an empty mask.
 
     Rows are ordered by turn (nulls last), role and text; repeated rows are repeated turns. Null
     roles and texts are empty, and rows without a conv_id form one conversation. Other columns
     are ignored. A conversation must fit into one row, as its last example holds all of it.
     """
-    batches = _transcripts(turns, template, keep_unanswered).withColumn(
-        "first", F.explode(F.sequence(F.lit(0), F.size("targets") - 1, F.lit(EXAMPLES_PER_BATCH)))
-    )
-    # Most conversations have a single batch, and are expanded where they were gathered.
-    further = gather_by(batches.where(F.col("first") > 0), "conv_id", "first")
-    targets = F.slice("targets", F.col("first") + 1, EXAMPLES_PER_BATCH)
-    return (
-        batches.where(F.col("first") == 0)
-        .union(further)
-        .select("*", F.posexplode(targets).alias("place", "target"))
-        .select(
-            "conv_id",
-            (F.col("first") + F.col("place") + 1).alias("example_no"),
-            F.size("targets").alias("n_examples"),
-            F.substring("transcript", 1, F.col("target.end").cast("int")).alias("text"),
-            "target.loss_start",
-            "target.loss_end",
-        )
-    )
+    transcripts = _transcripts(turns, template, keep_unanswered)
+    is_long = F.size("targets") > EXAMPLES_PER_BATCH
+    firsts = F.explode(F.sequence(F.lit(0), F.size("targets") - 1, F.lit(EXAMPLES_PER_BATCH)))
+    # Most conversations are a single batch, and are expanded where they were gathered.
+    short = transcripts.where(~is_long).withColumn("first", F.lit(0))
+    long = gather_by(transcripts.where(is_long).withColumn("first", firsts), "conv_id", "first")
+    return _expand(short, is_spread=False).union(_expand(long, is_spread=True))
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -120,6 +109,27 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
     loss_chars and loss_sha256 cover the unescaped text under all masks, in order. formatted_chars
     is the length of all examples together.
     """
+    # Taken apart, the conversations that still lie together need no further shuffle.
+    together, spread = (examples.where(F.col("is_spread") == flag) for flag in (False, True))
+    return _audit(together, template).union(_audit(spread, template))
+
+
+def _expand(batches: DataFrame, is_spread: bool) -> DataFrame:
+    last = F.least(F.col("first") + EXAMPLES_PER_BATCH, F.size("targets"))
+    numbers = F.when(last > 0, F.sequence(F.col("first") + 1, last))
+    target = F.element_at("targets", F.col("example_no"))
+    return batches.withColumn("example_no", F.explode(numbers)).select(
+        "conv_id",
+        "example_no",
+        F.size("targets").alias("n_examples"),
+        F.substring("transcript", 1, target.end.cast("int")).alias("text"),
+        target.loss_start.alias("loss_start"),
+        target.loss_end.alias("loss_end"),
+        F.lit(is_spread).alias("is_spread"),
+    )
+
+
+def _audit(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
     is_last = F.col("example_no") == F.col("n_examples")
     read = examples.select(
@@ -172,8 +182,7 @@ def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool
     target = F.struct("end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
     is_target = is_reply | (F.col("is_last") & F.lit(keep_unanswered))
     pieces = F.sort_array(F.collect_list(F.struct("end", formatted.alias("formatted"))))
-    gathered = placed.groupBy("conv_id").agg(
+    return placed.groupBy("conv_id").agg(
         F.array_join(pieces["formatted"], "").alias("transcript"),
         F.sort_array(F.collect_list(F.when(is_target, target))).alias("targets"),
     )
-    return gathered.where(F.size("targets") > 0)
