@@ -65,11 +65,11 @@ class BitSlicedIndex:
                 }
             )
 
-        dealt = vectors.withColumn("shard", tiles.part_of_row(n_shards))
+        dealt = tiles.dealt_into(vectors, "shard", n_shards)
         shards = dealt.groupBy("shard").applyInArrow(slice_shard, SHARD_SCHEMA)
         return cls(as_table(shards, "slices"), n_shards, width, scale)
 
-    def search(self, queries: DataFrame, k: int, block_queries: int = 1024) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_queries: int = 32_768) -> DataFrame:
         """(query_id, rank, vec_id, score): exactly the `k` highest scores of each query.
 
         Ties go to the smaller id, and a query does not find its own id. An empty index or an

@@ -21,17 +21,21 @@ from wordloom.plans.sizing import gather_by
 
 # From the rows of a shard and of a block to each query's (ids, scores), in the block's order.
 TileSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Fewer queries than this are not worth loading a shard for.
+SMALLEST_BLOCK = 1024
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """(vec_id, vector of doubles) for rows with an id and an `embedding` of finite numbers.
+    """(vec_id, vector) for the rows that have an id and an `embedding` of finite numbers."""
+    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    vec_id = F.col("vec_id").cast("long").alias("vec_id")
+    return rows.where(usable).select(vec_id, F.col("embedding").alias("vector"))
 
-    Of several such rows with one id, the least vector stands for all.
-    """
-    vector = F.col("embedding").cast("array<double>")
-    usable = F.col("vec_id").isNotNull() & F.forall(vector, lambda x: F.abs(x) < math.inf)
-    by_id = rows.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min(vector).alias("vector"))
+
+def dealt_into(vectors: DataFrame, name: str, n_parts: int) -> DataFrame:
+    """One row for each id, with its least vector and, as `name`, its shard or block."""
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int").alias(name)
+    return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")).select(part, "*")
 
 
 def count_parts(n_rows: int, rows_per_part: int) -> int:
@@ -40,11 +44,6 @@ def count_parts(n_rows: int, rows_per_part: int) -> int:
     return max(1, math.ceil(n_rows / rows_per_part))
 
 
-def part_of_row(n_parts: int) -> Column:
-    """The shard or block of a row."""
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per vector, cut or padded with zeros to the width."""
     values, lengths = pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
@@ -74,10 +73,15 @@ def search_tiles(
         asking = np.repeat(block["vec_id"].to_numpy(), [len(found) for found in ids])
         return pa.table([asking, np.concatenate(ids), np.concatenate(scores)], schema=arrow_schema)
 
-    n_blocks = count_parts(queries.count(), block_queries)
+    # The index is copied once per block, so blocks are as large as they may be with no core idle.
+    for_all_cores = index.sparkSession.sparkContext.defaultParallelism // n_shards
+    n_queries = queries.count()
+    n_blocks = max(
+        count_parts(n_queries, block_queries),
+        min(count_parts(n_queries, SMALLEST_BLOCK), for_all_cores),
+    )
     shards = index.withColumn("block", _each_of(n_blocks))
-    blocks = queries.withColumn("block", part_of_row(n_blocks))
-    blocks = blocks.withColumn("shard", _each_of(n_shards))
+    blocks = dealt_into(queries, "block", n_blocks).withColumn("shard", _each_of(n_shards))
     tile = ("shard", "block")
     tiles = gather_by(shards, *tile).groupBy(*tile).cogroup(gather_by(blocks, *tile).groupBy(*tile))
     best = top_k(tiles.applyInArrow(on_tile, schema), ["query_id"], [F.desc("score"), "vec_id"], k)
