@@ -6,6 +6,9 @@ its longest matching prefix, then all trees ascend in step and their new rows ar
 The ascent has no fixed budget. It ends once a row that beats the k-th best so far would have
 turned up with the wanted probability (Aumüller et al., "PUFFINN", 2019), so the recall holds on
 any data, and clustered data only makes the search shorter.
+
+Each shard has a forest of its own. The labels are three times the size of the vectors and quick to
+compute, so the task that searches a shard also grows its forest, and only vectors are shuffled.
 """
 
 import math
@@ -19,13 +22,9 @@ from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
 from wordloom.llm import tiles
-from wordloom.llm.frames import with_computed
 from wordloom.plans.lineage import summary
-from wordloom.sources.filesystem import as_table
 
 LABEL_BITS = 40
-# Sums in another order differ by less than this, relative to the product of the norms.
-ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -44,60 +43,42 @@ class Hyperplanes:
         return np.stack([(vectors @ tree > 0) @ bit_values for tree in planes], axis=1)
 
 
-@dataclass(frozen=True)
-class PrefixForest:
-    """An index of rows (vec_id, embedding); `rows` holds (shard, vec_id, vector, labels).
+def nearest_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.93,
+    n_trees: int = 96,
+    shard_rows: int = 32_768,
+    block_queries: int = 32_768,
+    seed: int = 0,
+) -> DataFrame:
+    """(query_id, rank, vec_id, score): the `k` largest inner products found for each query.
+
+    Both tables have rows of (vec_id, embedding). Every row is indexed, and each true neighbour is
+    found with probability `recall` at least; 1 makes the search exact. Scores are exact, ties go
+    to the smaller id, and a query does not find its own id.
 
     Rows without an id, and vectors that are null or zero or hold a null or non-finite component,
-    are neither indexed nor searched for. Rows with one id count once. Shorter vectors are padded
-    with zeros.
+    take no part. Rows with one id count once. Shorter vectors are padded with zeros. An empty
+    table gives no rows.
     """
+    require_positive("n_trees", n_trees)
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, not {recall!r}")
+    vectors, asked = _directed_vectors(embeddings), _directed_vectors(queries)
+    size = summary(vectors, n_rows=F.count("*"), width=F.max(F.size("vector")))
+    planes = Hyperplanes(n_trees, size.width or 1, seed)
+
+    def search_tile(shard: pa.Table, block: pa.Table) -> Iterator[tuple]:
+        forest = _Forest(shard, planes)
+        matrix = tiles.as_matrix(block["vector"], planes.width).astype(float)
+        for query in zip(block["vec_id"].to_numpy(), matrix, planes.labels(matrix)):
+            yield forest.nearest(*query, k, recall)
 
-    rows: DataFrame
-    n_shards: int
-    planes: Hyperplanes
-
-    @classmethod
-    def build(
-        cls, embeddings: DataFrame, n_trees: int = 96, shard_rows: int = 32_768, seed: int = 0
-    ) -> "PrefixForest":
-        """Label every usable row in every tree, and store the result in the shared folder."""
-        require_positive("n_trees", n_trees)
-        vectors = _directed_vectors(embeddings)
-        size = summary(vectors, n_rows=F.count("*"), width=F.max(F.size("vector")))
-        planes = Hyperplanes(n_trees, size.width or 1, seed)
-        n_shards = tiles.count_parts(size.n_rows, shard_rows)
-
-        def label(batch: pa.Array) -> tuple:
-            return (list(planes.labels(tiles.as_matrix(batch, planes.width))),)
-
-        rows = with_computed(vectors, label, "labels array<bigint>", F.col("vector"))
-        rows = rows.select(tiles.part_of_row(n_shards).alias("shard"), "*")
-        return cls(as_table(rows, "forest"), n_shards, planes)
-
-    def search(
-        self, queries: DataFrame, k: int, recall: float = 0.93, block_queries: int = 1024
-    ) -> DataFrame:
-        """(query_id, rank, vec_id, score): the `k` largest inner products found for each query.
-
-        Each true neighbour is found with probability `recall` at least; 1 makes the search exact.
-        Scores are exact, ties go to the smaller id, and a query does not find its own id. An
-        empty index or an empty table of queries gives no rows.
-        """
-        if not 0 < recall <= 1:
-            raise ValueError(f"recall must be above 0 and at most 1, not {recall!r}")
-        planes = self.planes
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> Iterator[tuple]:
-            forest = _Shard(shard, planes)
-            vectors = tiles.as_matrix(block["vector"], planes.width)
-            for query in zip(block["vec_id"].to_numpy(), vectors, planes.labels(vectors)):
-                yield forest.nearest(*query, k, recall)
-
-        asked = _directed_vectors(queries)
-        return tiles.search_tiles(
-            self.rows, self.n_shards, asked, block_queries, search_tile, "double", k
-        )
+    n_shards = tiles.count_parts(size.n_rows, shard_rows)
+    shards = tiles.dealt_into(vectors, "shard", n_shards)
+    return tiles.search_tiles(shards, n_shards, asked, block_queries, search_tile, "double", k)
 
 
 class SortedTrees:
@@ -128,20 +109,23 @@ class SortedTrees:
             starts, ends = earlier, later
 
 
-class _Shard:
+class _Forest:
     def __init__(self, rows: pa.Table, planes: Hyperplanes):
         self.ids = rows["vec_id"].to_numpy()
-        self.vectors = tiles.as_matrix(rows["vector"], planes.width)
-        self.trees = SortedTrees(tiles.as_matrix(rows["labels"], planes.n_trees))
+        self.vectors = tiles.as_matrix(rows["vector"], planes.width).astype(float)
+        self.trees = SortedTrees(planes.labels(self.vectors))
         self.n_trees = planes.n_trees
         norms = np.linalg.norm(self.vectors, axis=1)
-        self.shortest, self.longest = norms.min(), norms.max()
+        # Candidates are screened in single precision, at lengths of at most 1.
+        self.rough = (self.vectors / norms.max()).astype(np.float32)
+        self.rounding = (planes.width + 2) * float(np.finfo(np.float32).eps)
+        self.shortest = norms.min() / norms.max()
 
     def nearest(
         self, own_id: int, query: np.ndarray, labels: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best rows that the ascent meets."""
-        norm = np.linalg.norm(query)
+        direction = (query / (np.linalg.norm(query) or 1)).astype(np.float32)
         seen = self.ids == own_id
         best, scores = np.empty(0, int), np.empty(0)
         for depth, matches in self.trees.ascend(labels):
@@ -149,21 +133,20 @@ class _Shard:
             seen[matches] = True
             fresh = np.flatnonzero(seen ^ before)
             best = np.concatenate([best, fresh])
-            scores = np.concatenate([scores, self.vectors.take(fresh, axis=0) @ query])
+            scores = np.concatenate([scores, self.rough.take(fresh, axis=0) @ direction])
             if len(best) >= k:
-                bar = np.partition(scores, -k)[-k] - ROUNDING * norm * self.longest
+                bar = np.partition(scores, -k)[-k] - 2 * self.rounding
                 best, scores = best[scores >= bar], scores[scores >= bar]
-                if self._chance_to_miss(bar, norm, depth) < 1 - recall:
+                if self._chance_to_miss(bar, depth) < 1 - recall:
                     break
         # Summed strictly from left to right, so that equal vectors tie wherever they are stored.
         scores = np.cumsum(self.vectors[best] * query, axis=1)[:, -1] + 0.0
         order = np.lexsort([self.ids[best], -scores])[:k]
         return self.ids[best[order]], scores[order]
 
-    def _chance_to_miss(self, score: float, norm: float, depth: int) -> float:
-        """How likely a row with at least this score is to match `depth` bits in no tree."""
-        reach = norm * (self.longest if score > 0 else self.shortest)
-        cosine = max(-1.0, min(1.0, score / reach)) if reach else -1.0
+    def _chance_to_miss(self, score: float, depth: int) -> float:
+        """How likely a row with at least this rough score is to match `depth` bits in no tree."""
+        cosine = score if score > 0 else max(-1.0, score / self.shortest)
         same_side = 1 - math.acos(cosine) / math.pi
         return (1 - same_side**depth) ** self.n_trees
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import piece_codec
 from wordloom.llm.bit_slices import BitSlicedIndex
+from wordloom.llm.chat_examples import expand_replies
 from wordloom.llm.host_reputation import ALLOW, BLOCK, Rule, judge_urls
 from wordloom.llm.mixing import Margin, mix
 from wordloom.llm.ordinal_quality import QualityModel
 from wordloom.llm.piece_model import PieceModel
-from wordloom.llm.prefix_forest import PrefixForest
+from wordloom.llm.prefix_forest import nearest_neighbours
 from wordloom.llm.secret_ledger import BASE_RULES, BlobLedger
 from wordloom.llm.simhash import near_duplicate_groups
 from wordloom.llm.site_templates import extract_main_text
@@ -88,7 +89,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products that a hash-prefix forest finds for every 20th vector."""
     embeddings = read_table(spark, folder, "embeddings")
-    return PrefixForest.build(embeddings).search(_asking(embeddings), NEIGHBOURS)
+    return nearest_neighbours(embeddings, _asking(embeddings), NEIGHBOURS)
 
 
 EXACT_NEIGHBOURS_SQL = """
@@ -155,6 +156,11 @@ def document_secrets(spark: SparkSession, folder: str, store: str | None = None)
     )
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """One training example for every assistant turn, with the loss mask on that reply."""
+    return expand_replies(read_table(spark, folder, "conversations"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without its site's template and other furniture."""
     extracted = extract_main_text(read_text_table(spark, folder, "pages"))
