@@ -132,10 +132,10 @@ def _is_furniture(element: Element, page: Element) -> bool:
     if not (element.tag in FURNITURE_TAGS or _is_named_furniture(element) or _is_menu(element)):
         return False
     # Whole pages come wrapped in a form, a "has-sidebar" or a menu that was never closed.
-    if _holds_article(element):
-        return element.tag == "article" and not _is_bulk(element, page)
-    may_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
-    return not (may_wrap and _is_bulk(element, page) and _has_headline(element))
+    is_bulk = _is_bulk(element, page)
+    if element.tag in FURNITURE_TAGS and element.tag != "form":
+        return not (is_bulk and _holds_article(element))
+    return not (_holds_article(element) or (is_bulk and _has_headline(element)))
 
 
 def _is_named_furniture(element: Element) -> bool:
