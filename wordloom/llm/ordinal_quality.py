@@ -47,9 +47,10 @@ class QualityModel:
         """Learn from documents (doc_id, text) and their ratings (doc_id, grade).
 
         Distinct rated texts are drawn at random until there are `max_examples` of them or they
-        would exceed `max_bytes`. A text with several ratings gets the lowest. Blank texts, null
-        ids, and grades that are null or not within 0 to `n_grades` - 1, are ignored. The less a
-        feature moves the mean grade on its own, the more of the ridge `penalty` it bears.
+        would exceed `max_bytes`; none may take over a tenth of that. A text with several ratings
+        gets the lowest. Blank texts, null ids, and grades that are null or not within 0 to
+        `n_grades` - 1, are ignored. The less a feature moves the mean grade on its own, the more
+        of the ridge `penalty` it bears.
         """
         require_positive("max_examples", max_examples)
         if n_grades < 2 or penalty <= 0 or not 1 <= hash_bits <= 30:
@@ -123,7 +124,7 @@ def _draw_sample(
     sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("n_bytes"))
     lowest = ratings.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     drawn = (
-        sizes.where(F.col("n_bytes").between(1, max_bytes))
+        sizes.where(F.col("n_bytes").between(1, max_bytes // 10))
         .join(lowest.hint("merge"), "doc_id")
         .groupBy("lot")
         .agg(*(F.min(name).alias(name) for name in ("doc_id", "grade", "n_bytes")))
