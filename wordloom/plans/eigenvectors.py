@@ -7,7 +7,7 @@ strips have a bounded size, and only width-by-width matrices are collected.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from itertools import pairwise
 
@@ -23,17 +23,18 @@ from wordloom.plans.lineage import materialize
 from wordloom.plans.sizing import gather_by
 from wordloom.sources.filesystem import as_table
 
-PANEL_ROWS = 2**14
-STRIP_ENTRIES = 2**18
+PANEL_ROWS = 2**13
+STRIP_ENTRIES = 2**19
 # A filter raises no direction above another by more than this, or the weak ones would round away.
 MOST_AMPLIFICATION = 1e5
 HIGHEST_DEGREE = 4
 # Residuals below this share of the greatest eigenvalue of A² are rounding noise.
 NOISE = 1e-6
-# Numbers at some `places` of a panel, row by row. A whole panel holds two blocks side by side.
-SHARE = "panel int, places array<int>, values array<double>"
-# Entries in order of row. A row is its panel times 2^32, plus its place there.
-STRIP = "panel int, strip bigint, rows array<bigint>, columns array<int>, weights array<double>"
+# The rows at some places of a panel. Arrays travel as their bytes, which Spark copies in one go.
+SHARE = "panel int, places binary, values binary"
+# The entries that meet some places of a panel, by row: its panel times 2^32, plus its place.
+STRIP = "panel int, strip bigint, rows binary, places binary, values binary"
+ELEMENTS = {"rows": np.int64, "places": np.int32, "values": np.float32}
 TILE = ("panel", "strip")
 
 
@@ -57,7 +58,7 @@ def _iterate(matrix: "_PackedMatrix", keep: int, tolerance: float, power: float)
     panels = matrix.random_panels()
     while True:
         panels = matrix.step(panels, 1, np.block([[none, same], [none, none]]))
-        squares, mixes, residuals = _ritz_pairs(matrices.gram(panels, 2 * width))
+        squares, mixes, residuals = _ritz_pairs(matrix.gram(panels))
         if np.all((residuals <= tolerance * squares + NOISE * squares[0])[:keep]):
             scaled = mixes * (squares > NOISE * squares[0]) * squares ** (power / 2)
             return matrix.unpack(panels, np.vstack([none, scaled])[:, :keep])
@@ -107,7 +108,7 @@ class _PackedMatrix:
         placed = self.keys.onto(sources.toDF("key", "weight", "source", "column", "strip"))
         strips = placed.drop("key").groupBy("source", "strip")
         stored = as_table(strips.applyInArrow(_pack_strip, STRIP), "strips")
-        self.tiles = Lookup(stored.select("panel", F.col("strip").alias("strip")), ["panel"])
+        self.tiles = Lookup(stored.select(*TILE), ["panel"])
         self.strips = gather_by(stored, *TILE).persist(StorageLevel.MEMORY_AND_DISK)
 
     def close(self) -> None:
@@ -127,25 +128,32 @@ class _PackedMatrix:
 
     def mix(self, panels: DataFrame, small: np.ndarray) -> DataFrame:
         """The panels multiplied from the right by a small matrix."""
+        return _map_panels(panels, lambda panel, rows: _share(panel, rows @ small), SHARE)
 
-        def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for panel, values in zip(batch["panel"], batch["values"]):
-                    yield _share(panel.as_py(), _array(values).reshape(-1, len(small)) @ small)
+    def gram(self, panels: DataFrame) -> np.ndarray:
+        """The dot products of all columns of the panels (X | Y) with each other."""
 
-        return panels.mapInArrow(multiply, SHARE)
+        def products(_: int, rows: np.ndarray) -> pa.RecordBatch:
+            cells = (rows.T.astype(float) @ rows).ravel()
+            return pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+
+        parts = _map_panels(panels, products, "cell bigint, value double")
+        sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        cells = sums["value"].to_numpy() if sums.num_rows else np.zeros(4 * self.width**2)
+        return cells.reshape(2 * self.width, -1)
 
     def step(self, panels: DataFrame, factor: float, small: np.ndarray) -> DataFrame:
         """From panels (X | Y), the panels (factor * A²X | 0) + (X | Y) * small."""
         width = self.width
 
         def combine(own: pa.Table, shares: pa.Table) -> pa.Table:
-            result = _array(own["values"][0]).reshape(-1, 2 * width) @ small
-            result[:, :width] += factor * _add_up(shares, width)
-            return pa.table(_share(own["panel"][0].as_py(), result))
+            ((panel, _, rows),) = _read_shares(own)
+            result = rows @ small
+            result[:, :width] += factor * _add_up(shares)
+            return pa.table(_share(panel, result))
 
         def add_up(shares: pa.Table) -> pa.Table:
-            return pa.table(_share(shares["panel"][0].as_py(), _add_up(shares, width)))
+            return pa.table(_share(shares["panel"][0].as_py(), _add_up(shares)))
 
         once = self._shares(panels).groupBy("panel").applyInArrow(add_up, SHARE)
         twice = self._shares(once).groupBy("panel")
@@ -153,10 +161,13 @@ class _PackedMatrix:
 
     def unpack(self, panels: DataFrame, small: np.ndarray) -> DataFrame:
         """(key, values) for the panels multiplied by a small matrix."""
-        n_columns = small.shape[1]
-        rows = self.mix(panels, small).withColumn("place", F.explode("places"))
-        values = F.slice("values", F.col("place") * n_columns + 1, n_columns).alias("values")
-        rows = rows.select("panel", "place", values)
+
+        def split(panel: int, rows: np.ndarray) -> pa.RecordBatch:
+            places = np.arange(len(rows), dtype=np.int32)
+            columns = [np.full_like(places, panel), places, list(rows @ small)]
+            return pa.record_batch(columns, ["panel", "place", "values"])
+
+        rows = _map_panels(panels, split, "panel int, place int, values array<double>")
         return rows.join(self.keys.table.hint("merge"), ["panel", "place"]).select("key", "values")
 
     def _shares(self, panels: DataFrame) -> DataFrame:
@@ -164,11 +175,13 @@ class _PackedMatrix:
         width = self.width
 
         def multiply(strip: pa.Table, panel: pa.Table) -> pa.Table:
-            dense = _array(panel["values"][0]).reshape(len(panel["places"][0]), -1)
-            rows, columns, weights = (_array(strip[c][0]) for c in ("rows", "columns", "weights"))
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            vectors = np.ascontiguousarray(dense[:, :width].T)
-            sums = np.array([np.add.reduceat(v.take(columns) * weights, starts) for v in vectors]).T
+            ((_, _, dense),) = _read_shares(panel)
+            rows, columns, weights = (_array(strip, name, 0) for name in ELEMENTS)
+            starts, columns = np.flatnonzero(np.diff(rows, prepend=-1)), columns.astype(np.intp)
+            sums, terms = np.empty((len(starts), width), np.float32, "F"), np.empty_like(weights)
+            for vector, total in zip(np.ascontiguousarray(dense[:, :width].T), sums.T):
+                np.multiply(vector.take(columns, out=terms, mode="clip"), weights, out=terms)
+                np.add.reduceat(terms, starts, out=total)
             targets, places = np.divmod(rows[starts], 2**32)
             bounds = [*np.flatnonzero(np.diff(targets, prepend=-1)), len(targets)]
             shares = [_share(targets[a], sums[a:b], places[a:b]) for a, b in pairwise(bounds)]
@@ -181,31 +194,43 @@ class _PackedMatrix:
 def _pack_strip(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by([(name, "ascending") for name in ("panel", "place", "column")])
     rows = entries["panel"].to_numpy().astype(np.int64) * 2**32 + entries["place"].to_numpy()
-    return pa.table(
-        {
-            "panel": entries["source"][:1],
-            "strip": entries["strip"][:1],
-            "rows": [rows],
-            "columns": [entries["column"].to_numpy()],
-            "weights": [entries["weight"].to_numpy()],
-        }
-    )
-
-
-def _add_up(shares: pa.Table, width: int) -> np.ndarray:
+    packed = _packed(rows=rows, places=entries["column"], values=entries["weight"])
+    return pa.table({"panel": entries["source"][:1], "strip": entries["strip"][:1], **packed})
+
+
+def _map_panels(
+    panels: DataFrame, change: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    def on_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (change(panel, rows) for panel, _, rows in _read_shares(batch))
+
+    return panels.mapInArrow(on_task, schema)
+
+
+def _add_up(shares: pa.Table) -> np.ndarray:
     """A panel from its shares. Every key has an entry, so every place occurs in one of them."""
-    places = [_array(listed) for listed in shares["places"]]
-    total = np.zeros((max(listed[-1] for listed in places) + 1, width))
-    for listed, values in zip(places, shares["values"]):
-        total[listed] += _array(values).reshape(-1, width)
+    _, all_places, all_rows = zip(*_read_shares(shares))
+    total = np.zeros((max(places[-1] for places in all_places) + 1, all_rows[0].shape[1]))
+    for places, rows in zip(all_places, all_rows):
+        total[places] += rows
     return total
 
 
-def _share(panel: int, values: np.ndarray, places: np.ndarray | None = None) -> pa.RecordBatch:
-    places = np.arange(len(values)) if places is None else places
-    columns = [np.array([panel], np.int32), [places.astype(np.int32)], [values.ravel()]]
-    return pa.record_batch(columns, ["panel", "places", "values"])
+def _share(panel: int, rows: np.ndarray, places: np.ndarray | None = None) -> pa.RecordBatch:
+    packed = _packed(places=np.arange(len(rows)) if places is None else places, values=rows)
+    return pa.record_batch({"panel": np.array([panel], np.int32), **packed})
+
+
+def _read_shares(shares: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row, panel in enumerate(shares["panel"].to_pylist()):
+        places = _array(shares, "places", row)
+        yield panel, places, _array(shares, "values", row).reshape(len(places), -1)
+
+
+def _packed(**arrays: np.ndarray | pa.ChunkedArray) -> dict[str, list[bytes]]:
+    return {name: [np.asarray(array, ELEMENTS[name]).tobytes()] for name, array in arrays.items()}
 
 
-def _array(values: pa.ListScalar) -> np.ndarray:
-    return values.values.to_numpy()
+def _array(table: pa.Table | pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    return np.frombuffer(table[name][row].as_buffer(), ELEMENTS[name])
