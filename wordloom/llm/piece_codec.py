@@ -43,7 +43,8 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
     Every row is returned. An empty text has no ids, and a null text has null. At most
     `common_words` are broadcast; the result does not depend on that number. A stretch of over
     LONGEST_WORD bytes that cannot be cut is too long for the lattice, and is segmented, just as
-    exactly, by the library.
+    exactly, by the library. So are the rare words of an input whose partitions change from one
+    reading to the next; pass stored rows.
     """
     require_positive("common_words", common_words)
     spark = documents.sparkSession
