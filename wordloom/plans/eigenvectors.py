@@ -46,8 +46,8 @@ def strongest_eigenvectors(
     Each is scaled by its eigenvalue's magnitude to the given `power`. The iteration ends when
     |A²v - λ²v| <= `tolerance` * λ² holds for every one of them.
     """
-    if tolerance <= 0:
-        raise ValueError(f"tolerance must be above 0, not {tolerance!r}")
+    if tolerance < NOISE:
+        raise ValueError(f"tolerance must be at least {NOISE}, not {tolerance!r}")
     with closing(_PackedMatrix(entries.toDF("key", "other", "weight"), 2 * keep)) as matrix:
         return _iterate(matrix, keep, tolerance, power)
 
@@ -81,7 +81,9 @@ def _ritz_pairs(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     scales = np.divide(1, lengths, out=np.zeros(width), where=lengths > 0)
     _, basis = matrices.whitening(scales[:, None] * products[width:, width:] * scales)
     basis *= scales[:, None]
-    squares, turn = np.linalg.eigh(basis.T @ products[width:, :width] @ basis)
+    projected = basis.T @ products[width:, :width] @ basis
+    # Rounding leaves it slightly asymmetric, which would show up as a residual that never falls.
+    squares, turn = np.linalg.eigh((projected + projected.T) / 2)
     squares, mixes = np.maximum(squares[::-1], 0), basis @ turn[:, ::-1]
     images = np.diag(mixes.T @ products[:width, :width] @ mixes)
     return squares, mixes, np.sqrt(np.maximum(images - squares**2, 0))
