@@ -110,7 +110,7 @@ def test_leading_directions_are_the_strongest_eigenvectors(spark):
     start = matrices.random_matrix(spark.range(30), 5)
     with matrices.multiplier(entries, "id", "row", 5, like=start) as multiply:
         found = matrices.leading_directions(
-            lambda dense: multiply(dense).withColumnRenamed("row", "id"), start, 5, 2, keep=2
+            lambda dense: multiply(dense).toDF("id", "values"), start, 5, keep=2, min_gain=0.1
         )
     vectors = np.array([values for _, values in rows_of(found)])
     expected = np.linalg.eigh(matrix)[1][:, [-1, -2]]
