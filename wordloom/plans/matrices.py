@@ -87,6 +87,7 @@ def leading_directions(
     This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). It ends once a pass
     raises the summed strength of those directions by less than the share `min_gain`.
     """
+    start = materialize(start)
     basis, strength = times(start, whitening(gram(start, width))[1]), 0.0
     while True:
         product = apply(basis)
