@@ -97,6 +97,32 @@ def test_redaction_merges_overlaps_and_keeps_all_rows(spark, tmp_path, either_jo
     support.assert_clutter_is_kept(result)
 
 
+def redacted_texts(spark, folder, texts):
+    versions = spark.createDataFrame([(n, "", text) for n, text in enumerate(texts)], VERSIONS)
+    redacted = BlobLedger(spark, str(folder)).redact(versions, ["commit"])
+    return [text for _, text in rows_of(redacted, "commit", "text")]
+
+
+def test_a_private_key_is_redacted_with_its_body(spark, tmp_path):
+    begin, end = (f"-----{edge} TEST PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    line = "Not+A/Key" * 7
+    keys = [
+        f"{begin}\n{line}\nxy==\n{end}",
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\n\r\n{line}\r\n{end}",
+        f"{begin}\\n{line}\\n{end}",
+        f"{begin}\n{line}\n{line}",
+    ]
+    texts = [f"one {key}\nand another {key} end" for key in keys]
+    assert set(redacted_texts(spark, tmp_path, texts)) == {"one [SECRET]\nand another [SECRET] end"}
+
+
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark, tmp_path):
+    chance = random.Random(1)
+    lengths = chance.choices([1, 7, 3000], [500, 500, 1], k=100_000)
+    gaps = ["", *("".join(chance.choices(" \n\r\U0001f511é", k=n)) for n in lengths), ""]
+    assert redacted_texts(spark, tmp_path, [DIGEST.join(gaps)]) == ["[SECRET]".join(gaps)]
+
+
 @pytest.mark.parametrize(
     ("kind", "text"),
     [

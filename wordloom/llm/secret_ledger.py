@@ -17,13 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.arrays import let
 from wordloom.llm.frames import CARRIED, carried, carry, or_empty, restore, with_computed
-from wordloom.plans.joins import Lookup
+from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
 from wordloom.sources.load_store import LoadStore, Table
 
 MATCHES = "matches array<struct<rule_version: string, start: bigint, end: bigint>>"
 FINDINGS = "array<struct<kind: string, start: bigint, end: bigint>>"
+STRETCHES = "stretches array<struct<start: int, end: int>>"
+# No text reaches beyond this position.
+END_OF_TEXT = 2**31 - 1
+BLOCK_CHARS = 1024
 
 
 class Rule(NamedTuple):
@@ -59,7 +64,12 @@ BASE_RULES = (
 )
 # Credentials that have a well-known shape.
 SHAPE_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    # A key reaches to its closing line or, if that is cut off, as far as its lines of base64 go.
+    Rule(
+        "private_key",
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:(?:(?!-----)[\s\S])*+-----END \1-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)",
+    ),
     Rule("forge_token", "gh[opsru]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("url_password", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
@@ -114,7 +124,7 @@ class BlobLedger:
         self.update(versions, keys)
         paths = materialize(carry(versions, keys, blob=_address()))
         return restore(
-            self._leaking_blobs().onto(paths, "left"),
+            lookup_join(paths, self._leaking_blobs(), ["blob"], "left"),
             blob=F.lower(F.hex("blob")),
             findings=F.coalesce("findings", F.array().cast(FINDINGS)),
         )
@@ -127,27 +137,16 @@ class BlobLedger:
         Findings that overlap share one. Texts without any, and null ones, stay as they are.
         """
         self.update(versions, keys)
-        found = self._leaking_blobs().onto(carry(versions, blob=_address()), "left")
-        text = carried("text")
-
-        def skip(done: Column, finding: Column) -> Column:
-            start, end = finding.start.cast("int"), finding.end.cast("int")
-            before = F.substring(text, done.end + 1, start - done.end)
-            longer = F.when(start >= done.end, F.concat(done.text, before, F.lit(placeholder)))
-            return F.struct(
-                F.coalesce(longer, done.text).alias("text"), F.greatest(done.end, end).alias("end")
-            )
-
-        redacted = F.aggregate(
-            "findings",
-            F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-            skip,
-            lambda done: F.concat(done.text, F.substr(text, done.end + 1)),
-        )
-        changed = F.col(CARRIED).withField("text", F.coalesce(redacted, text))
+        clean = with_computed(self._leaking_blobs(), _clean_stretches, STRETCHES, F.col("findings"))
+        addressed, text = carry(versions, blob=_address()), carried("text")
+        found = lookup_join(addressed, clean.drop("findings"), ["blob"], "left")
+        stretches = F.col("stretches")
+        joined = F.array_join(_excerpts(text, stretches), placeholder)
+        redacted = F.when(stretches.isNotNull(), joined).otherwise(text)
+        changed = F.col(CARRIED).withField("text", redacted)
         return restore(found.withColumn(CARRIED, changed))
 
-    def _leaking_blobs(self) -> Lookup:
+    def _leaking_blobs(self) -> DataFrame:
         """(blob, findings), leaving out what earlier versions of the rules found."""
         versions, kinds = F.lit(list(self.rules)), F.lit([r.kind for r in self.rules.values()])
 
@@ -158,7 +157,7 @@ class BlobLedger:
         current = F.sort_array(F.filter(F.transform("matches", numbered), lambda m: m.rule > 0))
         findings = F.transform(current, lambda m: F.struct(kinds[m.rule - 1], m.start, m.end))
         leaking = self.store.read("scans").where(F.size("matches") > 0)
-        return Lookup(leaking.select("blob", findings.cast(FINDINGS).alias("findings")), ["blob"])
+        return leaking.select("blob", findings.cast(FINDINGS).alias("findings"))
 
     def _match(self, blobs: DataFrame) -> DataFrame:
         rules = self.rules
@@ -173,14 +172,42 @@ class BlobLedger:
         return with_computed(blobs, match, MATCHES, F.col("text"), F.col("rule_versions"))
 
 
+def _clean_stretches(findings: pa.Array) -> tuple:
+    """For each blob, the stretches before, between and after its findings, even empty ones."""
+
+    def around(spans: Sequence[dict]) -> Iterator[tuple[int, int]]:
+        done = 0
+        for span in spans:
+            if span["start"] >= done:
+                yield done, span["start"]
+            done = max(done, span["end"])
+        yield done, END_OF_TEXT
+
+    return ([list(around(spans.as_py())) for spans in findings],)
+
+
+def _excerpts(text: Column, stretches: Column) -> Column:
+    """The text of each stretch.
+
+    A position is found by counting characters. Cutting the text into blocks first keeps that from
+    starting at the beginning for each of the countless findings in, say, a list of checksums.
+    """
+
+    def excerpt(blocks: Column, stretch: Column) -> Column:
+        first, last = ((place / BLOCK_CHARS).cast("int") for place in (stretch.start, stretch.end))
+        near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(near, stretch.start % BLOCK_CHARS + 1, stretch.end - stretch.start)
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+    return let(in_blocks, lambda blocks: F.transform(stretches, lambda s: excerpt(blocks, s)))
+
+
 def _address() -> Column:
     # Spark would hash every text once more to test a join key that it thinks may be null.
     return F.coalesce(F.unhex(F.sha2(or_empty("text"), 256)), F.lit(b""))
 
 
 def _one_row_per_blob(scans: DataFrame) -> DataFrame:
-    united = (
-        F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
-        for name in ("rule_versions", "matches")
-    )
+    """Two scans of a blob are equal or share no rule version, so no match comes out twice."""
+    united = (F.flatten(F.collect_set(name)).alias(name) for name in ("rule_versions", "matches"))
     return scans.groupBy("blob").agg(*united)
