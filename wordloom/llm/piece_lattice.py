@@ -1,12 +1,13 @@
 """SentencePiece segmentation of words as a relational lattice, in Spark's own functions.
 
 A word's substrings up to the longest piece are joined with the piece table. The matches are the
-edges of its lattice; they are grouped by word, and a Viterbi fold finds the cheapest path.
+edges of its lattice; they are grouped by word, and a Viterbi fold finds the cheapest path. A step
+of one byte is possible everywhere and is free, so it needs no edge.
 
-For a unigram model, an edge costs its negated score. The scores of a BPE model are ranks, whose
-sum means nothing. There an edge earns a reward for each merge that builds its piece, and each
-merge on offer in the word is worth more than all later ones together. BPE always makes the best
-merge on offer, so the same fold gives exactly the ids that the model was meant to give.
+For a unigram model, an edge costs the score of its single bytes less its own. The scores of a BPE
+model are ranks, whose sum means nothing. There an edge earns a reward for each merge that builds
+its piece, and each merge on offer in the word is worth more than all later ones together. BPE
+always makes the best merge on offer, so the same fold gives exactly the model's own ids.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,6 +33,7 @@ class Lattice:
     def __init__(self, spark: SparkSession, model: PieceModel):
         self.model = model
         self.pieces = spark.createDataFrame(model.piece_table())
+        self.byte_ids = F.lit(model.single_byte_ids())
 
     def segment(self, words: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         """(word, `by`, `aggregates`, ids) for each distinct `word` of 1 to LONGEST_WORD bytes."""
@@ -47,51 +49,71 @@ class Lattice:
         if self.model.is_bpe:
             last_merge = F.try_element_at("cost", F.lit(-1)) + F.col("start")
             gathered["offered"] = F.sort_array(F.collect_list(last_merge), asc=False)
-            by_rewards = _viterbi(F.lit(0).cast("long"), _add_rewards, "bigint")
-            by_lists = _viterbi(F.array(F.lit(NO_MORE_MERGES)), _add_merges, "array<int>")
+            by_rewards = self._viterbi(F.lit(0), _add_rewards, "bigint")
+            by_lists = self._viterbi(F.array(F.lit(NO_MORE_MERGES)), _add_merges, "array<int>")
             ids = F.when(F.size("offered") <= REWARD_BITS, by_rewards).otherwise(by_lists)
         else:
-            ids = _viterbi(F.lit(0.0), lambda cost, edge: cost + edge.cost, "double")
+            ids = self._viterbi(F.lit(0.0), lambda cost, edge: cost + edge.cost, "double")
         lattices = edges.groupBy(*keys).agg(*named(gathered))
         return lattices.select(*keys, *aggregates, ids.alias("ids"))
 
     def _edges(self, words: DataFrame) -> DataFrame:
-        """The substrings that are pieces, from `start` to `end` in bytes."""
-        start, end, length = F.col("start"), F.col("end"), F.length("bytes")
-        last_end = F.least(start + self.model.longest_piece, length)
+        """The substrings of several bytes that are pieces, from `start` to `end`.
+
+        The first byte is an edge too, so that every word has one.
+        """
+        start, end, zero = F.col("start"), F.col("end"), F.lit(0)
+        bounds = (F.greatest(end - length, zero) for length in (self.model.longest_piece, 2))
         return (
             words.withColumn("bytes", F.col("word").cast("binary"))
-            .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-            .withColumn("end", F.explode(F.sequence(start + 1, last_end)))
+            .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("bytes"))))
+            .withColumn("start", F.explode(F.sequence(*bounds)))
             .withColumn("piece", F.substring("bytes", start + 1, end - start))
             .join(F.broadcast(self.pieces), "piece")
         )
 
+    def _viterbi(
+        self, no_cost: Column, add: Callable[[Column, Column], Column], cost_type: str
+    ) -> Column:
+        """The ids along the cheapest path through a word's `edges`; longer edges win ties.
 
-def _viterbi(no_cost: Column, add: Callable[[Column, Column], Column], cost_type: str) -> Column:
-    """The ids along the cheapest path through a word's `edges`; longer edges win ties."""
+        `best` holds, for each position, the last edge of the cheapest path that leads there; single
+        bytes bridge what lies after that edge.
+        """
+        length = F.octet_length("word")
 
-    def forward(best: Column, position: Column) -> Column:
-        arrivals = F.transform(
-            F.filter("edges", lambda edge: edge.end == position),
-            lambda edge: _arrival(add(best[edge.start].cost, edge), edge.start, edge.id),
-        )
-        return F.array_append(best, F.array_min(arrivals))
+        def forward(best: Column, end: Column) -> Column:
+            arrivals = F.transform(
+                F.filter("edges", lambda edge: edge.end == end),
+                lambda edge: _arrival(add(best[edge.start].cost, edge), end, edge.start, edge.id),
+            )
+            return F.array_append(best, F.least(F.array_min(arrivals), best[end - 1]))
+
+        def trace_back(best: Column) -> Column:
+            def back(path: Column, _: Column) -> Column:
+                last = best[path.start]
+                byte = F.substring(F.col("word").cast("binary"), path.start, 1)
+                byte_id = self.byte_ids[F.conv(F.hex(byte), 16, 10).cast("int")]
+                by_edge = _path(last.start, F.array_prepend(path.ids, last.id))
+                by_byte = _path(path.start - 1, F.array_prepend(path.ids, byte_id))
+                at_edge = last.negated_end == -path.start
+                return F.when(path.start == 0, path).when(at_edge, by_edge).otherwise(by_byte)
+
+            end = _path(length, F.array()).cast("struct<start: int, ids: array<int>>")
+            return F.aggregate(best, end, back).ids
 
-    def trace_back(best: Column) -> Column:
-        def back(path: Column, _: Column) -> Column:
-            start = path[0].start
-            return F.when(start > 0, F.array_prepend(path, best[start])).otherwise(path)
+        arrival_type = f"struct<cost: {cost_type}, negated_end: int, start: int, id: int>"
+        origin = F.array(_arrival(no_cost, F.lit(0), F.lit(0), F.lit(0)).cast(arrival_type))
+        return F.aggregate(F.sequence(F.lit(1), length), origin, forward, trace_back)
 
-        return F.aggregate(best, F.slice(best, -1, 1), back)["id"]
 
-    origin = F.array(_arrival(no_cost, F.lit(0), F.lit(0)))
-    origin = origin.cast(f"array<struct<cost: {cost_type}, start: int, id: int>>")
-    return F.aggregate(F.sequence(F.lit(1), F.octet_length("word")), origin, forward, trace_back)
+def _arrival(cost: Column, end: Column, start: Column, piece_id: Column) -> Column:
+    """Of two arrivals, the lesser is the cheaper, or else ends later, or else starts earlier."""
+    return F.struct(*named({"cost": cost, "negated_end": -end, "start": start, "id": piece_id}))
 
 
-def _arrival(cost: Column, start: Column, piece_id: Column) -> Column:
-    return F.struct(cost.alias("cost"), start.alias("start"), piece_id.alias("id"))
+def _path(start: Column, ids: Column) -> Column:
+    return F.struct(start.alias("start"), ids.alias("ids"))
 
 
 def _add_rewards(cost: Column, edge: Column) -> Column:

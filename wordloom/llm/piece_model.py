@@ -46,9 +46,9 @@ class PieceModel:
     def piece_table(self) -> pa.Table:
         """(piece, id, cost): the bytes of each piece, blanks being spaces, and each other byte.
 
-        A unigram piece costs its negated score, and a character spelled in bytes more than any.
-        The cost of a BPE piece lists the merges that build it; a piece that merging never arrives
-        at is left out.
+        A unigram piece costs the score of its single bytes less its own, where a character spelled
+        in bytes scores worse than any piece. The cost of a BPE piece lists the merges that build
+        it; a piece that merging never arrives at is left out.
         """
         scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
         if self.is_bpe:
@@ -60,10 +60,17 @@ class PieceModel:
             unknown = UNKNOWN_PENALTY - scores[-1]
             rows = {b: (n, unknown * (b[0] not in INNER_BYTES)) for b, n in self.byte_ids.items()}
             rows |= {p.encode(): (n, -score) for p, (n, score) in self.pieces.items()}
+            singly = [rows[bytes([byte])][1] for byte in range(256)]
+            rows = {p: (n, cost - sum(singly[b] for b in p)) for p, (n, cost) in rows.items()}
         cost_type = pa.list_(pa.int32()) if self.is_bpe else pa.float64()
         schema = pa.schema({"piece": pa.binary(), "id": pa.int32(), "cost": cost_type})
         return pa.table([list(rows), *map(list, zip(*rows.values()))], schema=schema).drop_null()
 
+    def single_byte_ids(self) -> np.ndarray:
+        """For each byte, the id of the piece that it is, or else its fallback id."""
+        ids = self.byte_ids | {piece.encode(): n for piece, (n, _) in self.pieces.items()}
+        return np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+
     def breaks(self) -> np.ndarray:
         """For each pair of bytes, whether a character starts between them that no piece joins."""
         breaks = np.ones((256, 256), bool)
