@@ -56,6 +56,13 @@ def test_totals_reach_a_heavy_key_in_many_tasks(skewed, no_broadcast, every_task
     assert largest_task(totalled) < N_ROWS / 4
 
 
+def test_a_sample_finds_the_heavy_key_of_a_join(spark, skewed, no_broadcast, every_task, plans):
+    joined = joins.lookup_join(skewed, spark.range(401).toDF("key"), ["key"], "left")
+    assert any("Sample" in plan for plan in plans)
+    assert joined.count() == N_ROWS
+    assert largest_task(joined) < N_ROWS / 4
+
+
 def test_repeated_join_shuffles_the_large_side_once(spark, skewed, no_broadcast):
     table = spark.range(5).select(F.col("id").alias("key"), F.lit(1).alias("value"))
     with joins.repeated_join(skewed, ["key"], sizing.measure_bytes(table)) as join:

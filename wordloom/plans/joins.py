@@ -22,13 +22,15 @@ from wordloom.plans.sizing import broadcast_limit, measure_bytes, shuffle_partit
 SHARDS_PER_TASK = 4
 # Up to this many bytes per task, the smaller side is hashed, which spares the larger a sort.
 HASHED_BYTES_PER_TASK = 32 * 2**20
+# Heavy keys are found in this share of the rows. It decides where rows meet, never which ones do.
+PROBED_SHARE = 0.01
 
 
 class Lookup:
     """A table, computed and measured once, that can be joined onto any number of larger ones.
 
     `load` may name a column that tells how many rows of the larger table have each key, or
-    gives an upper bound of that. It saves the pass that would count them.
+    gives an upper bound of that. It saves the pass that would sample them.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], load: str | None = None):
@@ -45,12 +47,12 @@ class Lookup:
         if self.load:
             loads = self.table.select(_route(self.keys), F.col(self.load).alias("_load"))
         else:
-            loads = _count_loads(rows, self.keys)
+            loads = _sampled_loads(rows, self.keys)
         salting = _Salting(loads, self.keys)
         return salting.join(salting.scatter(rows), self.table, self.n_bytes, how)
 
     def onto_even(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Like `onto`, for rows without heavy keys, such as ids. It spares counting them."""
+        """Like `onto`, for rows without heavy keys, such as ids. It spares sampling them."""
         table = F.broadcast(self.table) if self.is_small else shuffled(self.table, self.n_bytes)
         return rows.join(table, self.keys, how)
 
@@ -88,7 +90,7 @@ def repeated_join(
     spark = rows.sparkSession
     salting = None
     if table_bytes > broadcast_limit(spark):
-        salting = _Salting(_count_loads(rows, keys), keys)
+        salting = _Salting(_sampled_loads(rows, keys), keys)
         rows = salting.scatter(rows).repartition(shuffle_partitions(spark), *keys, "_salt")
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -148,5 +150,6 @@ def _route(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias("_route")
 
 
-def _count_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(rows.groupBy(_route(keys)).agg(F.count("*").alias("_load")))
+def _sampled_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    probes = rows.sample(PROBED_SHARE, seed=0)
+    return materialize(probes.groupBy(_route(keys)).agg(F.count("*").alias("_load")))
