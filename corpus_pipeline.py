@@ -42,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample so that the tokens meet targets for source, language and topic.
 
-    Null sources and languages are pooled with the rare ones.
+    Every source and language has a target of its own, however rare it is, and so has null.
     """
     return _unwrap(queries.mix_documents(_wrap(docs, "doc_id", "text", "lang", "source")))
 

@@ -3,25 +3,30 @@
 Tokens are totalled per cell (say source, language and topic) in one aggregation. Iterative
 proportional fitting (Deming and Stephan, 1940) then finds one factor per class of each margin. A
 document is kept with the product of its factors as its probability, or for sure if that exceeds
-1. Sampling is a filter on the scan: no document is shuffled.
+1. No document is shuffled unless a margin has too many classes to broadcast.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.frames import carry, restore
+from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
+from wordloom.plans.sizing import measure_bytes
 
-# Values with less than this share of the tokens are too sparse to rake, and are pooled in one
-# class. A margin thus has at most 1,000 classes however many values it has.
-POOLED_BELOW = 0.001
-# The most occupied cells that are fitted; they are held in memory.
-MAX_CELLS = 2_000_000
-TOLERANCE = 1e-7
+# A table of cells up to this size is raked in memory, and a larger one by the same steps in Spark.
+IN_MEMORY_BYTES = 32 * 2**20
+# The factors of up to so many classes are written into the plan; more are joined to the documents.
+INLINED_CLASSES = 1000
+TOLERANCE, TARGET_TOLERANCE, UNDERFLOW = 1e-7, 1e-9, 1e-200
+# A class's key is its value behind this mark. That leaves the empty key to null, which cannot join.
+MARK = "="
+CLASSES = "key string, n_documents bigint, log_factor double, target double, expected double"
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class Margin:
 
     `weights` gives them outright, up to a factor; values that it lacks, and null, share the
     weight `others`. Without it, each value gets its present share to the power `exponent`, which
-    flattens the mixture; rare values and null then count as one.
+    flattens the mixture; every value, however rare, and null are then classes of their own.
     """
 
     column: str
@@ -45,13 +50,41 @@ class Margin:
 
 @dataclass(frozen=True)
 class RakedMargin:
-    """A margin after fitting. The arrays start with the pooled class, then follow `values`."""
+    """A margin after fitting, with a row of `classes` (see CLASSES) for each class that occurs.
 
-    column: str
-    values: Sequence[str]
-    log_factors: np.ndarray
-    target_tokens: np.ndarray
-    expected_tokens: np.ndarray
+    `values` and the arrays collect that table for inspection; sampling does not use them. The
+    arrays start with the class of null, then follow `values`.
+    """
+
+    margin: Margin
+    classes: DataFrame
+
+    @property
+    def column(self) -> str:
+        """The column whose values are the classes."""
+        return self.margin.column
+
+    @property
+    def values(self) -> list[str]:
+        """The values that are a class of their own."""
+        if self.margin.weights is not None:
+            return list(self.margin.weights)
+        keys = self.classes.select("key").collect()
+        return sorted(key.removeprefix(MARK) for (key,) in keys if key)
+
+    @property
+    def target_tokens(self) -> np.ndarray:
+        """The tokens that each class should give."""
+        return self._collect("target")
+
+    @property
+    def expected_tokens(self) -> np.ndarray:
+        """The tokens that each class gives, on average over all seeds."""
+        return self._collect("expected")
+
+    def _collect(self, column: str) -> np.ndarray:
+        found = dict(self.classes.select("key", column).collect())
+        return np.array([found.get(key, 0.0) for key in ["", *(MARK + v for v in self.values)]])
 
 
 def mix(
@@ -73,29 +106,12 @@ def calibrate(documents: DataFrame, margins: Sequence[Margin], budget: float) ->
     """
     if not margins or not 0 < budget <= 1:
         raise ValueError("mixing needs a margin, and a budget above 0 and at most 1")
-    names = [f"margin_{number}" for number in range(len(margins))]
-    keys = [F.col(m.column).cast("string").alias(name) for m, name in zip(margins, names)]
+    by_name = {f"margin_{number}": margin for number, margin in enumerate(margins)}
+    keys = [_key_of(margin).alias(name) for name, margin in by_name.items()]
     counted = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
-    cells = materialize(documents.groupBy(*keys).agg(counted))
-    total = summary(cells, tokens=F.sum("tokens")).tokens or 0.0
-
-    values = [_named_values(cells, name, m, total) for m, name in zip(margins, names)]
-    pooled = cells.groupBy(*[_class_of(name, v).alias(name) for name, v in zip(names, values)])
-    pooled = pooled.agg(F.sum("tokens").alias("tokens"))
-    if math.prod(len(v) + 1 for v in values) > MAX_CELLS and pooled.count() > MAX_CELLS:
-        raise ValueError(f"the margins cross in over {MAX_CELLS} cells; use fewer or coarser ones")
-    table = pooled.toArrow().sort_by([(name, "ascending") for name in names])
-    tokens, classes = table["tokens"].to_numpy(), [table[name].to_numpy() for name in names]
-
-    targets = [
-        _targets(margin, _totals(of_cell, tokens, len(named) + 1), budget * total)
-        for margin, of_cell, named in zip(margins, classes, values)
-    ]
-    log_factors = [_first_factors(margin, len(target)) for margin, target in zip(margins, targets)]
-    kept = _rake(tokens, classes, targets, log_factors)
-    expected = [_totals(of_cell, kept * tokens, len(t)) for of_cell, t in zip(classes, targets)]
-    columns = [margin.column for margin in margins]
-    return list(map(RakedMargin, columns, values, log_factors, targets, expected))
+    cells = materialize(documents.groupBy(*keys).agg(counted, F.count("*").alias("n_documents")))
+    fit = _fit_in_memory if measure_bytes(cells) <= IN_MEMORY_BYTES else _fit_in_spark
+    return list(map(RakedMargin, margins, fit(cells, by_name, budget)))
 
 
 def sample(documents: DataFrame, margins: Sequence[RakedMargin], seed: int = 0) -> DataFrame:
@@ -104,37 +120,93 @@ def sample(documents: DataFrame, margins: Sequence[RakedMargin], seed: int = 0)
     The draw depends on `doc_id` and the seed alone, so reruns and retries agree. Rows that share
     an id, null included, share a draw. An empty table gives an empty one.
     """
-    log_probability = sum(
-        F.lit(margin.log_factors)[_class_of(margin.column, margin.values)] for margin in margins
-    )
+    keys = {f"margin_{number}": _key_of(raked.margin) for number, raked in enumerate(margins)}
+    rows = carry(documents, log_product=F.lit(0.0), **keys)
+    for name, raked in zip(keys, margins):
+        rows = _with_log_factor(rows.withColumnRenamed(name, "key"), raked.classes)
+        factor = F.coalesce("log_factor", _first_factor(raked.margin, "key"))
+        rows = rows.withColumn("log_product", F.col("log_product") + factor)
+        rows = rows.drop("key", "log_factor")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
-    rated = documents.withColumn("keep_probability", F.exp(F.least(log_probability, F.lit(0.0))))
+    rated = restore(rows, keep_probability=_probability(F.col("log_product")))
     return rated.where(draw < F.col("keep_probability"))
 
 
-def _named_values(cells: DataFrame, name: str, margin: Margin, total: float) -> list[str]:
-    """The values that are a class of their own."""
-    if margin.weights is not None:
-        return list(margin.weights)
-    sums = cells.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return sorted(row[name] for row in sums.where(F.col("tokens") > POOLED_BELOW * total).collect())
+def _key_of(margin: Margin) -> Column:
+    value = F.col(margin.column).cast("string")
+    is_named = value.isNotNull() if margin.weights is None else value.isin(list(margin.weights))
+    return F.when(is_named, F.concat(F.lit(MARK), value)).otherwise("")
 
 
-def _class_of(column: str, values: Sequence[str]) -> Column:
-    listed = F.lit(list(values)).cast("array<string>")
-    return F.coalesce(F.array_position(listed, F.col(column).cast("string")), F.lit(0)).cast("int")
+def _given_weights(margin: Margin) -> dict[str, float]:
+    return {"": margin.others} | {MARK + value: w for value, w in margin.weights.items()}
+
+
+def _inlined(numbers: Mapping[str, float], key: str) -> Column:
+    """The number of the key in that column, or null."""
+    position = F.array_position(F.lit(list(numbers)).cast("array<string>"), F.col(key))
+    return F.get(F.lit(np.array(list(numbers.values()), float)), position.cast("int") - 1)
+
+
+def _with_log_factor(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    if classes.count() <= INLINED_CLASSES:
+        factors = dict(classes.select("key", "log_factor").collect())
+        return rows.withColumn("log_factor", _inlined(factors, "key"))
+    table = classes.select("key", "log_factor", "n_documents")
+    return lookup_join(rows, table, ["key"], "left", load="n_documents").drop("n_documents")
+
+
+def _first_factor(margin: Margin, key: str) -> Column:
+    """The logarithm of 1, or of 0 for a class that is not wanted at all."""
+    if margin.weights is None:
+        return F.lit(0.0)
+    return F.when(_inlined(_given_weights(margin), key) > 0, 0.0).otherwise(-np.inf)
+
+
+def _probability(log_product: Column) -> Column:
+    return F.exp(F.least(log_product, F.lit(0.0)))
+
+
+def _fit_in_memory(
+    cells: DataFrame, margins: Mapping[str, Margin], budget: float
+) -> list[DataFrame]:
+    """The table of CLASSES of each margin, from cells that are few enough to collect."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
+    tokens, n_documents = table["tokens"].to_numpy(), table["n_documents"].to_numpy()
+    encoded = [table[name].combine_chunks().dictionary_encode() for name in margins]
+    keys, classes = [e.dictionary for e in encoded], [e.indices.to_numpy() for e in encoded]
+
+    targets, log_factors = [], []
+    for margin, listed, of_cell in zip(margins.values(), keys, classes):
+        available = _totals(of_cell, tokens, len(listed))
+        if margin.weights is None:
+            weights = available**margin.exponent
+            log_factors.append(np.zeros(len(listed)))
+        else:
+            weights = np.array(list(map(_given_weights(margin).get, listed.to_pylist())), float)
+            log_factors.append(np.where(weights > 0, 0, -np.inf))
+        targets.append(_targets(weights, available, budget * tokens.sum()))
+    kept = tokens * _rake(tokens, classes, targets, log_factors)
+
+    fitted = []
+    for listed, of_cell, factors, target in zip(keys, classes, log_factors, targets):
+        columns = {
+            "key": listed,
+            "n_documents": _totals(of_cell, n_documents, len(listed)).astype(np.int64),
+            "log_factor": factors,
+            "target": target,
+            "expected": _totals(of_cell, kept, len(listed)),
+        }
+        fitted.append(cells.sparkSession.createDataFrame(pa.table(columns), CLASSES))
+    return fitted
 
 
 def _totals(classes: np.ndarray, tokens: np.ndarray, n_classes: int) -> np.ndarray:
     return np.bincount(classes, tokens, n_classes).astype(float)
 
 
-def _targets(margin: Margin, available: np.ndarray, budget: float) -> np.ndarray:
+def _targets(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
     """Share out the budget by weight, giving no class more than it has."""
-    if margin.weights is None:
-        weights = available**margin.exponent
-    else:
-        weights = np.array([margin.others, *margin.weights.values()], float)
     exhausted = available == 0
     while (open_weight := weights[~exhausted].sum()) > 0:
         shares = weights * (budget - available[exhausted].sum()) / open_weight
@@ -145,30 +217,139 @@ def _targets(margin: Margin, available: np.ndarray, budget: float) -> np.ndarray
     return np.where(exhausted, available, 0.0)
 
 
-def _first_factors(margin: Margin, n_classes: int) -> np.ndarray:
-    """Logarithms of 1, and of 0 for the classes that are not wanted at all."""
-    if margin.weights is None:
-        return np.zeros(n_classes)
-    return np.where(np.array([margin.others, *margin.weights.values()]) > 0, 0, -np.inf)
-
-
 def _rake(
     tokens: np.ndarray,
     classes: Sequence[np.ndarray],
     targets: Sequence[np.ndarray],
     log_factors: Sequence[np.ndarray],
 ) -> np.ndarray:
-    """Scale the factors, margin after margin, until the cells' probabilities stand still."""
-
-    def probabilities() -> np.ndarray:
-        return np.exp(np.minimum(sum(f[c] for f, c in zip(log_factors, classes)), 0))
+    """Meet one margin after the other, until the cells' probabilities stand still.
 
+    A product that is above 1 but falling has not come to rest, though its probability stays 1.
+    """
+    logs = sum(f[c] for f, c in zip(log_factors, classes))
     while True:
-        before = probabilities()
+        before = logs
         for factors, of_cell, target in zip(log_factors, classes, targets):
-            expected = _totals(of_cell, probabilities() * tokens, len(target))
-            present = expected > 0
-            factors[present] += np.log(target[present]) - np.log(expected[present])
-        after = probabilities()
-        if np.abs(after - before).max(initial=0) < TOLERANCE:
-            return after
+            while (steps := _steps(logs, tokens, of_cell, target)).any():
+                factors += steps
+                logs = logs + steps[of_cell]
+        probabilities = np.exp(np.minimum(logs, 0))
+        moved = np.abs(probabilities - np.exp(np.minimum(before, 0)))
+        fallen = np.maximum(before - np.maximum(logs, 0), 0)
+        if np.maximum(moved, fallen**2).max(initial=0) < TOLERANCE:
+            return probabilities
+
+
+def _steps(
+    logs: np.ndarray, tokens: np.ndarray, of_cell: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """What to add to each class's log factor; 0 once it meets its target or has no more to give.
+
+    This is Newton's step, in which the cells below probability 1 make up what the full ones lack.
+    If the full ones alone give too much, or the others underflow, it restarts below the target.
+    """
+    n_classes, is_open = len(target), (logs < 0) & (tokens > 0)
+    available = _totals(of_cell, tokens, n_classes)
+    full = _totals(of_cell, tokens * ~is_open, n_classes)
+    partial = _totals(of_cell, tokens * is_open * np.exp(np.minimum(logs, 0)), n_classes)
+    top, top_open = np.full((2, n_classes), -np.inf)
+    np.maximum.at(top, of_cell, logs)
+    np.maximum.at(top_open, of_cell[is_open], logs[is_open])
+    is_met = np.abs(full + partial - target) <= TARGET_TOLERANCE * target
+    with np.errstate(all="ignore"):
+        cases = [
+            (is_met, 0.0),
+            (target <= full, np.log(target / available) - top),
+            (partial > UNDERFLOW, np.log((target - full) / partial)),
+            (top_open > -np.inf, np.log((target - full) / available) - top_open),
+        ]
+    return np.select(*zip(*cases), 0.0)
+
+
+def _fit_in_spark(
+    cells: DataFrame, margins: Mapping[str, Margin], budget: float
+) -> list[DataFrame]:
+    """The table of CLASSES of each margin, from any number of cells. Only sums are collected."""
+    wanted = budget * summary(cells, tokens=F.sum("tokens")).tokens
+    for name, margin in margins.items():
+        cells = _with_target(cells, name, margin, wanted)
+        cells = materialize(cells.withColumn(f"{name}_factor", _first_factor(margin, name)))
+    cells = _rake_in_spark(cells, list(margins))
+    return [
+        materialize(
+            cells.groupBy(F.col(name).alias("key")).agg(
+                F.sum("n_documents").alias("n_documents"),
+                F.max(f"{name}_factor").alias("log_factor"),
+                F.max(f"{name}_target").alias("target"),
+                F.sum(_probability(F.col("log_product")) * F.col("tokens")).alias("expected"),
+            )
+        )
+        for name in margins
+    ]
+
+
+def _with_target(cells: DataFrame, name: str, margin: Margin, budget: float) -> DataFrame:
+    """Give each cell the target of its class, shared out as in `_targets`."""
+    available, weight = F.col("available"), F.col("weight")
+    if margin.weights is None:
+        weights = available**margin.exponent
+    else:
+        weights = _inlined(_given_weights(margin), name)
+    sums = F.sum("tokens").alias("available"), F.count("*").alias("n_cells")
+    classes = materialize(cells.groupBy(name).agg(*sums).withColumn("weight", weights))
+
+    per_weight = 0.0
+    while True:
+        exhausted = available <= weight * per_weight
+        taken, open_weight = summary(
+            classes,
+            taken=F.sum(F.when(exhausted, available).otherwise(0.0)),
+            open_weight=F.sum(F.when(~exhausted, weight)),
+        )
+        if not open_weight or (budget - taken) / open_weight <= per_weight:
+            break
+        per_weight = (budget - taken) / open_weight
+    target = F.least(available, weight * per_weight).alias(f"{name}_target")
+    targets = classes.select(name, "n_cells", target)
+    return lookup_join(cells, targets, [name], load="n_cells").drop("n_cells")
+
+
+def _rake_in_spark(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Do as `_rake` on cells that hold their factors, and add the `log_product` of those."""
+    logs, before = F.col("log_product"), F.col("before")
+    cells = cells.withColumn("log_product", sum(F.col(f"{name}_factor") for name in names))
+    while True:
+        cells = cells.withColumn("before", logs)
+        for name in names:
+            stepped = {c: F.col(c) + F.col("step") for c in (f"{name}_factor", "log_product")}
+            while steps := _steps_in_spark(cells, name):
+                cells = materialize(steps.onto(cells).withColumns(stepped).select(cells.columns))
+        moved = F.abs(_probability(logs) - _probability(before))
+        fallen = F.greatest(before - F.greatest(logs, F.lit(0.0)), F.lit(0.0))
+        if summary(cells, most=F.max(F.greatest(moved, fallen**2))).most < TOLERANCE:
+            return cells
+
+
+def _steps_in_spark(cells: DataFrame, name: str) -> Lookup | None:
+    """The `step` of each class of a margin, as in `_steps`, or None if all are 0."""
+    logs, tokens, target = F.col("log_product"), F.col("tokens"), F.max(f"{name}_target")
+    available, is_open = F.sum(tokens), (logs < 0) & (tokens > 0)
+    full = F.sum(F.when(is_open, 0.0).otherwise(tokens))
+    partial = F.sum(F.when(is_open, tokens * F.exp(logs)).otherwise(0.0))
+    top, top_open = F.max(logs), F.max(F.when(is_open, logs))
+    step = (
+        F.when(F.abs(full + partial - target) <= TARGET_TOLERANCE * target, 0.0)
+        .when(target <= full, F.log(target / available) - top)
+        .when(partial > UNDERFLOW, F.log((target - full) / partial))
+        .when(top_open > -np.inf, F.log((target - full) / available) - top_open)
+        .otherwise(0.0)
+    )
+    # A filled cache has a measured size. With an estimate, which checkpoints inherit, every join
+    # would square that of the cells, until planning stalls on its digits.
+    steps = cells.groupBy(name).agg(step.alias("step"), F.count("*").alias("n_cells")).persist()
+    try:
+        moves = summary(steps, most=F.max(F.abs("step"))).most > 0
+        return Lookup(steps.select("*"), [name], load="n_cells") if moves else None
+    finally:
+        steps.unpersist()
