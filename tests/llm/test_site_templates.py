@@ -45,6 +45,19 @@ def test_a_subtree_goes_only_on_the_host_where_it_recurs(spark, either_join):
     assert found == [*stories, [BANNER, *stories[1], SMALL_PRINT]]
 
 
+def test_a_notice_on_three_pages_goes_however_large_the_host(spark, either_join):
+    chance = random.Random(2)
+    hosts = ["large.test"] * 600 + ["huge.test"] * 3300
+    stories = [[support.prose(chance, 30)] for _ in hosts]
+    pages = [
+        (host, f"<div>Section {n // 3} is closed on Sundays</div>{unmarked_page(story)}")
+        for n, (host, story) in enumerate(zip(hosts, stories))
+    ]
+    found = extract(spark, [*pages, pages[-1], ("huge.test", "<p>bare"), ("huge.test", None)])
+    wanted = [*stories, stories[-1], ["bare"], [""]]
+    assert sum(text != story for text, story in zip(found, wanted, strict=True)) == 0
+
+
 def test_a_line_in_every_article_of_a_site_is_template_too(spark):
     chance = random.Random(1)
     stories = [[support.prose(chance, 30)] for _ in range(12)]

@@ -2,7 +2,7 @@
 
 A first pass hashes the block subtrees of all pages, and Spark counts the pages of each host that
 have each hash. A second pass deletes the subtrees that recur. Parsing twice is cheaper than
-storing the trees, and while the templates are small enough to broadcast, no HTML is shuffled.
+storing the trees, and while the templates are short and can be broadcast, no HTML is shuffled.
 """
 
 import numpy as np
@@ -15,50 +15,29 @@ from wordloom.llm.frames import carried, carry, or_empty, restore, with_computed
 from wordloom.llm.page_text import delete_template, main_text
 from wordloom.llm.page_tree import BLOCK_TAGS, Element, parse
 from wordloom.llm.urls import host_of
-from wordloom.plans.joins import lookup_join
+from wordloom.plans.joins import Lookup, lookup_join, with_totals
 from wordloom.plans.lineage import materialize
 
 # No subtree has a negative digest. This one is added to every page, so it counts the pages.
 ANY_PAGE = -1
 # A subtree is everywhere on a site if it is on this share of the pages, and on so many.
 EVERYWHERE_SHARE, EVERYWHERE_PAGES = 0.9, 8
+MIN_PAGES = 3
+# A template of up to so many digests goes whole to each page of its host. Of a longer one, each
+# page gets just the digests that it has. The text is the same either way.
+LISTED_DIGESTS = 1000
 
 
-def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01) -> DataFrame:
-    """(host, recurring, everywhere): the digests of each host's template, from (url, html).
+def find_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """(host, digest, is_everywhere): the subtrees of each host's template, from (url, html).
 
-    A subtree recurs if it is on `min_pages` and on `min_share` of the host's pages. Pages with
-    the same main text count once, so copies of an article do not make it a template. A host's
-    list is no longer than the subtrees of its average page, divided by `min_share`, however many
-    pages it has. Pages without a host belong to no site.
+    A subtree recurs if it is on `min_pages` of the host's pages, however many the host has. Pages
+    with the same main text count once, so copies of an article do not make it a template. Pages
+    without a host belong to no site.
     """
-    if min_pages < 2 or not 0 < min_share <= 1:
-        raise ValueError("a template needs at least 2 pages, and a share above 0 and at most 1")
-    sited = pages.select(host_of("url").alias("host"), "html").where(F.col("host") != "")
-    outlines = with_computed(
-        sited, _outline, "content bigint, digests array<bigint>", or_empty("html")
-    )
-    distinct = outlines.groupBy("host", "content").agg(F.min("digests").alias("digests"))
-    counts = materialize(
-        distinct.select("host", F.explode(F.array_append("digests", ANY_PAGE)).alias("digest"))
-        .groupBy("host", "digest")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
-    )
-
-    digest, n_pages = F.col("digest"), F.col("n_pages")
-    sizes = counts.where(digest == ANY_PAGE).select("host", n_pages.alias("host_pages"))
-    share = n_pages / F.col("host_pages")
-    is_everywhere = (share >= EVERYWHERE_SHARE) & (n_pages >= EVERYWHERE_PAGES)
-    return (
-        lookup_join(counts.where(digest != ANY_PAGE), sizes, ["host"])
-        .where(share >= min_share)
-        .groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list(digest)).alias("recurring"),
-            F.sort_array(F.collect_list(F.when(is_everywhere, digest))).alias("everywhere"),
-        )
-    )
+    if min_pages < 2:
+        raise ValueError("a template needs at least 2 pages")
+    return _templates(_outlines(pages), min_pages)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -69,9 +48,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     lines. Every row is returned. Null, empty or broken HTML gives the text it has, if any, and
     otherwise the empty one. Pages without a host are cleaned by their markup alone.
     """
-    templates = find_templates(pages) if templates is None else templates
-    sited = carry(pages, host=host_of("url"))
-    with_template = lookup_join(sited, templates, ["host"], "left")
+    outlines = _outlines(pages)
+    if templates is None:
+        outlines = materialize(outlines)
+        templates = _templates(outlines, MIN_PAGES)
+    with_template = _with_template(carry(pages, host=host_of("url")), outlines, templates)
     no_digests = F.array().cast("array<bigint>")
     extracted = with_computed(
         with_template,
@@ -84,6 +65,59 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     return restore(extracted, text=F.col("text"), template_chars=F.col("template_chars"))
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    sited = pages.select(host_of("url").alias("host"), "html").where(F.col("host") != "")
+    outlines = with_computed(
+        sited, _outline, "content bigint, digests array<bigint>", or_empty("html")
+    )
+    return outlines.select("host", F.xxhash64("html").alias("page"), "content", "digests")
+
+
+def _templates(outlines: DataFrame, min_pages: int) -> DataFrame:
+    distinct = outlines.groupBy("host", "content").agg(F.min("digests").alias("digests"))
+    counts = materialize(
+        distinct.select("host", F.explode(F.array_append("digests", ANY_PAGE)).alias("digest"))
+        .groupBy("host", "digest")
+        .agg(F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= min_pages)
+    )
+
+    digest, n_pages = F.col("digest"), F.col("n_pages")
+    sizes = counts.where(digest == ANY_PAGE).select("host", n_pages.alias("host_pages"))
+    share = n_pages / F.col("host_pages")
+    is_everywhere = (share >= EVERYWHERE_SHARE) & (n_pages >= EVERYWHERE_PAGES)
+    recurring = lookup_join(counts.where(digest != ANY_PAGE), sizes, ["host"])
+    return recurring.select("host", "digest", is_everywhere.alias("is_everywhere"))
+
+
+def _with_template(sited: DataFrame, outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Give each page sorted lists that hold its `recurring` digests, and those `everywhere`."""
+    digest, is_long = F.col("digest"), F.col("is_long")
+    templates = with_totals(templates, ["host"], is_long=F.count("*") > LISTED_DIGESTS)
+    lists = templates.groupBy("host", "is_long").agg(
+        F.sort_array(F.collect_list(F.when(~is_long, digest))).alias("recurring"),
+        F.sort_array(F.collect_list(F.when(F.col("is_everywhere"), digest))).alias("everywhere"),
+    )
+    per_host = Lookup(lists, ["host"])
+    long_hosts = Lookup(per_host.table.where(is_long).drop("is_long", "recurring"), ["host"])
+    if long_hosts.table.isEmpty():
+        return per_host.onto(sited, "left")
+
+    outlines = long_hosts.onto(outlines, "semi")
+    subtrees = outlines.select("host", "page", F.explode("digests").alias("digest"))
+    keys = ["host", "digest"]
+    found = lookup_join(subtrees, templates.where(is_long).select(keys), keys, "semi")
+    # Pages whose hashes collide share a list. That is harmless: it holds only their host's digests.
+    per_page = found.groupBy("host", "page").agg(
+        F.sort_array(F.collect_set(digest)).alias("recurring")
+    )
+    # The pages are parted before the lists are joined, so that each is in only one of those joins.
+    listed = per_host.onto(long_hosts.onto(sited, "anti"), "left").drop("is_long")
+    unlisted = long_hosts.onto(sited).withColumn("page", F.xxhash64(carried("html")))
+    matched = lookup_join(unlisted, per_page, ["host", "page"], "left")
+    return listed.unionByName(matched.drop("page"))
+
+
 def _outline(sources: pa.Array) -> tuple:
     contents, digests = [], []
     for source in sources:
