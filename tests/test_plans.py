@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import BROADCAST_LIMIT
 from tests.support.compare import plan_of, rows_of
-from wordloom.plans import joins, lineage, matrices, ranking, sizing
+from wordloom.plans import joins, lineage, matrices, ranking, sieve, sizing
 from wordloom.plans.carry import carry_forward
 from wordloom.plans.sparse import SparseTargets
 
@@ -154,3 +154,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_local_session_gets_a_folder_of_its_own():
     session, chosen = unconfigured_session("local[2]")
     assert [lineage.shared_folder(session)] == chosen
+
+
+@pytest.mark.parametrize("most_words", [3, sieve.MOST_WORDS])
+def test_a_sieve_never_holds_back_a_match(spark, monkeypatch, most_words):
+    monkeypatch.setattr(sieve, "MOST_WORDS", most_words)
+    passing, held_back = sieve.Sieve(spark.range(0, 50_000, 10), ["id"]).split(spark.range(50_000))
+    assert passing.columns == ["id"] and passing.count() + held_back.count() == 50_000
+    assert held_back.where("id % 10 = 0").isEmpty()
+    assert most_words == 3 or passing.count() < 6_000
+    assert "hashpartitioning" not in plan_of(passing)
