@@ -16,7 +16,8 @@ TABLES = {
     "documents": COLUMNS["documents"],
     "labels": {"doc_id": LONG, "quality": pa.int32(), "toxic": pa.int32()},
     "pages": {"page_id": LONG, "url": TEXT, "html": TEXT},
-    "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32())},
+    "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": pa.int32()},
+    "benchmark": {"item_id": LONG, "text": TEXT},
     "conversations": {"conv_id": LONG, "turn": LONG, "role": TEXT, "text": TEXT},
 }
 VOCABULARY = [word(7 * n) for n in range(1400)]
@@ -40,6 +41,10 @@ def ask_duckdb(sql: str, folder: str) -> list[tuple]:
         return sorted(database.sql(sql).fetchall())
 
 
+def lower_ascii(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
 def prose(chance: random.Random, n_words: int) -> str:
     return " ".join(chance.choices(VOCABULARY, k=n_words)).capitalize() + "."
 

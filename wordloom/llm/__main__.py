@@ -19,6 +19,9 @@ JOBS = {
     "chat-examples": queries.chat_examples,
     "neighbours": queries.nearest_embeddings,
     "top-products": queries.top_quantised_products,
+    "resample": queries.resampled_documents,
+    "vector-codes": queries.embedding_codes,
+    "jaccard-groups": queries.jaccard_components,
 }
 
 

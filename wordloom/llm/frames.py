@@ -64,3 +64,8 @@ def bound_batches(spark: SparkSession) -> None:
 def or_empty(text: Column | str) -> Column:
     """The text, with the empty one for null."""
     return F.coalesce(text, F.lit(""))
+
+
+def text_bytes(text: Column | str) -> Column:
+    """The UTF-8 bytes of the text, and none for null."""
+    return or_empty(text).cast("binary")

@@ -10,6 +10,8 @@ from wordloom.llm import piece_codec
 from wordloom.llm.bit_slices import BitSlicedIndex
 from wordloom.llm.chat_examples import expand_replies
 from wordloom.llm.host_reputation import ALLOW, BLOCK, Rule, judge_urls
+from wordloom.llm.importance import ImportanceModel, resample
+from wordloom.llm.jaccard_join import JaccardJoin
 from wordloom.llm.mixing import Margin, mix
 from wordloom.llm.ordinal_quality import QualityModel
 from wordloom.llm.piece_model import PieceModel
@@ -19,7 +21,9 @@ from wordloom.llm.simhash import near_duplicate_groups
 from wordloom.llm.site_templates import extract_main_text
 from wordloom.llm.tables import read_table, read_text_table
 from wordloom.llm.topics import with_tokens_and_topic
-from wordloom.plans.joins import lookup_join
+from wordloom.llm.vector_codes import Codebooks
+from wordloom.plans.joins import lookup_join, with_totals
+from wordloom.plans.lineage import materialize
 from wordloom.sources.filesystem import scratch_folder
 
 URL_RULES = (
@@ -186,6 +190,70 @@ def document_pieces(spark: SparkSession, folder: str, model_path: str | None = N
     return encode_documents(documents, model_path)
 
 
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is in the drawn tenth."""
+    documents = read_text_table(spark, folder, "documents")
+    model = ImportanceModel.fit(documents, read_table(spark, folder, "benchmark"))
+    return resample(documents, model)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of 16 bytes, in hexadecimal, with its error and that of its label."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codebooks = Codebooks.fit(embeddings)
+    label = {"has_label": F.col("label").isNotNull(), "label": F.zeroifnull("label")}
+    coded = materialize(codebooks.encode(embeddings).drop("embedding").withColumns(label))
+    return with_totals(coded, list(label), label_error=F.try_sum("error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of 5-word shingles, and the least id that 80% overlaps lead to."""
+    return JaccardJoin(read_text_table(spark, folder, "documents")).components()
+
+
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM worded
+), held AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN held USING (doc_id)
+    GROUP BY doc_id
+), common AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
+    FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY ALL
+), links AS (
+    SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY ALL
+"""
+
+
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, grade) from the labels: junk, well written but toxic, or clean."""
     quality, toxic = F.col("quality"), F.col("toxic")
