@@ -111,8 +111,8 @@ def test_a_job_that_fails_leaves_no_output_and_can_be_rerun(
     # Deliberately damaged archives, made up for the test.
     for name in ("broken.gz", "unknown.xz"):
         (tmp_path / name).write_bytes(b"not an archive")
-    with pytest.raises(Exception, match="broken.gz"):
-        run(command, 2, tmp_path / "broken.gz", output)
+    assert run(command, 2, tmp_path / "broken.gz", output) == 1
+    assert "broken.gz is not a complete" in capsys.readouterr().err
     assert run(command, 2, tmp_path / "unknown.xz", output) == 1
     assert "unknown.xz is compressed" in capsys.readouterr().err
     assert not output.exists()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import wordloom
 from wordloom import queries
-from wordloom.jobs import articles, indexing, pair_statistics, segments
+from wordloom.jobs import articles, deliveries, indexing, pair_statistics, segments
 from wordloom.jobs.editable_index import editable_term_index
 from wordloom.jobs.incremental_pairs import PairCountTable
 from wordloom.operators.dumps import STANDARD_ENVELOPE, Envelope
@@ -58,6 +58,7 @@ POSITIONALS = {
     "output": {"help": "folder to create"},
     "table": {"help": "Parquet file or folder to read"},
     "shards": {"nargs": "+", "help": "files or folders with one article to a line"},
+    "inputs": {"nargs": "+", "help": "files, folders or glob patterns"},
     "index": {"help": "folder written by line-index"},
     "store": {"help": "folder of the stored result; created if missing, otherwise continued"},
     "load": {"help": "name of the load; one that is applied already is ignored"},
@@ -97,6 +98,12 @@ def _run_file_job(spark: SparkSession, args: argparse.Namespace) -> None:
     FILE_JOBS[args.command](spark, args.parts, args.input, args.output)
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that every file decodes to its end, and list the sound and the damaged ones."""
+    report = deliveries.verify_files(spark, args.inputs, args.output, args.strict)
+    print(json.dumps(dict(sorted(report.groupBy("status").count().collect()))))
+
+
 def _named_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index the documents that header lines name, and export one text line per term."""
     headers = HeaderFormat(args.header_prefix, args.name_start)
@@ -144,8 +151,9 @@ def _sort_parts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index a Parquet table by its own ids, and export the index as Hadoop sequence files."""
-    documents = _table(spark, args.table)
-    indexing.export_document_index(documents, args.output, args.parts, args.id, args.text)
+    indexing.export_document_index(
+        _table(spark, args.table), args.output, args.parts, args.id, args.text, args.compression
+    )
 
 
 def _daily_segments(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -224,6 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     for name in FILE_JOBS:
         add(name, _run_file_job, "parts", "input", "output")
 
+    verify = add("verify", _verify, "inputs", "output")
+    verify.add_argument("--strict", action="store_true", help="fail on damaged files")
+
     named = add("named-index", _named_index, "parts", "input", "output")
     named.add_argument("--input-format", choices=indexing.INPUT_FORMATS, default="text")
     named.add_argument("--header-prefix", default=STANDARD_HEADERS.prefix)
@@ -243,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     export = add("export-index", _export_index, "parts", "table", "output")
     export.add_argument("--id", default="doc_id", help="column of integer ids")
     export.add_argument("--text", default="text", help="column of texts")
+    export.add_argument("--compression", help="codec for blocks of records, such as snappy")
 
     add("mentions", _mentions, "table", "keyword", "output")
     add("sort-parts", _sort_parts, "parts", "input", "output", "key", "then_by")

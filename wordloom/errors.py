@@ -5,6 +5,14 @@ class MalformedInputError(ValueError):
     """A job in strict mode met input that it would otherwise have set aside."""
 
 
+class DamagedFileError(ValueError):
+    """A compressed input file does not decode to its end."""
+
+
+class ListTooLongError(ValueError):
+    """A list that was asked for as one value would not fit into an executor's memory."""
+
+
 class InvalidStoreError(ValueError):
     """A stored result is incomplete, or is not of the kind that the reader expects."""
 

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from wordloom.errors import MalformedInputError
 from wordloom.operators.dumps import OK, STANDARD_ENVELOPE, Envelope, parse_dump_lines
 from wordloom.operators.keywords import KeywordLists, article_counts, filter_mentions
 from wordloom.plans.lineage import materialize
-from wordloom.sources.filesystem import as_table, publishing, require_absent, require_input
+from wordloom.sources.filesystem import as_table, publishing, require_absent
 from wordloom.sources.keyword_index import KeywordIndex
 from wordloom.sources.text_files import read_lines
 
@@ -38,14 +37,8 @@ LANGUAGES = (
 
 
 def read_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(shard, line) for all lines of the given files and folders. Nothing is deduplicated."""
-    if isinstance(paths, str) or not paths:
-        raise ValueError("expected a list of at least one shard path")
-    for path in paths:
-        require_input(spark, path)
-    # One scan of all paths would read a file once, however often it is listed.
-    lines = reduce(DataFrame.union, (read_lines(spark, path) for path in paths))
-    return lines.withColumnRenamed("path", "shard")
+    """(shard, line) for all lines of the given files and folders; one listed twice counts twice."""
+    return read_lines(spark, paths).withColumnRenamed("path", "shard")
 
 
 def load_articles(

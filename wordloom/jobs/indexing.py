@@ -50,12 +50,12 @@ def build_line_index(
     """Index the lines of a text file or folder, each known by its file and byte offset.
 
     Files may be compressed with any codec of the session, and are numbered in order of path unless
-    `ids_from_names`. The index keeps their paths in its side table `files`.
+    `ids_from_names`. The index keeps their paths in its side table `files`. A damaged file fails
+    the job by name before anything is indexed.
     """
     check_job(spark, parts, input_path, output_path)
     files = NumberedFiles(spark, input_path, ids_from_names)
-    with files.naming_failures():
-        return index_lines(files.lines(), output_path, parts, files=files.table)
+    return index_lines(files.lines(), output_path, parts, files=files.table)
 
 
 def file_contributions(index: StoredIndex) -> DataFrame:
@@ -96,20 +96,24 @@ def build_named_index(
     else:
         files = NumberedFiles(spark, input_path, in_pieces=input_format == "text-pieces")
         side_tables["files"] = files.table
-        with files.naming_failures():
-            lines = as_table(files.lines(), "lines")
+        lines = as_table(files.lines(), "lines")
     side_tables["quarantine"] = short_headers(lines, headers, strict)
     index = postings.named_inverted_index(assign_sections(lines, headers))
     write_index_text(index, output_path, parts, **side_tables)
 
 
 def export_document_index(
-    documents: DataFrame, path: str, parts: int, key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    path: str,
+    parts: int,
+    key: str = "doc_id",
+    text: str = "text",
+    compression: str | None = None,
 ) -> None:
     """Index a table by its own integer `key`, and export the index as sequence files."""
     keyed = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     blocks = postings.inverted_index(keyed, ["doc"], block_size=EXCHANGE_BLOCK_SIZE)
-    write_index_sequence_files(blocks, path, parts)
+    write_index_sequence_files(blocks, path, parts, compression)
 
 
 def look_up_term(spark: SparkSession, index_path: str, term: str) -> TermReport:

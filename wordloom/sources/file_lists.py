@@ -1,46 +1,78 @@
-"""The files of a folder as a table, and what their suffixes say about their compression."""
+"""The files below some paths as a table. Python handles the given paths, never those found."""
 
-from collections.abc import Iterable
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import rank_all
-from wordloom.sources.filesystem import has_codec
-
-# Suffixes of compressed files and archives. Without a codec, such a file is refused.
-COMPRESSED_SUFFIXES = frozenset(
-    ".7z .br .bz2 .deflate .gz .gzip .lz .lz4 .lzma .lzo .rar .snappy .tgz .xz .z .zip .zst .zstd"
-    .split()
-)
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """(path, length) of a file, or of all visible files below a folder. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select("path", "length").coalesce(spark.sparkContext.defaultParallelism)
-
-
-def listed_paths(source: DataFrame) -> list[str]:
-    """The files that Spark found when it opened a source."""
-    return [unquote(uri) for uri in source.inputFiles()]
-
-
-def compressed_among(spark: SparkSession, paths: Iterable[str]) -> set[str]:
-    """The files that the session decodes as it reads. Raises if it would misread any other."""
-    compressed, is_decoded = set(), {}
-    for path in paths:
-        suffix = PurePosixPath(path).suffix
-        if suffix not in is_decoded:
-            is_decoded[suffix] = has_codec(spark, path)
-        if is_decoded[suffix]:
-            compressed.add(path)
-        elif suffix.lower() in COMPRESSED_SUFFIXES:
-            raise ValueError(f"{path} is compressed in a way that the session cannot decode")
-    return compressed
+from wordloom.sources import filesystem
+
+# Whatever the session says, a file that cannot be read fails the job.
+READ_ALL = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+# Spark's text source decodes these without the native library that Hadoop needs for them.
+TEXT_SOURCE_CODECS = [".zst"]
+# The names that Spark passes over when it lists a folder.
+HIDDEN_NAME = r"/(\.|_[^/=]*(/|$))"
+
+
+class FileList:
+    """All visible files at or below some files, folders or glob patterns, each once.
+
+    `source` reads them in the given format, `paths` is their table (path, suffix), and `codecs`
+    are the suffixes that can be decoded. A path that stands for nothing is refused.
+    """
+
+    def __init__(
+        self, spark: SparkSession, roots: str | Sequence[str], source_format: str = "text"
+    ):
+        self.spark, self.roots = spark, [roots] if isinstance(roots, str) else list(roots)
+        if not self.roots:
+            raise ValueError("expected at least one input path")
+        for root in self.roots:
+            filesystem.require_input(spark, root)
+        self.source = self.open(source_format)
+        self.codecs = filesystem.codec_suffixes(spark)
+        if source_format == "text":
+            self.codecs += TEXT_SOURCE_CODECS
+        found = filesystem.list_inputs(self.source).select(decoded_path("path").alias("path"))
+        self.paths = found.withColumn("suffix", suffix_of("path"))
+
+    def open(self, source_format: str, **options: str | int) -> DataFrame:
+        """One scan of all the files."""
+        roots = list(dict.fromkeys(self.roots))
+        return self.spark.read.load(roots, source_format, **READ_ALL, **options)
+
+    def non_empty(self) -> DataFrame:
+        """(path, length) of the files that hold anything. No content is read."""
+        listing = self.source if "length" in self.source.columns else self.open("binaryFile")
+        return listing.select("path", "length").coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def with_lengths(self) -> DataFrame:
+        """(path, suffix, length) of all files. No scan of Spark's shows the empty ones."""
+        return self.paths.join(self.non_empty().hint("merge"), "path", "left").fillna(0, "length")
+
+    def times_listed(self) -> DataFrame:
+        """(path, times): by how many of the given paths each file is reached."""
+        depths = F.sequence(F.lit(1), F.size(F.split("path", "/")))
+        above = F.transform(depths, lambda n: F.call_function("substring_index", "path", F.lit("/"), n))
+        below = F.substr("path", F.length("root") + 1)
+        reached = self.paths.withColumn("root", F.explode(above)).where(~below.rlike(HIDDEN_NAME))
+        matches = filesystem.list_matches(self.spark, self.roots)
+        roots = matches.select(F.rtrim("path", F.lit("/")).alias("root"))
+        return reached.join(roots, "root").groupBy("path").agg(F.count("*").alias("times"))
+
+
+def decoded_path(uri: Column | str) -> Column:
+    """A file's URI as Hadoop spells its path: with nothing escaped, and no empty authority."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.replace(unescaped, F.lit(":///"), F.lit(":/"))
+
+
+def suffix_of(path: Column | str) -> Column:
+    """A file's name from its last dot on; empty if it has none."""
+    return F.regexp_extract(path, r"\.[^./]*$", 0)
 
 
 def number_files(files: DataFrame, ids_from_names: bool = False) -> DataFrame:

@@ -3,16 +3,21 @@
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from typing import NamedTuple
 
+import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.errors import InvalidStoreError
 from wordloom.plans.lineage import shared_folder
 
 COMPLETE_MARKER = "_SUCCESS"
+CODEC_FACTORY = "hadoop.io.compress.CompressionCodecFactory"
+SCALA_SEQUENCE = "scala.collection.immutable.ArraySeq"
 
 
 class StoredSize(NamedTuple):
@@ -51,16 +56,61 @@ def stored_size(spark: SparkSession, pattern: str) -> StoredSize:
 def count_row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file, from its footer."""
     filesystem, location = _resolve(spark, path)
-    reader_class = _java(spark, "parquet.hadoop.ParquetFileReader")
+    reader_class = java_class(spark, "parquet.hadoop.ParquetFileReader")
     with closing(reader_class.open(filesystem.getConf(), location)) as reader:
         return len(reader.getRowGroups())
 
 
-def has_codec(spark: SparkSession, path: str) -> bool:
-    """Whether the session's readers decompress a file of this name."""
-    filesystem, location = _resolve(spark, path)
-    codecs = _java(spark, "hadoop.io.compress.CompressionCodecFactory")(filesystem.getConf())
-    return codecs.getCodec(location) is not None
+def list_matches(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """A row (path) for each pattern and each file or folder that it stands for."""
+    paths_of, joined = java_class(spark, "hadoop.fs.FileUtil").stat2Paths, []
+    for pattern in patterns:
+        filesystem, location = _resolve(spark, pattern)
+        joined.append(_sequence(spark, paths_of(filesystem.globStatus(location))).mkString("\0"))
+    per_pattern = spark.createDataFrame(pa.table({"paths": joined}))
+    return per_pattern.select(F.explode(F.split("paths", "\0")).alias("path"))
+
+
+def list_inputs(source: DataFrame) -> DataFrame:
+    """A row (path) with the URI of each file that Spark found when it opened a source."""
+    spark = source.sparkSession
+    strings = java_class(spark, "spark.sql.Encoders").STRING()
+    paths = spark._jsparkSession.createDataset(_sequence(spark, source._jdf.inputFiles()), strings)
+    return DataFrame(paths.toDF(), spark).toDF("path")
+
+
+def codec_suffixes(spark: SparkSession) -> list[str]:
+    """The suffixes of the files that Hadoop decodes under the session's settings."""
+    settings, suffixes = spark._jsc.hadoopConfiguration(), set()
+    factory_class = java_class(spark, CODEC_FACTORY)
+    factory = factory_class(settings)
+    for kind in factory_class.getCodecClasses(settings):
+        codec = factory.getCodecByClassName(kind.getName())
+        # A codec whose native library is missing is listed, but has no decompressor.
+        with suppress(Py4JJavaError):
+            codec.getDecompressorType()
+            suffixes.add(codec.getDefaultExtension())
+    return sorted(suffixes)
+
+
+def codec_class(spark: SparkSession, name: str) -> JavaObject:
+    """Hadoop's class for a codec such as "snappy" or "bzip2"."""
+    factory = java_class(spark, CODEC_FACTORY)(spark._jsc.hadoopConfiguration())
+    if (kind := factory.getCodecClassByName(name)) is None:
+        raise ValueError(f"the session has no codec named {name!r}")
+    return kind
+
+
+def codec_buffer_bytes(spark: SparkSession, name: str) -> int:
+    """The longest chunk that the session's decoder for "snappy" or "lz4" takes."""
+    return spark._jsc.hadoopConfiguration().getInt(f"io.compression.codec.{name}.buffersize", 2**18)
+
+
+def without_codec(spark: SparkSession, suffix: str) -> dict[str, str]:
+    """The options with which a reader gives the stored bytes of files that have this suffix."""
+    codec = java_class(spark, "hadoop.io.compress.PassthroughCodec")
+    # The name of the second option differs between builds of Hadoop.
+    return {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: suffix}
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -173,13 +223,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def _java(spark: SparkSession, name: str) -> JavaClass:
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of Spark, Hadoop or Parquet, by its name below `org.apache`."""
     return getattr(spark._jvm, f"org.apache.{name}")
 
 
+def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, SCALA_SEQUENCE).unsafeWrapArray(array)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's FileSystem and Path for a path."""
     if not isinstance(path, str) or not path.strip():
         raise ValueError(f"a path must be a non-empty string, not {path!r}")
-    location = _java(spark, "hadoop.fs.Path")(path)
+    location = java_class(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

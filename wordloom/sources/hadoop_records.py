@@ -1,15 +1,34 @@
-"""Tables from the key-value records that Hadoop's input formats read."""
+"""Between tables and the key-value records of Hadoop's formats, without leaving the JVM.
+
+PySpark's own calls for this hand every record to a Python task and take it back unchanged. These
+go to Spark's Scala side instead, which is why the package pins its version of Spark.
+"""
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wordloom.sources.filesystem import codec_class, java_class
 
-def as_rows(spark: SparkSession, records: RDD, schema: str) -> DataFrame:
-    """Like `spark.createDataFrame(records, schema)`, but no record leaves the JVM.
 
-    That call would start a Python task for every file, only to hand each record back unchanged.
-    """
+def as_rows(spark: SparkSession, records: RDD, schema: str) -> DataFrame:
+    """Like `spark.createDataFrame(records, schema)`, for records that an input format reads."""
     fields = spark._jvm.SerDeUtil.toJavaArray(records._to_java_object_rdd())
     described = StructType.fromDDL(schema).json()
     return DataFrame(spark._jsparkSession.applySchemaToPythonRDD(fields.rdd(), described), spark)
+
+
+def save_as_sequence_files(pairs: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write two non-null string columns as Text keys and values, in one file for each partition.
+
+    `compression` names a codec of the session, such as "snappy", for blocks of records.
+    """
+    spark = pairs.sparkSession
+    scala, encoders = spark._jvm.scala, java_class(spark, "spark.sql.Encoders")
+    codec = scala.Option.apply(codec_class(spark, compression) if compression else None)
+    string, as_text = encoders.STRING(), java_class(spark, "spark.WritableFactory")
+    records = getattr(pairs._jdf, "as")(encoders.tuple(string, string)).rdd()
+    # This is Scala's `records.saveAsSequenceFile(path, codec)`, with its implicit arguments.
+    implicits = [string.clsTag()] * 2 + [as_text.stringWritableFactory()] * 2
+    writer = java_class(spark, "spark.rdd.RDD").rddToSequenceFileRDDFunctions(records, *implicits)
+    writer.saveAsSequenceFile(path, codec)

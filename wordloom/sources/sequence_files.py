@@ -4,22 +4,28 @@ Keys and values are Text. The key is the term, and the value is one block of its
 
     df TAB block number TAB doc:tf doc:tf ...
 
-A long posting list takes several records, so that no record outgrows a reader's memory.
+A long posting list takes several records, so that no record outgrows a reader's memory. Records
+are written and read inside the JVM. Beside the parts lies a note of their number and size, since
+Hadoop's reader would take an export with a lost or cut part for a smaller one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.errors import require_positive
-from wordloom.sources.filesystem import publishing, require_complete
-from wordloom.sources.hadoop_records import as_rows
+from wordloom.errors import InvalidStoreError, require_positive
+from wordloom.sources import filesystem
+from wordloom.sources.hadoop_records import as_rows, save_as_sequence_files
 
-OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-TEXT_CLASS = "org.apache.hadoop.io.Text"
+MANIFEST = "_manifest.json"
 
 
-def write_index_sequence_files(blocks: DataFrame, path: str, parts: int) -> None:
-    """Write blocks (term, df, block_no, postings of (doc, tf)) as `parts` files sorted by term."""
+def write_index_sequence_files(
+    blocks: DataFrame, path: str, parts: int, compression: str | None = None
+) -> None:
+    """Write blocks (term, df, block_no, postings of (doc, tf)) as `parts` files sorted by term.
+
+    `compression` names a codec of the session, such as "snappy" or "deflate".
+    """
     require_positive("parts", parts)
     postings = F.transform("postings", lambda p: F.concat_ws(":", p["doc"], p["tf"]))
     value = F.concat_ws("\t", "df", "block_no", F.array_join(postings, " "))
@@ -29,13 +35,22 @@ def write_index_sequence_files(blocks: DataFrame, path: str, parts: int) -> None
         .sortWithinPartitions("term", "block_no")
         .select("term", "value")
     )
-    with publishing(blocks.sparkSession, path) as draft:
-        records.rdd.map(tuple).saveAsNewAPIHadoopFile(draft, OUTPUT_FORMAT, TEXT_CLASS, TEXT_CLASS)
+    spark = blocks.sparkSession
+    with filesystem.publishing(spark, path) as draft:
+        save_as_sequence_files(records, draft, compression)
+        filesystem.write_json(spark, f"{draft}/{MANIFEST}", _size_of_parts(spark, draft))
 
 
 def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read all parts back as typed blocks (term, df, block_no, postings)."""
-    require_complete(spark, path)
+    """Read all parts back as typed blocks (term, df, block_no, postings).
+
+    Parts that differ from their manifest are refused. Other jobs' files need have none.
+    """
+    filesystem.require_complete(spark, path)
+    if filesystem.exists(spark, f"{path}/{MANIFEST}"):
+        written, found = filesystem.read_json(spark, f"{path}/{MANIFEST}"), _size_of_parts(spark, path)
+        if found != written:
+            raise InvalidStoreError(f"{path} is incomplete: expected {written}, found {found}")
     records = as_rows(spark, spark.sparkContext.sequenceFile(path), "term string, value string")
     df, block_no, listed = (F.col("fields")[i] for i in range(3))
     postings = F.transform(
@@ -51,3 +66,7 @@ def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
         block_no.cast("long").alias("block_no"),
         postings.alias("postings"),
     )
+
+
+def _size_of_parts(spark: SparkSession, path: str) -> dict[str, int]:
+    return filesystem.stored_size(spark, f"{path}/part-*")._asdict()

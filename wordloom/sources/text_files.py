@@ -1,17 +1,14 @@
 """UTF-8 text files, plain or compressed, in which lines end at CRLF, CR or LF.
 
-All reading goes through Hadoop, with the session's file-system settings and codecs.
+All reading goes through Hadoop, with the session's file-system settings and codecs. Compressed
+files are first checked to their end, and one that is damaged or has no codec is refused by name.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
-from py4j.protocol import Py4JJavaError
 from pyarrow import fs
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +16,12 @@ from wordloom.errors import require_positive
 from wordloom.plans.joins import Lookup
 from wordloom.plans.lineage import summary
 from wordloom.sources import file_lists
+from wordloom.sources.file_checks import require_sound
+from wordloom.sources.file_lists import FileList
 from wordloom.sources.filesystem import publishing, qualified
 from wordloom.sources.hadoop_records import as_rows
 
 SPLIT_BYTES = 64 * 2**20
-UNSPLIT = 2**62
 LINE_READER = (
     "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
     "org.apache.hadoop.io.LongWritable",
@@ -36,37 +34,61 @@ PIECE_ESCAPES = {"\x1b": "\x1be", "\n": "\x1bn", "\r": "\x1br", "\ufeff": "\x1bb
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row (path, line) for each line of a file, or of the files below a folder."""
-    text = spark.read.text(path, recursiveFileLookup=True)
-    file_lists.compressed_among(spark, file_lists.listed_paths(text))
-    return text.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row (path, line) for each line of some files, folders or glob patterns.
+
+    However many paths there are, the files are read by one scan, and each only once. A file that
+    several of the paths reach gives its lines as many times.
+    """
+    files = FileList(spark, paths)
+    require_sound(files)
+    path = file_lists.decoded_path("_metadata.file_path").alias("path")
+    lines = files.source.select(path, F.col("value").alias("line"))
+    if len(files.roots) == 1:
+        return lines
+    repeated = Lookup(files.times_listed().where(F.col("times") > 1), ["path"])
+    if not repeated.n_bytes:
+        return lines
+    copies = F.array_repeat("line", F.coalesce("times", F.lit(1)).cast("int"))
+    return repeated.onto(lines, "left").select("path", F.explode(copies).alias("line"))
 
 
 class NumberedFiles:
     """The text files at a path, ready to be read with the byte offset of every line.
 
-    `table` has their path, length and file_id. They are numbered in order of path, unless
-    `ids_from_names`. With `in_pieces`, each folder holds one file in plain pieces that end at line
-    ends, as `write_in_pieces` leaves them. Compression without a codec is refused at once.
+    `table` has the path, length and file_id of those that are not empty. They are numbered in
+    order of path, unless `ids_from_names`. With `in_pieces`, each folder holds one file in plain
+    pieces that end at line ends, as `write_in_pieces` leaves them.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, ids_from_names: bool = False, in_pieces: bool = False
     ):
-        listing = file_lists.list_files(spark, path)
-        paths = set(file_lists.listed_paths(listing))
-        self._spark, self._path, self._in_pieces = spark, path, in_pieces
-        self._compressed = file_lists.compressed_among(spark, paths)
-        self._plain = paths - self._compressed
-        if in_pieces and self._compressed:
-            raise ValueError(f"pieces must be plain text, which {min(self._compressed)} is not")
+        files = FileList(spark, path, "binaryFile")
+        require_sound(files)
+        self._spark, self._root, self._in_pieces = spark, qualified(spark, path), in_pieces
         if in_pieces:
-            self.table = file_lists.number_folders(listing, ids_from_names)
+            self.table = file_lists.number_folders(files.non_empty(), ids_from_names)
         else:
-            numbered = file_lists.number_files(listing, ids_from_names)
+            numbered = file_lists.number_files(files.non_empty(), ids_from_names)
             self.table = numbered.withColumn("start", F.lit(0).cast("long"))
 
+        names, root_depth = F.split("path", "/"), self._root.rstrip("/").count("/")
+        hidden = F.transform(names, lambda name, depth: F.when(name.rlike("^[_.]"), depth))
+        is_compressed = file_lists.suffix_of("path").isin(files.codecs)
+        self._extent = summary(
+            self.table,
+            n_bytes=F.sum("length"),
+            levels=F.greatest(F.min(F.size(names)) - 1 - root_depth, F.lit(0)),
+            largest_compressed=F.max(F.when(is_compressed, F.struct("length", "path"))),
+            hidden=F.max(F.struct(F.zeroifnull(F.array_max(hidden)).alias("depth"), "path")),
+        )
+        _, levels, compressed, hidden = self._extent
+        if in_pieces and compressed:
+            raise ValueError(f"pieces must be plain text, which {compressed.path} is not")
+        if hidden and hidden.depth >= root_depth + bool(levels):
+            raise ValueError(f"{hidden.path} lies below a name that Hadoop's reader passes over")
+
     def lines(self, split_bytes: int = SPLIT_BYTES) -> DataFrame:
         """One row (file_id, byte_offset, line) for each line; offsets count decoded bytes.
 
@@ -75,36 +97,25 @@ class NumberedFiles:
         first line, but counts in the offsets of the others.
         """
         require_positive("split_bytes", split_bytes)
-        # Offsets into decoded bytes are known only to a reader that starts at the beginning.
-        groups = [(self._plain, split_bytes), (self._compressed, UNSPLIT)]
-        scans = [self._scan(paths, size) for paths, size in groups if paths]
-        if not scans:
+        n_bytes, _, compressed, _ = self._extent
+        if not n_bytes:
             return self._spark.createDataFrame([], f"file_id bigint, {RECORD}")
-        files = Lookup(self.table, ["path"], load="length")
-        n_bytes = summary(files.table, n=F.sum("length")).n or 0
         n_tasks = max(self._spark.sparkContext.defaultParallelism, n_bytes // split_bytes)
-        placed = files.onto(reduce(DataFrame.union, (scan.coalesce(n_tasks) for scan in scans)))
+        # Offsets into decoded bytes are known only to a reader that starts at the beginning.
+        scan = self._scan(max(split_bytes, compressed.length if compressed else 0))
+        placed = Lookup(self.table, ["path"], load="length").onto(scan.coalesce(n_tasks))
         byte_offset, line = F.col("start") + F.col("byte_offset"), F.col("line")
         if self._in_pieces:
             for character, escape in reversed(PIECE_ESCAPES.items()):
                 line = F.replace(line, F.lit(escape), F.lit(character))
         return placed.select("file_id", byte_offset.alias("byte_offset"), line.alias("line"))
 
-    @contextmanager
-    def naming_failures(self) -> Iterator[None]:
-        """Wrap the work on `lines`, so that a file that cannot be decoded is named in the error."""
-        try:
-            yield
-        except (Py4JJavaError, PySparkException):
-            # The line reader does not say which file it failed on, but Spark's text source does.
-            if self._compressed:
-                read_lines(self._spark, self._path).count()
-            raise
-
-    def _scan(self, paths: Collection[str], split_bytes: int) -> DataFrame:
-        literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths))
+    def _scan(self, split_bytes: int) -> DataFrame:
+        # Hadoop expands a pattern far faster than it walks a local folder.
+        pattern = self._root.rstrip("/") + "/[!_.]*" * self._extent.levels
         settings = {
-            "inputdir": ",".join(re.sub(r"[\\,]", r"\\\g<0>", pattern) for pattern in literal),
+            "inputdir": re.sub(r"[\\,]", r"\\\g<0>", pattern),
+            "input.dir.recursive": "true",
             "split.minsize": str(split_bytes),
             "split.maxsize": str(split_bytes),
         }
