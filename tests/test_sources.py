@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tests.support import corpora
 from tests.support.compare import plan_of, rows_of
-from wordloom.errors import InvalidStoreError
-from wordloom.operators import postings
+from wordloom.errors import InvalidStoreError, ListTooLongError
+from wordloom.operators import postings, stripes
+from wordloom.plans.lineage import materialize
 from wordloom.queries.ingestion import cluster_sorted
 from wordloom.sources import filesystem, index_text, sequence_files, tables, text_files
-from wordloom.sources.file_lists import list_files, number_files
+from wordloom.sources.file_lists import FileList, number_files
 from wordloom.sources.index_store import StoredIndex
 from wordloom.sources.load_store import LoadStore, Table, adding
 from wordloom.sources.sorted_parts import SortedParts
@@ -73,11 +74,38 @@ def test_offsets_count_bytes_that_are_not_valid_utf8(spark, tmp_path):
     assert scan(spark, tmp_path) == [(1, 0, "caf\ufffd"), (1, 5, "next")]
 
 
+def test_the_offset_reader_finds_files_at_any_depth_and_hides_none_silently(spark, tmp_path):
+    root = tmp_path / "_inbox, too"
+    for name in ("a/1.txt", "a/b/c/2.txt", "a/_temporary/3.txt", ".old/4.txt", "b/_5.txt"):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(name)
+    assert scan(spark, root) == [(1, 0, "a/1.txt"), (2, 0, "a/b/c/2.txt")]
+    (root / "a" / "b").rename(root / "a" / "_day=1")
+    with pytest.raises(ValueError, match="2.txt lies below"):
+        scan(spark, root)
+
+
+def test_any_number_of_paths_is_one_scan_and_each_listing_counts(spark, tmp_path, either_join):
+    names = [*(f"many/{n} +%.txt" for n in range(40)), "few/a.txt", "few/b.dat", "few/_old/c.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\n" * 2)
+    once = text_files.read_lines(spark, [str(tmp_path / name) for name in names])
+    assert rows_of(once) == sorted((f"file:{tmp_path / name}", name) for name in names * 2)
+    assert plan_of(once).count("FileScan") == 1 and "Join" not in plan_of(once)
+
+    listed = [*names, names[0], "few/", "few/*.txt", "many/../few/a.txt"]
+    lines = text_files.read_lines(spark, [f"{tmp_path}/{name}" for name in listed])
+    times = dict.fromkeys(names, 1) | {names[0]: 2, "few/a.txt": 4, "few/b.dat": 2}
+    assert dict(lines.groupBy("line").count().collect()) == {k: 2 * n for k, n in times.items()}
+    assert plan_of(lines).count("FileScan") == 1
+
+
 def test_ids_from_names_need_distinct_numbers(spark, tmp_path):
     (tmp_path / "7.txt").write_text("a")
     (tmp_path / "seven.txt").write_text("b")
     with pytest.raises(ValueError, match="number of its own"):
-        number_files(list_files(spark, str(tmp_path)), ids_from_names=True)
+        number_files(FileList(spark, str(tmp_path)).non_empty(), ids_from_names=True)
 
 
 @pytest.mark.parametrize(("name", "fewest_parts"), [("medium_corpus", 8), ("awkward_corpus", 2)])
@@ -151,14 +179,64 @@ def test_text_export_has_one_line_per_term_however_many_blocks(spark, tmp_path,
     assert rows_of(hen) == [(7, 6, i, name, 2 + (name == "9")) for i, name in enumerate(names, 1)]
 
 
-def test_sequence_files_keep_blocks_and_64_bit_ids(spark, tmp_path):
-    texts = [(doc, "a b b") for doc in (-(2**63), 9, 10, 2**63 - 1, 0)]
+@pytest.fixture(scope="module")
+def blocks(spark):
+    texts = [(doc, "a b b") for doc in (-(2**63), 9, 10, 2**63 - 1, 0)] + [(1, "a")]
     documents = spark.createDataFrame(texts, "doc long, text string")
-    blocks, path = postings.inverted_index(documents, ["doc"], block_size=2), tmp_path / "export"
-    sequence_files.write_index_sequence_files(blocks, str(path), 3)
-    assert [part.read_bytes()[:3] for part in path.glob("part-*")] == [b"SEQ"] * 3
+    return materialize(postings.inverted_index(documents, ["doc"], block_size=2))
+
+
+@pytest.mark.parametrize("codec", [None, "Snappy", "Deflate", "BZip2"])
+def test_sequence_files_keep_blocks_and_64_bit_ids(spark, blocks, tmp_path, codec):
+    path = tmp_path / "export"
+    sequence_files.write_index_sequence_files(blocks, str(path), 3, codec and codec.lower())
+    parts = [part.read_bytes() for part in path.glob("part-*")]
+    assert [part[:3] for part in parts] == [b"SEQ"] * 3
+    assert parts[0].count(b"hadoop.io.Text") == 2
+    assert (f"{codec}Codec".encode() in parts[0]) == bool(codec)
     loaded = sequence_files.read_index_sequence_files(spark, str(path))
     assert rows_of(loaded, *blocks.columns) == rows_of(blocks)
+    in_parts = spark.sparkContext.sequenceFile(str(path), minSplits=1).glom().collect()
+    assert all(records == sorted(records) for records in in_parts)
+    assert any(("b", "5\t1\t9:2 10:2") in records for records in in_parts)
+
+
+def test_sequence_files_are_written_and_read_without_python_tasks(
+    spark, blocks, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", str(tmp_path / "no-such-python"))
+    sequence_files.write_index_sequence_files(blocks, str(tmp_path / "export"), 2)
+    assert sequence_files.read_index_sequence_files(spark, str(tmp_path / "export")).count() == 6
+    with pytest.raises(Exception, match="no-such-python"):
+        blocks.rdd.map(tuple).count()
+
+
+def test_an_export_with_a_cut_or_lost_part_is_refused(spark, blocks, tmp_path):
+    path = tmp_path / "export"
+    with pytest.raises(ValueError, match="no codec"):
+        sequence_files.write_index_sequence_files(blocks, str(path), 2, "unheard-of")
+    sequence_files.write_index_sequence_files(blocks, str(path), 2)
+    part = next(path.glob("part-*"))
+    for harm in (lambda: part.write_bytes(part.read_bytes()[:-1]), part.unlink):
+        harm()
+        with pytest.raises(InvalidStoreError, match="incomplete"):
+            sequence_files.read_index_sequence_files(spark, str(path))
+
+
+def test_a_posting_list_is_returned_whole_or_refused(blocks):
+    lists = {row.term: row.postings for row in postings.whole_lists(blocks, longest=6).collect()}
+    assert [doc for doc, _ in lists["a"]] == [-(2**63), 0, 1, 9, 10, 2**63 - 1]
+    with pytest.raises(ListTooLongError, match="'a' has 6 entries.*read_index_sequence_files"):
+        postings.whole_lists(blocks, longest=5)
+
+
+def test_a_merged_stripe_is_returned_whole_or_refused(spark):
+    delivered = [("the", [(w2, 1), (None, 1)]) for w2 in "abcabcabc"] + [("end", None)]
+    batches = spark.createDataFrame(delivered, "w1 string, stripe array<struct<w2 string, n long>>")
+    merged = rows_of(stripes.merge_stripes(batches, longest=3))
+    assert merged == [("end", []), ("the", [("a", 3), ("b", 3), ("c", 3)])]
+    with pytest.raises(ListTooLongError, match="'the' has 3 entries.*flatten_stripes"):
+        stripes.merge_stripes(batches, longest=2)
 
 
 @pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(1000, True), (1, False)])

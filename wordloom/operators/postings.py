@@ -10,6 +10,10 @@ from wordloom.functions.text import term_positions, word_runs, words
 from wordloom.plans.joins import lookup_join, with_totals
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import SLICE, best_first, number_within, slice_by, top_k
+from wordloom.plans.sizing import require_short_lists
+
+# An executor of 3 GB and two cores can gather and write lists of this length, with room to spare.
+LONGEST_POSTING_LIST = 1_000_000
 
 
 def term_frequencies(documents: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
@@ -74,6 +78,17 @@ def inverted_index(
     return _into_blocks(postings, key, block_size, df=F.lit(1))
 
 
+def whole_lists(blocks: DataFrame, longest: int = LONGEST_POSTING_LIST) -> DataFrame:
+    """(term, df, postings) from stored blocks, with each term's whole list in one row.
+
+    A list of more than `longest` postings is refused before anything is gathered.
+    """
+    instead = "the blocks of `read_index_sequence_files` or `inverted_index` as they are"
+    require_short_lists(blocks.select("term", "df"), longest, instead)
+    in_order = F.sort_array(F.collect_list(F.struct("block_no", "postings")))
+    return blocks.groupBy("term", "df").agg(F.flatten(in_order["postings"]).alias("postings"))
+
+
 def named_inverted_index(named_lines: DataFrame, block_size: int = 1024) -> DataFrame:
     """(term, df, n_docs, first_pos, postings) for the documents that `doc_name` names.
 

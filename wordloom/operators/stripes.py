@@ -13,6 +13,10 @@ from wordloom.functions.arrays import pairs_at_distance, summarise_runs, tally
 from wordloom.operators.lines import tokenize
 from wordloom.plans.joins import with_totals
 from wordloom.plans.lineage import materialize
+from wordloom.plans.sizing import require_short_lists
+
+# An executor of 3 GB and two cores can gather and write stripes of this length, with room to spare.
+LONGEST_STRIPE = 1_000_000
 
 
 def stripes_per_line(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,13 +44,19 @@ def add_stripes(stripes: DataFrame, value: str = "n") -> DataFrame:
     return _add_entries(flatten_stripes(stripes), value)
 
 
-def merge_stripes(stripes: DataFrame, value: str = "n") -> DataFrame:
+def merge_stripes(stripes: DataFrame, value: str = "n", longest: int = LONGEST_STRIPE) -> DataFrame:
     """The element-wise sum as one stripe per word, in order of w2; empty if it has no entries.
 
-    A merged stripe has at most one entry per word of the vocabulary and must fit in a row. Where
-    that is too much, `add_stripes` gives the same sums as flat rows.
+    A word with more than `longest` different successors is refused before anything is gathered.
+    `add_stripes` gives the same sums as flat rows, whatever their number.
     """
     sums = _add_entries(stripes.select("w1", F.inline_outer("stripe")), value)
+    # No stripe is longer than its deliveries together, which mostly spares the exact count.
+    delivered = stripes.groupBy("w1").agg(F.sum(F.array_size(f"stripe.{value}")).alias("length"))
+    if not delivered.where(F.col("length") > longest).isEmpty():
+        sums = materialize(sums)
+        instead = "the flat rows of `add_stripes`, or of the query `flatten_stripes`"
+        require_short_lists(sums.groupBy("w1").agg(F.count("w2")), longest, instead)
     entry = F.when(F.col("w2").isNotNull(), F.struct("w2", value))
     return sums.groupBy("w1").agg(F.sort_array(F.collect_list(entry)).alias("stripe"))
 

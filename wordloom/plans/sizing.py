@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from wordloom.errors import ListTooLongError
 from wordloom.plans.lineage import summary
 
 FIELD_BYTES = 8
@@ -43,6 +44,20 @@ def measure_bytes(rows: DataFrame) -> int:
     return summary(rows, n_bytes=F.sum(width)).n_bytes or 0
 
 
+def require_short_lists(lengths: DataFrame, longest: int, instead: str) -> None:
+    """Refuse to go on if a row (key, length) is over the limit, and tell what to use `instead`.
+
+    Call it before gathering a key's rows into one value, so that no task ever gets too many.
+    """
+    too_long = lengths.toDF("key", "length").where(F.col("length") > longest)
+    if worst := too_long.orderBy(F.desc("length"), "key").first():
+        raise ListTooLongError(
+            f"the list of {worst.key!r} has {worst.length:,} entries, and one row may hold"
+            f" {longest:,}. Nothing is cut short: use {instead}, or raise `longest` if the"
+            " executors have more than 3 GB"
+        )
+
+
 def _width(value: Column, kind: DataType) -> Column:
     field = F.lit(FIELD_BYTES).cast("long")
     if isinstance(kind, StructType):

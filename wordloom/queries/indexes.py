@@ -9,6 +9,7 @@ from wordloom.operators import postings
 from wordloom.operators.lines import LINE_KEY, distinct_lines
 from wordloom.operators.search import densest_postings
 from wordloom.plans.lineage import summary
+from wordloom.plans.sizing import shuffle_partitions
 from wordloom.queries import sql
 from wordloom.sources.filesystem import as_table, place_for, scratch_folder
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
@@ -122,15 +123,13 @@ GROUP BY ALL"""
 def document_index_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Export the document index as sequence files and load it back, one row per term.
 
-    Lists travel in bounded blocks. Only this last step joins a term's blocks into one value;
-    a reader that can work block by block should use `read_index_sequence_files` alone.
+    Lists travel in bounded blocks. Only the last step joins a term's blocks into one value, and
+    it refuses a list that is too long for that; `read_index_sequence_files` alone takes any.
     """
     export = f"{scratch_folder(spark, 'index-exchange')}/index"
-    parts = spark.sparkContext.defaultParallelism
+    parts = shuffle_partitions(spark)
     indexing.export_document_index(read_table(spark, folder, "documents"), export, parts)
-    in_order = F.sort_array(F.collect_list(F.struct("block_no", "postings")))
-    lists = read_index_sequence_files(spark, export).groupBy("term", "df")
-    return lists.agg(F.flatten(in_order["postings"]).alias("postings"))
+    return postings.whole_lists(read_index_sequence_files(spark, export))
 
 
 DOCUMENT_INDEX_SQL = f"""
