@@ -45,6 +45,11 @@ def medium_corpus():
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_corpus():
+    return sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_corpus(tmp_path_factory):
     return corpora.write(tmp_path_factory.mktemp("awkward"), **corpora.AWKWARD)
