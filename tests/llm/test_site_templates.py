@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from tests.support.compare import rows_of
 from wordloom.llm import queries
 from wordloom.llm.page_text import main_text
 from wordloom.llm.page_tree import parse
-from wordloom.llm.site_templates import extract_main_text
+from wordloom.llm.site_templates import extract_main_text, find_templates
 
 PAGES = "page_id long, url string, html string"
 FRAGMENTS = "< > </ <p <div <nav <a href = \" ' <!-- <![ &# ; x \n".split(" ")
@@ -65,6 +66,79 @@ def test_a_line_in_every_article_of_a_site_is_template_too(spark):
     assert extract(spark, pages) == stories
 
 
+def test_templates_are_what_a_plain_count_per_host_gives(spark, either_join):
+    chance, rows, counts, sizes = random.Random(3), [], Counter(), Counter()
+    shares = {f"<div>Box {n}</div>": share for n, share in enumerate([1, 0.9, 0.5, 0.1, 0.03])}
+    for n in range(150):
+        host = f"h{int(chance.expovariate(0.5))}.test"
+        boxes = [box for box, share in shares.items() if chance.random() < share]
+        page = f"{''.join(boxes * 2)}<p>{support.prose(chance, 30)}"
+        rows += [(n, f"https://{host}/{n}", page)] * chance.choice([1, 4])
+        counts.update((host, parse(box).elements()[0].digest) for box in boxes)
+        sizes[host] += 1
+    assert rows_of(find_templates(spark.createDataFrame(rows, PAGES))) == sorted(
+        (host, digest, n >= 8 and n / sizes[host] >= 0.9)
+        for (host, digest), n in counts.items()
+        if n >= 3
+    )
+
+
+def test_any_number_of_revisions_keeps_the_whole_article(spark):
+    chance, pages, expected = random.Random(4), [], []
+    layouts = {
+        "marked": "<nav>Home</nav><article><h1>{}</h1><p>{}</p>{}</article><footer>Legal</footer>",
+        "unmarked": f"<div>{BANNER}</div><div><h2>{{}}</h2><div>{{}}</div>{{}}</div>",
+        "apart": f"<div>{BANNER}</div><h1>{{}}</h1><div>{{}}</div><div>{{}}</div>",
+    }
+
+    def publish(host, layout, notes):
+        title, story = support.prose(chance, 3), [support.prose(chance, 15) for _ in range(5)]
+        for note in notes:
+            paragraphs = "".join(f"<p>{paragraph}</p>" for paragraph in story)
+            pages.append((host, layouts[layout].format(title, note, paragraphs)))
+            expected.append([title, note, *story])
+
+    for layout, n_others in [("marked", 0), ("marked", 20), ("unmarked", 9), ("apart", 20)]:
+        for n_revisions in (3, 7, 8, 100):
+            for note_words in (0, 20):
+                host = f"{layout}-{n_others}-{n_revisions}-{note_words}.test"
+                notes = [f"Day {n} {support.prose(chance, note_words)}" for n in range(n_revisions)]
+                publish(host, layout, notes)
+                for n in range(n_others):
+                    publish(host, layout, [f"Other day {n}"])
+    assert extract(spark, pages) == expected
+
+
+@pytest.mark.parametrize("n_unclosed", [0, 250, 20_000])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<article class="post tag-cookies">{}</article>',
+        '<article class="category-social-media">{}</article>',
+        '<div class="content with-sidebar">{}</div>',
+        '<div class="sidebar">{}</div>',
+        "<form>{}</form>",
+        "<main>{}</main>",
+    ],
+)
+def test_names_and_depth_cost_no_text_and_let_in_no_furniture(wrapper, n_unclosed):
+    parts = {
+        "<header><h2>Title</h2><nav><h1>Sections</h1></nav></header>": ["Title"],
+        f"<p>A <b>bold</b> story{' that goes on' * 9}</p>": [f"A bold story{' that goes on' * 9}"],
+        "<aside><h1>Most read</h1></aside>": [],
+        '<section id="binary-search"><p>Halve it</section>': ["Halve it"],
+        '<section id="cookies"><p>Bake them</section>': ["Bake them"],
+        '<div class="adSlot"><h1>Buy now</h1></div>': [],
+        '<h2 id="related">Related work</h2>': ["Related work"],
+        '<pre>x <span class="comment hljs-comment"># why</span></pre>': ["x # why"],
+        "<ol><li><a href=/1>First source</a><li><a href=/2>Second</a></ol>": ["First source", "Second"],
+        '<section id="comments"><h1>3 comments</h1><p>Nice!</section>': [],
+    }
+    source = f"<nav><ul><li>Home</ul></nav>{wrapper.format(''.join(parts))}<footer><p>Legal</footer>"
+    blocks = [block for kept in parts.values() for block in kept]
+    assert main_text(parse("<font>" * n_unclosed + source)).split("\n\n") == blocks
+
+
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
@@ -84,6 +158,10 @@ def test_a_line_in_every_article_of_a_site_is_template_too(spark):
         ("<div><h1>A</h1><p>lead</div><div><p>the story</div>", ["A", "lead", "the story"]),
         ("<aside><article><h1>Other</h1></article></aside><p>the story", ["the story"]),
         ("<article class=has-comments><h1>Head</h1></article><p>a longer reply", ["Head"]),
+        ("<p>story<div id=comments><article><h1>Re</h1>a far longer reply</article>", ["story"]),
+        ("<article><h1>Head</h1><p>in<div class=ad>a far longer advert</article>", ["Head", "in"]),
+        ("<article></article><div class=ad>only an advert</div>", []),
+        ("<div><ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><p>story</div>", ["story"]),
         ("<nav>nothing else</nav>", []),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"&#{'9' * 5000};", ["�"]),

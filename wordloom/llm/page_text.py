@@ -1,184 +1,199 @@
-"""The main text of one page's tree, once its site's template is known."""
+"""The main text of one page's tree, once its site's template is known.
 
-import re
+Recurrence decides first, and markup then tells what it cannot: comments, changing adverts, and the
+furniture of hosts with few pages. Both judge an element within its frame, the nearest enclosing
+element that has a role, or else the page. No walk is recursive, so pages may nest to any depth.
+"""
+
+from collections import Counter
 from collections.abc import Callable, Iterator, Set
 
-from wordloom.llm.page_tree import BLOCK_TAGS, PROSE_TAGS, Element
-
-# Elements that surround or interrupt an article, and those that show no prose.
-FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form head header iframe label menu nav noscript
-    object select svg template video""".split()
-)
-# What says the same in a class, id or role: short words on their own, and longer ones anywhere.
-FURNITURE_NAME = re.compile(
-    r"""(?<![a-z]) (?: ads? | alert | dialog | header | menu | modal | nav | notice | promo
-                     | replies | reply | search | share | social | tags | widget ) (?![a-z])
-    | advert | banner | breadcrumb | comment(?!ary) | complementary | consent | contentinfo | cookie
-    | copyright | footer | masthead | navbar | navigation | newsletter | pagination | popup
-    | related | sidebar | sponsor | subscribe | toolbar""",
-    re.VERBOSE,
-)
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+from wordloom.llm.page_markup import BLOCK_TAGS, HEADINGS, PROSE_TAGS, Role
+from wordloom.llm.page_tree import Element
+
 # A menu has no more than this between its links.
 SEPARATOR_CHARS = 3
-PLAIN_PROSE = ("prose", "")
+SENTENCE_CHARS, PARAGRAPH_CHARS = 60, 200
+PROSE = "prose"
 
 
 def delete_template(page: Element, recurring: Set[int], everywhere: Set[int]) -> int:
     """Delete the block subtrees with these digests, and return how many characters they held.
 
-    What merely recurs is spared where it reads as part of the article: among new paragraphs of
-    the same style, as plain prose in a marked article, or as the bulk of the page. Articles do
-    share passages. What is everywhere on the site goes in any case, unless it is all there is.
+    What merely recurs is spared where it reads as part of the article: among new paragraphs of the
+    same style, or as plain prose in a marked article. Articles do share passages. What is
+    everywhere on the site goes even there. But siblings that together are the bulk of the article
+    stay however often they recur, since the other pages are then revisions of this one.
     """
+    if not recurring:
+        return 0
+    n_chars = page.n_chars
+    has_new_title = any(e.tag in HEADINGS and e.digest not in recurring for e in page.subtrees())
 
-    def prune(parent: Element, in_article: bool) -> int:
-        in_article = in_article or _is_marked(parent)
+    def prune(parent: Element, frame: Element) -> None:
         children = parent.elements()
-        prose = {_style(c) for c in children if not c.has_blocks and c.digest not in recurring}
+        old = [child for child in children if child.digest in recurring]
+        in_article = frame.role is Role.ARTICLE or parent.digest in recurring
+        styles = {_style(c) for c in children if not c.has_blocks and c.digest not in recurring}
         if in_article:
-            prose.add(PLAIN_PROSE)
-        n_deleted = 0
-        for child in children:
-            recurs = child.digest in recurring
-            if recurs and is_template(child, prose):
-                n_deleted += child.n_chars
-                child.children = []
-            elif child.has_blocks:
-                n_deleted += prune(child, in_article or recurs)
-        return n_deleted
-
-    def is_template(element: Element, prose: Set[tuple[str, str]]) -> bool:
-        if element.digest in everywhere:
-            return element.n_chars < page.n_chars
-        is_article = _is_bulk(element, page) or _holds_article(element)
-        return not is_article and _style(element) not in prose
-
-    return prune(page, False) if recurring else 0
+            styles.add((PROSE, ""))
+        is_titled = not has_new_title and any(c.has_heading for c in old if c.is_content)
+        by_kind = Counter()
+        for child in old:
+            by_kind[_kind(child)] += child.n_prose * child.is_content
+        bulk = {kind for kind, n_prose in by_kind.items() if 2 * n_prose > frame.n_prose}
+
+        def is_spared(child: Element) -> bool:
+            kind, is_rare = _kind(child), child.digest not in everywhere
+            if not child.is_content:
+                return not _is_furniture(child, frame)
+            if kind in bulk or (bulk and child.tag in HEADINGS):
+                if in_article or is_titled or by_kind[kind] == frame.n_prose:
+                    return True
+                if is_rare and (kind == PROSE or 2 * child.n_prose > frame.n_prose):
+                    return True
+            return is_rare and (_style(child) in styles or child.holds_article)
+
+        for child in [child for child in old if not is_spared(child)]:
+            child.replace_children([])
+
+    _edit_blocks(page, prune)
+    return n_chars - page.n_chars
 
 
 def main_text(page: Element) -> str:
-    """The blocks of the article, each with single spaces, joined by blank lines.
-
-    Markup tells what recurrence cannot: it sets apart comments and changing adverts, and it
-    serves hosts with few pages. The article is what the page marks as one, or else what belongs
-    with its headline.
-    """
-    parts = list(_outermost(page, page, _is_marked))
-    headed = [a for part in parts for a in _outermost(part, page, _is_headed_article)]
-    marked = [block for part in headed or parts for block in _blocks(part, page, True)]
-    return "\n\n".join(marked or _around_headline(page))
-
-
-def _outermost(top: Element, page: Element, fits: Callable[[Element], bool]) -> Iterator[Element]:
-    if _is_furniture(top, page):
-        return
-    if fits(top):
-        yield top
-    else:
-        for child in top.elements():
-            yield from _outermost(child, page, fits)
-
-
-def _around_headline(page: Element) -> list[str]:
-    """The blocks of the smallest element that holds the only headline and most of the text."""
-    top, blocks = page, _blocks(page, page, False)
-    n_chars = sum(map(len, blocks))
-    while True:
-        headed = [c for c in top.elements() if _has_headline(c) and not _is_furniture(c, page)]
-        inner = _blocks(headed[0], page, False) if len(headed) == 1 else []
-        if len(inner) < 2 or 2 * sum(map(len, inner)) <= n_chars:
-            return blocks
-        top, blocks = headed[0], inner
-
-
-def _blocks(top: Element, page: Element, keep_headlines: bool) -> list[str]:
-    blocks: list[list[str]] = [[]]
-
-    def visit(element: Element) -> None:
-        after_break = False
-        for child in element.children:
-            if isinstance(child, str):
-                blocks[-1].append(child)
-                after_break = after_break and not child.strip()
-            elif child.tag == "br":
-                # One line break is white space. Two in a row end a paragraph.
-                if after_break:
-                    blocks.append([])
-                blocks[-1].append(" ")
-                after_break = True
-            elif child.tag in BLOCK_TAGS:
-                for part in content_of(child):
-                    blocks.append([])
-                    visit(part)
-                blocks.append([])
-            elif not _is_furniture(child, page):
-                visit(child)
-                after_break = False
-
-    def content_of(block: Element) -> list[Element]:
-        if not _is_furniture(block, page):
-            return [block]
-        return [part for part in block.subtrees() if part.tag == "h1"] if keep_headlines else []
-
-    visit(top)
-    return [text for block in blocks if block and (text := " ".join("".join(block).split()))]
+    """The blocks of `main_blocks`, joined by blank lines."""
+    return "\n\n".join(main_blocks(page))
 
 
-def _is_furniture(element: Element, page: Element) -> bool:
-    if element.tag in ("html", "body", "main"):
-        return False
-    if not (element.tag in FURNITURE_TAGS or _is_named_furniture(element) or _is_menu(element)):
-        return False
-    # Whole pages come wrapped in a form, a "has-sidebar" or a menu that was never closed.
-    is_bulk = _is_bulk(element, page)
-    if element.tag in FURNITURE_TAGS and element.tag != "form":
-        return not (is_bulk and _holds_article(element))
-    return not (_holds_article(element) or (is_bulk and _has_headline(element)))
+def main_blocks(page: Element) -> list[str]:
+    """Delete the page's furniture, and return the article's blocks, each with single spaces.
 
-
-def _is_named_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    if not attributes:
+    The article is what the page marks as one, or else what belongs with its headline.
+    """
+    _edit_blocks(page, _delete_furniture)
+    parts = list(_outermost(page, lambda element: element.role is Role.ARTICLE))
+    articles = [a for part in parts for a in _outermost(part, lambda e: e.tag == "article")]
+    # Comments and teasers are <article> elements too, but they lack a headline.
+    headed = [article for article in articles if article.has_headline]
+    titled = [article for article in articles if article.has_heading]
+    if not headed and not any(part.has_headline for part in parts):
+        headed = titled if 2 * _n_chars(titled) > _n_chars(parts) else []
+    return [block for top in headed or parts or [_around_headline(page)] for block in _blocks(top)]
+
+
+def _edit_blocks(page: Element, edit: Callable[[Element, Element], None]) -> None:
+    """Call `edit` with each parent of blocks and its frame, from the top down; then count anew."""
+    waiting, edited = [(page, page)], []
+    while waiting:
+        parent, frame = waiting.pop()
+        frame = frame if parent.role is Role.CONTENT else parent
+        edit(parent, frame)
+        edited.append(parent)
+        waiting += [(child, frame) for child in parent.elements() if child.has_blocks]
+    for parent in reversed(edited):
+        parent.tally()
+
+
+def _delete_furniture(parent: Element, frame: Element) -> None:
+    children, in_article = parent.elements(), frame.role is Role.ARTICLE
+    is_story = parent.tag not in ("html", "body") and any(c.tag == "p" and c.n_prose for c in children)
+    for before, child in zip([None, *children], children):
+        if not child.is_content:
+            if _is_furniture(child, frame):
+                is_own_header = (in_article or is_story) and child.is_header
+                headings = _outermost(child, lambda e: e.tag in HEADINGS) if is_own_header else []
+                child.replace_children(list(headings))
+        elif _is_all_links(child) and not (parent.tag != "html" and _is_all_links(parent)):
+            # Among an article's paragraphs, or under a heading, links are its references.
+            is_cited = in_article or (before and (is_story or before.tag in HEADINGS))
+            if not (is_cited and (child.tag in PROSE_TAGS or child.has_blocks)):
+                child.replace_children([])
+
+
+def _is_furniture(element: Element, frame: Element) -> bool:
+    """Whether to believe the markup of an element that is no content.
+
+    Pages come wrapped in a form, a "sidebar" or a menu that was never closed. So a name removes
+    the bulk of a page only if an article is to be seen apart from it.
+    """
+    n_chars = element.n_chars - element.n_link_chars
+    is_bulk = 2 * n_chars > frame.n_chars - frame.n_link_chars
+    if element.role is Role.COMMENTS:
+        return not is_bulk or frame.n_prose > 0 or frame.has_marked
+    if is_bulk and element.holds_article:
         return False
-    if "hidden" in attributes or INVISIBLE.search(attributes.get("style", "")):
+    if element.role is Role.FURNITURE or frame.has_marked or not (is_bulk or element.holds_article):
         return True
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return bool(FURNITURE_NAME.search(names))
+    if frame.has_heading and frame.n_prose:
+        return frame.n_prose >= SENTENCE_CHARS or n_chars < PARAGRAPH_CHARS
+    return frame.n_prose > 0 and n_chars < PARAGRAPH_CHARS and not element.has_heading
 
 
-def _is_menu(element: Element) -> bool:
+def _is_all_links(element: Element) -> bool:
     fewest_links = 2 if element.tag in PROSE_TAGS else 1
     return (
-        element.tag in BLOCK_TAGS
-        and element.n_links >= fewest_links
+        element.n_links >= fewest_links
+        and element.tag in BLOCK_TAGS
+        and element.tag not in ("html", "body")
+        and element.role is not Role.ARTICLE
         and element.n_chars - element.n_link_chars <= SEPARATOR_CHARS * (element.n_links - 1)
     )
 
 
-def _is_marked(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") == "main"
+def _outermost(top: Element, fits: Callable[[Element], bool]) -> Iterator[Element]:
+    """The elements that fit and lie in no other that does, nor in furniture without an article."""
+    waiting = [top]
+    while waiting:
+        element = waiting.pop()
+        if fits(element):
+            yield element
+        elif element is top or element.role is not Role.FURNITURE or element.holds_article:
+            waiting += reversed(element.elements())
 
 
-def _is_headed_article(element: Element) -> bool:
-    """Comments and teasers are <article> elements too, but they lack a headline."""
-    return element.tag == "article" and _has_headline(element)
+def _around_headline(page: Element) -> Element:
+    """The smallest element that holds the only headline, some prose and most of the text."""
+    top = page
+    while True:
+        headed = [child for child in top.elements() if child.has_headline]
+        if len(headed) != 1 or not headed[0].n_prose or 2 * headed[0].n_chars <= page.n_chars:
+            return top
+        top = headed[0]
 
 
-def _holds_article(element: Element) -> bool:
-    marked = filter(_is_marked, element.subtrees())
-    return any(part.tag != "article" or _is_headed_article(part) for part in marked)
+def _blocks(top: Element) -> list[str]:
+    blocks: list[list[str]] = [[]]
+    # None stands for the end of a block.
+    waiting: list[Element | str | None] = [top]
+    after_break = False
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, str):
+            blocks[-1].append(node)
+            after_break = after_break and not node.strip()
+        elif node is None:
+            blocks.append([])
+        elif node.tag == "br":
+            # One line break is white space. Two in a row end a paragraph.
+            waiting.append(None if after_break else " ")
+            after_break = True
+        elif node.tag in BLOCK_TAGS:
+            waiting += [None, *reversed(node.children), None]
+        elif node.is_content or node.has_blocks:
+            waiting += reversed(node.children)
+    return [text for block in blocks if block and (text := " ".join("".join(block).split()))]
 
 
-def _has_headline(element: Element) -> bool:
-    return any(part.tag == "h1" for part in element.subtrees())
+def _n_chars(elements: list[Element]) -> int:
+    return sum(element.n_chars for element in elements)
 
 
-def _is_bulk(element: Element, page: Element) -> bool:
-    return 2 * (element.n_chars - element.n_link_chars) > page.n_chars - page.n_link_chars
+def _kind(element: Element) -> str:
+    if element.tag in PROSE_TAGS:
+        return PROSE
+    return f"{element.tag} of blocks" if element.has_blocks else element.tag
 
 
 def _style(element: Element) -> tuple[str, str]:
-    kind = "prose" if element.tag in PROSE_TAGS else element.tag
-    return kind, element.attributes.get("class", "")
+    return _kind(element), element.attributes.get("class", "")

@@ -2,10 +2,13 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import xxhash
 
+from wordloom.llm.page_markup import BLOCK_TAGS, HEADINGS, Role, role_of
+
 # A comment, an element that holds no markup, a tag or a declaration. Each may be cut off.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -17,18 +20,6 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-# Like a browser, stop nesting somewhere; deeper elements become siblings.
-MAX_DEPTH = 200
-
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr ul"
-    .split()
-)
-BLOCK_TAGS = PROSE_TAGS | frozenset(
-    """address article aside body center details dialog div fieldset footer form header hgroup hr
-    html main menu nav section summary""".split()
-)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, beside the paragraph that every block ends.
 ENDED_BY = {
@@ -45,15 +36,25 @@ class Element:
     """An element with its children, which are elements and decoded text.
 
     `digest` hashes the tags and words of the subtree. Attributes are left out, since a template
-    varies them from page to page. The counts of characters leave out white space.
+    varies them from page to page. The counts of characters leave out white space. `n_prose`,
+    `has_heading` and `has_marked` look at content alone, and prose is neither link nor heading.
     """
 
     def __init__(self, tag: str, attributes: dict[str, str]):
         self.tag = tag
         self.attributes = attributes
+        self.role = role_of(tag, attributes)
+        self.is_content = self.role is Role.CONTENT or self.role is Role.ARTICLE
         self.children: list[Element | str] = []
-        self.digest = self.n_chars = self.n_link_chars = self.n_links = 0
-        self.has_blocks = False
+        self.digest = self.n_own_chars = 0
+        self.n_chars = self.n_link_chars = self.n_links = self.n_prose = 0
+        self.has_blocks = self.has_heading = self.has_headline = False
+        self.has_marked = self.holds_article = False
+
+    @property
+    def is_header(self) -> bool:
+        """Whether its tag or class calls it one."""
+        return self.tag == "header" or "header" in self.attributes.get("class", "").lower()
 
     def elements(self) -> list["Element"]:
         """The children that are elements and hold text."""
@@ -68,68 +69,105 @@ class Element:
             waiting += reversed(element.elements())
 
     def close(self) -> None:
-        """Sum up the children, which must all be closed."""
+        """Hash and sum up the children, which must all be closed."""
         content = [self.tag]
         for child in self.children:
             if isinstance(child, str):
-                if letters := "".join(child.split()):
-                    content.append(letters)
-                    self.n_chars += len(letters)
+                content.append("".join(child.split()))
+                self.n_own_chars += len(content[-1])
             elif child.n_chars:
                 content.append(f" {child.digest} ")
+        self.digest = xxhash.xxh3_64_intdigest("".join(content).encode()) >> 1
+        self.tally()
+
+    def replace_children(self, kept: list["Element"]) -> None:
+        """Turn into content that holds just these elements. A block still parts its neighbours."""
+        self.children, self.n_own_chars = list(kept), 0
+        self.role, self.is_content = Role.CONTENT, True
+        self.tally()
+
+    def tally(self) -> None:
+        """Sum up the children as they are now."""
+        self.n_chars = self.n_prose = self.n_own_chars
+        self.n_link_chars = self.n_links = 0
+        self.has_blocks = self.has_heading = self.has_headline = False
+        self.has_marked = self.holds_article = False
+        for child in self.children:
+            if isinstance(child, str):
+                continue
+            if child.is_content:
+                self.n_prose += child.n_prose
+                self.has_heading |= child.has_heading
+                self.has_marked |= child.has_marked or child.role is Role.ARTICLE
+            if child.n_chars:
                 self.n_chars += child.n_chars
                 self.n_link_chars += child.n_link_chars
                 self.n_links += child.n_links
                 self.has_blocks |= child.has_blocks or child.tag in BLOCK_TAGS
+                self.has_headline |= child.has_headline
+                self.holds_article |= child.holds_article
         if self.tag == "a" and "href" in self.attributes:
-            self.n_links, self.n_link_chars = 1, self.n_chars
-        self.digest = xxhash.xxh3_64_intdigest("".join(content).encode()) >> 1
+            self.n_links, self.n_link_chars, self.n_prose = 1, self.n_chars, 0
+        elif self.tag in HEADINGS and self.n_chars:
+            self.has_heading, self.n_prose = True, self.n_prose * self.has_blocks
+            self.has_headline |= self.tag == "h1"
+        elif self.role is Role.ARTICLE:
+            self.holds_article |= self.tag != "article" or self.has_headline or self.has_heading
 
 
 def parse(source: str) -> Element:
     """The tree of any string. Missing end tags are implied, and stray ones are ignored."""
-    root = Element("html", {})
-    path, position = [root], 0
+    path, position = _OpenElements(), 0
+    root = path.elements[0]
     for markup in MARKUP.finditer(source):
         if markup.start() > position:
-            path[-1].children.append(_decode(source[position : markup.start()]))
+            path.elements[-1].children.append(_decode(source[position : markup.start()]))
         position = markup.end()
         closing, tag, attributes = markup.group("closing", "tag", "attributes")
         if tag and closing:
-            _end(path, tag.lower())
+            path.end(tag.lower())
         elif tag:
-            _start(path, tag.lower(), attributes)
-    path[-1].children.append(_decode(source[position:]))
-    _close_from(path, 0)
+            path.start(tag.lower(), attributes)
+    path.elements[-1].children.append(_decode(source[position:]))
+    path.close_from(1)
+    root.close()
     return root
 
 
-def _start(path: list[Element], tag: str, attributes: str) -> None:
-    if tag in BLOCK_TAGS:
-        ended = ("head", "p", *ENDED_BY.get(tag, ()))
-        for depth in range(len(path) - 1, 0, -1):
-            if path[depth].tag in ended:
-                _close_from(path, depth)
-            elif path[depth].tag in BLOCK_TAGS:
-                break
-    _close_from(path, MAX_DEPTH)
-    pairs = ATTRIBUTE.findall(attributes.lower()) if attributes else ()
-    element = Element(tag, {name: value.strip("\"'") for name, value in pairs})
-    path[-1].children.append(element)
-    if tag not in VOID_TAGS and not (attributes.endswith("/") and tag != "a"):
-        path.append(element)
-
-
-def _end(path: list[Element], tag: str) -> None:
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag == tag:
-            _close_from(path, depth)
-            return
-
-
-def _close_from(path: list[Element], depth: int) -> None:
-    while len(path) > depth:
-        path.pop().close()
+class _OpenElements:
+    """The path from the root, indexed so that a tag costs the same at any depth."""
+
+    def __init__(self):
+        self.elements = [Element("html", {})]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [0]
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in BLOCK_TAGS:
+            self.end("head")
+            ended = ("p", *ENDED_BY.get(tag, ()))
+            while self.elements[self._block_depths[-1]].tag in ended:
+                self.close_from(self._block_depths[-1])
+        pairs = ATTRIBUTE.findall(attributes) if attributes else ()
+        element = Element(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+        self.elements[-1].children.append(element)
+        if tag not in VOID_TAGS and not (attributes.endswith("/") and tag != "a"):
+            self._depths[tag].append(len(self.elements))
+            if tag in BLOCK_TAGS:
+                self._block_depths.append(len(self.elements))
+            self.elements.append(element)
+
+    def end(self, tag: str) -> None:
+        if depths := self._depths[tag]:
+            self.close_from(depths[-1])
+
+    def close_from(self, depth: int) -> None:
+        while len(self.elements) > depth:
+            element = self.elements.pop()
+            self._depths[element.tag].pop()
+            if element.tag in BLOCK_TAGS:
+                self._block_depths.pop()
+            element.close()
 
 
 def _decode(text: str) -> str:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.frames import carried, carry, or_empty, restore, with_computed
-from wordloom.llm.page_text import delete_template, main_text
-from wordloom.llm.page_tree import BLOCK_TAGS, Element, parse
+from wordloom.llm.page_markup import BLOCK_TAGS
+from wordloom.llm.page_text import SENTENCE_CHARS, delete_template, main_blocks, main_text
+from wordloom.llm.page_tree import Element, parse
 from wordloom.llm.urls import host_of
 from wordloom.plans.joins import Lookup, lookup_join, with_totals
 from wordloom.plans.lineage import materialize
@@ -32,8 +33,8 @@ def find_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, digest, is_everywhere): the subtrees of each host's template, from (url, html).
 
     A subtree recurs if it is on `min_pages` of the host's pages, however many the host has. Pages
-    with the same main text count once, so copies of an article do not make it a template. Pages
-    without a host belong to no site.
+    whose main texts differ only in short lines, such as a date, count once, so copies and revisions
+    of an article do not make it a template. Pages without a host belong to no site.
     """
     if min_pages < 2:
         raise ValueError("a template needs at least 2 pages")
@@ -45,8 +46,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     `templates` come from `find_templates`, by default over the same pages. Character references
     are decoded, white space within a block becomes one space, and blocks are joined by blank
-    lines. Every row is returned. Null, empty or broken HTML gives the text it has, if any, and
-    otherwise the empty one. Pages without a host are cleaned by their markup alone.
+    lines. Every row is returned, repeated ones too, and an empty table gives none. Pages are read
+    whole, however long or deeply nested. Null, empty or broken HTML gives the text it has, if any,
+    and otherwise the empty one. Pages without a host are cleaned by their markup alone.
     """
     outlines = _outlines(pages)
     if templates is None:
@@ -122,11 +124,18 @@ def _outline(sources: pa.Array) -> tuple:
     contents, digests = [], []
     for source in sources:
         page = parse(source.as_py())
-        contents.append(xxhash.xxh3_64_intdigest(main_text(page).encode()) >> 1)
         digests.append(_block_digests(page))
+        contents.append(_substance(main_blocks(page)))
     return contents, digests
 
 
+def _substance(blocks: list[str]) -> int:
+    """A hash of the blocks that are a sentence long, or at least half as long as the longest."""
+    shortest = min(SENTENCE_CHARS, max(map(len, blocks), default=0) / 2)
+    telling = "\n".join(block for block in blocks if len(block) >= shortest)
+    return xxhash.xxh3_64_intdigest(telling.encode()) >> 1
+
+
 def _extract(sources: pa.Array, recurring: pa.Array, everywhere: pa.Array) -> tuple:
     texts, deleted = [], []
     for source, *template in zip(sources, recurring, everywhere):
