@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as formats
 
@@ -13,7 +14,8 @@ from tests.llm import support
 from tests.support import corpora
 from tests.support.compare import plan_of, rows_of
 from wordloom.llm import piece_codec, queries
-from wordloom.llm.piece_lattice import Lattice
+from wordloom.llm.long_words import splice_windows
+from wordloom.llm.piece_lattice import LONGEST_WORD, Lattice
 from wordloom.llm.piece_model import DEFAULT_MODEL, PieceModel
 
 FRAGMENTS = [*"aaeenst  .=-\n\r\t\0é中①\U0001f9ff1", "ing", "<s>", "<0x41>", "﻿"]
@@ -50,12 +52,54 @@ def altered(model_file, folder, change):
     return str(folder / "altered.model")
 
 
-def test_the_cheapest_path_is_the_result_of_merging(spark, model):
+def word_encoder(path):
+    """The library, without the blank that it would put before a text."""
+    proto = formats.ModelProto.FromString(Path(path).read_bytes())
+    proto.normalizer_spec.add_dummy_prefix = False
+    return SentencePieceProcessor(model_proto=proto.SerializeToString())
+
+
+def long_stretches(model):
+    """Stretches in which windows fall in step at once, late or never."""
+    chance = random.Random(3)
+    stretches = ["".join(chance.choices(letters, k=3000)) for letters in ("ACGT", "ab", "éаб中 ")]
+    stretches += [f"{'x' * n}{unit * 700}" for unit in (*" =-aа", "ab", "the", "...!") for n in (0, 1, 3)]
+    stretches += ["".join(chance.choice(" =-*") * chance.randint(1, 200) for _ in range(40))]
+    return [*stretches, "".join(hard_words(model, 200))]
+
+
+def test_spliced_windows_are_the_result_of_merging_the_whole(model, model_file):
+    library, lengths = word_encoder(model_file), list(map(len, model.surfaces))
+
+    def rounds_for(stretch):
+        paths, ids, n_rounds = {}, None, -1
+        while ids is None:
+            ids, wanted = splice_windows(stretch.encode(), paths, lengths)
+            paths |= {window.encode(): library.encode(window) for window in wanted}
+            n_rounds += 1
+        assert ids == library.encode(stretch) and max(map(len, paths)) <= LONGEST_WORD
+        return n_rounds
+
+    assert max(map(rounds_for, long_stretches(model))) < 10
+    assert rounds_for("x" + "=" * 4800) == rounds_for("x" + "=" * 480_000)
+
+
+def test_long_stretches_in_changing_partitions_come_from_the_lattice(
+    spark, model, library, either_join
+):
+    texts = [f"see {stretch} end" for stretch in long_stretches(model)] * 2
+    anywhere = F.udf(lambda: random.randrange(5), "int").asNondeterministic()
+    documents = spark.createDataFrame(enumerate(texts), ["doc_id", "text"])
+    encoded = piece_codec.encode(documents.withColumn("to", anywhere()).repartition(5, "to"), model)
+    assert [ids for _, ids in rows_of(encoded, "doc_id", "token_ids")] == library.encode(texts)
+
+
+def test_the_cheapest_path_is_the_result_of_merging(spark, model, model_file):
     words = hard_words(model, 10_000)
     segmented = Lattice(spark, model).segment(spark.createDataFrame(words, "string").toDF("word"))
     assert not re.search(support.PYTHON_IN_PLAN, plan_of(segmented))
     assert plan_of(segmented).count("Exchange hashpartitioning") == 1
-    expected = SentencePieceProcessor(model_proto=model.word_model).encode(words)
+    expected = word_encoder(model_file).encode(words)
     assert dict(segmented.collect()) == dict(zip(words, expected))
 
 
@@ -67,8 +111,8 @@ def test_a_unigram_model_gets_the_path_of_highest_score(spark, model_file, tmp_p
         for piece in proto.pieces:
             piece.score = -chance.randrange(2**14, 2**16) / 2**12
 
-    unigram = PieceModel(altered(model_file, tmp_path, make_unigram))
-    library = SentencePieceProcessor(model_proto=unigram.word_model)
+    path = altered(model_file, tmp_path, make_unigram)
+    unigram, library = PieceModel(path), word_encoder(path)
     words = spark.createDataFrame(hard_words(unigram, 1000), "string").toDF("word")
     for word, ids in Lattice(spark, unigram).segment(words).collect():
         assert b"".join(unigram.surfaces[i] for i in ids).decode() == word
@@ -76,14 +120,10 @@ def test_a_unigram_model_gets_the_path_of_highest_score(spark, model_file, tmp_p
 
 
 @pytest.mark.parametrize("common_words", [1, 300])
-def test_rare_words_reach_their_documents_from_the_lattice(
-    spark, model, library, monkeypatch, common_words
-):
+def test_rare_words_reach_their_documents_from_the_lattice(spark, model, library, common_words):
     chance, words = random.Random(1), hard_words(model, 500)
     texts = ["".join(chance.choices(words, k=30)) for _ in range(200)]
     documents = spark.createDataFrame(enumerate(texts), ["doc_id", "text"]).repartition(5)
-    # Asking the library for a word would now fail.
-    monkeypatch.setattr(model, "word_model", b"no model")
     encoded = piece_codec.encode(documents, model, common_words)
     assert [ids for _, ids in rows_of(encoded, "doc_id", "token_ids")] == library.encode(texts)
 
@@ -115,6 +155,10 @@ def test_the_query_encodes_the_sample_and_checks_the_round_trip(spark, sample_co
     assert rows_of(queries.document_pieces(spark, sample_corpus)) == expected
 
 
+def test_an_empty_table_gives_no_rows(spark, tmp_path):
+    assert queries.document_pieces(spark, support.write_corpus(tmp_path)).collect() == []
+
+
 def test_a_model_that_normalises_is_refused(model_file, tmp_path):
     def squeeze_blanks(proto):
         proto.normalizer_spec.remove_extra_whitespaces = True

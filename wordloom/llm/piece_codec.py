@@ -4,9 +4,9 @@ Texts are cut into words at the places that no piece spans, and the lattice segm
 word once. What is left is to get the ids back into the texts without a row for every token:
 
 - The commonest words, a bounded number, are broadcast with their ids.
-- Documents are put into compressed packs. Each pack asks for its rare words, and is joined with
-  the answers. So the corpus is shuffled once, in fewer bytes than it is stored in, and common
-  words, the only heavy keys, take no part in any join.
+- Documents are put into compressed packs, which are shuffled once, in fewer bytes than the corpus
+  is stored in. From there each pack asks for its rare words, and is joined with the answers.
+  Common words, the only heavy keys, take no part in any join.
 """
 
 import base64
@@ -19,50 +19,55 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
-from sentencepiece import SentencePieceProcessor
 
 from wordloom.errors import require_positive
 from wordloom.llm.frames import CARRIED, bound_batches, carry, restore
+from wordloom.llm.long_words import segment_long_words
 from wordloom.llm.piece_lattice import LONGEST_WORD, Lattice
 from wordloom.llm.piece_model import BLANK, PieceModel
+from wordloom.plans.joins import lookup_join
 from wordloom.plans.lineage import materialize
+from wordloom.plans.sizing import gather_by
 
 # A task adds up the words of so many batches before it shuffles their counts.
 COUNTED_TOGETHER = 8
 # A rare word is segmented once for so many tasks, which bounds the list of packs that want it.
 TASKS_PER_REGION = 1024
+REQUEST = "pack bigint, word string"
 DICTIONARY = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
 def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000) -> DataFrame:
     """Add `token_ids`, the ids that the sentencepiece library gives for each whole `text`.
 
-    Every row is returned. An empty text has no ids, and a null text has null. At most
-    `common_words` are broadcast; the result does not depend on that number. A stretch of over
-    LONGEST_WORD bytes that cannot be cut is too long for the lattice, and is segmented, just as
-    exactly, by the library. So are the rare words of an input whose partitions change from one
-    reading to the next; pass stored rows.
+    Every row is returned, and an empty table gives none. An empty text has no ids, and a null text
+    has null. Every id comes from the lattice, however long a word is. At most `common_words` are
+    broadcast; the result does not depend on that number. The input is read twice, in any layout;
+    if its texts change in between, a long word may be unknown, and the job fails.
     """
     require_positive("common_words", common_words)
     spark = documents.sparkSession
     bound_batches(spark)
     lattice = Lattice(spark, model)
-    speller = _Speller(model.breaks().ravel(), model.adds_blank, model.word_model)
-    common = lattice.segment(_commonest_words(documents, speller, common_words)).toArrow()
+    speller = _Speller(model.breaks().ravel(), model.adds_blank)
+    counted, is_long = _count_words(documents, speller), F.octet_length("word") > LONGEST_WORD
+    common = lattice.segment(_commonest(counted.where(~is_long), common_words)).toArrow()
     shared = spark.sparkContext.broadcast(_compress(common.cast(DICTIONARY)))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _decompress(shared.value)["word"]
-        for name, rows in _packs(batches):
-            rare = _without(_fit_for_lattice(speller.split(rows.field("text")).values), known)
+        for name, words in _words_by_pack(batches, speller):
+            rare = _without(words.filter(_is_short(words)), known)
             yield pa.record_batch({"pack": np.full(len(rare), name), "word": rare})
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, rows in _packs(batches):
-            yield pa.record_batch({"pack": [name], "rows": [_compress(pa.table({CARRIED: rows}))]})
+    def ask_for_long(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, words in _words_by_pack(batches, speller):
+            long = words.filter(pc.invert(_is_short(words)))
+            yield pa.record_batch({"pack": np.full(len(long), name), "word": long})
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _decompress(shared.value)
@@ -73,19 +78,21 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
                 ids = speller.spell(rows.field("text"), pa.concat_tables([known, rare]))
                 yield pa.record_batch({CARRIED: rows, "token_ids": ids})
 
-    # A fixed order makes both passes, and any retry, form the same packs. Copies pack tightly.
+    # A fixed order makes a retry form the same packs. Copies pack tightly.
     other_columns = F.col(CARRIED).withField("text", F.lit("")).cast("string")
     rows = carry(documents, order=F.xxhash64("text")).withColumn("tie", F.xxhash64(other_columns))
     rows = rows.sortWithinPartitions("order", "tie").select(CARRIED)
-    requests = rows.mapInArrow(ask, "pack bigint, word string")
+    # The requests and the spelling read this one shuffle, so they see the same packs.
+    packs = gather_by(rows.mapInArrow(_pack, "pack bigint, rows binary"), "pack")
+    requests = packs.mapInArrow(ask, REQUEST)
     requests = requests.withColumn("region", F.floor(F.spark_partition_id() / TASKS_PER_REGION))
-    answers = (
-        lattice.segment(requests, ["region"], packs=F.collect_set("pack"))
-        .select(F.explode_outer("packs").alias("pack"), "word", "ids")
-        .groupBy("pack")
-        .agg(F.collect_list(F.struct("word", "ids")).alias("answers"))
-    )
-    packs = rows.mapInArrow(pack, "pack bigint, rows binary")
+    answers = lattice.segment(requests, ["region"], packs=F.collect_set("pack"))
+    answers = answers.select(F.explode_outer("packs").alias("pack"), "word", "ids")
+    if not counted.where(is_long).isEmpty():
+        spliced = segment_long_words(counted.where(is_long), lattice)
+        requests = packs.mapInArrow(ask_for_long, REQUEST)
+        answers = answers.unionByName(lookup_join(requests, spliced, ["word"], load="n").drop("n"))
+    answers = answers.groupBy("pack").agg(F.collect_list(F.struct("word", "ids")).alias("answers"))
     packs = packs.join(answers.hint("merge"), "pack", "left")
     packs = packs.withColumn("answers", F.coalesce("answers", F.array()))
     schema = rows.withColumn("token_ids", F.lit(None).cast(ArrayType(IntegerType()))).schema
@@ -111,7 +118,6 @@ class _Speller:
 
     breaks: np.ndarray
     adds_blank: bool
-    word_model: bytes
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text. They are cut out of one buffer, and cover all of it."""
@@ -135,52 +141,57 @@ class _Speller:
         words = sentences.values.dictionary_encode()
         dictionary = dictionary.filter(pc.is_in(dictionary["word"], words.dictionary))
         if len(missing := _without(words.dictionary, dictionary["word"])):
-            library = SentencePieceProcessor(model_proto=self.word_model)
-            ids = library.encode(missing.to_pylist(), num_threads=1)
-            dictionary = pa.concat_tables([dictionary, pa.table([missing, ids], schema=DICTIONARY)])
+            raise LookupError(f"the lattice has not seen {missing[0].as_py()[:80]!r}")
         entries = pc.index_in(words.dictionary, dictionary["word"]).take(words.indices)
         spelled = dictionary["ids"].combine_chunks().take(entries)
         offsets = spelled.offsets.take(sentences.offsets)
         return pa.ListArray.from_arrays(offsets, spelled.values, mask=texts.is_null())
 
 
-def _commonest_words(documents: DataFrame, speller: _Speller, limit: int) -> DataFrame:
-    """The words above the lowest count that leaves at most `limit` of them."""
+def _count_words(documents: DataFrame, speller: _Speller) -> DataFrame:
+    """(word, n) for all long words, and roughly for the others that recur."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for several in batched(batches, COUNTED_TOGETHER):
             parts = [speller.split(batch["text"]).values for batch in several]
             words, counts = pa.chunked_array(parts).value_counts().flatten()
             # A word that so much text has only once is not worth shuffling as a candidate.
-            repeated = pc.and_(pc.greater(counts, 1), _is_short(words))
-            yield pa.record_batch({"word": words, "n": counts}).filter(repeated)
+            is_rare = pc.and_(pc.equal(counts, 1), _is_short(words))
+            yield pa.record_batch({"word": words, "n": counts}).filter(pc.invert(is_rare))
 
     counted = documents.select("text").mapInArrow(count, "word string, n bigint")
-    level = F.floor(4 * F.log2(F.sum("n"))).alias("level")
-    words = materialize(counted.groupBy("word").agg(level))
+    return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _commonest(words: DataFrame, limit: int) -> DataFrame:
+    """The words above the lowest count that leaves at most `limit` of them."""
+    level = F.floor(4 * F.log2("n"))
     # Levels are logarithms, so there are at most 256 of them.
-    levels = sorted(words.groupBy("level").count().collect(), reverse=True)
+    levels = sorted(words.groupBy(level).count().collect(), reverse=True)
     fitting = np.cumsum([n_words for _, n_words in levels]) <= limit
-    highest = [row.level for row in levels[: fitting.sum()]]
-    return words.where(F.col("level").isin(highest)).select("word")
+    return words.where(level.isin([row[0] for row in levels[: fitting.sum()]])).select("word")
 
 
-def _packs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.StructArray]]:
-    """The rows of each batch, named by a hash of their texts."""
-    for batch in batches:
-        name = xxhash.xxh3_64()
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each batch. Its name also hashes its place, so that floods of copies spread."""
+    for number, batch in enumerate(batches):
+        name = xxhash.xxh3_64(f"{TaskContext.get().partitionId()} {number} ".encode())
         for text in batch[CARRIED].field("text").drop_null():
             name.update(text.as_buffer())
-        yield name.intdigest() >> 1, batch[CARRIED]
+        yield pa.record_batch({"pack": [name.intdigest() >> 1], "rows": [_compress(pa.table(batch))]})
 
 
-def _is_short(words: pa.Array) -> pa.BooleanArray:
-    return pc.less_equal(pc.binary_length(words), LONGEST_WORD)
+def _words_by_pack(
+    batches: Iterable[pa.RecordBatch], speller: _Speller
+) -> Iterator[tuple[int, pa.Array]]:
+    for batch in batches:
+        for name, packed in zip(batch["pack"], batch["rows"]):
+            rows = _decompress(packed.as_buffer())[CARRIED].combine_chunks()
+            yield name.as_py(), speller.split(rows.field("text")).values.unique()
 
 
-def _fit_for_lattice(words: pa.Array) -> pa.Array:
-    distinct = words.unique()
-    return distinct.filter(_is_short(distinct))
+def _is_short(words: pa.Array) -> pa.BooleanArray:
+    return pc.less_equal(pc.binary_length(words), LONGEST_WORD)
 
 
 def _without(distinct: pa.Array, known: pa.ChunkedArray) -> pa.Array:

@@ -15,12 +15,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm.piece_model import POSITIONS, PieceModel
+from wordloom.llm.piece_model import PieceModel
 from wordloom.plans.lineage import named
 from wordloom.plans.sizing import gather_by
 
-# In bytes. The work of the fold grows with the square of a word's length.
-LONGEST_WORD = POSITIONS
+# In bytes. The work of the fold grows with the square of a word's length, so longer words are
+# folded window by window.
+LONGEST_WORD = 256
 # The rewards of so many merges fit into one number.
 REWARD_BITS = 62
 # Ends every list of merges, so that one more merge makes a list less.
@@ -36,7 +37,7 @@ class Lattice:
         self.byte_ids = F.lit(model.single_byte_ids())
 
     def segment(self, words: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
-        """(word, `by`, `aggregates`, ids) for each distinct `word` of 1 to LONGEST_WORD bytes."""
+        """(word, `by`, `aggregates`, ids) for each distinct, short and non-empty `word`."""
         keys = ["word", *by]
         # The one shuffle moves words. Their edges arise where the words are, already in order.
         distinct = gather_by(words, *keys).groupBy(*keys).agg(F.count("*"), *named(aggregates))

@@ -9,8 +9,6 @@ from sentencepiece import sentencepiece_model_pb2 as formats
 
 BLANK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# A merge is numbered by its rank times this, plus its byte position in the word.
-POSITIONS = 256
 # The bytes that continue a character in UTF-8.
 INNER_BYTES = range(0x80, 0xC0)
 # How much worse than its worst piece a unigram model scores a character that it lacks.
@@ -40,8 +38,8 @@ class PieceModel:
             if piece.type == piece.NORMAL
         }
         self.longest_piece = max(len(piece.encode()) for piece in self.pieces)
-        model.normalizer_spec.add_dummy_prefix = False
-        self.word_model = model.SerializeToString()
+        # A merge is numbered by its rank times this, plus its byte position in the word.
+        self.positions = (2**31 - 1) // len(model.pieces)
 
     def piece_table(self) -> pa.Table:
         """(piece, id, cost): the bytes of each piece, blanks being spaces, and each other byte.
@@ -52,7 +50,7 @@ class PieceModel:
         """
         scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
         if self.is_bpe:
-            rank_of_score = {score: rank for rank, score in enumerate(scores)}
+            rank_of_score = {score: rank * self.positions for rank, score in enumerate(scores)}
             ranks = {piece: rank_of_score[score] for piece, (_, score) in self.pieces.items()}
             rows = {byte: (number, []) for byte, number in self.byte_ids.items()}
             rows |= {p.encode(): (n, _merges(p, ranks)) for p, (n, _) in self.pieces.items()}
@@ -85,7 +83,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
     cuts, merges = list(range(len(piece) + 1)), []
     while len(cuts) > 2:
         options = [
-            (ranks[joined] * POSITIONS + len(piece[:start].encode()), middle)
+            (ranks[joined] + len(piece[:start].encode()), middle)
             for start, middle, end in zip(cuts, cuts[1:], cuts[2:])
             if (joined := piece[start:end]) in ranks
         ]
