@@ -9,7 +9,13 @@ from tests.llm import support
 from tests.support.compare import rows_of
 from wordloom.llm import queries
 from wordloom.llm.bit_slices import BitSlicedIndex
-from wordloom.llm.prefix_forest import LABEL_BITS, SortedTrees, nearest_neighbours
+from wordloom.llm.prefix_forest import (
+    LABEL_BITS,
+    Hyperplanes,
+    Shard,
+    SortedTrees,
+    nearest_neighbours,
+)
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -65,15 +71,40 @@ def test_recall_holds_for_unequal_norms_over_several_shards(spark):
     assert recall_of(rows_of(found), brute_force(vectors, range(50), 10)) >= 0.9
 
 
-@pytest.mark.parametrize("k", [5, 400])
-def test_a_forest_that_ascends_to_the_root_is_exact_on_odd_rows(spark, odd_vectors, k):
+@pytest.mark.parametrize(("k", "shard_rows"), [(5, 100), (400, 100), (5, 3)])
+def test_a_forest_that_ascends_to_the_root_is_exact_on_odd_rows(
+    spark, odd_vectors, monkeypatch, k, shard_rows
+):
+    monkeypatch.setattr("wordloom.llm.prefix_forest.LEAF_ROWS", 2)
     table = odd_table(spark, odd_vectors)
     asking = table.where("vec_id % 10 = 0")
-    found = nearest_neighbours(table, asking, k, 1, n_trees=3, shard_rows=100, block_queries=20)
+    found = nearest_neighbours(table, asking, k, 1, n_trees=3, shard_rows=shard_rows)
     directed = {vec_id: vector for vec_id, vector in odd_vectors.items() if any(vector)}
     assert rows_of(found) == brute_force(directed, [n for n in directed if n % 10 == 0], k)
 
 
+def test_long_outliers_do_not_turn_the_search_into_a_scan():
+    chance, planes = np.random.default_rng(3), Hyperplanes(96, 64, 0)
+    vectors = np.tile(chance.normal(size=(200, 64)), (50, 1)) + chance.normal(0, 0.3, (10_000, 64))
+    vectors[-5:] *= [[10], [10], [30], [100], [1e30]]
+    shard, n_found = Shard(np.arange(10_000), vectors, planes), 0
+    for row, labels in enumerate(planes.labels(vectors[:100])):
+        ids, _ = shard.nearest(row, vectors[row], labels, -math.inf, 20, 0.93)
+        true = [other for other in np.argsort(-vectors @ vectors[row])[:21] if other != row][:20]
+        n_found += len(set(ids) & set(true))
+    assert n_found >= 0.9 * 100 * 20 and shard.n_scored < 0.05 * 100 * 10_000
+
+
+def test_a_score_from_other_shards_shortens_the_search():
+    planes, vectors = Hyperplanes(96, 64, 0), np.random.default_rng(4).normal(size=(5000, 64))
+    work = []
+    for bar in (-math.inf, 60):
+        shard = Shard(np.arange(5000), vectors, planes)
+        shard.nearest(0, vectors[0], planes.labels(vectors[:1])[0], bar, 20, 0.93)
+        work.append(shard.n_scored)
+    assert work[1] < work[0] / 10
+
+
 def test_the_ascent_meets_each_row_at_its_longest_common_prefix():
     labels = np.random.default_rng(2).integers(2**LABEL_BITS, size=(500, 4))
     first_met = {}

@@ -7,13 +7,18 @@ The ascent has no fixed budget. It ends once a row that beats the k-th best so f
 turned up with the wanted probability (Aumüller et al., "PUFFINN", 2019), so the recall holds on
 any data, and clustered data only makes the search shorter.
 
-Each shard has a forest of its own. The labels are three times the size of the vectors and quick to
-compute, so the task that searches a shard also grows its forest, and only vectors are shuffled.
+That bound is only as tight as the lengths of the vectors are alike. So a shard has one forest for
+each band of lengths. The bands ascend together and share the k-th best score, which is also carried
+to the other shards, in ever larger waves. Labels are three times the size of the vectors, so a task
+grows its shard's forests itself, once, and the queries stream past them.
 """
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,15 @@ from pyspark.sql import functions as F
 from wordloom.errors import require_positive
 from wordloom.llm import tiles
 from wordloom.plans.lineage import summary
-
+from wordloom.plans.ranking import top_k
+from wordloom.sources.filesystem import as_table
+
+# No vector of a band is shorter than this share of its longest.
+BAND_SHARE = 0.8
+# A band with no more rows than this has trees of a single leaf.
+LEAF_ROWS = 64
+WAVE_GROWTH = 8
+FOUND = "query_id bigint, vec_id bigint, score double"
 LABEL_BITS = 40
 
 
@@ -50,7 +63,6 @@ def nearest_neighbours(
     recall: float = 0.93,
     n_trees: int = 96,
     shard_rows: int = 32_768,
-    block_queries: int = 32_768,
     seed: int = 0,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the `k` largest inner products found for each query.
@@ -63,6 +75,7 @@ def nearest_neighbours(
     take no part. Rows with one id count once. Shorter vectors are padded with zeros. An empty
     table gives no rows.
     """
+    require_positive("k", k)
     require_positive("n_trees", n_trees)
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall!r}")
@@ -70,15 +83,44 @@ def nearest_neighbours(
     size = summary(vectors, n_rows=F.count("*"), width=F.max(F.size("vector")))
     planes = Hyperplanes(n_trees, size.width or 1, seed)
 
-    def search_tile(shard: pa.Table, block: pa.Table) -> Iterator[tuple]:
-        forest = _Forest(shard, planes)
-        matrix = tiles.as_matrix(block["vector"], planes.width).astype(float)
-        for query in zip(block["vec_id"].to_numpy(), matrix, planes.labels(matrix)):
-            yield forest.nearest(*query, k, recall)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shard's rows arrive first, and then its queries."""
+        shards = {}
+        for (number, are_queries), runs in groupby(_runs(batches), itemgetter(0)):
+            blocks = map(itemgetter(1), runs)
+            if not are_queries:
+                rows = pa.Table.from_batches(blocks)
+                matrix = tiles.as_matrix(rows["vector"], planes.width).astype(float)
+                shards = {number: Shard(rows["vec_id"].to_numpy(), matrix, planes)}
+            elif number in shards:
+                yield from (shards[number].answer(block, k, recall) for block in blocks)
 
     n_shards = tiles.count_parts(size.n_rows, shard_rows)
-    shards = tiles.dealt_into(vectors, "shard", n_shards)
-    return tiles.search_tiles(shards, n_shards, asked, block_queries, search_tile, "double", k)
+    first, end = 0, embeddings.sparkSession.sparkContext.defaultParallelism
+    index = tiles.dealt_into(vectors, "shard", n_shards)
+    if end < n_shards:
+        index = as_table(index, "shards")
+    asked = tiles.dealt_into(asked, "shard", 1).withColumn("bar", F.lit(-math.inf))
+    best = None
+    while first < n_shards:
+        last, barred = min(end, n_shards) - 1, asked
+        if best:
+            best = as_table(best, "neighbours")
+            bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+            barred = asked.join(bars.hint("merge"), "vec_id", "left")
+            barred = barred.withColumn("bar", F.coalesce("score", "bar")).drop("score")
+        visits = barred.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        wave = index.where(F.col("shard").between(first, last))
+        found = (
+            wave.unionByName(visits, allowMissingColumns=True)
+            .repartitionById(last + 1 - first, F.col("shard") - first)
+            .sortWithinPartitions("shard", F.isnotnull("bar"))
+            .mapInArrow(search, FOUND)
+        )
+        found = found.union(best.drop("rank")) if best else found
+        best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        first, end = end, end * WAVE_GROWTH
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
 class SortedTrees:
@@ -109,46 +151,82 @@ class SortedTrees:
             starts, ends = earlier, later
 
 
-class _Forest:
-    def __init__(self, rows: pa.Table, planes: Hyperplanes):
-        self.ids = rows["vec_id"].to_numpy()
-        self.vectors = tiles.as_matrix(rows["vector"], planes.width).astype(float)
-        self.trees = SortedTrees(planes.labels(self.vectors))
-        self.n_trees = planes.n_trees
-        norms = np.linalg.norm(self.vectors, axis=1)
-        # Candidates are screened in single precision, at lengths of at most 1.
-        self.rough = (self.vectors / norms.max()).astype(np.float32)
+class Shard:
+    """Vectors in order of falling length, with a forest for each band of them.
+
+    `n_scored` counts the candidates of all searches so far.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, planes: Hyperplanes):
+        norms = np.linalg.norm(vectors, axis=1).clip(np.finfo(float).tiny)
+        order = np.argsort(-norms)
+        self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
+        self.planes, self.n_scored = planes, 0
+        # Candidates are screened in single precision, by their directions.
+        self.rough = (self.vectors / self.norms[:, None]).astype(np.float32)
         self.rounding = (planes.width + 2) * float(np.finfo(np.float32).eps)
-        self.shortest = norms.min() / norms.max()
+        self.bands, start, labels = [], 0, planes.labels(self.vectors)
+        while start < len(ids):
+            end = np.searchsorted(-self.norms, -BAND_SHARE * self.norms[start], "right")
+            trees = SortedTrees(labels[start:end]) if end - start > LEAF_ROWS else None
+            self.bands.append((start, end, trees))
+            start = end
+
+    def answer(self, queries: pa.RecordBatch, k: int, recall: float) -> pa.RecordBatch:
+        """The rows of FOUND for queries (vec_id, vector, bar)."""
+        matrix = tiles.as_matrix(queries["vector"], self.planes.width).astype(float)
+        asking, bars = queries["vec_id"].to_numpy(), queries["bar"].to_numpy()
+        searches = zip(asking, matrix, self.planes.labels(matrix), bars)
+        ids, scores = zip(*(self.nearest(*search, k, recall) for search in searches))
+        columns = [asking.repeat(list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
     def nearest(
-        self, own_id: int, query: np.ndarray, labels: np.ndarray, k: int, recall: float
+        self, own_id: int, query: np.ndarray, labels: np.ndarray, bar: float, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best rows that the ascent meets."""
-        direction = (query / (np.linalg.norm(query) or 1)).astype(np.float32)
-        seen = self.ids == own_id
-        best, scores = np.empty(0, int), np.empty(0)
-        for depth, matches in self.trees.ascend(labels):
-            before = seen.copy()
-            seen[matches] = True
-            fresh = np.flatnonzero(seen ^ before)
+        """The ids and scores of the best rows that the ascents meet; none far below `bar`."""
+        length = np.linalg.norm(query) or 1
+        direction, bar = (query / length).astype(np.float32), bar / length
+        best, cosines = np.empty(0, int), np.empty(0)
+
+        def ascend(start: int, end: int, trees: SortedTrees | None) -> Iterator[tuple]:
+            """A band's new rows, level by level, for as long as the bar leaves it a chance."""
+            seen = self.ids[start:end] == own_id
+            for depth, matches in trees.ascend(labels) if trees else [(LABEL_BITS, slice(None))]:
+                before = seen.copy()
+                seen[matches] = True
+                yield -depth, start + np.flatnonzero(seen ^ before)
+                least_cosine = bar / self.norms[start if bar > 0 else end - 1]
+                if self._chance_to_miss(least_cosine, depth) < 1 - recall:
+                    return
+
+        bands = [band for band in self.bands if self.norms[band[0]] * (1 + self.rounding) >= bar]
+        for _, fresh in heapq.merge(*(ascend(*band) for band in bands), key=itemgetter(0)):
+            self.n_scored += len(fresh)
             best = np.concatenate([best, fresh])
-            scores = np.concatenate([scores, self.rough.take(fresh, axis=0) @ direction])
+            cosines = np.concatenate([cosines, self.rough.take(fresh, axis=0) @ direction])
+            norms = self.norms[best]
             if len(best) >= k:
-                bar = np.partition(scores, -k)[-k] - 2 * self.rounding
-                best, scores = best[scores >= bar], scores[scores >= bar]
-                if self._chance_to_miss(bar, depth) < 1 - recall:
-                    break
+                bar = max(bar, np.partition((cosines - self.rounding) * norms, -k)[-k])
+            may_count = (cosines + self.rounding) * norms >= bar
+            best, cosines = best[may_count], cosines[may_count]
         # Summed strictly from left to right, so that equal vectors tie wherever they are stored.
         scores = np.cumsum(self.vectors[best] * query, axis=1)[:, -1] + 0.0
         order = np.lexsort([self.ids[best], -scores])[:k]
         return self.ids[best[order]], scores[order]
 
-    def _chance_to_miss(self, score: float, depth: int) -> float:
-        """How likely a row with at least this rough score is to match `depth` bits in no tree."""
-        cosine = score if score > 0 else max(-1.0, score / self.shortest)
-        same_side = 1 - math.acos(cosine) / math.pi
-        return (1 - same_side**depth) ** self.n_trees
+    def _chance_to_miss(self, cosine: float, depth: int) -> float:
+        """How likely a row with at least this cosine is to match `depth` bits in no tree."""
+        same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+        return (1 - same_side**depth) ** self.planes.n_trees
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """((shard, whether the rows are queries), rows), for as long as those two stay the same."""
+    for batch in batches:
+        keys = 2 * batch["shard"].to_numpy() + batch["bar"].is_valid().to_numpy(False)
+        for start, end in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)]):
+            yield divmod(int(keys[start]), 2), batch[start:end]
 
 
 def _directed_vectors(rows: DataFrame) -> DataFrame:
