@@ -13,6 +13,7 @@ from tests.llm import support
 from tests.support.compare import plan_of, rows_of
 from wordloom.llm import cumulative_link, queries
 from wordloom.llm.ordinal_quality import QualityModel
+from wordloom.llm.text_features import hashed_features
 
 DOCUMENTS, RATINGS = "doc_id long, text string", "doc_id long, grade int"
 
@@ -42,6 +43,32 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.1)
 
 
+def test_the_fit_reaches_the_optimum_of_a_plain_likelihood():
+    chance = np.random.default_rng(1)
+    has, ridges = chance.random((300, 5)) < 0.5, np.array([0.1, 0.1, 1, 1, 30])
+    grades = np.searchsorted([0, 1.5], has @ [2, -1, 1, 0, 1] + chance.logistic(size=300))
+
+    def loss(point):
+        at_most = 1 / (1 + np.exp((has @ point[:5])[:, None] - [-np.inf, *point[5:], np.inf]))
+        return ridges @ point[:5] ** 2 / 2 - np.log(np.diff(at_most)[range(300), grades]).sum()
+
+    best, step = np.array([0, 0, 0, 0, 0, -1.0, 1.0]), 0.25
+    while step > 1e-4:
+        moved = min([best, *(best + step * np.eye(7)), *(best - step * np.eye(7))], key=loss)
+        best, step = moved, step / 2 if moved is best else step
+    fitted = np.concatenate(cumulative_link.fit(list(map(np.flatnonzero, has)), grades, 3, ridges))
+    assert fitted == pytest.approx(best, abs=0.1) and loss(fitted) < loss(best) * 1.001
+
+
+def test_grades_are_those_of_a_plain_scorer(graded):
+    model = QualityModel.fit(graded, graded.where("doc_id < 100"), n_grades=4)
+    weights = dict(zip(model.features, model.weights))
+    for row in model.grade(graded, min_grade=2).collect():
+        score = sum(weights.get(f, 0) for f in hashed_features(row.text, model.hash_bits))
+        chances = np.diff([0, *(1 / (1 + np.exp(score - cut)) for cut in model.thresholds), 1])
+        assert row[-3:-1] == pytest.approx((chances @ range(4), chances[2:].sum()))
+
+
 def test_held_out_documents_get_their_grades_from_a_stored_model(spark, graded, tmp_path):
     path = str(tmp_path / "model.json")
     QualityModel.fit(graded, graded.where("doc_id < 400"), n_grades=4).save(spark, path)
@@ -61,13 +88,13 @@ def test_the_sample_is_bounded_and_ignores_the_layout(graded):
     assert 10 < QualityModel.fit(graded, graded, 4, max_bytes=20_000).n_examples < 60
 
 
-def test_held_out_sample_labels(spark, medium_corpus):
-    documents = queries.read_table(spark, medium_corpus, "documents")
-    ratings = queries.read_ratings(spark, medium_corpus)
+def test_held_out_sample_labels(spark, large_corpus):
+    documents = queries.read_table(spark, large_corpus, "documents")
+    ratings = queries.read_ratings(spark, large_corpus)
     model = QualityModel.fit(documents, ratings.where("doc_id % 4 > 0"), n_grades=3)
     held_out = model.grade(documents.join(ratings.where("doc_id % 4 = 0"), "doc_id"), queries.CLEAN)
     kept = dict(held_out.groupBy("grade").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[queries.JUNK] < 0.1 and kept[queries.CLEAN] > 0.95 > kept[queries.TOXIC]
+    assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.2 and kept[queries.CLEAN] > 0.98
 
 
 def test_odd_documents_and_ratings(spark, graded):

@@ -97,8 +97,9 @@ class QualityModel:
         """Add `expected_grade`, `tail_probability` and `keep` to rows with a `text`.
 
         The tail is P(grade >= `min_grade`), and keeps a row if it reaches `min_probability`.
-        Every row is returned. Null and blank texts have grade 0 for certain. A model that saw no
-        example knows no fault, and gives all other texts the top grade.
+        Every row is returned, and an empty table gives none. Texts of any length are read whole.
+        Null and blank ones have grade 0 for certain. A model that saw no example knows no fault,
+        and gives all other texts the top grade.
         """
         if not 1 <= min_grade <= len(self.thresholds):
             raise ValueError(f"min_grade must be from 1 to {len(self.thresholds)}")
