@@ -1,6 +1,7 @@
 """URL rules against SQL, and host reputations against the process that made the labels."""
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm import support
 from tests.support.compare import plan_of, rows_of
-from wordloom.llm import queries, urls
+from wordloom.llm import queries
+from wordloom.llm.domains import read_suffix_rules
 from wordloom.llm.host_reputation import Rule, beta_lower_bound, host_reputations, judge_urls
 
 OUTCOMES = "url string, bad boolean"
@@ -99,18 +101,104 @@ def test_the_bound_is_close_to_the_quantile(spark):
         assert found == pytest.approx(np.quantile(drawn, 0.05), abs=0.003)
 
 
+def domains_of(spark, hosts, rules=None):
+    outcomes = spark.createDataFrame([(f"http://{host}", None) for host in hosts], OUTCOMES)
+    return rows_of(host_reputations(outcomes, suffix_rules=rules), "host", "domain", "suffix")
+
+
 def test_registered_domains_and_suffixes(spark):
-    expected = [
+    hosts = ["", "10.0.0.1:8080", "a.b.github.io", "localhost", "me@www.example.com.:80"]
+    assert domains_of(spark, [*hosts, "www.shop.co.uk"]) == [
         ("", "", ""),
-        ("10.0.0.1:8080", "10.0.0.1", "ip"),
-        ("a.b.pages.test", "b.pages.test", "pages.test"),
+        ("10.0.0.1", "10.0.0.1", "ip"),
+        ("a.b.github.io", "b.github.io", "github.io"),
         ("localhost", "localhost", "localhost"),
-        ("me@www.example.com.:80", "example.com", "com"),
+        ("www.example.com", "example.com", "com"),
         ("www.shop.co.uk", "shop.co.uk", "co.uk"),
     ]
-    hosts = spark.createDataFrame([row[:1] for row in expected], ["host"])
-    parts = [split("host", ["pages.test"]) for split in (urls.domain_of, urls.suffix_of)]
-    assert rows_of(hosts.select("host", *parts)) == expected
+
+
+def test_suffixes_from_a_list_with_wildcards_and_exceptions(spark, tmp_path, no_broadcast):
+    (tmp_path / "list").write_text("// a.test\n\ntest\nPages.test x\n*.ck\n!www.ck\n*.ck\n")
+    expected = [
+        ("a.b.pages.test", "b.pages.test", "pages.test"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("b.a.test", "a.test", "test"),
+        ("ck", "ck", "ck"),
+        ("pages.test", "pages.test", "pages.test"),
+        ("x.shop.any.ck", "shop.any.ck", "any.ck"),
+    ]
+    rules = read_suffix_rules(spark, str(tmp_path / "list"))
+    assert domains_of(spark, [row[0] for row in expected], rules) == expected
+
+
+def test_no_spelling_escapes_a_reputation_and_the_first_of_equal_rules_wins(spark):
+    outcomes = labelled("spam.test", 200, 0) + labelled("fine.test", 0, 200)
+    spellings = ["spam.test", "spam.test:443", "spam.test.", "u@spam.test", "u:p@spam.test.:"]
+    pages = spark.createDataFrame([(f"https://{h}/",) for h in [*spellings, "fine.test"]], ["url"])
+    rules = [Rule("allow", "fine.test"), Rule("block", "fine.test")]
+    judged = judge_urls(pages, spark.createDataFrame(outcomes, OUTCOMES), rules)
+    verdicts = dict(judged.select("host", "verdict").collect())
+    assert verdicts == dict.fromkeys(spellings, "block") | {"fine.test": "allow"}
+
+
+def plain_strength(families):
+    """One-way analysis of variance, in which no node weighs more than 20 pages."""
+    sums = np.zeros(5)
+    for family in families:
+        n, bad = np.array(family, float).T
+        n, share = n[n > 0], bad[n > 0] / n[n > 0]
+        if (weight := np.minimum(n, 20)).any():
+            apart = weight * (1 - weight / weight.sum())
+            spread = weight @ (share - np.average(share, weights=weight)) ** 2
+            within = [weight @ (share - share**2), weight @ (1 - 1 / n)]
+            sums += [*within, spread, apart @ (1 / n), apart.sum()]
+    within = sums[0] / sums[1]
+    return np.clip(within / max((sums[2] - within * sums[3]) / sums[4], 1e-12), 1, 1000)
+
+
+def plain_posteriors(evidence):
+    """(alpha, beta) for each path from the root, from its (n_labelled, n_bad)."""
+    if () in evidence:
+        n, bad = evidence[()]
+        return {(): (1 + bad, 1 + n - bad)}
+    families = defaultdict(list)
+    for path, counts in evidence.items():
+        families[path[:-1]].append(counts)
+    strength = plain_strength(families.values())
+
+    def passed_up(counts):
+        return np.array(counts) * (strength + 1) / (strength + max(counts[0], 1))
+
+    above = plain_posteriors({p: sum(map(passed_up, family)) for p, family in families.items()})
+    posteriors = {}
+    for path, (n, bad) in evidence.items():
+        n_others, bad_others = [sum(above[path[:-1]]), above[path[:-1]][0]] - passed_up((n, bad))
+        prior = np.array([bad_others, n_others - bad_others]) * strength / (strength + n_others + 1)
+        posteriors[path] = prior + [bad, n - bad]
+    return posteriors
+
+
+def test_the_query_blocks_the_hosts_that_a_plain_posterior_blocks(spark, tmp_path):
+    chance, pages, labels, evidence = np.random.default_rng(1), [], [], {}
+    for suffix, domain in np.ndindex(4, 8):
+        usual = chance.beta(1 + suffix, 4 - suffix)
+        for host in range(4):
+            bad = chance.random(host * 9) < chance.beta(8 * usual + 0.1, 8.1 - 8 * usual)
+            evidence[f"s{suffix}", f"d{domain}", f"h{host}"] = len(bad), bad.sum()
+            for is_bad in [*bad, None]:
+                labels += [(len(pages), int(not is_bad), 0)] * (is_bad is not None)
+                pages.append((len(pages), f"http://h{host}.d{domain}.s{suffix}/{len(pages)}"))
+    judged = queries.url_verdicts(spark, support.write_corpus(tmp_path, pages=pages, labels=labels))
+    rows = set(rows_of(judged, "host", "verdict", "bad_share", "bad_share_bound"))
+    posteriors = plain_posteriors(evidence)
+    assert len(rows) == len(posteriors) and 20 < sum(row[1] == "block" for row in rows) < 80
+    for host, verdict, mean, bound in rows:
+        alpha, beta = posteriors[tuple(reversed(host.split(".")))]
+        quantile = np.quantile(chance.beta(alpha, beta, 200_000), 0.05)
+        assert mean == pytest.approx(alpha / (alpha + beta))
+        assert bound == pytest.approx(quantile, abs=0.005)
+        assert (verdict == "block") == (quantile > 0.5) or abs(quantile - 0.5) < 0.005
 
 
 @pytest.mark.parametrize("pages", [[], [(1, "https://example.org/1")]])

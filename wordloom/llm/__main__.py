@@ -17,6 +17,7 @@ JOBS = {
     "mix": queries.mixed_documents,
     "pieces": queries.document_pieces,
     "chat-examples": queries.chat_examples,
+    "chat-audit": queries.audited_chat_examples,
     "neighbours": queries.nearest_embeddings,
     "top-products": queries.top_quantised_products,
     "resample": queries.resampled_documents,
@@ -47,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         job.add_argument("corpus", help="folder of Parquet tables")
         job.add_argument("output", help="folder to create")
+    jobs.choices["url-verdicts"].add_argument("--suffix-list", help="Public Suffix List file")
     jobs.choices["secrets"].add_argument("--store", help="folder of the ledger, kept between runs")
     jobs.choices["pieces"].add_argument("--model-path", help="SentencePiece model file")
     return parser

@@ -11,6 +11,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.errors import ListTooLongError
 from wordloom.llm.frames import or_empty
 from wordloom.plans.sizing import gather_by
 
@@ -18,6 +19,8 @@ ASSISTANT = "assistant"
 # The examples of a conversation grow with the square of its length, so no task writes more than
 # this many of them in one go.
 EXAMPLES_PER_BATCH = 32
+# In bytes. An executor of 3 GB and two cores can expand such a conversation, with room to spare.
+LARGEST_CONVERSATION = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,10 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def expand_replies(
-    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, keep_unanswered: bool = False
+    turns: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    keep_unanswered: bool = False,
+    max_bytes: int = LARGEST_CONVERSATION,
 ) -> DataFrame:
     """One example for each assistant turn among rows of (conv_id, turn, role, text).
 
@@ -91,8 +97,10 @@ def expand_replies(
 
     Rows are ordered by turn (nulls last), role and text; repeated rows are repeated turns. Null
     roles and texts are empty, and rows without a conv_id form one conversation. Other columns
-    are ignored. A conversation must fit into one row, as its last example holds all of it.
+    are ignored, and an empty table gives no rows. A conversation's last example holds all of it,
+    so one of more than `max_bytes` is refused by its id, before any is gathered.
     """
+    _require_small_conversations(turns, template, max_bytes)
     transcripts = _transcripts(turns, template, keep_unanswered)
     is_long = F.size("targets") > EXAMPLES_PER_BATCH
     firsts = F.explode(F.sequence(F.lit(0), F.size("targets") - 1, F.lit(EXAMPLES_PER_BATCH)))
@@ -114,6 +122,18 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
     return _audit(together, template).union(_audit(spread, template))
 
 
+def _require_small_conversations(turns: DataFrame, template: ChatTemplate, max_bytes: int) -> None:
+    marks = len(template.turn_start + template.text_start + template.turn_end)
+    n_bytes = F.sum(F.octet_length(or_empty("role")) + F.octet_length(or_empty("text")) + marks)
+    sizes = turns.groupBy("conv_id").agg(n_bytes.alias("n_bytes"))
+    if worst := sizes.where(F.col("n_bytes") > max_bytes).orderBy(F.desc("n_bytes")).first():
+        raise ListTooLongError(
+            f"conversation {worst.conv_id} has {worst.n_bytes:,} bytes, and one example may hold"
+            f" {max_bytes:,}. Nothing is cut short: give its parts ids of their own, or raise"
+            " `max_bytes` if the executors have more than 3 GB"
+        )
+
+
 def _expand(batches: DataFrame, is_spread: bool) -> DataFrame:
     last = F.least(F.col("first") + EXAMPLES_PER_BATCH, F.size("targets"))
     numbers = F.when(last > 0, F.sequence(F.col("first") + 1, last))

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.arrays import let
+from wordloom.llm.domains import common_suffix_rules, with_domains
 from wordloom.llm.frames import carry, restore
-from wordloom.llm.urls import domain_of, host_of, path_of, suffix_of
+from wordloom.llm.urls import host_name, host_of, path_of
 from wordloom.plans.joins import lookup_join
 from wordloom.plans.lineage import materialize, summary
 
@@ -42,25 +43,28 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_share: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = (),
+    suffix_rules: DataFrame | None = None,
 ) -> DataFrame:
     """Add host, path, rule, verdict, bad_share and bad_share_bound to rows with a `url`.
 
     `outcomes` holds labelled pages as (url, bad). A page is blocked if its host's share of bad
     pages exceeds `max_bad_share` with the given confidence. Rules override that; of those that
-    fit, the longest wins, then the first.
+    fit, the longest wins, then the first. `host` is as the URL spells it, but spellings with a
+    user, a port or a final dot share one reputation. For `suffix_rules`, see `host_reputations`.
 
-    Every row is returned, repeated ones too. URLs that are null or lack "://" share the empty
-    host. Without any labels, all hosts keep a vague prior around one half, and are allowed.
+    Every row is returned, repeated ones too, and an empty table gives none. URLs may be of any
+    length; those that are null or lack "://" share the empty host. Without any labels, all hosts
+    keep a vague prior around one half, and are allowed.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"the verdict of a rule must be {ALLOW!r} or {BLOCK!r}")
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
-    hosts = host_reputations(outcomes.select("url", "bad").union(unlabelled), confidence, suffixes)
+    everything = outcomes.select("url", "bad").union(unlabelled)
+    hosts = host_reputations(everything, confidence, suffix_rules)
     rated = lookup_join(
-        carry(pages, host=host_of("url"), path=path_of("url")),
-        hosts.select("host", "n_pages", "bad_share", "bad_share_bound"),
-        ["host"],
+        carry(pages, host=host_of("url"), path=path_of("url"), site=host_name(host_of("url"))),
+        hosts.select(F.col("host").alias("site"), "n_pages", "bad_share", "bad_share_bound"),
+        ["site"],
         load="n_pages",
     ).withColumn("rule", _winning_rule(rules))
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, BLOCK).otherwise(ALLOW)
@@ -76,23 +80,23 @@ def judge_urls(
 
 
 def host_reputations(
-    outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = ()
+    outcomes: DataFrame, confidence: float = 0.95, suffix_rules: DataFrame | None = None
 ) -> DataFrame:
     """The posterior Beta(alpha, beta) of each host's share of bad pages, from rows of (url, bad).
 
     Returns suffix, domain, host, n_pages, n_labelled, n_bad, alpha, beta, the mean bad_share and
     the bad_share_bound that it exceeds with the given confidence. A null `bad` is no evidence,
-    but its host is rated too.
+    but its host is rated too. `suffix_rules` is a table (rule) of public suffixes, as
+    `read_suffix_rules` gives it; without one, only the commonest are known.
     """
     if not 0.5 <= confidence < 1:
         raise ValueError(f"confidence must be at least 0.5 and below 1, not {confidence!r}")
-    hosts = outcomes.groupBy(host_of("url").alias("host")).agg(
+    hosts = outcomes.groupBy(host_name(host_of("url")).alias("host")).agg(
         F.count("*").alias("n_pages"),
         F.count("bad").alias("n_labelled"),
         F.count_if("bad").alias("n_bad"),
     )
-    suffix, domain = suffix_of("host", suffixes), domain_of("host", suffixes)
-    hosts = hosts.select(suffix.alias("suffix"), domain.alias("domain"), "*")
+    hosts = with_domains(materialize(hosts), suffix_rules or common_suffix_rules(hosts.sparkSession))
     alpha, beta = F.col("alpha"), F.col("beta")
     return _with_posteriors(hosts, LEVELS).withColumns(
         {

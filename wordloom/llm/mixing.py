@@ -6,8 +6,11 @@ document is kept with the product of its factors as its probability, or for sure
 1. No document is shuffled unless a margin has too many classes to broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,18 @@ from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.sizing import measure_bytes
 
+log = logging.getLogger(__name__)
+
 # A table of cells up to this size is raked in memory, and a larger one by the same steps in Spark.
 IN_MEMORY_BYTES = 32 * 2**20
 # The factors of up to so many classes are written into the plan; more are joined to the documents.
 INLINED_CLASSES = 1000
 TOLERANCE, TARGET_TOLERANCE, UNDERFLOW = 1e-7, 1e-9, 1e-200
+# A sweep is slow if it leaves this share of the gap. A leap then repeats its move up to so often.
+SLOW_SWEEP, LONGEST_LEAP = 0.3, 32
+# Margins are taken to conflict when a sweep and a leap close less than this share of the gap.
+LEAST_PROGRESS = 0.02
+REPORTED_GAP = 0.001
 # A class's key is its value behind this mark. That leaves the empty key to null, which cannot join.
 MARK = "="
 CLASSES = "key string, n_documents bigint, log_factor double, target double, expected double"
@@ -52,39 +62,12 @@ class Margin:
 class RakedMargin:
     """A margin after fitting, with a row of `classes` (see CLASSES) for each class that occurs.
 
-    `values` and the arrays collect that table for inspection; sampling does not use them. The
-    arrays start with the class of null, then follow `values`.
+    `gap` is the share of the budget that would have to move between classes to meet the margin.
     """
 
     margin: Margin
     classes: DataFrame
-
-    @property
-    def column(self) -> str:
-        """The column whose values are the classes."""
-        return self.margin.column
-
-    @property
-    def values(self) -> list[str]:
-        """The values that are a class of their own."""
-        if self.margin.weights is not None:
-            return list(self.margin.weights)
-        keys = self.classes.select("key").collect()
-        return sorted(key.removeprefix(MARK) for (key,) in keys if key)
-
-    @property
-    def target_tokens(self) -> np.ndarray:
-        """The tokens that each class should give."""
-        return self._collect("target")
-
-    @property
-    def expected_tokens(self) -> np.ndarray:
-        """The tokens that each class gives, on average over all seeds."""
-        return self._collect("expected")
-
-    def _collect(self, column: str) -> np.ndarray:
-        found = dict(self.classes.select("key", column).collect())
-        return np.array([found.get(key, 0.0) for key in ["", *(MARK + v for v in self.values)]])
+    gap: float
 
 
 def mix(
@@ -102,7 +85,8 @@ def calibrate(documents: DataFrame, margins: Sequence[Margin], budget: float) ->
 
     No document is repeated, so a class that has fewer tokens than its target is taken whole and
     the others make up for it. Margins that contradict each other cannot all be met; the last one
-    then prevails, and `expected_tokens` shows the gaps. Null and negative counts are 0.
+    then prevails. The gaps are returned and logged as warnings. Null and negative counts are 0,
+    and a document of any length is kept or dropped whole.
     """
     if not margins or not 0 < budget <= 1:
         raise ValueError("mixing needs a margin, and a budget above 0 and at most 1")
@@ -111,7 +95,14 @@ def calibrate(documents: DataFrame, margins: Sequence[Margin], budget: float) ->
     counted = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
     cells = materialize(documents.groupBy(*keys).agg(counted, F.count("*").alias("n_documents")))
     fit = _fit_in_memory if measure_bytes(cells) <= IN_MEMORY_BYTES else _fit_in_spark
-    return list(map(RakedMargin, margins, fit(cells, by_name, budget)))
+    wanted = budget * (summary(cells, tokens=F.sum("tokens")).tokens or 0)
+    raked = []
+    for margin, classes in zip(margins, fit(cells, by_name, wanted)):
+        raked.append(RakedMargin(margin, classes, _gap(classes, wanted)))
+        if raked[-1].gap > REPORTED_GAP:
+            message = "the margins conflict: %.1f%% of the tokens miss the targets for %s"
+            log.warning(message, 100 * raked[-1].gap, margin.column)
+    return raked
 
 
 def sample(documents: DataFrame, margins: Sequence[RakedMargin], seed: int = 0) -> DataFrame:
@@ -167,6 +158,30 @@ def _probability(log_product: Column) -> Column:
     return F.exp(F.least(log_product, F.lit(0.0)))
 
 
+def _gap(classes: DataFrame, budget: float) -> float:
+    astray = summary(classes, tokens=F.sum(F.abs(F.col("expected") - F.col("target")))).tokens
+    return astray / 2 / budget if astray else 0.0
+
+
+def _rake[State](sweep: Callable[[State, float], tuple[float, State]], state: State) -> State:
+    """Sweep until the margins are met, or their gap no longer closes.
+
+    A sweep repeats the last one's move as often as it is told, meets one margin after the other,
+    and returns the gap that is left. Where sweeps are slow, a leap to where their geometric series
+    leads is tried. Every pass shrinks the gap by a fixed share or is the last, so the fit ends.
+    """
+    gap, state = sweep(state, 0.0)
+    while gap > TOLERANCE:
+        before = gap
+        gap, state = sweep(state, 0.0)
+        if gap > SLOW_SWEEP * before:
+            leap = gap / max(before - gap, gap / LONGEST_LEAP)
+            gap, state = min((gap, state), sweep(state, leap), key=itemgetter(0))
+        if gap > (1 - LEAST_PROGRESS) * before:
+            break
+    return state
+
+
 def _fit_in_memory(
     cells: DataFrame, margins: Mapping[str, Margin], budget: float
 ) -> list[DataFrame]:
@@ -185,8 +200,26 @@ def _fit_in_memory(
         else:
             weights = np.array(list(map(_given_weights(margin).get, listed.to_pylist())), float)
             log_factors.append(np.where(weights > 0, 0, -np.inf))
-        targets.append(_targets(weights, available, budget * tokens.sum()))
-    kept = tokens * _rake(tokens, classes, targets, log_factors)
+        targets.append(_targets(weights, available, budget))
+
+    def kept_tokens(factors: Sequence[np.ndarray]) -> np.ndarray:
+        return tokens * np.exp(np.minimum(sum(f[c] for f, c in zip(factors, classes)), 0))
+
+    def sweep(state: tuple[list, list], leap: float) -> tuple[float, tuple[list, list]]:
+        factors = [factor + leap * move for factor, move in zip(*state)]
+        moves = [np.zeros(len(factor)) for factor in factors]
+        logs = sum(factor[of_cell] for factor, of_cell in zip(factors, classes))
+        for factor, move, of_cell, target in zip(factors, moves, classes, targets):
+            while (steps := _steps(logs, tokens, of_cell, target)).any():
+                factor += steps
+                move += steps
+                logs += steps[of_cell]
+        kept = kept_tokens(factors)
+        astray = sum(np.abs(_totals(c, kept, len(t)) - t).sum() for c, t in zip(classes, targets))
+        return astray / 2 / (budget or 1), (factors, moves)
+
+    log_factors, _ = _rake(sweep, (log_factors, [0.0] * len(margins)))
+    kept = kept_tokens(log_factors)
 
     fitted = []
     for listed, of_cell, factors, target in zip(keys, classes, log_factors, targets):
@@ -217,30 +250,6 @@ def _targets(weights: np.ndarray, available: np.ndarray, budget: float) -> np.nd
     return np.where(exhausted, available, 0.0)
 
 
-def _rake(
-    tokens: np.ndarray,
-    classes: Sequence[np.ndarray],
-    targets: Sequence[np.ndarray],
-    log_factors: Sequence[np.ndarray],
-) -> np.ndarray:
-    """Meet one margin after the other, until the cells' probabilities stand still.
-
-    A product that is above 1 but falling has not come to rest, though its probability stays 1.
-    """
-    logs = sum(f[c] for f, c in zip(log_factors, classes))
-    while True:
-        before = logs
-        for factors, of_cell, target in zip(log_factors, classes, targets):
-            while (steps := _steps(logs, tokens, of_cell, target)).any():
-                factors += steps
-                logs = logs + steps[of_cell]
-        probabilities = np.exp(np.minimum(logs, 0))
-        moved = np.abs(probabilities - np.exp(np.minimum(before, 0)))
-        fallen = np.maximum(before - np.maximum(logs, 0), 0)
-        if np.maximum(moved, fallen**2).max(initial=0) < TOLERANCE:
-            return probabilities
-
-
 def _steps(
     logs: np.ndarray, tokens: np.ndarray, of_cell: np.ndarray, target: np.ndarray
 ) -> np.ndarray:
@@ -252,16 +261,16 @@ def _steps(
     n_classes, is_open = len(target), (logs < 0) & (tokens > 0)
     available = _totals(of_cell, tokens, n_classes)
     full = _totals(of_cell, tokens * ~is_open, n_classes)
-    partial = _totals(of_cell, tokens * is_open * np.exp(np.minimum(logs, 0)), n_classes)
+    rest = _totals(of_cell, tokens * is_open * np.exp(np.minimum(logs, 0)), n_classes)
     top, top_open = np.full((2, n_classes), -np.inf)
     np.maximum.at(top, of_cell, logs)
     np.maximum.at(top_open, of_cell[is_open], logs[is_open])
-    is_met = np.abs(full + partial - target) <= TARGET_TOLERANCE * target
+    is_met = np.abs(full + rest - target) <= TARGET_TOLERANCE * target
     with np.errstate(all="ignore"):
         cases = [
             (is_met, 0.0),
             (target <= full, np.log(target / available) - top),
-            (partial > UNDERFLOW, np.log((target - full) / partial)),
+            (rest > UNDERFLOW, np.log((target - full) / rest)),
             (top_open > -np.inf, np.log((target - full) / available) - top_open),
         ]
     return np.select(*zip(*cases), 0.0)
@@ -271,11 +280,10 @@ def _fit_in_spark(
     cells: DataFrame, margins: Mapping[str, Margin], budget: float
 ) -> list[DataFrame]:
     """The table of CLASSES of each margin, from any number of cells. Only sums are collected."""
-    wanted = budget * summary(cells, tokens=F.sum("tokens")).tokens
     for name, margin in margins.items():
-        cells = _with_target(cells, name, margin, wanted)
-        cells = materialize(cells.withColumn(f"{name}_factor", _first_factor(margin, name)))
-    cells = _rake_in_spark(cells, list(margins))
+        start = {f"{name}_factor": _first_factor(margin, name), f"{name}_move": F.lit(0.0)}
+        cells = materialize(_with_target(cells, name, margin, budget).withColumns(start))
+    cells = _rake(partial(_sweep_in_spark, list(margins), budget), cells)
     return [
         materialize(
             cells.groupBy(F.col(name).alias("key")).agg(
@@ -315,20 +323,26 @@ def _with_target(cells: DataFrame, name: str, margin: Margin, budget: float) ->
     return lookup_join(cells, targets, [name], load="n_cells").drop("n_cells")
 
 
-def _rake_in_spark(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Do as `_rake` on cells that hold their factors, and add the `log_product` of those."""
-    logs, before = F.col("log_product"), F.col("before")
-    cells = cells.withColumn("log_product", sum(F.col(f"{name}_factor") for name in names))
-    while True:
-        cells = cells.withColumn("before", logs)
-        for name in names:
-            stepped = {c: F.col(c) + F.col("step") for c in (f"{name}_factor", "log_product")}
-            while steps := _steps_in_spark(cells, name):
-                cells = materialize(steps.onto(cells).withColumns(stepped).select(cells.columns))
-        moved = F.abs(_probability(logs) - _probability(before))
-        fallen = F.greatest(before - F.greatest(logs, F.lit(0.0)), F.lit(0.0))
-        if summary(cells, most=F.max(F.greatest(moved, fallen**2))).most < TOLERANCE:
-            return cells
+def _sweep_in_spark(
+    names: Sequence[str], budget: float, cells: DataFrame, leap: float
+) -> tuple[float, DataFrame]:
+    """A sweep over cells that hold their classes' factors; it adds the `log_product` of those."""
+    factors = {f"{n}_factor": F.col(f"{n}_factor") + leap * F.col(f"{n}_move") for n in names}
+    unmoved = {f"{name}_move": F.lit(0.0) for name in names}
+    cells = cells.withColumns({**factors, **unmoved, "log_product": sum(factors.values())})
+    for name in names:
+        moving = f"{name}_factor", f"{name}_move", "log_product"
+        stepped = {column: F.col(column) + F.col("step") for column in moving}
+        while steps := _steps_in_spark(cells, name):
+            cells = materialize(steps.onto(cells).withColumns(stepped).select(cells.columns))
+
+    kept = (_probability(F.col("log_product")) * F.col("tokens")).alias("kept")
+    of_margins = [
+        F.struct(F.concat(F.lit(name), name).alias("key"), F.col(f"{name}_target").alias("target"))
+        for name in names
+    ]
+    classes = cells.select(kept, F.inline(F.array(*of_margins))).groupBy("key", "target")
+    return _gap(classes.agg(F.sum("kept").alias("expected")), budget), cells
 
 
 def _steps_in_spark(cells: DataFrame, name: str) -> Lookup | None:
@@ -336,12 +350,12 @@ def _steps_in_spark(cells: DataFrame, name: str) -> Lookup | None:
     logs, tokens, target = F.col("log_product"), F.col("tokens"), F.max(f"{name}_target")
     available, is_open = F.sum(tokens), (logs < 0) & (tokens > 0)
     full = F.sum(F.when(is_open, 0.0).otherwise(tokens))
-    partial = F.sum(F.when(is_open, tokens * F.exp(logs)).otherwise(0.0))
+    rest = F.sum(F.when(is_open, tokens * F.exp(logs)).otherwise(0.0))
     top, top_open = F.max(logs), F.max(F.when(is_open, logs))
     step = (
-        F.when(F.abs(full + partial - target) <= TARGET_TOLERANCE * target, 0.0)
+        F.when(F.abs(full + rest - target) <= TARGET_TOLERANCE * target, 0.0)
         .when(target <= full, F.log(target / available) - top)
-        .when(partial > UNDERFLOW, F.log((target - full) / partial))
+        .when(rest > UNDERFLOW, F.log((target - full) / rest))
         .when(top_open > -np.inf, F.log((target - full) / available) - top_open)
         .otherwise(0.0)
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import piece_codec
 from wordloom.llm.bit_slices import BitSlicedIndex
-from wordloom.llm.chat_examples import expand_replies
+from wordloom.llm.chat_examples import audit_examples, expand_replies
+from wordloom.llm.domains import read_suffix_rules
 from wordloom.llm.host_reputation import ALLOW, BLOCK, Rule, judge_urls
 from wordloom.llm.importance import ImportanceModel, resample
 from wordloom.llm.jaccard_join import JaccardJoin
@@ -20,7 +21,7 @@ from wordloom.llm.secret_ledger import BASE_RULES, BlobLedger
 from wordloom.llm.simhash import near_duplicate_groups
 from wordloom.llm.site_templates import extract_main_text
 from wordloom.llm.tables import read_table, read_text_table
-from wordloom.llm.topics import with_tokens_and_topic
+from wordloom.llm.topics import TopicModel
 from wordloom.llm.vector_codes import Codebooks
 from wordloom.plans.joins import lookup_join, with_totals
 from wordloom.plans.lineage import materialize
@@ -47,17 +48,19 @@ TOKEN_BUDGET = 0.6
 QUERY_EVERY, NEIGHBOURS, QUANTISATION = 20, 20, 64
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, folder: str, suffix_list: str | None = None) -> DataFrame:
     """Allow or block every page, by a rule or else by the reputation of its host.
 
     A page's outcome is that of the document it publishes: bad if labelled junk or toxic.
+    `suffix_list` is the path of a copy of the Public Suffix List.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     doc_id = F.regexp_extract("url", PUBLISHED_ID, 1).try_cast("long")
     publishing = pages.select("url", doc_id.alias("doc_id")).dropna(subset="doc_id")
     outcomes = lookup_join(publishing, read_ratings(spark, folder), ["doc_id"])
     outcomes = outcomes.select("url", (F.col("grade") < CLEAN).alias("bad"))
-    return judge_urls(pages, outcomes, URL_RULES).drop("url")
+    suffix_rules = read_suffix_rules(spark, suffix_list) if suffix_list else None
+    return judge_urls(pages, outcomes, URL_RULES, suffix_rules=suffix_rules).drop("url")
 
 
 URL_RULE_MATCHES_SQL = """
@@ -165,6 +168,33 @@ def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
     return expand_replies(read_table(spark, folder, "conversations"))
 
 
+def audited_chat_examples(
+    spark: SparkSession, folder: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Expand all conversations, and read each one back from its examples as counts and digests.
+
+    `extra_turns` are expanded with the table, for instance to try the template on hostile text.
+    """
+    turns = read_table(spark, folder, "conversations")
+    if extra_turns is not None:
+        turns = turns.unionByName(extra_turns)
+    return audit_examples(expand_replies(turns, keep_unanswered=True))
+
+
+CONVERSATION_DIGESTS_SQL = """
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars,
+       sha256(trained) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+          FROM conversations)
+    GROUP BY conv_id
+)
+"""
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without its site's template and other furniture."""
     extracted = extract_main_text(read_text_table(spark, folder, "pages"))
@@ -269,8 +299,8 @@ def grade_documents(documents: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """Sample documents to the standard margins, after finding their tokens and topics."""
-    return mix(with_tokens_and_topic(documents), MARGINS, TOKEN_BUDGET)
+    """Sample documents to the standard margins, after counting tokens and learning topics."""
+    return mix(TopicModel.fit(documents).label(documents), MARGINS, TOKEN_BUDGET)
 
 
 def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -1,39 +1,157 @@
-"""Token counts and coarse topics, for documents that come without them."""
+"""Token counts and learnt topics, for documents that come without them.
 
-import re
-from collections.abc import Mapping, Sequence
+A text is sketched by hashing its distinct words, each with a sign, into a few hundred numbers.
+Topics are the clusters that k-means finds among the sketches' directions. The texts are read once
+for that; every round then runs over the stored sketches of all documents and collects only sums.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wordloom.llm.frames import or_empty, with_computed
+from wordloom.errors import require_positive
+from wordloom.llm.frames import text_bytes, with_computed
+from wordloom.llm.importance import words_of
+from wordloom.sources.filesystem import as_table
 
-GENERAL = "general"
-# Words that point to a topic.
-TOPIC_CUES = {
-    "commerce": ("cart", "checkout", "discount", "invoice", "price", "shipping"),
-    "legal": ("copyright", "liability", "license", "licensed", "rights", "warranty"),
-    "science": ("equation", "experiment", "hypothesis", "molecule", "protein", "theorem"),
-    "software": ("api", "compiler", "database", "function", "password", "server", "token"),
-}
+WIDTH = 512
+# Topics cut across this many languages, the largest. All others are taken as one.
+LANGUAGES = 255
+# The first centres are sought among so many sketches, in so many tries.
+SEED_ROWS, SEED_TRIES = 2048, 8
+# The rounds end when one raises the explained variance by less than this share.
+TOLERANCE = 0.02
+# Sums are kept in steps of 1 / FIXED_POINT, so that their order cannot change them.
+FIXED_POINT = 2**20
 
 
-def with_tokens_and_topic(
-    documents: DataFrame, cues: Mapping[str, Sequence[str]] = TOPIC_CUES
-) -> DataFrame:
-    """Add `n_tokens`, the stretches of `text` between ASCII white space, and its `topic`.
+@dataclass(frozen=True)
+class TopicModel:
+    """The `centres` of the topics, as offsets from the `means` of the `languages`.
 
-    That is the topic whose cue words occur most often in any case, the first one on a tie. A text
-    without any, and a null one, is "general".
+    Without taking those means out, the topics of a mixed corpus would be its languages.
     """
-    topics = np.array([GENERAL, *cues])
-    patterns = [rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b" for words in cues.values()]
 
-    def describe(texts: pa.Array) -> tuple:
-        n_tokens = [len(text.as_py().split()) for text in texts.cast(pa.large_binary())]
-        hits = [pc.count_substring_regex(texts, pattern).to_numpy() for pattern in patterns]
-        return n_tokens, topics[np.argmax([np.zeros(len(texts)), *hits], axis=0)]
+    languages: list[str]
+    means: np.ndarray
+    centres: np.ndarray
+
+    @classmethod
+    def fit(cls, documents: DataFrame, n_topics: int = 8, seed: int = 0) -> "TopicModel":
+        """Learn up to `n_topics` from all rows of (text, lang). An empty table has one topic."""
+        require_positive("n_topics", n_topics)
+        texts = documents.select("lang", "text")
+        sketched = with_computed(texts, _sketch_all, "sketch binary", text_bytes("text"))
+        sketches = as_table(sketched.drop("text"), "sketches")
+        sizes = sketches.dropna().groupBy("lang").count().orderBy(F.desc("count"), "lang")
+        languages = [row.lang for row in sizes.take(LANGUAGES)]
+        model = cls(languages, np.zeros((len(languages) + 1, WIDTH)), np.zeros((1, WIDTH)))
+        means, _ = model._averages(sketches, len(model.means), lambda _, language: language)
+        model = replace(model, means=means)
+
+        drawn = sketches.orderBy(F.xxhash64(F.lit(seed), "sketch", "lang")).limit(SEED_ROWS)
+        offsets, _ = model._offsets(*drawn.select("sketch", "lang").toArrow().columns)
+        if not len(offsets):
+            return model
+        chance = np.random.default_rng(seed)
+        _, centres = max(
+            (_cluster_in_memory(offsets, n_topics, chance) for _ in range(SEED_TRIES)),
+            key=lambda result: result[0],
+        )
+
+        def in_spark(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return model._averages(sketches, len(centres), lambda rows, _: _nearest(rows, centres))
+
+        return replace(model, centres=_settle(centres, in_spark)[1])
+
+    def label(self, documents: DataFrame) -> DataFrame:
+        """Add `n_tokens`, the stretches of `text` between ASCII white space, and its `topic`.
+
+        That is the number of the nearest centre, the lower on a tie. Every row gets one, also if
+        its text is null or empty.
+        """
+
+        def describe(texts: pa.Array, languages: pa.Array) -> tuple:
+            offsets, _ = self._offsets(pa.array(_sketch_all(texts)[0], pa.binary()), languages)
+            return [len(text.as_py().split()) for text in texts], _nearest(offsets, self.centres)
+
+        added = "n_tokens bigint, topic bigint"
+        return with_computed(documents, describe, added, text_bytes("text"), F.col("lang"))
+
+    def _offsets(self, sketches: pa.Array, languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each sketch's direction less the mean of its language, and that language's number."""
+        rows = np.frombuffer(b"".join(sketches.to_pylist()), np.int8).reshape(-1, WIDTH)
+        known = pa.array(self.languages, languages.type)
+        numbers = pc.index_in(languages, known).fill_null(len(known)).to_numpy()
+        offsets = rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1)
+        offsets -= self.means[numbers]
+        return offsets, numbers
+
+    def _averages(
+        self, sketches: DataFrame, n_groups: int, group_of: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The mean offset and the size of each group, given by offsets and language numbers."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((n_groups, WIDTH + 1), np.int64)
+            for batch in batches:
+                offsets, numbers = self._offsets(batch["sketch"], batch["lang"])
+                sums += _group_sums(offsets, group_of(offsets, numbers), n_groups)
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
+
+        partial = sketches.mapInArrow(add_up, "cell long, amount long")
+        cells = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+        totals = np.zeros((n_groups, WIDTH + 1), np.int64)
+        totals.flat[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
+        return _means_and_sizes(totals)
+
+
+def _sketch_all(texts: pa.Array) -> tuple:
+    def sketch(text: bytes) -> bytes:
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, set(words_of(text)))), np.int64)
+        signed = np.bincount(hashes % (2 * WIDTH), minlength=2 * WIDTH)
+        return (signed[:WIDTH] - signed[WIDTH:]).clip(-127, 127).astype(np.int8).tobytes()
+
+    return ([sketch(text.as_py()) for text in texts],)
+
+
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (2 * rows @ centres.T - np.square(centres).sum(axis=1)).argmax(axis=1)
+
+
+def _group_sums(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    members = (groups == np.arange(n_groups)[:, None]).astype(float)
+    return np.column_stack([members @ np.rint(rows * FIXED_POINT), members.sum(axis=1)]).astype(int)
+
+
+def _means_and_sizes(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return sums[:, :-1] / FIXED_POINT / sums[:, -1:].clip(1), sums[:, -1]
+
+
+def _settle(centres: np.ndarray, average: Callable) -> tuple[float, np.ndarray]:
+    """Move the centres to the means of their rows until they explain little more variance."""
+    explained = 0.0
+    while True:
+        centres, sizes = average(centres)
+        before, explained = explained, sizes @ np.square(centres).sum(axis=1)
+        centres = centres[sizes > 0]
+        if explained <= before * (1 + TOLERANCE):
+            return explained, centres
+
+
+def _cluster_in_memory(
+    rows: np.ndarray, n_clusters: int, chance: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Start from a random partition. In so many dimensions, a single row is mostly noise."""
+
+    def average(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _means_and_sizes(_group_sums(rows, groups, n_clusters))
 
-    return with_computed(documents, describe, "n_tokens bigint, topic string", or_empty("text"))
+    centres, _ = average(chance.integers(n_clusters, size=len(rows)))
+    return _settle(centres, lambda centres: average(_nearest(rows, centres)))

@@ -1,8 +1,5 @@
 """Column expressions that take URLs apart."""
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +7,6 @@ from wordloom.functions.text import ascii_lower
 from wordloom.llm.frames import or_empty
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-IP_ADDRESS = r"^(\d+(\.\d+){3}|\[.*\])\z"
-# Labels that form a public suffix with a country code, as in co.uk or com.au.
-SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
 
 
 def host_of(url: Column | str) -> Column:
@@ -28,26 +22,6 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), HOST_AND_PATH, 2)
 
 
-def suffix_of(host: Column | str, suffixes: Sequence[str] = ()) -> Column:
-    """The public suffix: the longest of `suffixes`, a pair like co.uk and the last label.
-
-    All IP addresses share the suffix "ip".
-    """
-    name = _host_name(host)
-    return F.when(name.rlike(IP_ADDRESS), "ip").otherwise(_ending(name, "", suffixes))
-
-
-def domain_of(host: Column | str, suffixes: Sequence[str] = ()) -> Column:
-    """The registered domain: the public suffix and the label before it, or the IP address."""
-    name = _host_name(host)
-    return F.when(name.rlike(IP_ADDRESS), name).otherwise(_ending(name, r"(?:[^.]*+\.)?", suffixes))
-
-
-def _host_name(host: Column | str) -> Column:
-    """The host without user, port and final dot."""
-    return F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*+)?\z", "")
-
-
-def _ending(name: Column, before: str, suffixes: Sequence[str]) -> Column:
-    known = [*map(re.escape, suffixes), rf"(?:{'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}", "[^.]*+"]
-    return F.regexp_extract(name, rf"(?:^|\.)({before}(?:{'|'.join(known)}))\z", 1)
+def host_name(host: Column | str) -> Column:
+    """The host without user, port and final dots, which all lead to the same site."""
+    return F.rtrim(F.regexp_replace(host, r"(?s)^.*@|:\d*+\z", ""), F.lit("."))
