@@ -5,6 +5,7 @@ All damage here is deliberate, and made up for the tests.
 
 import io
 import json
+import os
 import tracemalloc
 
 import pytest
@@ -145,7 +146,8 @@ def test_every_job_refuses_cut_and_mislabelled_files(spark, delivery, tmp_path,
     assert cli.main([*command.split(), chosen, str(tmp_path / "output")]) == 1
     complaint = capsys.readouterr().err
     for name in ("sound", "halved", "not-compressed"):
-        assert all((f"{name} +%20{s} is" in complaint) == (name != "sound") for s in HADOOP_SUFFIXES)
+        named = {f"{name} +%20{suffix} is" in complaint for suffix in HADOOP_SUFFIXES}
+        assert named == {name != "sound"}
     assert list(tmp_path.iterdir()) == []
 
 
@@ -160,3 +162,18 @@ def test_plain_files_are_not_read_for_the_check(spark, tmp_path, plans):
     lines = read_lines(spark, str(tmp_path))
     assert not any("FileScan" in plan for plan in plans)
     assert "Arrow" not in plan_of(lines)
+
+
+def test_a_stored_check_is_trusted_until_a_file_changes(spark, tmp_path, plans, request):
+    file, packed = tmp_path / "a.gz", PACKERS[".gz"](b"text")
+    file.write_bytes(packed)
+    verify_files(spark, str(file), str(tmp_path / "report"))
+    spark.conf.set(file_checks.VERIFIED_FILES, str(tmp_path / "report"))
+    request.addfinalizer(lambda: spark.conf.unset(file_checks.VERIFIED_FILES))
+    plans.clear()
+    assert read_lines(spark, str(file)).count() == 1
+    assert not any("Arrow" in plan for plan in plans)
+    file.write_bytes(packed[::-1])
+    os.utime(file, (0, 1))
+    with pytest.raises(DamagedFileError, match="a.gz"):
+        read_lines(spark, str(file))

@@ -4,6 +4,9 @@ Hadoop's readers take a cut Snappy or bzip2 file, or text under such a name, for
 report nothing. Here tasks stream each file's stored bytes through a strict decoder instead. They
 get those bytes from Spark's text source with the codec switched off, so a file of any size, on any
 file system of the session, is checked in bounded memory and without a shuffle.
+
+The check reads the files once more. To pay for that once and not in every job, store its result
+with `verify_files` and name that table in the setting VERIFIED_FILES.
 """
 
 import io
@@ -22,6 +25,7 @@ from wordloom.plans.lineage import materialize
 from wordloom.sources import compression, filesystem
 from wordloom.sources.file_lists import FileList, decoded_path
 
+VERIFIED_FILES = "spark.wordloom.verifiedFiles"
 OK, DAMAGED, UNCHECKED = "ok", "damaged", "unchecked"
 # Suffixes of compressed files and archives. Without a codec, such a file would be misread as text.
 COMPRESSED_SUFFIXES = (
@@ -35,7 +39,7 @@ FINDING = "path string, n_bytes long, reason string"
 
 
 def check_files(files: FileList) -> DataFrame:
-    """(path, format, length, status, n_bytes, reason) for every file, empty ones included.
+    """(path, format, length, modified, status, n_bytes, reason) for every file, even if empty.
 
     The format is the suffix of a compressed file, and otherwise "plain". A file is damaged, for the
     given reason, unless its bytes are a complete file of that format; `n_bytes` is the decoded
@@ -52,15 +56,18 @@ def check_files(files: FileList) -> DataFrame:
     unread = F.when(suffix.isin([s for s in present if s not in files.codecs]), NO_CODEC)
     for name, measure in measures.items():
         if_empty, if_not = (_judge(measure, name, iter(()), length)[1] for length in (0, 1))
-        unread = unread.when(suffix == name, F.when(F.col("length") > 0, if_not).otherwise(if_empty))
+        by_length = F.when(F.col("length") > 0, if_not).otherwise(if_empty)
+        unread = unread.when(suffix == name, by_length)
 
     is_plain = ~suffix.isin(present)
     reason = F.when(F.col("n_bytes").isNull(), F.coalesce("reason", unread))
     status = F.when(reason.isNotNull(), DAMAGED).when(is_plain | suffix.isin(*measures), OK)
-    return files.with_lengths().join(findings.hint("merge"), "path", "left").select(
+    joined = files.described().join(findings.hint("merge"), "path", "left")
+    return joined.select(
         "path",
         F.when(is_plain, "plain").otherwise(F.substr(suffix, F.lit(2))).alias("format"),
         "length",
+        "modified",
         F.coalesce(status, F.lit(UNCHECKED)).alias("status"),
         F.when(status == OK, F.coalesce("n_bytes", "length")).alias("n_bytes"),
         reason.alias("reason"),
@@ -68,8 +75,12 @@ def check_files(files: FileList) -> DataFrame:
 
 
 def require_sound(files: FileList) -> None:
-    """Refuse damaged files by name. Where no file is compressed, nothing is read."""
-    if _compressed_suffixes(files):
+    """Refuse damaged files by name.
+
+    Nothing is read if no file is compressed, or if all that are have been verified as they are now.
+    """
+    suffixes = _compressed_suffixes(files)
+    if suffixes and not (set(suffixes) <= set(files.codecs) and _are_verified(files, suffixes)):
         refuse_damage(materialize(check_files(files)))
 
 
@@ -87,7 +98,18 @@ def refuse_damage(report: DataFrame) -> None:
 def _compressed_suffixes(files: FileList) -> Sequence[str]:
     suffix = F.col("suffix")
     is_compressed = F.lower(suffix).isin(COMPRESSED_SUFFIXES) | suffix.isin(files.codecs)
-    return sorted(name for (name,) in files.paths.where(is_compressed)[[suffix]].distinct().collect())
+    present = files.paths.where(is_compressed).select(suffix).distinct()
+    return sorted(name for (name,) in present.collect())
+
+
+def _are_verified(files: FileList, suffixes: Sequence[str]) -> bool:
+    if not (report := files.spark.conf.get(VERIFIED_FILES, None)):
+        return False
+    filesystem.require_complete(files.spark, report)
+    version = ["path", "length", "modified"]
+    sound = files.spark.read.parquet(report).where(F.col("status") == OK).select(version)
+    compressed = files.described().where(F.col("suffix").isin(suffixes)).select(version)
+    return compressed.exceptAll(sound).isEmpty()
 
 
 def _findings(files: FileList, suffix: str, measure: compression.Measure) -> DataFrame:

@@ -32,7 +32,7 @@ class FileList:
             raise ValueError("expected at least one input path")
         for root in self.roots:
             filesystem.require_input(spark, root)
-        self.source = self.open(source_format)
+        self.source, self._format = self.open(source_format), source_format
         self.codecs = filesystem.codec_suffixes(spark)
         if source_format == "text":
             self.codecs += TEXT_SOURCE_CODECS
@@ -46,23 +46,29 @@ class FileList:
 
     def non_empty(self) -> DataFrame:
         """(path, length) of the files that hold anything. No content is read."""
-        listing = self.source if "length" in self.source.columns else self.open("binaryFile")
-        return listing.select("path", "length").coalesce(self.spark.sparkContext.defaultParallelism)
+        return self._listing().select("path", "length")
 
-    def with_lengths(self) -> DataFrame:
-        """(path, suffix, length) of all files. No scan of Spark's shows the empty ones."""
-        return self.paths.join(self.non_empty().hint("merge"), "path", "left").fillna(0, "length")
+    def described(self) -> DataFrame:
+        """(path, suffix, length, modified) of all files.
+
+        No scan of Spark's shows the empty ones, so they have no time.
+        """
+        sized = self._listing().selectExpr("path", "length", "modificationTime AS modified")
+        return self.paths.join(sized.hint("merge"), "path", "left").fillna(0, "length")
 
     def times_listed(self) -> DataFrame:
         """(path, times): by how many of the given paths each file is reached."""
-        depths = F.sequence(F.lit(1), F.size(F.split("path", "/")))
-        above = F.transform(depths, lambda n: F.call_function("substring_index", "path", F.lit("/"), n))
-        below = F.substr("path", F.length("root") + 1)
+        names, below = F.split("path", "/"), F.substr("path", F.length("root") + 1)
+        above = F.transform(names, lambda _, depth: F.array_join(F.slice(names, 1, depth + 1), "/"))
         reached = self.paths.withColumn("root", F.explode(above)).where(~below.rlike(HIDDEN_NAME))
         matches = filesystem.list_matches(self.spark, self.roots)
         roots = matches.select(F.rtrim("path", F.lit("/")).alias("root"))
         return reached.join(roots, "root").groupBy("path").agg(F.count("*").alias("times"))
 
+    def _listing(self) -> DataFrame:
+        listing = self.source if self._format == "binaryFile" else self.open("binaryFile")
+        return listing.drop("content").coalesce(self.spark.sparkContext.defaultParallelism)
+
 
 def decoded_path(uri: Column | str) -> Column:
     """A file's URI as Hadoop spells its path: with nothing escaped, and no empty authority."""

@@ -48,8 +48,8 @@ def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
     """
     filesystem.require_complete(spark, path)
     if filesystem.exists(spark, f"{path}/{MANIFEST}"):
-        written, found = filesystem.read_json(spark, f"{path}/{MANIFEST}"), _size_of_parts(spark, path)
-        if found != written:
+        written = filesystem.read_json(spark, f"{path}/{MANIFEST}")
+        if (found := _size_of_parts(spark, path)) != written:
             raise InvalidStoreError(f"{path} is incomplete: expected {written}, found {found}")
     records = as_rows(spark, spark.sparkContext.sequenceFile(path), "term string, value string")
     df, block_no, listed = (F.col("fields")[i] for i in range(3))
