@@ -12,8 +12,8 @@ from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import SLICE, best_first, number_within, slice_by, top_k
 from wordloom.plans.sizing import require_short_lists
 
-# An executor of 3 GB and two cores can gather and write lists of this length, with room to spare.
-LONGEST_POSTING_LIST = 1_000_000
+# An executor of 3 GB and two cores can gather and write lists of twice this length.
+LONGEST_POSTING_LIST = 2_000_000
 
 
 def term_frequencies(documents: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ from wordloom.plans.joins import with_totals
 from wordloom.plans.lineage import materialize
 from wordloom.plans.sizing import require_short_lists
 
-# An executor of 3 GB and two cores can gather and write stripes of this length, with room to spare.
+# An executor of 3 GB and two cores can gather and write stripes of twice this length.
 LONGEST_STRIPE = 1_000_000
 
 
