@@ -1,5 +1,7 @@
 """Search and its helpers, on worked examples and at the sizes where their plans change."""
 
+import re
+
 import pytest
 
 from tests.support.compare import assert_matches_sql, plan_of, rows_of
@@ -39,6 +41,8 @@ def test_the_densest_lines_are_found_in_any_block(spark, tmp_path, plans):
     assert rows_of(best, "rank", "byte_offset", "tf") == [(1, 9, 5), (2, 2, 3), (3, 6, 2)]
     choosing, fetching = [plan for plan in plans if "EqualTo(term,fox)" in plan]
     assert "postings:" not in choosing and "postings:" in fetching
+    pushed = re.search(r"Or\(Not\(EqualTo\(term,fox\)\),In\(block_no, \[(.*?)]", fetching)
+    assert sorted(pushed[1].split(",")) == ["1", "3", "4"]
 
 
 def test_corrections_are_one_edit_away_and_endless_words_cost_nothing(spark):

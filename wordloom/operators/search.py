@@ -14,6 +14,10 @@ from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import best_first, top_k
 from wordloom.sources.sorted_parts import SortedParts
 
+BLOCK_KEY = ["term", "block_no"]
+# A scan is told the wanted blocks of this many posting lists. Shorter ones span few pages anyway.
+PRUNED_LISTS = 64
+
 
 def parse_searches(searches: DataFrame) -> DataFrame:
     """Turn `wanted` and `unwanted` into sets of words, and drop the searches that want none."""
@@ -121,13 +125,17 @@ def densest_postings(blocks: SortedParts, requests: DataFrame, k: int = 10) -> D
     """Each requested term's `k` postings of highest tf, from line index blocks with skip data.
 
     They must lie in the term's `k` blocks of highest max_tf. Those are chosen from the skip data
-    alone, and no other block is unpacked.
+    alone, and no other block is unpacked. For the longest lists the choice is pushed into the
+    scan, which then does not read the Parquet pages that hold only their other blocks.
     """
     asked = Lookup(requests.select("term").distinct(), ["term"])
     stored = blocks.pruned_to(asked)
-    skip_data = asked.onto(stored.select("term", "block_no", "max_tf"), "semi")
-    chosen = top_k(skip_data, ["term"], [F.desc("max_tf"), "block_no"], k)
-    opened = Lookup(chosen, ["term", "block_no"]).onto_even(stored, "semi")
+    skip_data = asked.onto(stored.select("term", "block_no", "max_tf", "df"), "semi")
+    chosen = Lookup(top_k(skip_data, ["term"], [F.desc("max_tf"), "block_no"], k), BLOCK_KEY)
+    lists = chosen.table.groupBy("term", "df").agg(F.collect_list("block_no"))
+    for term, _, numbers in lists.orderBy(F.desc("df"), "term").take(PRUNED_LISTS):
+        stored = stored.where((F.col("term") != term) | F.col("block_no").isin(numbers))
+    opened = chosen.onto_even(stored, "semi")
     postings = opened.select("term", F.inline("postings"))
     return top_k(postings, ["term"], [F.desc("tf"), *LINE_KEY], k)
 
