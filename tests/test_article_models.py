@@ -13,37 +13,60 @@ from wordloom.models.topic_classifier import TopicClassifier, accuracy
 from wordloom.operators import related
 from wordloom.operators.vectors import unit_vectors
 from wordloom.queries import models, search
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import read_table, read_text_table
 
 
-def assert_related(spark, folder):
+def assert_related(spark, folder, is_exact):
     ids, vectors = plain.tfidf_matrix(folder)
     place = {article_id: i for i, article_id in enumerate(ids)}
     cosines = vectors @ vectors.T - 2 * np.eye(len(ids))
     true = [[c for c in sorted(row)[-5:] if c >= 0.2] for row in cosines.tolist()]
-    rows = search.related_articles(spark, folder).collect()
+    if is_exact:
+        articles = read_table(spark, folder, "articles")
+        rows = related.related_documents(articles, "article_id", recall=1).collect()
+    else:
+        rows = search.related_articles(spark, folder).collect()
     assert max(Counter(row.article_id for row in rows).values()) <= 5
     assert len({row[:2] for row in rows}) == len(rows)
     for article_id, related_id, cosine in rows:
         assert 0.2 <= cosine == pytest.approx(cosines[place[article_id], place[related_id]])
     n_good = sum(row.cosine >= true[place[row.article_id]][0] - 1e-6 for row in rows)
-    assert n_good == sum(map(len, true))
+    assert n_good >= sum(map(len, true)) * (1 if is_exact else 0.9)
 
 
-def test_related_articles(spark, medium_corpus):
-    assert_related(spark, medium_corpus)
+@pytest.fixture(params=[False, True], ids=["sampled", "exact"])
+def is_exact(request):
+    return request.param
 
 
-def test_related_articles_among_awkward_ones(spark, awkward_corpus, no_broadcast):
-    assert_related(spark, awkward_corpus)
+def test_related_articles(spark, medium_corpus, is_exact):
+    assert_related(spark, medium_corpus, is_exact)
 
 
-def test_related_articles_that_share_only_common_terms(spark, tmp_path):
+def test_related_articles_among_awkward_ones(spark, awkward_corpus, no_broadcast, is_exact):
+    assert_related(spark, awkward_corpus, is_exact)
+
+
+def test_sampling_finds_nine_in_ten_beyond_the_audit_in_linear_work(spark, large_corpus):
+    articles = read_text_table(spark, large_corpus, "articles").dropDuplicates(["text"])
+    found, true = (
+        set(rows_of(related.related_documents(articles, "article_id", recall=r).drop("cosine")))
+        for r in (0.95, 1)
+    )
+    assert len(found & true) >= 0.9 * len(true)
+    quarter, whole = (
+        related.sampled_pairs(unit_vectors(part, "article_id").entries, 4).count()
+        for part in (articles.where("pmod(hash(article_id), 4) = 0"), articles)
+    )
+    assert whole < 6 * quarter
+
+
+def test_related_articles_that_share_only_common_terms(spark, tmp_path, is_exact):
     chance, vocabulary = random.Random(0), [corpora.word(n) for n in range(150)]
     texts = [" ".join(chance.choices(vocabulary, k=12)) for _ in range(300)]
     texts += [texts[0].upper()] * 150
     articles = [(number, None, f"everywhere {text}") for number, text in enumerate([*texts, ""])]
-    assert_related(spark, corpora.write(tmp_path, articles=articles))
+    assert_related(spark, corpora.write(tmp_path, articles=articles), is_exact)
 
 
 def test_long_near_copies_are_found_among_many_short_articles_with_their_terms(spark):
