@@ -63,7 +63,8 @@ def long_stretches(model):
     """Stretches in which windows fall in step at once, late or never."""
     chance = random.Random(3)
     stretches = ["".join(chance.choices(letters, k=3000)) for letters in ("ACGT", "ab", "éаб中 ")]
-    stretches += [f"{'x' * n}{unit * 700}" for unit in (*" =-aа", "ab", "the", "...!") for n in (0, 1, 3)]
+    units = *" =-aа", "ab", "the", "...!"
+    stretches += ["x" * n + unit * 700 for unit in units for n in (0, 1, 3)]
     stretches += ["".join(chance.choice(" =-*") * chance.randint(1, 200) for _ in range(40))]
     return [*stretches, "".join(hard_words(model, 200))]
 

@@ -131,10 +131,11 @@ def test_names_and_depth_cost_no_text_and_let_in_no_furniture(wrapper, n_unclose
         '<div class="adSlot"><h1>Buy now</h1></div>': [],
         '<h2 id="related">Related work</h2>': ["Related work"],
         '<pre>x <span class="comment hljs-comment"># why</span></pre>': ["x # why"],
-        "<ol><li><a href=/1>First source</a><li><a href=/2>Second</a></ol>": ["First source", "Second"],
+        "<ol><li><a href=/1>A source</a><li><a href=/2>More</a></ol>": ["A source", "More"],
         '<section id="comments"><h1>3 comments</h1><p>Nice!</section>': [],
     }
-    source = f"<nav><ul><li>Home</ul></nav>{wrapper.format(''.join(parts))}<footer><p>Legal</footer>"
+    story = wrapper.format("".join(parts))
+    source = f"<nav><ul><li>Home</ul></nav>{story}<footer><p>Legal</footer>"
     blocks = [block for kept in parts.values() for block in kept]
     assert main_text(parse("<font>" * n_unclosed + source)).split("\n\n") == blocks
 

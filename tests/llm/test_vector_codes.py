@@ -53,9 +53,11 @@ def odd_embeddings(n_rows):
     """Few values, so that parts repeat and distances tie; a third of the rows is one vector."""
     chance = random.Random(0)
     vectors = [[chance.randint(-5, 5) / 512 for _ in range(48)] for _ in range(n_rows)]
-    rows = [(9 - n, v if n % 3 else vectors[0], [None, 0, 1][n % 7 % 3]) for n, v in enumerate(vectors)]
+    vectors[::3] = [vectors[0]] * len(vectors[::3])
+    rows = [(9 - n, vector, chance.choice([None, 0, 1])) for n, vector in enumerate(vectors)]
     broken = [None, *([bad] + [0.0] * 47 for bad in (None, math.nan, math.inf, -math.inf))]
-    return [*rows, *rows[-2:], (10, [0.0] * 48, 0), *((-999 - n, v, 1) for n, v in enumerate(broken))]
+    unusable = [(-999 - n, vector, 1) for n, vector in enumerate(broken)]
+    return [*rows, *rows[-2:], (10, [0.0] * 48, 0), *unusable]
 
 
 @pytest.mark.parametrize("nodes_at_once", [1, 7, part_trie.NODES_AT_ONCE])
@@ -96,7 +98,8 @@ def test_ragged_huge_and_nameless_vectors_have_defined_codes(spark):
     frame = spark.createDataFrame(rows, EMBEDDING)
     codebooks = Codebooks.fit(frame, n_parts=2)
     assert codebooks.entries.shape == (2, 5, 2)
-    codes = {n: (code.hex(), e) for n, _, code, e in codebooks.encode(frame).collect()}
-    assert codes == {1: ("0000", 0), 2: ("0101", 0), 3: ("0201", 0), 4: ("0101", 0), None: ("0401", 0)}
+    coded = rows_of(codebooks.encode(frame), "vec_id", "code", "error")
+    assert [code.hex() for _, code, _ in coded] == ["0401", "0000", "0101", "0201", "0101"]
+    assert not any(error for *_, error in coded)
     single = Codebooks.fit(frame, n_parts=2, n_entries=1).encode(frame)
     assert all(error > 0 for (error,) in rows_of(single, "error"))

@@ -19,7 +19,7 @@ ASSISTANT = "assistant"
 # The examples of a conversation grow with the square of its length, so no task writes more than
 # this many of them in one go.
 EXAMPLES_PER_BATCH = 32
-# In bytes. An executor of 3 GB and two cores can expand such a conversation, with room to spare.
+# In bytes. An executor of 3 GB and two cores can expand such conversations, but not twice that.
 LARGEST_CONVERSATION = 16 * 2**20
 
 

@@ -96,7 +96,9 @@ def host_reputations(
         F.count("bad").alias("n_labelled"),
         F.count_if("bad").alias("n_bad"),
     )
-    hosts = with_domains(materialize(hosts), suffix_rules or common_suffix_rules(hosts.sparkSession))
+    if suffix_rules is None:
+        suffix_rules = common_suffix_rules(outcomes.sparkSession)
+    hosts = with_domains(materialize(hosts), suffix_rules)
     alpha, beta = F.col("alpha"), F.col("beta")
     return _with_posteriors(hosts, LEVELS).withColumns(
         {

@@ -97,7 +97,8 @@ def _edit_blocks(page: Element, edit: Callable[[Element, Element], None]) -> Non
 
 def _delete_furniture(parent: Element, frame: Element) -> None:
     children, in_article = parent.elements(), frame.role is Role.ARTICLE
-    is_story = parent.tag not in ("html", "body") and any(c.tag == "p" and c.n_prose for c in children)
+    has_paragraphs = any(child.tag == "p" and child.n_prose for child in children)
+    is_story = has_paragraphs and parent.tag not in ("html", "body")
     for before, child in zip([None, *children], children):
         if not child.is_content:
             if _is_furniture(child, frame):

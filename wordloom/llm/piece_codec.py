@@ -178,7 +178,8 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = xxhash.xxh3_64(f"{TaskContext.get().partitionId()} {number} ".encode())
         for text in batch[CARRIED].field("text").drop_null():
             name.update(text.as_buffer())
-        yield pa.record_batch({"pack": [name.intdigest() >> 1], "rows": [_compress(pa.table(batch))]})
+        rows = _compress(pa.table(batch))
+        yield pa.record_batch({"pack": [name.intdigest() >> 1], "rows": [rows]})
 
 
 def _words_by_pack(

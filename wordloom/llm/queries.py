@@ -221,14 +221,17 @@ def document_pieces(spark: SparkSession, folder: str, model_path: str | None = N
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's likeness to the benchmark texts, and its rank if it is in the drawn tenth."""
+    """Every document's likeness to the benchmark texts, and its rank in the drawn tenth."""
     documents = read_text_table(spark, folder, "documents")
     model = ImportanceModel.fit(documents, read_table(spark, folder, "benchmark"))
     return resample(documents, model)
 
 
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vector's code of 16 bytes, in hexadecimal, with its error and that of its label."""
+    """Every vector's code of 16 bytes, in hexadecimal, with its error and that of its label.
+
+    Rows without a label count as one label. A label's error is null if it exceeds 64 bits.
+    """
     embeddings = read_table(spark, folder, "embeddings")
     codebooks = Codebooks.fit(embeddings)
     label = {"has_label": F.col("label").isNotNull(), "label": F.zeroifnull("label")}
