@@ -1,7 +1,9 @@
 """From raw documents to a filtered, deduplicated, mixed and encoded training set.
 
 Each stage takes (spark, docs, sf_dir), `sf_dir` being the corpus folder, and works on all that
-the stage before it kept. All but the last return the columns that they were given.
+the stage before it kept. All but the last return the columns that they were given, whatever their
+names; the last replaces `text` by the columns that it adds. Every stage reads texts of any length
+whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample so that the tokens meet targets for source, language and topic.
 
-    Every source and language has a target of its own, however rare it is, and so has null.
+    Every source and language has a target of its own, however rare it is, and so has null. Topics
+    are learnt from the stage's input. Null texts have no tokens, and repeated rows share a draw.
     """
     return _unwrap(queries.mix_documents(_wrap(docs, "doc_id", "text", "lang", "source")))
 
