@@ -97,6 +97,17 @@ def test_redaction_merges_overlaps_and_keeps_all_rows(spark, tmp_path, either_jo
     support.assert_clutter_is_kept(result)
 
 
+def test_copies_under_one_key_are_thinned_before_the_shuffle(spark, tmp_path, plans, no_broadcast):
+    rows = [(None, None, f"key {ACCESS_KEY}")] * 500 + [(None, None, None)]
+    versions = support.cluttered(spark.createDataFrame(rows, VERSIONS), "blob", "place", "matches")
+    ledger = BlobLedger(spark, str(tmp_path))
+    scanned = ledger.scan(versions, ["commit", "place"])
+    assert any("Partial" in line for p in plans for line in p.splitlines() if "GroupLimit" in line)
+    finding = [("access", 4, 4 + len(ACCESS_KEY))]
+    assert rows_of(scanned, "place", "findings") == [("place", []), *[("place", finding)] * 500]
+    assert ledger.scan(versions.limit(0), ["commit"]).collect() == []
+
+
 def redacted_texts(spark, folder, texts):
     versions = spark.createDataFrame([(n, "", text) for n, text in enumerate(texts)], VERSIONS)
     redacted = BlobLedger(spark, str(folder)).redact(versions, ["commit"])

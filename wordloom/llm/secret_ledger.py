@@ -21,6 +21,8 @@ from wordloom.functions.arrays import let
 from wordloom.llm.frames import CARRIED, carried, carry, or_empty, restore, with_computed
 from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
+from wordloom.plans.ranking import top_k
+from wordloom.plans.sieve import Sieve
 from wordloom.sources.load_store import LoadStore, Table
 
 MATCHES = "matches array<struct<rule_version: string, start: bigint, end: bigint>>"
@@ -82,7 +84,7 @@ class BlobLedger:
 
     All methods take versions: rows with a `text`, and with `keys` that say where it was found,
     such as a repository, commit and path. Keys may be null or repeat. A null text is the empty
-    one.
+    one, texts of any length are scanned whole, and an empty table gives no rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES):
@@ -112,7 +114,10 @@ class BlobLedger:
         )
         n_pairs = summary(unseen.table, n=F.sum(F.size("rule_versions"))).n or 0
         if n_pairs:
-            scans = _one_row_per_blob(self._match(unseen.onto_even(placed)))
+            # Where keys repeat, each task sends just one of its copies.
+            likely = Sieve(unseen.table, ["place"]).passing(placed)
+            fetched = top_k(likely, unseen.keys, [F.octet_length("text")], 1)
+            scans = _one_row_per_blob(self._match(unseen.onto_even(fetched)))
             self.store.apply(uuid.uuid4().hex, lambda: {"scans": scans})
         return n_pairs
 
@@ -134,17 +139,19 @@ class BlobLedger:
     ) -> DataFrame:
         """Update the ledger, and return all rows with a placeholder for each finding in `text`.
 
-        Findings that overlap share one. Texts without any, and null ones, stay as they are.
+        Findings that overlap share one. Texts without any, and null ones, stay as they are, and
+        are not shuffled to meet the findings.
         """
         self.update(versions, keys)
         clean = with_computed(self._leaking_blobs(), _clean_stretches, STRETCHES, F.col("findings"))
-        addressed, text = carry(versions, blob=_address()), carried("text")
-        found = lookup_join(addressed, clean.drop("findings"), ["blob"], "left")
-        stretches = F.col("stretches")
+        leaks = Lookup(clean.drop("findings"), ["blob"])
+        doubtful, untouched = Sieve(leaks.table, ["blob"]).split(carry(versions, blob=_address()))
+        text, stretches = carried("text"), F.col("stretches")
         joined = F.array_join(_excerpts(text, stretches), placeholder)
         redacted = F.when(stretches.isNotNull(), joined).otherwise(text)
         changed = F.col(CARRIED).withField("text", redacted)
-        return restore(found.withColumn(CARRIED, changed))
+        found = leaks.onto(doubtful, "left").withColumn(CARRIED, changed)
+        return restore(untouched).union(restore(found))
 
     def _leaking_blobs(self) -> DataFrame:
         """(blob, findings), leaving out what earlier versions of the rules found."""

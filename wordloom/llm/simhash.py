@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
 from wordloom.graphs.components import connected_components
-from wordloom.llm.frames import carry, or_empty, restore, with_computed
+from wordloom.llm.frames import carried, carry, or_empty, restore, with_computed
 from wordloom.llm.trie_join import spanning_links
 from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize
 from wordloom.plans.ranking import top_k
+from wordloom.plans.sieve import Sieve
 
 HASH_SEED = 42
 # The shingles of a long text are hashed and counted so many at a time.
@@ -50,7 +51,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most `max_distance` bits. The
     component is the least id that links lead to, the document's own included. Null and wordless
     texts have the fingerprint 0 and link like any other. Repeated rows are returned as often.
-    Rows without an id take no part, and are left out.
+    Rows without an id take no part, and are left out. Texts of any length are hashed whole, and
+    an empty table gives no rows.
     """
     require_positive("shingle_words", shingle_words)
 
@@ -79,10 +81,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each group, with all its columns.
 
-    Of rows that share that id, one stays. Rows without an id go.
+    Of rows that share that id, one stays. Rows without an id go. Documents that are alone in
+    their group are not shuffled.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = carry(documents, doc_id=F.col("doc_id").cast("long"), order=F.xxhash64("text"))
-    once = top_k(rows, ["doc_id"], ["order"], 1)
-    return restore(Lookup(firsts, ["doc_id"]).onto_even(once, "semi"))
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    ids = groups.groupBy("doc_id").agg(stays, F.count("*").alias("n_rows"))
+    contested = materialize(ids.where(~F.col("stays") | (F.col("n_rows") > 1)))
+    rows = carry(documents, doc_id=F.col("doc_id").cast("long")).dropna(subset="doc_id")
+    doubtful, alone = Sieve(contested, ["doc_id"]).split(rows)
+    once = top_k(doubtful, ["doc_id"], [F.xxhash64(carried("text"))], 1)
+    firsts = Lookup(contested.where(~F.col("stays")), ["doc_id"]).onto_even(once, "anti")
+    return restore(alone).union(restore(firsts))
