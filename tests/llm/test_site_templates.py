@@ -163,6 +163,8 @@ def test_names_and_depth_cost_no_text_and_let_in_no_furniture(wrapper, n_unclose
         ("<article><h1>Head</h1><p>in<div class=ad>a far longer advert</article>", ["Head", "in"]),
         ("<article></article><div class=ad>only an advert</div>", []),
         ("<div><ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><p>story</div>", ["story"]),
+        ("<div><a href=/>unclosed<article><h1>Head</h1><p>in</article></div>", ["Head", "in"]),
+        (f"<div><h1>Head</h1><p>{'x' * 300}</div><article><h3>Teaser", ["Head", "x" * 300]),
         ("<nav>nothing else</nav>", []),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"&#{'9' * 5000};", ["�"]),

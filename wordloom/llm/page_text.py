@@ -72,14 +72,19 @@ def main_blocks(page: Element) -> list[str]:
     The article is what the page marks as one, or else what belongs with its headline.
     """
     _edit_blocks(page, _delete_furniture)
+    tops = _marked_article(page) or [_around_headline(page)]
+    return [block for top in tops for block in _blocks(top)]
+
+
+def _marked_article(page: Element) -> list[Element]:
+    """Comments and teasers are <article> elements too, but they lack a headline and are small."""
     parts = list(_outermost(page, lambda element: element.role is Role.ARTICLE))
     articles = [a for part in parts for a in _outermost(part, lambda e: e.tag == "article")]
-    # Comments and teasers are <article> elements too, but they lack a headline.
-    headed = [article for article in articles if article.has_headline]
+    if any(part.has_headline for part in parts):
+        return [article for article in articles if article.has_headline] or parts
+    is_aside = parts == articles and page.n_prose > PARAGRAPH_CHARS + 4 * _n_chars(parts)
     titled = [article for article in articles if article.has_heading]
-    if not headed and not any(part.has_headline for part in parts):
-        headed = titled if 2 * _n_chars(titled) > _n_chars(parts) else []
-    return [block for top in headed or parts or [_around_headline(page)] for block in _blocks(top)]
+    return [] if is_aside else titled if 2 * _n_chars(titled) > _n_chars(parts) else parts
 
 
 def _edit_blocks(page: Element, edit: Callable[[Element, Element], None]) -> None:
@@ -138,6 +143,7 @@ def _is_all_links(element: Element) -> bool:
         and element.tag in BLOCK_TAGS
         and element.tag not in ("html", "body")
         and element.role is not Role.ARTICLE
+        and not (element.holds_article and element.has_headline)
         and element.n_chars - element.n_link_chars <= SEPARATOR_CHARS * (element.n_links - 1)
     )
 
