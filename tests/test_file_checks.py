@@ -81,7 +81,18 @@ def test_a_file_that_expands_enormously_is_never_held_whole(suffix):
     assert n_bytes == 2**26 and peak < 2**23
 
 
-def test_every_file_is_judged_by_its_own_bytes(spark, delivery, tmp_path):
+@pytest.fixture
+def small_splits(spark):
+    """Every file is larger than a task's share, and than a batch."""
+    settings = ["spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxBytesPerBatch"]
+    for setting in settings:
+        spark.conf.set(setting, 20_000)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def test_every_file_is_judged_by_its_own_bytes(spark, delivery, tmp_path, small_splits):
     report = verify_files(spark, str(delivery), str(tmp_path / "report"))
     assert findings(report) == {
         f"{name} +%20{suffix}": ("ok", len(TEXT)) if name == "sound" else ("damaged", None)
