@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.plans.lineage import materialize, named, summary
-from wordloom.plans.sizing import broadcast_limit, measure_bytes, shuffle_partitions
+from wordloom.plans.sizing import broadcast_limit, in_few_tasks, measure_bytes, shuffle_partitions
 
 # Heavy keys are cut into shards of this fraction of a task's fair share, so that tasks stay
 # even when several shards fall to the same one.
@@ -34,10 +34,11 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], load: str | None = None):
-        self.table = materialize(table)
+        stored = materialize(table)
         self.keys = list(keys)
         self.load = load
-        self.n_bytes = measure_bytes(self.table)
+        self.n_bytes = measure_bytes(stored)
+        self.table = in_few_tasks(stored, self.n_bytes)
         self.is_small = self.n_bytes <= broadcast_limit(table.sparkSession)
 
     def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.plans.lineage import materialize
+from wordloom.plans.sizing import FIELD_BYTES, in_few_tasks
 
 # The filter has at most this many 64-bit words, so its broadcast does not grow with the data.
 MOST_WORDS = 2**20
@@ -27,7 +28,8 @@ class Sieve:
         self._word = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % n_words
         self._mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
         by_word = table.groupBy(self._word.alias("_word"))
-        self._words = materialize(by_word.agg(F.bit_or(self._mask).alias("_bits")))
+        words = materialize(by_word.agg(F.bit_or(self._mask).alias("_bits")))
+        self._words = in_few_tasks(words, 2 * FIELD_BYTES * n_words)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may match, and those that cannot. Keys must have the table's types."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wordloom.errors import ListTooLongError
-from wordloom.plans.lineage import summary
+from wordloom.plans.lineage import materialize, summary
 
 FIELD_BYTES = 8
+READ_BYTES_PER_TASK = 32 * 2**20
 SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -44,6 +45,21 @@ def measure_bytes(rows: DataFrame) -> int:
     return summary(rows, n_bytes=F.sum(width)).n_bytes or 0
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Materialise the rows, to be read `in_few_tasks`."""
+    stored = materialize(rows)
+    return in_few_tasks(stored, measure_bytes(stored))
+
+
+def in_few_tasks(stored: DataFrame, n_bytes: int) -> DataFrame:
+    """Read a checkpoint of this size with no more tasks than its bytes or the cores call for.
+
+    Spark packs small files into tasks, but gives every partition of a checkpoint its own.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, n_bytes // READ_BYTES_PER_TASK + 1))
+
+
 def require_short_lists(lengths: DataFrame, longest: int, instead: str) -> None:
     """Refuse to go on if a row (key, length) is over the limit, and tell what to use `instead`.
 
