@@ -15,13 +15,14 @@ from wordloom.llm.count_boxes import Boxes, PackedTrees
 from wordloom.llm.tiles import as_matrix
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import number_within, slice_by, top_k
-from wordloom.plans.sizing import gather_by, shuffle_partitions
+from wordloom.plans.sizing import compact, gather_by, shuffle_partitions
 
 UPPER_FANOUT = 32
 TASK_POINTS = 2**15
 # A first look compares each point with the others in two overlapping runs of this length.
 NEARBY_POINTS = 32
-CANDIDATE = "component long, doubt double, id long, other_id long, other_component long"
+PAIR = ["component", "id", "other_id", "other_component"]
+CANDIDATE = f"{' long, '.join(PAIR)} long, doubt double, tree long, place long"
 
 
 class CountForest:
@@ -29,13 +30,13 @@ class CountForest:
 
     Its searches return candidates (component, id, other_id, other_component): two points of one
     tree and of different components whose summed minima allow a similarity of `percent`. The one
-    that comes later in the order is `id`.
+    that comes later in the order is `id`. Their `region` names a bounded stretch of such a tree.
     """
 
     def __init__(self, points: DataFrame, order: list[Column | str], percent: int):
         numbered = number_within(slice_by(points, ["tree", *order]), ["tree"], order, "place")
         kept = "tree", "id", "counts", "size", "reach", "component"
-        self._points = materialize(numbered.select(*kept, (F.col("place") - 1).alias("place")))
+        self._points = compact(numbered.select(*kept, (F.col("place") - 1).alias("place")))
         self._percent = percent
         self.n_points, self._last_place, self._n_groups = summary(
             self._points, n=F.count("*"), last=F.max("place"), width=F.max(F.size("counts"))
@@ -86,17 +87,18 @@ class CountForest:
         lower = [F.min(name).alias(name) for name in ("size", "first_component")]
         upper = [F.max(name).alias(name) for name in ("reach", "last_component")]
         parents = boxes.groupBy("tree", parent.alias("node"))
-        return materialize(parents.agg(corner.alias("counts"), *lower, *upper))
+        return compact(parents.agg(corner.alias("counts"), *lower, *upper))
 
     def _search(self, seated: DataFrame, n_seats: int, quota: int | None) -> DataFrame:
         n_tasks = max(shuffle_partitions(seated.sparkSession), math.ceil(n_seats / TASK_POINTS))
         dealt = seated.withColumn("task", F.pmod(F.xxhash64("tree", "a", "b"), F.lit(n_tasks)))
         tasks, percent = gather_by(dealt, "task").groupBy("task"), self._percent
         found = tasks.applyInArrow(lambda rows: join_pages(rows, percent, quota), CANDIDATE)
-        found = found.distinct()
+        region = F.min(F.struct("tree", _quotient(F.col("place"), TASK_POINTS)))
+        found = found.groupBy(*PAIR, "doubt").agg(F.xxhash64(region).alias("region"))
         if quota:
             found = top_k(found, ["component"], ["doubt", "id", "other_id"], quota)
-        return materialize(found.drop("doubt"))
+        return compact(found.drop("doubt"))
 
 
 def join_pages(seated: pa.Table, percent: int, quota: int | None) -> pa.Table:
@@ -127,8 +129,8 @@ def join_pages(seated: pa.Table, percent: int, quota: int | None) -> pa.Table:
         if n_new > TASK_POINTS + len(found[0][0]):
             found, n_new = [likeliest(*map(np.concatenate, zip(*found)))], 0
     later, earlier, doubt = likeliest(*map(np.concatenate, zip(*found)))
-    columns = [component[later], doubt, ids[later], ids[earlier], component[earlier]]
-    return pa.table(columns, ["component", "doubt", "id", "other_id", "other_component"])
+    pair = [component[later], ids[later], ids[earlier], component[earlier]]
+    return pa.table([*pair, doubt, tree[later], place[later]], [*PAIR, "doubt", "tree", "place"])
 
 
 def _may_link(a: Column, b: Column, percent: int) -> Column:

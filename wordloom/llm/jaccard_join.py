@@ -13,6 +13,8 @@ minima bound an overlap, and the pairs that survive are verified. Three things f
   near copies costs a few verifications each, not one for every pair.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +25,9 @@ from wordloom.graphs.components import connected_components
 from wordloom.llm.count_forest import CountForest
 from wordloom.llm.frames import with_computed
 from wordloom.llm.shingle_sets import describe_sets, screen, shared_passages
+from wordloom.llm.trie_join import unite
 from wordloom.plans.joins import Lookup, lookup_join, with_totals
-from wordloom.plans.lineage import materialize
+from wordloom.plans.sizing import compact
 
 # How many candidates a component verifies at the first look, and the factor for each later search.
 FIRST_QUOTA, QUOTA_GROWTH = 2, 64
@@ -55,8 +58,8 @@ class JaccardJoin:
         self._percent, self._page_points = percent, page_points
         texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
         texts = texts.dropna(subset="id")
-        self._documents = materialize(describe_sets(texts, shingle_words))
-        self._classes = materialize(
+        self._documents = compact(describe_sets(texts, shingle_words))
+        self._classes = compact(
             self._documents.where(F.col("size") > 0)
             .groupBy("digest", "size")
             .agg(
@@ -67,15 +70,18 @@ class JaccardJoin:
         )
         linkable = screen(texts, self._classes, shingle_words, percent)
         self._sets = Lookup(shared_passages(texts, linkable, shingle_words), ["id"])
-        self._points = materialize(_as_points(self._sets.table, percent, n_groups))
-        self._entries = materialize(_tree_entries(self._points))
+        self._points = compact(_as_points(self._sets.table, percent, n_groups))
+        self._entries = compact(_tree_entries(self._points))
 
     def members(self) -> DataFrame:
         """(doc_id, n_shingles, class_id): the class is the least id with the same set, if any."""
         return self._label_documents(self._classes.withColumn("label", F.col("id")), "class_id")
 
     def links(self) -> DataFrame:
-        """(class_a, class_b, n_common, jaccard) for all links between classes, the lesser first."""
+        """(class_a, class_b, n_common, jaccard) for all links between classes, the lesser first.
+
+        Near copies all link with each other. Where they are many, ask for `components` instead.
+        """
         forest = self._forest(self._entries, self._singletons())
         ends = "id", "other_id"
         return self._verified(forest.candidates(self._page_points)).select(
@@ -102,7 +108,7 @@ class JaccardJoin:
                 break
             waiting = lookup_join(searched, unfinished, ["component"], "semi")
             trees = entries.join(waiting.hint("merge"), "id", "semi").select("tree").distinct()
-            entries = materialize(lookup_join(entries, trees, ["tree"], "semi"))
+            entries = compact(lookup_join(entries, trees, ["tree"], "semi"))
         classes = self._classes.join(labels.select("id", "component").hint("merge"), "id", "left")
         labelled = classes.withColumn("label", F.coalesce("component", "id"))
         return self._label_documents(labelled, "component_id")
@@ -133,17 +139,17 @@ class JaccardJoin:
 
     def _merged(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
         """The labels after uniting the components that verified candidates link."""
-        if candidates.isEmpty():
-            return labels
         ends = "component AS src", "other_component AS dst"
-        edges = materialize(self._verified(candidates).selectExpr(*ends))
+        edges = compact(self._verified(candidates).selectExpr("region", *ends))
         if edges.isEmpty():
             return labels
-        moves = connected_components(edges).toDF("component", "merged")
+        by_region = edges.hint("rebalance", "region").sortWithinPartitions("region")
+        stars = by_region.mapInArrow(_as_stars, "src long, dst long")
+        moves = connected_components(stars).toDF("component", "merged")
         moved = lookup_join(labels, moves, ["component"], "left")
         moved = moved.select("id", "size", F.coalesce("merged", "component").alias("component"))
         totals = {"n_members": F.count("*"), "least_size": F.min("size")}
-        return materialize(with_totals(materialize(moved), ["component"], **totals))
+        return compact(with_totals(compact(moved), ["component"], **totals))
 
     def _label_documents(self, classes: DataFrame, name: str) -> DataFrame:
         """Give each document its class's `label`, or its own id if it has no class."""
@@ -183,6 +189,14 @@ def _tree_entries(points: DataFrame) -> DataFrame:
     return entered.select("tree", "id").distinct()
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shorten the chains within each batch of edges, which spares rounds of shuffles."""
+    for batch in batches:
+        ends = np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()])
+        nodes, (src, dst) = np.unique(ends, return_inverse=True)
+        yield pa.record_batch({"src": nodes, "dst": nodes[unite(np.arange(len(nodes)), src, dst)]})
+
+
 def _overlaps(passage_lists: pa.Array, weight_lists: pa.Array, other_lists: pa.Array) -> tuple:
     overlaps = []
     for lists in zip(passage_lists, weight_lists, other_lists):

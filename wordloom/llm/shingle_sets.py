@@ -46,7 +46,8 @@ def describe_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
         return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))
 
     described = with_computed(documents, describe, "size long, digest binary", text_bytes("text"))
-    chosen = F.min_by(F.struct("size", "digest"), F.xxhash64("text")).alias("chosen")
+    described = described.withColumn("text_hash", F.xxhash64("text")).drop("text")
+    chosen = F.min_by(F.struct("size", "digest"), "text_hash").alias("chosen")
     per_id = described.groupBy("id").agg(F.count("*").alias("n_rows"), chosen)
     return per_id.select("id", "n_rows", "chosen.*")
 

@@ -81,7 +81,7 @@ def connect_keys(keys: np.ndarray, max_distance: int) -> np.ndarray:
             continue
         a_first, a_last, b_first, b_last = pairs[0], pairs[1] - 1, pairs[2], pairs[3] - 1
         near = np.bitwise_count(keys[a_first] ^ keys[b_last]) <= max_distance
-        groups = _unite(groups, a_first[near], b_last[near])
+        groups = unite(groups, a_first[near], b_last[near])
 
         # That settles two leaves, and nothing is to be learnt below nodes that are all one group.
         runs = np.cumsum(np.diff(groups, prepend=0) != 0)
@@ -116,7 +116,7 @@ def _child_pairs(keys: np.ndarray, pairs: np.ndarray, depth: int, max_distance:
     return children[:, exists & (errors <= _budget(depth, max_distance))]
 
 
-def _unite(groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def unite(groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge the groups at the two ends of each link."""
     while (apart := groups[left] != groups[right]).any():
         ends = np.stack([groups[left[apart]], groups[right[apart]]])
