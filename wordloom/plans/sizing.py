@@ -48,7 +48,7 @@ def measure_bytes(rows: DataFrame) -> int:
 def compact(rows: DataFrame) -> DataFrame:
     """Materialise the rows, to be read `in_few_tasks`."""
     stored = materialize(rows)
-    return in_few_tasks(stored, measure_bytes(stored))
+    return in_few_tasks(stored, measure_bytes(in_few_tasks(stored, 0)))
 
 
 def in_few_tasks(stored: DataFrame, n_bytes: int) -> DataFrame:
