@@ -94,8 +94,8 @@ class CountForest:
         dealt = seated.withColumn("task", F.pmod(F.xxhash64("tree", "a", "b"), F.lit(n_tasks)))
         tasks, percent = gather_by(dealt, "task").groupBy("task"), self._percent
         found = tasks.applyInArrow(lambda rows: join_pages(rows, percent, quota), CANDIDATE)
-        region = F.min(F.struct("tree", _quotient(F.col("place"), TASK_POINTS)))
-        found = found.groupBy(*PAIR, "doubt").agg(F.xxhash64(region).alias("region"))
+        region = F.xxhash64("tree", _quotient(F.col("place"), TASK_POINTS))
+        found = found.groupBy(*PAIR, "doubt").agg(F.min(region).alias("region"))
         if quota:
             found = top_k(found, ["component"], ["doubt", "id", "other_id"], quota)
         return compact(found.drop("doubt"))

@@ -86,8 +86,9 @@ def shared_passages(documents: DataFrame, ids: DataFrame, shingle_words: int) ->
     shared = held.groupBy("shingle").agg(*holders).where(F.col("n_holders") > 1)
     # One shingle stands for its passage, since whoever holds it holds all the others.
     standing = F.min("shingle").alias("shingle"), F.count("*").cast("int").alias("weight")
-    table = Lookup(shared.groupBy("passage", "n_holders").agg(*standing), ["shingle"], "n_holders")
-    found = table.onto(Sieve(table.table, ["shingle"]).passing(held))
+    table = Lookup(shared.groupBy("passage", "n_holders").agg(*standing), ["shingle"])
+    # Nothing after this join needs a shingle's rows together, so Spark splits a heavy one itself.
+    found = table.onto_even(Sieve(table.table, ["shingle"]).passing(held))
     listed = F.sort_array(F.collect_list(F.struct("n_holders", "passage", "weight")))
     return (
         found.groupBy("id", "size")
