@@ -101,6 +101,18 @@ def test_any_number_of_paths_is_one_scan_and_each_listing_counts(spark, tmp_path
     assert plan_of(lines).count("FileScan") == 1
 
 
+def test_other_spellings_of_a_path_count_again_and_missing_ones_are_refused(spark, tmp_path):
+    file = tmp_path / "a.txt"
+    file.write_text("line")
+    for other in (file.as_uri(), f"{tmp_path}/", f"{tmp_path}/./a.txt", f"{tmp_path}/."):
+        assert text_files.read_lines(spark, [str(file), other]).count() == 2
+    for missing in ("b.txt", "*.dat"):
+        with pytest.raises(FileNotFoundError, match="does not exist"):
+            text_files.read_lines(spark, [str(file), f"{tmp_path}/{missing}"])
+    with pytest.raises(ValueError, match="non-empty"):
+        text_files.read_lines(spark, [str(file), ""])
+
+
 def test_ids_from_names_need_distinct_numbers(spark, tmp_path):
     (tmp_path / "7.txt").write_text("a")
     (tmp_path / "seven.txt").write_text("b")

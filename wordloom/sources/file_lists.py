@@ -1,7 +1,11 @@
 """The files below some paths as a table. Python handles the given paths, never those found."""
 
+import re
 from collections.abc import Sequence
+from functools import cache, partial
+from pathlib import PurePosixPath
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ READ_ALL = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMis
 TEXT_SOURCE_CODECS = [".zst"]
 # The names that Spark passes over when it lists a folder.
 HIDDEN_NAME = r"/(\.|_[^/=]*(/|$))"
+GLOB_CHARACTER = re.compile(r"[\\*?\[{]")
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class FileList:
@@ -30,9 +36,12 @@ class FileList:
         self.spark, self.roots = spark, [roots] if isinstance(roots, str) else list(roots)
         if not self.roots:
             raise ValueError("expected at least one input path")
-        for root in self.roots:
-            filesystem.require_input(spark, root)
-        self.source, self._format = self.open(source_format), source_format
+        try:
+            self.source, self._format = self.open(source_format), source_format
+        except (AnalysisException, IllegalArgumentException):
+            for root in self.roots:
+                filesystem.require_input(spark, root)
+            raise
         self.codecs = filesystem.codec_suffixes(spark)
         if source_format == "text":
             self.codecs += TEXT_SOURCE_CODECS
@@ -41,8 +50,15 @@ class FileList:
 
     def open(self, source_format: str, **options: str | int) -> DataFrame:
         """One scan of all the files."""
-        roots = list(dict.fromkeys(self.roots))
-        return self.spark.read.load(roots, source_format, **READ_ALL, **options)
+        roots, settings = list(dict.fromkeys(self.roots)), self.spark.conf
+        # Unless the session has a number of its own, Spark would list each path in a task.
+        if is_unset := settings.get(LISTING_TASKS, None) is None:
+            settings.set(LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        try:
+            return self.spark.read.load(roots, source_format, **READ_ALL, **options)
+        finally:
+            if is_unset:
+                settings.unset(LISTING_TASKS)
 
     def non_empty(self) -> DataFrame:
         """(path, length) of the files that hold anything. No content is read."""
@@ -56,6 +72,19 @@ class FileList:
         sized = self._listing().selectExpr("path", "length", "modificationTime AS modified")
         return self.paths.join(sized.hint("merge"), "path", "left").fillna(0, "length")
 
+    def may_repeat(self) -> bool:
+        """Whether several of the given paths can reach one file, judging by their spelling."""
+        if len(self.roots) == 1 or any(map(GLOB_CHARACTER.search, self.roots)):
+            return len(self.roots) > 1
+        qualified, places = cache(partial(filesystem.qualified, self.spark)), set()
+        for root in self.roots:
+            folder, slash, name = root.rpartition("/")
+            if name == ".." or folder.endswith("/"):
+                places.add(PurePosixPath(qualified(root)))
+            else:
+                places.add(PurePosixPath(qualified(folder + slash or "."), name))
+        return len(places) < len(self.roots) or any(places & set(p.parents) for p in places)
+
     def times_listed(self) -> DataFrame:
         """(path, times): by how many of the given paths each file is reached."""
         names, below = F.split("path", "/"), F.substr("path", F.length("root") + 1)

@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     require_sound(files)
     path = file_lists.decoded_path("_metadata.file_path").alias("path")
     lines = files.source.select(path, F.col("value").alias("line"))
-    if len(files.roots) == 1:
+    if not files.may_repeat():
         return lines
     repeated = Lookup(files.times_listed().where(F.col("times") > 1), ["path"])
     if not repeated.n_bytes:
