@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import corpora
+from tests.support import archives, corpora
 from tests.support.compare import plan_of, rows_of
 from wordloom.errors import InvalidStoreError, ListTooLongError
 from wordloom.operators import postings, stripes
@@ -59,6 +59,40 @@ def test_offsets_in_compressed_files_count_decoded_bytes(spark, tmp_path, no_bro
     assert scan(spark, tmp_path, split_bytes=20_000) == expected
 
 
+def test_a_large_gzip_file_does_not_widen_the_splits_of_plain_ones(spark, tmp_path):
+    text = archives.text_of(3000)
+    (tmp_path / "1.gz").write_bytes(gzip.compress(text, compresslevel=0))
+    (tmp_path / "2.txt").write_bytes(text)
+    lines = text_files.NumberedFiles(spark, str(tmp_path)).lines(split_bytes=3000)
+    tasks = lines.select("file_id", F.spark_partition_id()).distinct()
+    (_, n_packed), (_, n_plain) = rows_of(tasks.groupBy("file_id").count())
+    assert n_packed == 1 and n_plain > 4
+
+
+def test_a_file_that_goes_after_it_was_listed_fails_the_scan(spark, tmp_path):
+    for name in ("1.txt", "2.txt"):
+        (tmp_path / name).write_text("line")
+    lines = text_files.NumberedFiles(spark, str(tmp_path)).lines()
+    assert lines.count() == 2
+    (tmp_path / "2.txt").unlink()
+    with pytest.raises(Exception, match="2.txt"):
+        lines.collect()
+
+
+def test_settings_made_on_a_running_session_reach_every_reader_and_writer(spark, blocks, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.tenant.link./data", tmp_path.as_uri())
+    session.conf.set("fs.viewfs.impl.disable.cache", "true")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.gz").write_bytes(gzip.compress(MIXED_ENDINGS))
+    assert scan(session, "viewfs://tenant/data/in") == [(1, *line) for line in MIXED_LINES]
+
+    export, own = "viewfs://tenant/data/export", session.createDataFrame(blocks.toArrow())
+    sequence_files.write_index_sequence_files(own, export, 2)
+    loaded = sequence_files.read_index_sequence_files(session, export)
+    assert rows_of(loaded, *blocks.columns) == rows_of(blocks)
+
+
 def test_a_file_that_many_tasks_wrote_is_read_as_one(spark, tmp_path, every_task):
     lines = spark.range(900).selectExpr("7L file_id", "id * 4 byte_offset", "string(id + 100) line")
     path = str(tmp_path / "files")

@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager, suppress
 from typing import NamedTuple
 
 import pyarrow as pa
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, get_java_class
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from wordloom.plans.lineage import shared_folder
 
 COMPLETE_MARKER = "_SUCCESS"
 CODEC_FACTORY = "hadoop.io.compress.CompressionCodecFactory"
+SPLITTABLE_CODEC = "hadoop.io.compress.SplittableCompressionCodec"
 SCALA_SEQUENCE = "scala.collection.immutable.ArraySeq"
 
 
@@ -79,12 +80,15 @@ def list_inputs(source: DataFrame) -> DataFrame:
     return DataFrame(paths.toDF(), spark).toDF("path")
 
 
-def codec_suffixes(spark: SparkSession) -> list[str]:
+def codec_suffixes(spark: SparkSession, only_splittable: bool = False) -> list[str]:
     """The suffixes of the files that Hadoop decodes under the session's settings."""
-    settings, suffixes = spark._jsc.hadoopConfiguration(), set()
+    settings, suffixes = hadoop_settings(spark), set()
     factory_class = java_class(spark, CODEC_FACTORY)
     factory = factory_class(settings)
+    splittable = get_java_class(java_class(spark, SPLITTABLE_CODEC))
     for kind in factory_class.getCodecClasses(settings):
+        if only_splittable and not splittable.isAssignableFrom(kind):
+            continue
         codec = factory.getCodecByClassName(kind.getName())
         # A codec whose native library is missing is listed, but has no decompressor.
         with suppress(Py4JJavaError):
@@ -95,7 +99,7 @@ def codec_suffixes(spark: SparkSession) -> list[str]:
 
 def codec_class(spark: SparkSession, name: str) -> JavaObject:
     """Hadoop's class for a codec such as "snappy" or "bzip2"."""
-    factory = java_class(spark, CODEC_FACTORY)(spark._jsc.hadoopConfiguration())
+    factory = java_class(spark, CODEC_FACTORY)(hadoop_settings(spark))
     if (kind := factory.getCodecClassByName(name)) is None:
         raise ValueError(f"the session has no codec named {name!r}")
     return kind
@@ -103,7 +107,7 @@ def codec_class(spark: SparkSession, name: str) -> JavaObject:
 
 def codec_buffer_bytes(spark: SparkSession, name: str) -> int:
     """The longest chunk that the session's decoder for "snappy" or "lz4" takes."""
-    return spark._jsc.hadoopConfiguration().getInt(f"io.compression.codec.{name}.buffersize", 2**18)
+    return hadoop_settings(spark).getInt(f"io.compression.codec.{name}.buffersize", 2**18)
 
 
 def without_codec(spark: SparkSession, suffix: str) -> dict[str, str]:
@@ -223,6 +227,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """A copy of Hadoop's settings as Spark's own readers see them, with those of `spark.conf`."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of Spark, Hadoop or Parquet, by its name below `org.apache`."""
     return getattr(spark._jvm, f"org.apache.{name}")
@@ -237,4 +246,4 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     if not isinstance(path, str) or not path.strip():
         raise ValueError(f"a path must be a non-empty string, not {path!r}")
     location = java_class(spark, "hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(hadoop_settings(spark)), location

@@ -1,21 +1,36 @@
 """Between tables and the key-value records of Hadoop's formats, without leaving the JVM.
 
-PySpark's own calls for this hand every record to a Python task and take it back unchanged. These
-go to Spark's Scala side instead, which is why the package pins its version of Spark.
+PySpark's own calls for this pickle every record, and know only the settings that the application
+started with. These go to Spark's Scala side instead, which is why the package pins its version of
+Spark.
 """
 
-from pyspark import RDD
+import re
+
+from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from wordloom.sources.filesystem import codec_class, java_class
+from wordloom.sources.filesystem import codec_class, hadoop_settings, java_class
+
+TEXT, NUMBER = "hadoop.io.Text", "hadoop.io.LongWritable"
+LINE_READER = "hadoop.mapreduce.lib.input.TextInputFormat"
+SEQUENCE_READER = "hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+SEQUENCE_WRITER = "hadoop.mapred.SequenceFileOutputFormat"
+INPUT, OUTPUT = "mapreduce.input.fileinputformat", "mapreduce.output.fileoutputformat"
+
+
+def read_offset_lines(spark: SparkSession, pattern: str, split_bytes: int) -> DataFrame:
+    """(byte_offset, line) for the text files at or below a path or glob pattern."""
+    settings = _input_settings(spark, pattern)
+    settings.set(f"{INPUT}.input.dir.recursive", "true")
+    for bound in ("minsize", "maxsize"):
+        settings.set(f"{INPUT}.split.{bound}", str(split_bytes))
+    return _read(spark, LINE_READER, NUMBER, settings).toDF("byte_offset", "line")
 
 
-def as_rows(spark: SparkSession, records: RDD, schema: str) -> DataFrame:
-    """Like `spark.createDataFrame(records, schema)`, for records that an input format reads."""
-    fields = spark._jvm.SerDeUtil.toJavaArray(records._to_java_object_rdd())
-    described = StructType.fromDDL(schema).json()
-    return DataFrame(spark._jsparkSession.applySchemaToPythonRDD(fields.rdd(), described), spark)
+def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
+    """(key, value) for a folder of sequence files whose keys and values are Text."""
+    return _read(spark, SEQUENCE_READER, TEXT, _input_settings(spark, path)).toDF("key", "value")
 
 
 def save_as_sequence_files(pairs: DataFrame, path: str, compression: str | None = None) -> None:
@@ -24,11 +39,50 @@ def save_as_sequence_files(pairs: DataFrame, path: str, compression: str | None
     `compression` names a codec of the session, such as "snappy", for blocks of records.
     """
     spark = pairs.sparkSession
-    scala, encoders = spark._jvm.scala, java_class(spark, "spark.sql.Encoders")
-    codec = scala.Option.apply(codec_class(spark, compression) if compression else None)
-    string, as_text = encoders.STRING(), java_class(spark, "spark.WritableFactory")
-    records = getattr(pairs._jdf, "as")(encoders.tuple(string, string)).rdd()
-    # This is Scala's `records.saveAsSequenceFile(path, codec)`, with its implicit arguments.
-    implicits = [string.clsTag()] * 2 + [as_text.stringWritableFactory()] * 2
-    writer = java_class(spark, "spark.rdd.RDD").rddToSequenceFileRDDFunctions(records, *implicits)
-    writer.saveAsSequenceFile(path, codec)
+    settings = java_class(spark, "hadoop.mapred.JobConf")(hadoop_settings(spark))
+    settings.setBoolean(f"{OUTPUT}.compress", bool(compression))
+    if compression:
+        settings.set(f"{OUTPUT}.compress.codec", codec_class(spark, compression).getName())
+        settings.set(f"{OUTPUT}.compress.type", "BLOCK")
+    strings = getattr(pairs._jdf, "as")(_encoder(spark, TEXT)).rdd()
+    to_writable = java_class(spark, "spark.api.python.JavaToWritableConverter")()
+    records = _converted(spark, strings, to_writable).toJavaRDD()
+    writer = java_class(spark, "spark.api.java.JavaPairRDD").fromJavaRDD(records)
+    writer.saveAsHadoopFile(path, *_classes(spark, TEXT, TEXT, SEQUENCE_WRITER), settings)
+
+
+def _input_settings(spark: SparkSession, pattern: str) -> JavaObject:
+    settings = hadoop_settings(spark)
+    settings.set(f"{INPUT}.inputdir", re.sub(r"[\\,]", r"\\\g<0>", pattern))
+    return settings
+
+
+def _read(spark: SparkSession, reader: str, key: str, settings: JavaObject) -> DataFrame:
+    # Whatever the application says, a file that is corrupt or has gone fails the job.
+    ignore_corrupt = ignore_missing = False
+    records = java_class(spark, "spark.rdd.NewHadoopRDD")(
+        spark._jsc.sc(),
+        *_classes(spark, reader, key, TEXT),
+        settings,
+        ignore_corrupt,
+        ignore_missing,
+    )
+    # The converter needs settings only to copy other classes than text and numbers.
+    to_java = java_class(spark, "spark.api.python.WritableToJavaConverter")(None)
+    values = _converted(spark, records, to_java)
+    return DataFrame(spark._jsparkSession.createDataset(values, _encoder(spark, key)).toDF(), spark)
+
+
+def _converted(spark: SparkSession, records: JavaObject, converter: JavaObject) -> JavaObject:
+    utilities = java_class(spark, "spark.api.python.PythonHadoopUtil")
+    return utilities.convertRDD(records, converter, converter)
+
+
+def _encoder(spark: SparkSession, key: str) -> JavaObject:
+    encoders = java_class(spark, "spark.sql.Encoders")
+    first = encoders.LONG() if key == NUMBER else encoders.STRING()
+    return encoders.tuple(first, encoders.STRING())
+
+
+def _classes(spark: SparkSession, *names: str) -> list[JavaObject]:
+    return [get_java_class(java_class(spark, name)) for name in names]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordloom.errors import InvalidStoreError, require_positive
 from wordloom.sources import filesystem
-from wordloom.sources.hadoop_records import as_rows, save_as_sequence_files
+from wordloom.sources.hadoop_records import read_sequence_files, save_as_sequence_files
 
 MANIFEST = "_manifest.json"
 
@@ -51,7 +51,7 @@ def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
         written = filesystem.read_json(spark, f"{path}/{MANIFEST}")
         if (found := _size_of_parts(spark, path)) != written:
             raise InvalidStoreError(f"{path} is incomplete: expected {written}, found {found}")
-    records = as_rows(spark, spark.sparkContext.sequenceFile(path), "term string, value string")
+    records = read_sequence_files(spark, filesystem.qualified(spark, path)).toDF("term", "value")
     df, block_no, listed = (F.col("fields")[i] for i in range(3))
     postings = F.transform(
         F.split(listed, " "),

@@ -4,7 +4,6 @@ All reading goes through Hadoop, with the session's file-system settings and cod
 files are first checked to their end, and one that is damaged or has no codec is refused by name.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
@@ -18,16 +17,11 @@ from wordloom.plans.lineage import summary
 from wordloom.sources import file_lists
 from wordloom.sources.file_checks import require_sound
 from wordloom.sources.file_lists import FileList
-from wordloom.sources.filesystem import publishing, qualified
-from wordloom.sources.hadoop_records import as_rows
+from wordloom.sources.filesystem import codec_suffixes, publishing, qualified
+from wordloom.sources.hadoop_records import read_offset_lines
 
 SPLIT_BYTES = 64 * 2**20
-LINE_READER = (
-    "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-    "org.apache.hadoop.io.LongWritable",
-    "org.apache.hadoop.io.Text",
-)
-RECORD = "byte_offset bigint, line string"
+NUMBERED_LINE = "file_id bigint, byte_offset bigint, line string"
 # How pieces spell what a reader would take for a line ending or a byte order mark.
 PIECE_ESCAPES = {"\x1b": "\x1be", "\n": "\x1bn", "\r": "\x1br", "\ufeff": "\x1bb"}
 # Hadoop's names for file systems that Arrow knows under another scheme.
@@ -75,17 +69,19 @@ class NumberedFiles:
 
         names, root_depth = F.split("path", "/"), self._root.rstrip("/").count("/")
         hidden = F.transform(names, lambda name, depth: F.when(name.rlike("^[_.]"), depth))
-        is_compressed = file_lists.suffix_of("path").isin(files.codecs)
+        suffix = file_lists.suffix_of("path")
+        could_be_split = suffix.isin(codec_suffixes(spark, only_splittable=True))
         self._extent = summary(
             self.table,
             n_bytes=F.sum("length"),
             levels=F.greatest(F.min(F.size(names)) - 1 - root_depth, F.lit(0)),
-            largest_compressed=F.max(F.when(is_compressed, F.struct("length", "path"))),
+            compressed=F.max(F.when(suffix.isin(files.codecs), F.col("path"))),
+            least_split=F.max(F.when(could_be_split, F.col("length")).otherwise(0)),
             hidden=F.max(F.struct(F.zeroifnull(F.array_max(hidden)).alias("depth"), "path")),
         )
-        _, levels, compressed, hidden = self._extent
+        _, levels, compressed, _, hidden = self._extent
         if in_pieces and compressed:
-            raise ValueError(f"pieces must be plain text, which {compressed.path} is not")
+            raise ValueError(f"pieces must be plain text, which {compressed} is not")
         if hidden and hidden.depth >= root_depth + bool(levels):
             raise ValueError(f"{hidden.path} lies below a name that Hadoop's reader passes over")
 
@@ -97,12 +93,12 @@ class NumberedFiles:
         first line, but counts in the offsets of the others.
         """
         require_positive("split_bytes", split_bytes)
-        n_bytes, _, compressed, _ = self._extent
-        if not n_bytes:
-            return self._spark.createDataFrame([], f"file_id bigint, {RECORD}")
+        if not (n_bytes := self._extent.n_bytes):
+            return self._spark.createDataFrame([], NUMBERED_LINE)
         n_tasks = max(self._spark.sparkContext.defaultParallelism, n_bytes // split_bytes)
-        # Offsets into decoded bytes are known only to a reader that starts at the beginning.
-        scan = self._scan(max(split_bytes, compressed.length if compressed else 0))
+        # Offsets into decoded bytes are known only to a reader that starts at the beginning, so a
+        # split must hold any compressed file that Hadoop would otherwise cut.
+        scan = self._scan(max(split_bytes, self._extent.least_split))
         placed = Lookup(self.table, ["path"], load="length").onto(scan.coalesce(n_tasks))
         byte_offset, line = F.col("start") + F.col("byte_offset"), F.col("line")
         if self._in_pieces:
@@ -113,18 +109,9 @@ class NumberedFiles:
     def _scan(self, split_bytes: int) -> DataFrame:
         # Hadoop expands a pattern far faster than it walks a local folder.
         pattern = self._root.rstrip("/") + "/[!_.]*" * self._extent.levels
-        settings = {
-            "inputdir": re.sub(r"[\\,]", r"\\\g<0>", pattern),
-            "input.dir.recursive": "true",
-            "split.minsize": str(split_bytes),
-            "split.maxsize": str(split_bytes),
-        }
-        conf = {f"mapreduce.input.fileinputformat.{key}": value for key, value in settings.items()}
-        # The reader forgets its file's name at the end, so it must not run ahead of the rows.
-        records = self._spark.sparkContext.newAPIHadoopRDD(*LINE_READER, conf=conf, batchSize=1)
         name = F.input_file_name()
         path = F.when(name != "", name).otherwise(F.raise_error("a line has lost its file"))
-        return as_rows(self._spark, records, RECORD).withColumn("path", path)
+        return read_offset_lines(self._spark, pattern, split_bytes).withColumn("path", path)
 
 
 def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
