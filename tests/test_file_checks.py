@@ -188,3 +188,30 @@ def test_a_stored_check_is_trusted_until_a_file_changes(spark, tmp_path, plans,
     os.utime(file, (0, 1))
     with pytest.raises(DamagedFileError, match="a.gz"):
         read_lines(spark, str(file))
+
+
+def test_a_later_check_opens_only_what_is_new_changed_or_damaged(spark, tmp_path):
+    inbox, first, second = tmp_path / "inbox", str(tmp_path / "first"), str(tmp_path / "second")
+    inbox.mkdir()
+    packed = PACKERS[".gz"](b"text")
+
+    def deliver(time, **contents):
+        for name, data in contents.items():
+            (inbox / f"{name}.gz").write_bytes(data)
+            os.utime(inbox / f"{name}.gz", (time, time))
+
+    deliver(1000, old=packed, replaced=packed, withdrawn=packed)
+    deliver(2000, cut=packed[:-1], between=packed)
+    verify_files(spark, str(inbox), first)
+    (inbox / "withdrawn.gz").unlink()
+    deliver(3000.5, new=packed * 2, replaced=packed[::-1], empty=b"")
+    # A false checksum beside the old file fails any task that reads it.
+    (inbox / ".old.gz.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    assert cli.main(["verify", str(inbox), second, "--since", first]) == 0
+    assert findings(spark.read.parquet(second)) == {
+        **dict.fromkeys(["old.gz", "between.gz"], ("ok", 4)),
+        **dict.fromkeys(["cut.gz", "replaced.gz", "empty.gz"], ("damaged", None)),
+        "new.gz": ("ok", 8),
+    }
+    with pytest.raises(Exception, match="old.gz"):
+        verify_files(spark, str(inbox), str(tmp_path / "in-full"))

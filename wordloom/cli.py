@@ -22,7 +22,7 @@ from wordloom.operators.lines import LINE_KEY
 from wordloom.operators.sections import STANDARD_HEADERS, HeaderFormat
 from wordloom.session import build_session
 from wordloom.sources.filesystem import publishing, require_input
-from wordloom.sources.index_store import StoredIndex
+from wordloom.sources.index_store import DOCUMENT_POSTINGS, LINE_POSTINGS, StoredIndex
 from wordloom.sources.sorted_parts import SortedParts
 from wordloom.sources.tables import read_table
 from wordloom.streaming.arrivals import FILES_PER_BATCH, read_arrivals
@@ -100,7 +100,7 @@ def _run_file_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check that every file decodes to its end, and list the sound and the damaged ones."""
-    report = deliveries.verify_files(spark, args.inputs, args.output, args.strict)
+    report = deliveries.verify_files(spark, args.inputs, args.output, args.strict, args.since)
     print(json.dumps(dict(sorted(report.groupBy("status").count().collect()))))
 
 
@@ -113,11 +113,12 @@ def _named_index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print a term's df and tf histogram from a line index; store its postings if asked to."""
-    report = indexing.look_up_term(spark, args.index, args.term)
+    """Print a term's df and tf histogram from an index; store its postings if asked to."""
+    key, columns = (["doc"], DOCUMENT_POSTINGS) if args.documents else (LINE_KEY, LINE_POSTINGS)
+    report = indexing.look_up_term(spark, args.index, args.term, columns)
     if args.postings:
         with publishing(spark, args.postings) as draft:
-            report.postings.select(*LINE_KEY, "tf").orderBy(*LINE_KEY).write.csv(draft, sep="\t")
+            report.postings.select(*key, "tf").orderBy(*key).write.csv(draft, sep="\t")
     histogram = dict(sorted(report.histogram.collect()))
     print(json.dumps({"term": args.term, "df": report.df, "histogram": histogram}))
 
@@ -156,6 +157,11 @@ def _export_index(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _import_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check an index in Hadoop sequence files for lost blocks, and store it for lookups."""
+    indexing.import_document_index(spark, args.parts, args.input, args.output)
+
+
 def _daily_segments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one index of named documents per day, from a Parquet table of their lines."""
     segments.write_daily_segments(_table(spark, args.table), args.output)
@@ -234,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
 
     verify = add("verify", _verify, "inputs", "output")
     verify.add_argument("--strict", action="store_true", help="fail on damaged files")
+    verify.add_argument("--since", help="earlier output, whose unchanged sound files are trusted")
 
     named = add("named-index", _named_index, "parts", "input", "output")
     named.add_argument("--input-format", choices=indexing.INPUT_FORMATS, default="text")
@@ -242,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lookup = add("lookup", _lookup, "index", "term")
     lookup.add_argument("--postings", help="folder to create for the term's postings")
+    lookup.add_argument("--documents", action="store_true", help="open an imported index instead")
 
     load = add("load-dumps", _load_dumps, "shards", "output")
     widths = (STANDARD_ENVELOPE.opening, STANDARD_ENVELOPE.closing)
@@ -256,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--text", default="text", help="column of texts")
     export.add_argument("--compression", help="codec for blocks of records, such as snappy")
 
+    add("import-index", _import_index, "parts", "input", "output")
     add("mentions", _mentions, "table", "keyword", "output")
     add("sort-parts", _sort_parts, "parts", "input", "output", "key", "then_by")
     add("daily-segments", _daily_segments, "table", "output")

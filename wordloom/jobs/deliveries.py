@@ -10,16 +10,21 @@ from wordloom.sources.filesystem import publishing
 
 
 def verify_files(
-    spark: SparkSession, input_paths: str | Sequence[str], output_path: str, strict: bool = False
+    spark: SparkSession,
+    input_paths: str | Sequence[str],
+    output_path: str,
+    strict: bool = False,
+    since: str | None = None,
 ) -> DataFrame:
     """Check that every file decodes to its end; store the sound and the damaged ones as a table.
 
     The stored table is returned, with the columns of `check_files`. If `strict`, damaged files
-    fail the job by name, and nothing is stored.
+    fail the job by name, and nothing is stored. `since` names an earlier table of this job, whose
+    sound files need not be read again unless they have changed; the new table lists them too.
     """
     files = FileList(spark, input_paths)
     with publishing(spark, output_path) as draft:
-        report = check_files(files)
+        report = check_files(files, since)
         report.write.parquet(draft)
         reader = spark.read.schema(report.schema)
         if strict:

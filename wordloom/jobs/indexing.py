@@ -18,7 +18,7 @@ from wordloom.operators.sections import (
 from wordloom.sources.filesystem import as_table
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
 from wordloom.sources.index_text import write_index_text
-from wordloom.sources.sequence_files import write_index_sequence_files
+from wordloom.sources.sequence_files import read_index_sequence_files, write_index_sequence_files
 from wordloom.sources.text_files import NumberedFiles
 
 INPUT_FORMATS = ("text", "text-pieces", "parquet")
@@ -27,7 +27,7 @@ EXCHANGE_BLOCK_SIZE = 4096
 
 @dataclass(frozen=True)
 class TermReport:
-    """What a line index knows of one term. A term that it lacks has df 0 and no rows."""
+    """What an index knows of one term. A term that it lacks has df 0 and no rows."""
 
     df: int
     postings: DataFrame
@@ -116,9 +116,29 @@ def export_document_index(
     write_index_sequence_files(blocks, path, parts, compression)
 
 
-def look_up_term(spark: SparkSession, index_path: str, term: str) -> TermReport:
-    """Report a term's document frequency, its postings and the histogram of their tf."""
-    found = StoredIndex(spark, index_path, LINE_POSTINGS).lookup([term])
+def import_document_index(
+    spark: SparkSession, parts: int, input_path: str, output_path: str
+) -> StoredIndex:
+    """Load an index from sequence files, and store it as sorted (term, doc, tf) for lookups.
+
+    No list is gathered, so none is too long. One with a lost or repeated block fails the job by
+    its term, and nothing is stored.
+    """
+    check_job(spark, parts, input_path, output_path)
+    blocks = as_table(read_index_sequence_files(spark, input_path), "blocks")
+    postings.require_whole_lists(blocks)
+    flat = blocks.select("term", F.inline("postings"))
+    return StoredIndex.write(flat, output_path, parts, ["doc"])
+
+
+def look_up_term(
+    spark: SparkSession, index_path: str, term: str, expected: str = LINE_POSTINGS
+) -> TermReport:
+    """Report a term's document frequency, its postings and the histogram of their tf.
+
+    An index whose postings have other columns than `expected` is refused.
+    """
+    found = StoredIndex(spark, index_path, expected).lookup([term])
     first = found.select("df").first()
     return TermReport(
         df=first.df if first else 0,

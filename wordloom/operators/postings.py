@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.errors import require_positive
+from wordloom.errors import InvalidStoreError, require_positive
 from wordloom.functions.text import term_positions, word_runs, words
 from wordloom.plans.joins import lookup_join, with_totals
 from wordloom.plans.lineage import materialize, summary
@@ -78,12 +78,34 @@ def inverted_index(
     return _into_blocks(postings, key, block_size, df=F.lit(1))
 
 
+def require_whole_lists(blocks: DataFrame) -> None:
+    """Refuse stored blocks unless each term's are numbered from 0 without gaps, and hold df in all.
+
+    Only a few numbers per block are shuffled. A term that has lost all its blocks leaves no trace.
+    """
+    per_term = blocks.groupBy("term").agg(
+        F.min("df").alias("df"),
+        F.sum(F.size("postings")).alias("n_postings"),
+        F.expr(
+            "min(df) = max(df) AND min(block_no) = 0 AND max(block_no) = count(*) - 1"
+            " AND count(DISTINCT block_no) = count(*) AS is_in_sequence"
+        ),
+    )
+    broken = per_term.where("(is_in_sequence AND n_postings = df) IS NOT TRUE")
+    if first := broken.orderBy("term").first():
+        raise InvalidStoreError(
+            f"the list of {first.term!r} has lost, repeated or foreign blocks: they hold"
+            f" {first.n_postings} postings for a df of {first.df}"
+        )
+
+
 def whole_lists(blocks: DataFrame, longest: int = LONGEST_POSTING_LIST) -> DataFrame:
     """(term, df, postings) from stored blocks, with each term's whole list in one row.
 
-    A list of more than `longest` postings is refused before anything is gathered.
+    A list that is incomplete, or has over `longest` postings, is refused before anything is gathered.
     """
-    instead = "the blocks of `read_index_sequence_files` or `inverted_index` as they are"
+    require_whole_lists(blocks)
+    instead = "the blocks of `read_index_sequence_files`, or the rows of `import_document_index`"
     require_short_lists(blocks.select("term", "df"), longest, instead)
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "postings")))
     return blocks.groupBy("term", "df").agg(F.flatten(in_order["postings"]).alias("postings"))

@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.errors import require_positive
 from wordloom.functions.arrays import pairs_at_distance, summarise_runs, tally
 from wordloom.operators.lines import tokenize
 from wordloom.plans.joins import with_totals
 from wordloom.plans.lineage import materialize
+from wordloom.plans.ranking import number_within, slice_by
 from wordloom.plans.sizing import require_short_lists
 
 # An executor of 3 GB and two cores can gather and write stripes of twice this length.
@@ -48,19 +50,40 @@ def merge_stripes(stripes: DataFrame, value: str = "n", longest: int = LONGEST_S
     """The element-wise sum as one stripe per word, in order of w2; empty if it has no entries.
 
     A word with more than `longest` different successors is refused before anything is gathered.
-    `add_stripes` gives the same sums as flat rows, whatever their number.
+    `merge_in_blocks` and `add_stripes` give the same sums, whatever their number.
     """
     sums = _add_entries(stripes.select("w1", F.inline_outer("stripe")), value)
     # No stripe is longer than its deliveries together, which mostly spares the exact count.
     delivered = stripes.groupBy("w1").agg(F.sum(F.array_size(f"stripe.{value}")).alias("length"))
     if not delivered.where(F.col("length") > longest).isEmpty():
         sums = materialize(sums)
-        instead = "the flat rows of `add_stripes`, or of the query `flatten_stripes`"
+        instead = "`merge_in_blocks`, or the rows of `add_stripes` or the query `flatten_stripes`"
         require_short_lists(sums.groupBy("w1").agg(F.count("w2")), longest, instead)
     entry = F.when(F.col("w2").isNotNull(), F.struct("w2", value))
     return sums.groupBy("w1").agg(F.sort_array(F.collect_list(entry)).alias("stripe"))
 
 
+def merge_in_blocks(stripes: DataFrame, value: str = "n", block_size: int = 1024) -> DataFrame:
+    """(w1, block_no, n_successors, stripe): the merged stripes, cut into blocks of bounded length.
+
+    In order of block_no, a word's blocks are its stripe from `merge_stripes`, and a word without
+    entries has one empty block. No task sees a whole stripe, so none is too long. The blocks are
+    stripes themselves, and can be merged again with later deliveries.
+    """
+    require_positive("block_size", block_size)
+    sums = _add_entries(stripes.select("w1", F.inline_outer("stripe")), value)
+    sliced = slice_by(sums, ["w1", F.asc_nulls_last("w2")])
+    # Within a struct, a null w1 joins with itself like any other word.
+    keyed, is_entry = sliced.withColumn("w1", F.struct("w1")), F.col("w2").isNotNull()
+    numbered = number_within(
+        keyed, ["w1"], [F.asc_nulls_last("w2")], "pos", n_successors=is_entry.cast("long")
+    )
+    block_no = F.when(is_entry, F.expr(f"(pos - 1) div {block_size}")).otherwise(0)
+    blocks = numbered.groupBy(F.col("w1.w1").alias("w1"), block_no.alias("block_no"))
+    stripe = F.sort_array(F.collect_list(F.when(is_entry, F.struct("w2", value))))
+    return blocks.agg(F.max("n_successors").alias("n_successors"), stripe.alias("stripe"))
+
+
 def weight_shares(stripes: DataFrame) -> DataFrame:
     """(w1, w2, weight, rel_weight), from the entries whose weight is positive and finite."""
     weight = F.col("weight")

@@ -118,6 +118,20 @@ FROM (SELECT DISTINCT w1 FROM stripe_batches) LEFT JOIN ({STRIPE_SUMS_SQL}) USIN
 GROUP BY ALL"""
 
 
+def merge_stripe_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Add up the delivered stripes into stripes of at most 1,024 entries, several for long ones."""
+    return stripes.merge_in_blocks(read_table(spark, folder, "stripe_batches"))
+
+
+STRIPE_BLOCKS_SQL = f"""
+SELECT w1, block_no, n_successors,
+       coalesce(list({{'w2': w2, 'n': n}} ORDER BY w2) FILTER (w2 IS NOT NULL), []) AS stripe
+FROM (SELECT *, count(w2) OVER (PARTITION BY w1) AS n_successors,
+             (row_number() OVER (PARTITION BY w1 ORDER BY w2) - 1) // 1024 AS block_no
+      FROM (SELECT DISTINCT w1 FROM stripe_batches) LEFT JOIN ({STRIPE_SUMS_SQL}) USING (w1))
+GROUP BY ALL"""
+
+
 def flatten_stripe_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Add up weighted stripes into pair rows, each with its share of the word's weight."""
     return stripes.weight_shares(read_table(spark, folder, "stripe_batches"))

@@ -124,7 +124,7 @@ def document_index_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Export the document index as sequence files and load it back, one row per term.
 
     Lists travel in bounded blocks. Only the last step joins a term's blocks into one value, and
-    it refuses a list that is too long for that; `read_index_sequence_files` alone takes any.
+    it refuses a list that is too long for that; `document_index_import` takes any.
     """
     export = f"{scratch_folder(spark, 'index-exchange')}/index"
     parts = shuffle_partitions(spark)
@@ -137,6 +137,24 @@ SELECT term, count(*) AS df, list({{'doc': doc_id, 'tf': tf}} ORDER BY doc_id) A
 FROM ({TERM_FREQUENCIES_SQL}) GROUP BY ALL"""
 
 
+def document_index_import(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Turn exported sequence files into a stored index, and list its postings in their order.
+
+    Every list is checked for lost blocks, and may be of any length.
+    """
+    export, path = place_for(spark, "export"), place_for(spark, "index", store)
+    documents = read_table(spark, folder, "documents")
+    indexing.export_document_index(documents, export, shuffle_partitions(spark))
+    index = indexing.import_document_index(spark, INDEX_PARTS, export, path)
+    return index.entries(numbered=True).select("term", "df", "pos", "doc", "tf")
+
+
+DOCUMENT_POSTINGS_SQL = f"""
+SELECT term, count(*) OVER list AS df, row_number() OVER (list ORDER BY doc_id) AS pos,
+       doc_id AS doc, tf
+FROM ({TERM_FREQUENCIES_SQL}) WINDOW list AS (PARTITION BY term)"""
+
+
 def positional_index(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store where in each article each term occurs, for phrase and proximity lookups."""
     return store_positions(read_text_table(spark, folder, "articles"), store).rows()

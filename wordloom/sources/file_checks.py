@@ -6,7 +6,8 @@ get those bytes from Spark's text source with the codec switched off, so a file
 file system of the session, is checked in bounded memory and without a shuffle.
 
 The check reads the files once more. To pay for that once and not in every job, store its result
-with `verify_files` and name that table in the setting VERIFIED_FILES.
+with `verify_files` and name that table in the setting VERIFIED_FILES. As a folder grows, only its
+new files are then read.
 """
 
 import io
@@ -17,7 +18,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.errors import DamagedFileError
@@ -35,21 +36,31 @@ NO_CODEC = "is compressed in a way that the session cannot decode"
 # Stored bytes travel in records that end at a line feed. No compressor goes this far without one.
 LONGEST_RECORD = 2**26
 NAMED_FILES = 20
+FILE_VERSION = ["path", "length", "modified"]
 FINDING = "path string, n_bytes long, reason string"
 
 
-def check_files(files: FileList) -> DataFrame:
+def check_files(files: FileList, earlier_report: str | None = None) -> DataFrame:
     """(path, format, length, modified, status, n_bytes, reason) for every file, even if empty.
 
     The format is the suffix of a compressed file, and otherwise "plain". A file is damaged, for the
     given reason, unless its bytes are a complete file of that format; `n_bytes` is the decoded
     length of a sound one. Files of a codec that the cluster has added to Hadoop's are unchecked.
+
+    A file that a stored `earlier_report` lists as sound, with its present length and time, stays
+    so. Of each format, only files from the period in which the others were modified are opened.
     """
     spark, suffix = files.spark, F.col("suffix")
     present = _compressed_suffixes(files)
     measures = compression.measures(partial(filesystem.codec_buffer_bytes, spark))
     measures = {s: measure for s, measure in measures.items() if s in present and s in files.codecs}
-    scans = [_findings(files, *item) for item in measures.items()]
+    if earlier_report:
+        described = _with_known_sizes(files.described(), earlier_report)
+        due = _unverified_periods(described.where(suffix.isin(*measures)))
+    else:
+        described = files.described().withColumn("known_bytes", F.lit(None).cast("long"))
+        due = dict.fromkeys(measures, F.lit(True))
+    scans = [_findings(files, name, measures[name], is_due) for name, is_due in due.items()]
     findings = reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], FINDING)
 
     # Files that are empty, or are one overlong record, give the scans no row.
@@ -62,8 +73,9 @@ def check_files(files: FileList) -> DataFrame:
     is_plain = ~suffix.isin(present)
     reason = F.when(F.col("n_bytes").isNull(), F.coalesce("reason", unread))
     status = F.when(reason.isNotNull(), DAMAGED).when(is_plain | suffix.isin(*measures), OK)
-    joined = files.described().join(findings.hint("merge"), "path", "left")
-    return joined.select(
+    joined = described.join(findings.hint("merge"), "path", "left")
+    trusted = F.when(F.col("reason").isNull() & suffix.isin(*measures), F.col("known_bytes"))
+    return joined.withColumn("n_bytes", F.coalesce("n_bytes", trusted)).select(
         "path",
         F.when(is_plain, "plain").otherwise(F.substr(suffix, F.lit(2))).alias("format"),
         "length",
@@ -77,11 +89,10 @@ def check_files(files: FileList) -> DataFrame:
 def require_sound(files: FileList) -> None:
     """Refuse damaged files by name.
 
-    Nothing is read if no file is compressed, or if all that are have been verified as they are now.
+    Plain files are not read, and the report that VERIFIED_FILES names spares those that it covers.
     """
-    suffixes = _compressed_suffixes(files)
-    if suffixes and not (set(suffixes) <= set(files.codecs) and _are_verified(files, suffixes)):
-        refuse_damage(materialize(check_files(files)))
+    if _compressed_suffixes(files):
+        refuse_damage(materialize(check_files(files, files.spark.conf.get(VERIFIED_FILES, None))))
 
 
 def refuse_damage(report: DataFrame) -> None:
@@ -102,17 +113,26 @@ def _compressed_suffixes(files: FileList) -> Sequence[str]:
     return sorted(name for (name,) in present.collect())
 
 
-def _are_verified(files: FileList, suffixes: Sequence[str]) -> bool:
-    if not (report := files.spark.conf.get(VERIFIED_FILES, None)):
-        return False
-    filesystem.require_complete(files.spark, report)
-    version = ["path", "length", "modified"]
-    sound = files.spark.read.parquet(report).where(F.col("status") == OK).select(version)
-    compressed = files.described().where(F.col("suffix").isin(suffixes)).select(version)
-    return compressed.exceptAll(sound).isEmpty()
+def _with_known_sizes(described: DataFrame, report: str) -> DataFrame:
+    """Add `known_bytes`, the decoded length of the files that a report found sound as they are."""
+    spark = described.sparkSession
+    filesystem.require_complete(spark, report)
+    sound = spark.read.parquet(report).where(F.col("status") == OK)
+    sizes = sound.select(*FILE_VERSION, F.col("n_bytes").alias("known_bytes"))
+    return materialize(described.join(sizes.hint("merge"), FILE_VERSION, "left"))
+
 
+def _unverified_periods(described: DataFrame) -> dict[str, Column]:
+    """For each suffix with files to read, a filter by which Spark prunes its list of files."""
+    unverified = described.where(F.col("known_bytes").isNull() & (F.col("length") > 0))
+    time, file_time = map(F.unix_micros, ("modified", "_metadata.file_modification_time"))
+    periods = unverified.groupBy("suffix").agg(F.min(time), F.max(time)).collect()
+    return {suffix: file_time.between(first, last) for suffix, first, last in periods}
 
-def _findings(files: FileList, suffix: str, measure: compression.Measure) -> DataFrame:
+
+def _findings(
+    files: FileList, suffix: str, measure: compression.Measure, is_due: Column
+) -> DataFrame:
     """Judge the files of one suffix. Each is read by one task, in order, as it is not split."""
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +147,8 @@ def _findings(files: FileList, suffix: str, measure: compression.Measure) -> Dat
         "lineSep": "\n",
         "mapreduce.input.linerecordreader.line.maxlength": LONGEST_RECORD,
     }
-    records = files.open("text", **options).selectExpr(
-        "_metadata.file_path", "_metadata.file_size", "binary(value) AS record"
-    )
+    due = files.open("text", **options).where(is_due)
+    records = due.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) record")
     return records.mapInArrow(judge_all, FINDING).withColumn("path", decoded_path("path"))
 
 

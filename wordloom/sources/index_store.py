@@ -12,6 +12,7 @@ from wordloom.sources.filesystem import publishing, require_complete
 from wordloom.sources.sorted_parts import PART, SortedParts
 
 LINE_POSTINGS = "term string, file_id bigint, byte_offset bigint, tf bigint"
+DOCUMENT_POSTINGS = "term string, doc bigint, tf bigint"
 TERMS = "term string, df bigint, total_tf bigint, max_tf bigint"
 
 
