@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tests.llm import support
 from tests.support import corpora
 from tests.support.compare import rows_of
 from wordloom.llm import queries
-from wordloom.llm.importance import HashedNgrams, ImportanceModel, resample
+from wordloom.llm.importance import HashedNgrams, ImportanceModel, drawn_documents, resample
 from wordloom.llm.radix_sort import counting_pass, radix_rank
 
 DOCUMENT = "doc_id long, text string"
@@ -101,6 +102,26 @@ def test_the_draw_favours_the_target_and_skips_rows_without_an_id(spark):
     assert found[0][:2] == (None, 40) and found[0][3:] == (None, None)
 
 
+def test_drawn_documents_come_whole_with_their_best_rank(spark, no_broadcast):
+    long = "word " * 100_000
+    rows = [(1, "left"), (2, long), (3, "twice"), (3, "twice"), (4, None), (None, "no id")]
+    documents = support.cluttered(spark.createDataFrame(rows, "doc_id int, text string"))
+    ranks = [(1, None), (2, 2), (3, 3), (3, 4), (4, 1), (None, None)]
+    draw = spark.createDataFrame(ranks, "doc_id long, rank long")
+    drawn = drawn_documents(documents, draw).collect()
+    support.assert_clutter_is_kept(drawn)
+    found = sorted((row.draw_rank, row.text) for row in drawn)
+    assert found == [(1, None), (2, long), (3, "twice"), (3, "twice")]
+    assert drawn_documents(documents, draw.limit(0)).isEmpty()
+
+
+def test_a_stored_model_keeps_its_features_and_gains(spark, tmp_path):
+    model = ImportanceModel(HashedNgrams(longest=2, n_buckets=3), np.array([-7000, 0, 12]))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ImportanceModel.load(spark, f"{tmp_path}/model")
+    assert (loaded.features, loaded.gains.tolist()) == (model.features, [-7000, 0, 12])
+
+
 @pytest.mark.parametrize("digit_bits", [3, 16])
 def test_radix_ranks_follow_a_composite_key_with_a_flood_of_ties(spark, digit_bits):
     chance = random.Random(3)

@@ -12,7 +12,7 @@ from tests.support import plain
 from tests.support.compare import rows_of
 from wordloom.llm import count_boxes, count_forest, jaccard_join, queries
 from wordloom.llm.count_boxes import Boxes, PackedTrees
-from wordloom.llm.jaccard_join import JaccardJoin
+from wordloom.llm.jaccard_join import JaccardJoin, one_per_component
 
 DOCUMENT = "doc_id long, text string"
 
@@ -133,3 +133,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, text), (1, text), (2, f"{text} more"), (None, text), (3, other), (3, other[::-1])]
     documents = support.cluttered(spark.createDataFrame(rows, DOCUMENT), "id", "size", "digest")
     assert rows_of(JaccardJoin(documents).components()) == [(1, 96, 1), (2, 97, 1), (3, 96, 3)]
+
+
+def test_one_whole_document_of_each_component_stays(spark, odd_documents, no_broadcast):
+    labels = plain_components(odd_documents)
+    firsts = {component for _, _, component in labels}
+    rows = [(None, "no id"), *sorted(odd_documents + odd_documents[:9], key=lambda row: row[0])]
+    documents = support.cluttered(spark.createDataFrame(rows, DOCUMENT), "component_id", "_word")
+    components = spark.createDataFrame(labels, "doc_id long, n_shingles long, component_id long")
+    kept = one_per_component(documents, components)
+    assert kept.columns == documents.columns and len(firsts) < len(labels)
+    assert rows_of(kept, "doc_id", "text") == [row for row in rows if row[0] in {None, *firsts}]

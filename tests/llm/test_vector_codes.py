@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import support
@@ -103,3 +104,18 @@ def test_ragged_huge_and_nameless_vectors_have_defined_codes(spark):
     assert not any(error for *_, error in coded)
     single = Codebooks.fit(frame, n_parts=2, n_entries=1).encode(frame)
     assert all(error > 0 for (error,) in rows_of(single, "error"))
+
+
+def test_null_codes_decode_to_null_and_foreign_ones_are_refused(spark):
+    codebooks = Codebooks(np.arange(12).reshape(2, 3, 2), scale=2)
+
+    def decoded(*codes):
+        rows = spark.createDataFrame(pa.table({"code": pa.array(codes, pa.binary())})).coalesce(1)
+        return [row.decoded for row in codebooks.decode(rows).collect()]
+
+    first, second = [1.25, 1.75, 5.25, 5.75], [0.25, 0.75, 3.25, 3.75]
+    assert decoded(None, bytes([1, 2]), None, bytes(2)) == [None, first, None, second]
+    assert decoded(None) == [None]
+    for foreign in (bytes(1), bytes([0, 3])):
+        with pytest.raises(Exception, match="2 bytes below 3"):
+            decoded(bytes(2), foreign)

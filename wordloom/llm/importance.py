@@ -13,18 +13,21 @@ import math
 import string
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
-from wordloom.llm.frames import bound_batches, text_bytes, with_computed
+from wordloom.llm.frames import bound_batches, carry, restore, text_bytes, with_computed
 from wordloom.llm.radix_sort import radix_rank
+from wordloom.plans.joins import Lookup
 from wordloom.plans.lineage import materialize
+from wordloom.plans.sieve import Sieve
+from wordloom.sources.filesystem import read_json, write_json
 
 THOUSANDTHS = 1000
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -105,6 +108,16 @@ class ImportanceModel:
         added = "n_words long, n_features long, weight long"
         return with_computed(documents, weights, added, text_bytes("text"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file, so that later deliveries are weighed alike."""
+        write_json(spark, path, {"features": asdict(self.features), "gains": self.gains.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        """Read what `save` stored."""
+        stored = read_json(spark, path)
+        return cls(HashedNgrams(**stored["features"]), np.array(stored["gains"], np.int64))
+
 
 def words_of(text: bytes) -> list[bytes]:
     """The runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased."""
@@ -139,6 +152,19 @@ def resample(
     return everyone.select("doc_id", "n_features", "weight", "score", rank.alias("rank"))
 
 
+def drawn_documents(documents: DataFrame, draw: DataFrame) -> DataFrame:
+    """The documents that a result of `resample` drew, with all their columns and `draw_rank`.
+
+    Rows that share an id all come with its best rank, and rows without an id never come. An empty
+    draw gives no rows. A Bloom filter keeps texts that were not drawn out of the join.
+    """
+    best = draw.dropna(subset="rank").groupBy("doc_id").agg(F.min("rank").alias("rank"))
+    ranks = Lookup(best, ["doc_id"])
+    rows = carry(documents, doc_id=F.col("doc_id").cast("long"))
+    drawn = ranks.onto_even(Sieve(ranks.table, ["doc_id"]).passing(rows))
+    return restore(drawn, draw_rank=F.col("rank"))
+
+
 def _gumbel_noise(seed: int) -> Column:
     """It depends on the seed and the id alone, so a task that is run again draws the same."""
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from wordloom.errors import require_positive
 from wordloom.graphs.components import connected_components
 from wordloom.llm.count_forest import CountForest
-from wordloom.llm.frames import with_computed
+from wordloom.llm.frames import carry, restore, with_computed
 from wordloom.llm.shingle_sets import describe_sets, screen, shared_passages
 from wordloom.llm.trie_join import unite
 from wordloom.plans.joins import Lookup, lookup_join, with_totals
+from wordloom.plans.sieve import Sieve
 from wordloom.plans.sizing import compact
 
 # How many candidates a component verifies at the first look, and the factor for each later search.
@@ -160,6 +161,19 @@ class JaccardJoin:
         return labelled.select(*columns).toDF("doc_id", "n_shingles", name)
 
 
+def one_per_component(documents: DataFrame, components: DataFrame) -> DataFrame:
+    """Keep, with all its columns, the document of least id in each of a join's `components`.
+
+    Rows that share an id stay or go together. Rows that the components do not list, such as those
+    without an id, stay. A Bloom filter lets texts that stay bypass the join.
+    """
+    later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    dropped = Lookup(later, ["doc_id"])
+    rows = carry(documents, doc_id=F.col("doc_id").cast("long"))
+    doubtful, staying = Sieve(dropped.table, ["doc_id"]).split(rows)
+    return restore(staying).union(restore(dropped.onto_even(doubtful, "anti")))
+
+
 def _as_points(sets: DataFrame, percent: int, n_groups: int) -> DataFrame:
     """(id, size, counts, reach, rarest) for the sets that share enough to link with anything.
 

@@ -87,16 +87,12 @@ class Codebooks:
         return with_computed(usable, codes, "code binary, error long", F.col("embedding"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add `decoded`, the vector that `code` stands for; null for a null code."""
+        """Add `decoded`, the vector that `code` stands for; null for a null code.
 
-        def vector(code: bytes) -> np.ndarray:
-            parts = self.entries[np.arange(len(self.entries)), np.frombuffer(code, np.uint8)]
-            return (parts.ravel() + 0.5) / self.scale
-
-        def vectors(codes: pa.Array) -> tuple:
-            return ([None if code is None else vector(code) for code in codes.to_pylist()],)
-
-        return with_computed(rows, vectors, "decoded array<double>", F.col("code"))
+        A code of another length, or one that names no entry, is not of these codebooks and is
+        refused.
+        """
+        return with_computed(rows, self._vectors, "decoded array<double>", F.col("code"))
 
     def sha256(self) -> str:
         """The digest of all components as a comma-separated list, to tell codebooks apart."""
@@ -113,6 +109,17 @@ class Codebooks:
         stored = read_json(spark, path)
         return cls(np.array(stored["values"], np.int64).reshape(stored["shape"]), stored["scale"])
 
+    def _vectors(self, codes: pa.Array) -> tuple:
+        n_parts, n_entries, part_width = self.entries.shape
+        known = codes.drop_null().to_pylist()
+        chosen = np.frombuffer(b"".join(known), np.uint8).astype(np.int64)
+        if set(map(len, known)) - {n_parts} or (chosen >= n_entries).any():
+            raise ValueError(f"a code of these codebooks is {n_parts} bytes below {n_entries}")
+        parts = self.entries[np.arange(n_parts), chosen.reshape(-1, n_parts)]
+        vectors = _as_lists((parts.reshape(-1, n_parts * part_width) + 0.5) / self.scale)
+        is_null = codes.is_null().to_numpy(zero_copy_only=False)
+        return (vectors.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null)),)
+
     def _cut(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The integer components, by part, row and dimension."""
         n_parts, _, part_width = self.entries.shape
