@@ -102,7 +102,7 @@ def require_whole_lists(blocks: DataFrame) -> None:
 def whole_lists(blocks: DataFrame, longest: int = LONGEST_POSTING_LIST) -> DataFrame:
     """(term, df, postings) from stored blocks, with each term's whole list in one row.
 
-    A list that is incomplete, or has over `longest` postings, is refused before anything is gathered.
+    An incomplete list, or one of over `longest` postings, is refused before anything is gathered.
     """
     require_whole_lists(blocks)
     instead = "the blocks of `read_index_sequence_files`, or the rows of `import_document_index`"
