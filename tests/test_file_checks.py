@@ -15,12 +15,11 @@ from tests.support.compare import plan_of, rows_of
 from wordloom import cli
 from wordloom.errors import DamagedFileError
 from wordloom.jobs.deliveries import verify_files
-from wordloom.sources import compression, file_checks
+from wordloom.sources import compression, file_checks, stored_bytes
 from wordloom.sources.file_lists import FileList
 from wordloom.sources.text_files import NumberedFiles, read_lines
 
 MEASURES = compression.measures(lambda codec: 2**18)
-HADOOP_SUFFIXES = [".gz", ".bz2", ".deflate", ".snappy", ".lz4"]
 N_LINES = 30_000
 TEXT = text_of(N_LINES)
 
@@ -104,7 +103,7 @@ def test_every_file_is_judged_by_its_own_bytes(spark, delivery, tmp_path, small_
 
 
 def test_empty_plain_unknown_and_zeroed_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_checks, "LONGEST_RECORD", 10_000)
+    monkeypatch.setattr(stored_bytes, "LONGEST_RECORD", 10_000)
     expected = {
         "empty": (b"", "ok", 0),
         "marked.txt": ("\ufeffa\n".encode(), "ok", 5),
@@ -153,19 +152,19 @@ def test_a_strict_check_names_the_damage_and_stores_nothing(spark, delivery, tmp
     ],
 )
 def test_every_job_refuses_cut_and_mislabelled_files(spark, delivery, tmp_path, capsys, command):
-    chosen = f"{delivery}/{{sound,halved,not-compressed}}/*{{{','.join(HADOOP_SUFFIXES)}}}"
+    chosen = f"{delivery}/{{sound,halved,not-compressed}}"
     assert cli.main([*command.split(), chosen, str(tmp_path / "output")]) == 1
     complaint = capsys.readouterr().err
     for name in ("sound", "halved", "not-compressed"):
-        named = {f"{name} +%20{suffix} is" in complaint for suffix in HADOOP_SUFFIXES}
+        named = {f"{name} +%20{suffix} is" in complaint for suffix in PACKERS}
         assert named == {name != "sound"}
     assert list(tmp_path.iterdir()) == []
 
 
 def test_both_readers_give_every_line_of_sound_files(spark, delivery):
     assert read_lines(spark, f"{delivery}/sound").count() == len(PACKERS) * N_LINES
-    numbered = NumberedFiles(spark, f"{delivery}/sound/*{{{','.join(HADOOP_SUFFIXES)}}}")
-    assert numbered.lines().count() == len(HADOOP_SUFFIXES) * N_LINES
+    alike = NumberedFiles(spark, f"{delivery}/sound").lines().groupBy("byte_offset", "line").count()
+    assert rows_of(alike, "count") == [(len(PACKERS),)] * N_LINES
 
 
 def test_plain_files_are_not_read_for_the_check(spark, tmp_path, plans):

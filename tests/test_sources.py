@@ -59,10 +59,30 @@ def test_offsets_in_compressed_files_count_decoded_bytes(spark, tmp_path, no_bro
     assert scan(spark, tmp_path, split_bytes=20_000) == expected
 
 
-def test_a_large_gzip_file_does_not_widen_the_splits_of_plain_ones(spark, tmp_path):
-    text = archives.text_of(3000)
-    (tmp_path / "1.gz").write_bytes(gzip.compress(text, compresslevel=0))
-    (tmp_path / "2.txt").write_bytes(text)
+def test_zstandard_files_give_the_lines_of_plain_ones(spark, tmp_path, either_join):
+    mark, pack = "\ufeff".encode(), archives.PACKERS[".zst"]
+    # Made up for the test: marks, bad UTF-8, endings across buffers, and a line of many batches.
+    bodies = [MIXED_ENDINGS, mark, mark + b"\n", mark * 2 + b"x\r\r\n" + mark, b"caf\xe9\nnext\r"]
+    bodies += [" a\x0b\x0c\x85\u2028b\t \n".encode(), b"a\r\n" * 9000, b"long" * 200_000 + b"\rend"]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.txt").write_bytes(body)
+        (tmp_path / f"{number + 100}.zst").write_bytes(pack(body[:2]) + pack(body[2:]))
+    (tmp_path / "200.zst").write_bytes(pack(b""))
+
+    def lines_of(path):
+        return rows_of(text_files.NumberedFiles(spark, path, ids_from_names=True).lines())
+
+    mixed = lines_of(str(tmp_path))
+    plain = [line for line in mixed if line[0] < 100]
+    packed = [(file_id + 100, *rest) for file_id, *rest in plain]
+    assert mixed == plain + packed and plain[:5] == [(0, *line) for line in MIXED_LINES]
+    assert lines_of(f"{tmp_path}/*.zst") == packed
+
+
+@pytest.mark.parametrize("suffix", [".gz", ".bz2", ".zst"])
+def test_a_large_compressed_file_does_not_widen_the_splits_of_plain_ones(spark, tmp_path, suffix):
+    (tmp_path / f"1{suffix}").write_bytes(archives.PACKERS[suffix](archives.text_of(30_000)))
+    (tmp_path / "2.txt").write_bytes(archives.text_of(3000))
     lines = text_files.NumberedFiles(spark, str(tmp_path)).lines(split_bytes=3000)
     tasks = lines.select("file_id", F.spark_partition_id()).distinct()
     (_, n_packed), (_, n_plain) = rows_of(tasks.groupBy("file_id").count())
@@ -72,11 +92,14 @@ def test_a_large_gzip_file_does_not_widen_the_splits_of_plain_ones(spark, tmp_pa
 def test_a_file_that_goes_after_it_was_listed_fails_the_scan(spark, tmp_path):
     for name in ("1.txt", "2.txt"):
         (tmp_path / name).write_text("line")
-    lines = text_files.NumberedFiles(spark, str(tmp_path)).lines()
+    files = text_files.NumberedFiles(spark, str(tmp_path))
+    lines = files.lines()
     assert lines.count() == 2
     (tmp_path / "2.txt").unlink()
     with pytest.raises(Exception, match="2.txt"):
         lines.collect()
+    with pytest.raises(FileNotFoundError, match="only 1 of the 2 files"):
+        files.lines()
 
 
 def test_settings_made_on_a_running_session_reach_every_reader_and_writer(spark, blocks, tmp_path):

@@ -1,30 +1,26 @@
 """A distributed check that compressed files decode to their end.
 
 Hadoop's readers take a cut Snappy or bzip2 file, or text under such a name, for a shorter file and
-report nothing. Here tasks stream each file's stored bytes through a strict decoder instead. They
-get those bytes from Spark's text source with the codec switched off, so a file of any size, on any
-file system of the session, is checked in bounded memory and without a shuffle.
+report nothing. Here tasks stream each file's stored bytes through a strict decoder instead.
 
 The check reads the files once more. To pay for that once and not in every job, store its result
 with `verify_files` and name that table in the setting VERIFIED_FILES. As a folder grows, only its
 new files are then read.
 """
 
-import io
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.errors import DamagedFileError
 from wordloom.plans.lineage import materialize
 from wordloom.sources import compression, filesystem
-from wordloom.sources.file_lists import FileList, decoded_path
+from wordloom.sources.file_lists import FileList
+from wordloom.sources.stored_bytes import as_stream, map_files
 
 VERIFIED_FILES = "spark.wordloom.verifiedFiles"
 OK, DAMAGED, UNCHECKED = "ok", "damaged", "unchecked"
@@ -33,11 +29,10 @@ COMPRESSED_SUFFIXES = (
     ".7z .br .bz2 .deflate .gz .gzip .lz .lz4 .lzma .lzo .rar .snappy .tgz .xz .z .zip .zst .zstd"
 ).split()
 NO_CODEC = "is compressed in a way that the session cannot decode"
-# Stored bytes travel in records that end at a line feed. No compressor goes this far without one.
-LONGEST_RECORD = 2**26
 NAMED_FILES = 20
 FILE_VERSION = ["path", "length", "modified"]
-FINDING = "path string, n_bytes long, reason string"
+JUDGEMENT = "n_bytes long, reason string"
+FINDING = f"path string, {JUDGEMENT}"
 
 
 def check_files(files: FileList, earlier_report: str | None = None) -> DataFrame:
@@ -66,7 +61,7 @@ def check_files(files: FileList, earlier_report: str | None = None) -> DataFrame
     # Files that are empty, or are one overlong record, give the scans no row.
     unread = F.when(suffix.isin([s for s in present if s not in files.codecs]), NO_CODEC)
     for name, measure in measures.items():
-        if_empty, if_not = (_judge(measure, name, iter(()), length)[1] for length in (0, 1))
+        if_empty, if_not = (_judge(measure, name, as_stream(iter(()), n))[1] for n in (0, 1))
         by_length = F.when(F.col("length") > 0, if_not).otherwise(if_empty)
         unread = unread.when(suffix == name, by_length)
 
@@ -133,60 +128,19 @@ def _unverified_periods(described: DataFrame) -> dict[str, Column]:
 def _findings(
     files: FileList, suffix: str, measure: compression.Measure, is_due: Column
 ) -> DataFrame:
-    """Judge the files of one suffix. Each is read by one task, in order, as it is not split."""
-
-    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "reason": pa.string()})
-        for (path, length), pieces in groupby(_pieces(batches), itemgetter(0)):
-            n_bytes, reason = _judge(measure, suffix, map(itemgetter(1), pieces), length)
-            yield pa.record_batch([[path], [n_bytes], [reason]], schema=schema)
-
-    options = {
-        **filesystem.without_codec(files.spark, suffix),
-        "pathGlobFilter": f"*{suffix}",
-        "lineSep": "\n",
-        "mapreduce.input.linerecordreader.line.maxlength": LONGEST_RECORD,
-    }
-    due = files.open("text", **options).where(is_due)
-    records = due.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) record")
-    return records.mapInArrow(judge_all, FINDING).withColumn("path", decoded_path("path"))
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
-    """((path, length), bytes) for each batch and file, with a line feed after every record."""
-    for batch in batches:
-        ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
-        for start, end in pairwise([0, *ends]):
-            file = batch["file_path"][start].as_py(), batch["file_size"][start].as_py()
-            yield file, b"\n".join([*batch["record"][start:end].to_pylist(), b""])
+    def judge(stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+        n_bytes, reason = _judge(measure, suffix, stream)
+        schema = pa.schema({"n_bytes": pa.int64(), "reason": pa.string()})
+        yield pa.record_batch([[n_bytes], [reason]], schema=schema)
+
+    return map_files(files, suffix, judge, JUDGEMENT, is_due)
 
 
 def _judge(
-    measure: compression.Measure, suffix: str, pieces: Iterator[bytes], length: int
+    measure: compression.Measure, suffix: str, stream: BinaryIO
 ) -> tuple[int | None, str | None]:
     """A file's decoded length, or else why it has none."""
     try:
-        return measure(io.BufferedReader(_StoredBytes(pieces, length))), None
+        return measure(stream), None
     except compression.DAMAGE as error:
         return None, f"is not a complete {suffix} file: {error}"
-
-
-class _StoredBytes(io.RawIOBase):
-    """The first `length` bytes of the pieces, whose last line feed may not be the file's."""
-
-    def __init__(self, pieces: Iterator[bytes], length: int):
-        self._pieces, self._missing, self._piece = pieces, length, memoryview(b"")
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        if self._missing and not self._piece:
-            self._piece = memoryview(next(self._pieces, b""))
-            if not self._piece:
-                # The text source passes over a byte order mark and over records that are too long.
-                raise ValueError("it holds bytes that no compressor writes")
-        n_bytes = min(len(buffer), len(self._piece), self._missing)
-        buffer[:n_bytes] = self._piece[:n_bytes]
-        self._piece, self._missing = self._piece[n_bytes:], self._missing - n_bytes
-        return n_bytes

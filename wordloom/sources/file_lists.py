@@ -15,8 +15,8 @@ from wordloom.sources import filesystem
 
 # Whatever the session says, a file that cannot be read fails the job.
 READ_ALL = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-# Spark's text source decodes these without the native library that Hadoop needs for them.
-TEXT_SOURCE_CODECS = [".zst"]
+# These files are decoded even without the native library that Hadoop needs for them.
+ZSTANDARD = ".zst"
 # The names that Spark passes over when it lists a folder.
 HIDDEN_NAME = r"/(\.|_[^/=]*(/|$))"
 GLOB_CHARACTER = re.compile(r"[\\*?\[{]")
@@ -42,9 +42,8 @@ class FileList:
             for root in self.roots:
                 filesystem.require_input(spark, root)
             raise
-        self.codecs = filesystem.codec_suffixes(spark)
-        if source_format == "text":
-            self.codecs += TEXT_SOURCE_CODECS
+        self.hadoop_codecs = filesystem.codec_suffixes(spark)
+        self.codecs = sorted({*self.hadoop_codecs, ZSTANDARD})
         found = filesystem.list_inputs(self.source).select(decoded_path("path").alias("path"))
         self.paths = found.withColumn("suffix", suffix_of("path"))
 

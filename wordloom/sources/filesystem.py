@@ -16,6 +16,7 @@ from wordloom.errors import InvalidStoreError
 from wordloom.plans.lineage import shared_folder
 
 COMPLETE_MARKER = "_SUCCESS"
+CODECS_SETTING = "io.compression.codecs"
 CODEC_FACTORY = "hadoop.io.compress.CompressionCodecFactory"
 SPLITTABLE_CODEC = "hadoop.io.compress.SplittableCompressionCodec"
 SCALA_SEQUENCE = "scala.collection.immutable.ArraySeq"
@@ -113,8 +114,9 @@ def codec_buffer_bytes(spark: SparkSession, name: str) -> int:
 def without_codec(spark: SparkSession, suffix: str) -> dict[str, str]:
     """The options with which a reader gives the stored bytes of files that have this suffix."""
     codec = java_class(spark, "hadoop.io.compress.PassthroughCodec")
+    own = hadoop_settings(spark).getTrimmedStrings(CODECS_SETTING)
     # The name of the second option differs between builds of Hadoop.
-    return {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: suffix}
+    return {CODECS_SETTING: ",".join([*own, codec.CLASSNAME]), codec.OPT_EXTENSION: suffix}
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -10,27 +10,46 @@ import re
 from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.sources.filesystem import codec_class, hadoop_settings, java_class
+from wordloom.sources.filesystem import codec_class, hadoop_settings, java_class, without_codec
 
 TEXT, NUMBER = "hadoop.io.Text", "hadoop.io.LongWritable"
 LINE_READER = "hadoop.mapreduce.lib.input.TextInputFormat"
 SEQUENCE_READER = "hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 SEQUENCE_WRITER = "hadoop.mapred.SequenceFileOutputFormat"
 INPUT, OUTPUT = "mapreduce.input.fileinputformat", "mapreduce.output.fileoutputformat"
+# The one compressed format that Hadoop splits, unless the cluster adds others.
+BZIP2 = ".bz2"
 
 
-def read_offset_lines(spark: SparkSession, pattern: str, split_bytes: int) -> DataFrame:
-    """(byte_offset, line) for the text files at or below a path or glob pattern."""
+def read_offset_lines(
+    spark: SparkSession, pattern: str, split_bytes: int, n_files: int, undecoded: str | None = None
+) -> DataFrame:
+    """(byte_offset, line) for the text files at or below a path or glob pattern.
+
+    It is an error to find fewer than `n_files`. Files with the suffix `undecoded` are taken as
+    they are stored.
+    """
     settings = _input_settings(spark, pattern)
     settings.set(f"{INPUT}.input.dir.recursive", "true")
     for bound in ("minsize", "maxsize"):
         settings.set(f"{INPUT}.split.{bound}", str(split_bytes))
-    return _read(spark, LINE_READER, NUMBER, settings).toDF("byte_offset", "line")
+    if undecoded:
+        _change(settings, without_codec(spark, undecoded))
+    records = _records(spark, LINE_READER, NUMBER, settings)
+    # Offsets into decoded bytes are known only to a reader that starts at the beginning. Splits are
+    # therefore planned under a codec that Hadoop does not split, and read under the real one.
+    for_reading = _change(settings, without_codec(spark, BZIP2))
+    records.getNumPartitions()
+    _change(settings, for_reading)
+    if (n_found := settings.getLong(f"{INPUT}.numinputfiles", 0)) < n_files:
+        raise FileNotFoundError(f"only {n_found} of the {n_files} files at {pattern} are left")
+    return _as_table(spark, records, NUMBER).toDF("byte_offset", "line")
 
 
-def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
-    """(key, value) for a folder of sequence files whose keys and values are Text."""
-    return _read(spark, SEQUENCE_READER, TEXT, _input_settings(spark, path)).toDF("key", "value")
+def read_sequence_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """(key, value) for a folder or glob pattern of sequence files with Text keys and values."""
+    records = _records(spark, SEQUENCE_READER, TEXT, _input_settings(spark, pattern))
+    return _as_table(spark, records, TEXT).toDF("key", "value")
 
 
 def save_as_sequence_files(pairs: DataFrame, path: str, compression: str | None = None) -> None:
@@ -39,7 +58,7 @@ def save_as_sequence_files(pairs: DataFrame, path: str, compression: str | None
     `compression` names a codec of the session, such as "snappy", for blocks of records.
     """
     spark = pairs.sparkSession
-    settings = java_class(spark, "hadoop.mapred.JobConf")(hadoop_settings(spark))
+    settings = _job_settings(spark)
     settings.setBoolean(f"{OUTPUT}.compress", bool(compression))
     if compression:
         settings.set(f"{OUTPUT}.compress.codec", codec_class(spark, compression).getName())
@@ -51,22 +70,40 @@ def save_as_sequence_files(pairs: DataFrame, path: str, compression: str | None
     writer.saveAsHadoopFile(path, *_classes(spark, TEXT, TEXT, SEQUENCE_WRITER), settings)
 
 
+def _job_settings(spark: SparkSession) -> JavaObject:
+    return java_class(spark, "hadoop.mapred.JobConf")(hadoop_settings(spark))
+
+
 def _input_settings(spark: SparkSession, pattern: str) -> JavaObject:
-    settings = hadoop_settings(spark)
+    settings = _job_settings(spark)
     settings.set(f"{INPUT}.inputdir", re.sub(r"[\\,]", r"\\\g<0>", pattern))
     return settings
 
 
-def _read(spark: SparkSession, reader: str, key: str, settings: JavaObject) -> DataFrame:
+def _change(settings: JavaObject, values: dict[str, str | None]) -> dict[str, str | None]:
+    """Set or unset some values, and return those that they replace."""
+    replaced = {name: settings.get(name) for name in values}
+    for name, value in values.items():
+        if value is None:
+            settings.unset(name)
+        else:
+            settings.set(name, value)
+    return replaced
+
+
+def _records(spark: SparkSession, reader: str, key: str, settings: JavaObject) -> JavaObject:
     # Whatever the application says, a file that is corrupt or has gone fails the job.
     ignore_corrupt = ignore_missing = False
-    records = java_class(spark, "spark.rdd.NewHadoopRDD")(
+    return java_class(spark, "spark.rdd.NewHadoopRDD")(
         spark._jsc.sc(),
         *_classes(spark, reader, key, TEXT),
         settings,
         ignore_corrupt,
         ignore_missing,
     )
+
+
+def _as_table(spark: SparkSession, records: JavaObject, key: str) -> DataFrame:
     # The converter needs settings only to copy other classes than text and numbers.
     to_java = java_class(spark, "spark.api.python.WritableToJavaConverter")(None)
     values = _converted(spark, records, to_java)

@@ -5,6 +5,7 @@ files are first checked to their end, and one that is damaged or has no codec is
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -16,9 +17,10 @@ from wordloom.plans.joins import Lookup
 from wordloom.plans.lineage import summary
 from wordloom.sources import file_lists
 from wordloom.sources.file_checks import require_sound
-from wordloom.sources.file_lists import FileList
+from wordloom.sources.file_lists import ZSTANDARD, FileList
 from wordloom.sources.filesystem import codec_suffixes, publishing, qualified
-from wordloom.sources.hadoop_records import read_offset_lines
+from wordloom.sources.hadoop_records import BZIP2, read_offset_lines
+from wordloom.sources.zstandard_lines import read_zstandard_lines
 
 SPLIT_BYTES = 64 * 2**20
 NUMBERED_LINE = "file_id bigint, byte_offset bigint, line string"
@@ -58,7 +60,7 @@ class NumberedFiles:
     def __init__(
         self, spark: SparkSession, path: str, ids_from_names: bool = False, in_pieces: bool = False
     ):
-        files = FileList(spark, path, "binaryFile")
+        self._files = files = FileList(spark, path, "binaryFile")
         require_sound(files)
         self._spark, self._root, self._in_pieces = spark, qualified(spark, path), in_pieces
         if in_pieces:
@@ -70,16 +72,19 @@ class NumberedFiles:
         names, root_depth = F.split("path", "/"), self._root.rstrip("/").count("/")
         hidden = F.transform(names, lambda name, depth: F.when(name.rlike("^[_.]"), depth))
         suffix = file_lists.suffix_of("path")
-        could_be_split = suffix.isin(codec_suffixes(spark, only_splittable=True))
-        self._extent = summary(
+        splittable = set(codec_suffixes(spark, only_splittable=True)) - {BZIP2}
+        needs_arrow = suffix.isin({ZSTANDARD} - set(files.hadoop_codecs))
+        self._extent = extent = summary(
             self.table,
-            n_bytes=F.sum("length"),
+            n_files=F.count("*"),
+            n_bytes=F.sum(F.when(~needs_arrow, F.col("length"))),
+            needs_arrow=F.bool_or(needs_arrow),
             levels=F.greatest(F.min(F.size(names)) - 1 - root_depth, F.lit(0)),
             compressed=F.max(F.when(suffix.isin(files.codecs), F.col("path"))),
-            least_split=F.max(F.when(could_be_split, F.col("length")).otherwise(0)),
+            least_split=F.max(F.when(suffix.isin(splittable), F.col("length")).otherwise(0)),
             hidden=F.max(F.struct(F.zeroifnull(F.array_max(hidden)).alias("depth"), "path")),
         )
-        _, levels, compressed, _, hidden = self._extent
+        levels, compressed, hidden = extent.levels, extent.compressed, extent.hidden
         if in_pieces and compressed:
             raise ValueError(f"pieces must be plain text, which {compressed} is not")
         if hidden and hidden.depth >= root_depth + bool(levels):
@@ -93,13 +98,13 @@ class NumberedFiles:
         first line, but counts in the offsets of the others.
         """
         require_positive("split_bytes", split_bytes)
-        if not (n_bytes := self._extent.n_bytes):
+        scans = [self._scan(split_bytes)] if self._extent.n_bytes else []
+        if self._extent.needs_arrow:
+            scans.append(read_zstandard_lines(self._files))
+        if not scans:
             return self._spark.createDataFrame([], NUMBERED_LINE)
-        n_tasks = max(self._spark.sparkContext.defaultParallelism, n_bytes // split_bytes)
-        # Offsets into decoded bytes are known only to a reader that starts at the beginning, so a
-        # split must hold any compressed file that Hadoop would otherwise cut.
-        scan = self._scan(max(split_bytes, self._extent.least_split))
-        placed = Lookup(self.table, ["path"], load="length").onto(scan.coalesce(n_tasks))
+        found = reduce(DataFrame.unionByName, scans)
+        placed = Lookup(self.table, ["path"], load="length").onto(found)
         byte_offset, line = F.col("start") + F.col("byte_offset"), F.col("line")
         if self._in_pieces:
             for character, escape in reversed(PIECE_ESCAPES.items()):
@@ -107,11 +112,21 @@ class NumberedFiles:
         return placed.select("file_id", byte_offset.alias("byte_offset"), line.alias("line"))
 
     def _scan(self, split_bytes: int) -> DataFrame:
+        spark, extent = self._spark, self._extent
         # Hadoop expands a pattern far faster than it walks a local folder.
-        pattern = self._root.rstrip("/") + "/[!_.]*" * self._extent.levels
+        pattern = self._root.rstrip("/") + "/[!_.]*" * extent.levels
         name = F.input_file_name()
         path = F.when(name != "", name).otherwise(F.raise_error("a line has lost its file"))
-        return read_offset_lines(self._spark, pattern, split_bytes).withColumn("path", path)
+        n_tasks = max(spark.sparkContext.defaultParallelism, extent.n_bytes // split_bytes)
+        # A split must hold any file of a codec that the cluster has added and Hadoop would cut.
+        widened = max(split_bytes, extent.least_split)
+        # No pattern leaves files out at every depth, so those for Arrow are read and passed over.
+        undecoded = ZSTANDARD if extent.needs_arrow else None
+        scan = read_offset_lines(spark, pattern, widened, extent.n_files, undecoded)
+        scan = scan.withColumn("path", path)
+        if undecoded:
+            scan = scan.where(~F.col("path").endswith(undecoded))
+        return scan.coalesce(n_tasks)
 
 
 def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
