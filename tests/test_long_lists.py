@@ -1,6 +1,7 @@
 """Posting lists and stripes of any length stay whole, in blocks that many tasks share."""
 
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,9 @@ from wordloom import cli
 from wordloom.errors import InvalidStoreError
 from wordloom.jobs import indexing
 from wordloom.operators import postings, stripes
-from wordloom.sources.hadoop_records import save_as_sequence_files
+from wordloom.sources import sequence_files
+from wordloom.sources.hadoop_records import read_sequence_files, save_as_sequence_files
+from wordloom.sources.sorted_parts import SortedParts
 
 STRIPES = "w1 string, stripe array<struct<w2 string, n long>>"
 BLOCKS = "term string, df long, block_no long, postings array<struct<doc long, tf long>>"
@@ -46,6 +49,43 @@ def test_an_export_without_a_manifest_is_refused_for_a_lost_block(spark, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["export"]
 
 
+def test_files_of_another_job_answer_lookups_unless_the_list_is_broken(spark, tmp_path, capsys):
+    source = export(spark, RECORDS[1:], tmp_path / "export")
+    assert cli.main(["lookup", source, "hen", "--exported"]) == 0
+    assert json.loads(capsys.readouterr().out) == {"term": "hen", "df": 1, "histogram": {"7": 1}}
+    assert cli.main(["lookup", source, "fox", "--exported"]) == 1
+    assert "3 postings for a df of 5" in capsys.readouterr().err
+
+
+@pytest.fixture(scope="module")
+def many_parts(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("parts") / "export, too")
+    texts = spark.range(30).selectExpr("id AS doc", "if(id = 7, 'fox hen hen', 'fox owl') AS text")
+    blocks = postings.inverted_index(texts, ["doc"], block_size=4)
+    sequence_files.write_index_sequence_files(blocks, path, 24)
+    return path
+
+
+@pytest.mark.parametrize(
+    ("terms", "most_parts"), [(["hen"], 1), ([], 1), (["fox", "hen", "fox", "Owl", None], 10)]
+)
+def test_a_lookup_opens_only_the_parts_of_its_blocks(
+    spark, many_parts, monkeypatch, no_broadcast, terms, most_parts
+):
+    opened = []
+
+    def recording(session, pattern):
+        opened.extend(re.search(r"/part-\{(.+)\}$", pattern)[1].split(","))
+        return read_sequence_files(session, pattern)
+
+    monkeypatch.setattr(sequence_files, "read_sequence_files", recording)
+    asked = spark.createDataFrame([(term,) for term in terms], "term string")
+    everything = [*(("fox", 30, doc, 1) for doc in range(30)), ("hen", 1, 7, 2)]
+    found = indexing.look_up_exported(asked, many_parts)
+    assert rows_of(found) == [row for row in everything if row[0] in terms]
+    assert len(opened) == len(set(opened)) <= most_parts
+
+
 @pytest.mark.parametrize(
     "numbers",
     [
@@ -78,3 +118,19 @@ def test_blocks_spell_out_the_merged_stripes_and_merge_again(spark, every_task):
 
 def test_no_deliveries_give_no_blocks(spark):
     assert stripes.merge_in_blocks(spark.createDataFrame([], STRIPES)).isEmpty()
+
+
+def test_deliveries_are_merged_onto_stored_sums_of_the_same_field(spark, tmp_path, capsys):
+    schema = "w1 string, stripe array<struct<weight double, w2 string, n long>>"
+    long = [(0.5, f"{n:04}", n) for n in range(1500)]
+    delivery, first, second = (str(tmp_path / name) for name in ("delivery", "first", "second"))
+    spark.createDataFrame([("the", [*long, None]), ("end", None)], schema).write.parquet(delivery)
+    assert cli.main(["merge-stripes", "2", delivery, first]) == 0
+    arguments = ["merge-stripes", "3", delivery, second, "--onto", first]
+    assert cli.main([*arguments, "--value", "weight"]) == 1
+    assert "first holds no rows (w1, stripe) with entries (w2, weight)" in capsys.readouterr().err
+    assert cli.main(arguments) == 0
+    sums, stored = [(w2, 2 * n) for _, w2, n in long], SortedParts(spark, second)
+    blocks = [("the", 0, 1500, sums[:1024]), ("the", 1, 1500, sums[1024:])]
+    assert rows_of(stored.rows_for(["the"])) == blocks
+    assert rows_of(stored.rows()) == [("end", 0, 0, []), *blocks]

@@ -10,10 +10,11 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import wordloom
 from wordloom import queries
-from wordloom.jobs import articles, deliveries, indexing, pair_statistics, segments
+from wordloom.jobs import articles, deliveries, indexing, pair_statistics, segments, stripe_tables
 from wordloom.jobs.editable_index import editable_term_index
 from wordloom.jobs.incremental_pairs import PairCountTable
 from wordloom.operators.dumps import STANDARD_ENVELOPE, Envelope
@@ -115,7 +116,11 @@ def _named_index(spark: SparkSession, args: argparse.Namespace) -> None:
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a term's df and tf histogram from an index; store its postings if asked to."""
     key, columns = (["doc"], DOCUMENT_POSTINGS) if args.documents else (LINE_KEY, LINE_POSTINGS)
-    report = indexing.look_up_term(spark, args.index, args.term, columns)
+    if args.exported:
+        asked = spark.range(1).select(F.lit(args.term).alias("term"))
+        key, report = ["doc"], indexing.TermReport.of(indexing.look_up_exported(asked, args.index))
+    else:
+        report = indexing.look_up_term(spark, args.index, args.term, columns)
     if args.postings:
         with publishing(spark, args.postings) as draft:
             report.postings.select(*key, "tf").orderBy(*key).write.csv(draft, sep="\t")
@@ -162,6 +167,13 @@ def _import_index(spark: SparkSession, args: argparse.Namespace) -> None:
     indexing.import_document_index(spark, args.parts, args.input, args.output)
 
 
+def _merge_stripes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add up a Parquet table of successor maps, and store each word's sums in bounded blocks."""
+    stripe_tables.merge_deliveries(
+        spark, args.parts, args.input, args.output, args.value, args.onto
+    )
+
+
 def _daily_segments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one index of named documents per day, from a Parquet table of their lines."""
     segments.write_daily_segments(_table(spark, args.table), args.output)
@@ -249,7 +261,9 @@ def _parser() -> argparse.ArgumentParser:
 
     lookup = add("lookup", _lookup, "index", "term")
     lookup.add_argument("--postings", help="folder to create for the term's postings")
-    lookup.add_argument("--documents", action="store_true", help="open an imported index instead")
+    kinds = lookup.add_mutually_exclusive_group()
+    kinds.add_argument("--documents", action="store_true", help="open an imported index instead")
+    kinds.add_argument("--exported", action="store_true", help="open sequence files instead")
 
     load = add("load-dumps", _load_dumps, "shards", "output")
     widths = (STANDARD_ENVELOPE.opening, STANDARD_ENVELOPE.closing)
@@ -264,6 +278,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--text", default="text", help="column of texts")
     export.add_argument("--compression", help="codec for blocks of records, such as snappy")
 
+    merge = add("merge-stripes", _merge_stripes, "parts", "input", "output")
+    merge.add_argument("--value", default="n", help="field of the entries to add up")
+    merge.add_argument("--onto", help="earlier output, whose sums are added in")
+
     add("import-index", _import_index, "parts", "input", "output")
     add("mentions", _mentions, "table", "keyword", "output")
     add("sort-parts", _sort_parts, "parts", "input", "output", "key", "then_by")

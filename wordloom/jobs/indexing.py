@@ -18,7 +18,11 @@ from wordloom.operators.sections import (
 from wordloom.sources.filesystem import as_table
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
 from wordloom.sources.index_text import write_index_text
-from wordloom.sources.sequence_files import read_index_sequence_files, write_index_sequence_files
+from wordloom.sources.sequence_files import (
+    read_index_sequence_files,
+    read_requested_blocks,
+    write_index_sequence_files,
+)
 from wordloom.sources.text_files import NumberedFiles
 
 INPUT_FORMATS = ("text", "text-pieces", "parquet")
@@ -33,6 +37,16 @@ class TermReport:
     postings: DataFrame
     histogram: DataFrame
 
+    @classmethod
+    def of(cls, found: DataFrame) -> "TermReport":
+        """Describe one term's postings, each of which has its df."""
+        first = found.select("df").first()
+        return cls(
+            df=first.df if first else 0,
+            postings=postings.with_histogram_heights(found),
+            histogram=postings.tf_histogram(found).select("tf", "n_docs"),
+        )
+
 
 def index_lines(lines: DataFrame, path: str, parts: int, **side_tables: DataFrame) -> StoredIndex:
     """Store an index in which each row of (file_id, byte_offset, line) is a document."""
@@ -138,13 +152,18 @@ def look_up_term(
 
     An index whose postings have other columns than `expected` is refused.
     """
-    found = StoredIndex(spark, index_path, expected).lookup([term])
-    first = found.select("df").first()
-    return TermReport(
-        df=first.df if first else 0,
-        postings=postings.with_histogram_heights(found),
-        histogram=postings.tf_histogram(found).select("tf", "n_docs"),
-    )
+    return TermReport.of(StoredIndex(spark, index_path, expected).lookup([term]))
+
+
+def look_up_exported(requests: DataFrame, export_path: str) -> DataFrame:
+    """(term, df, doc, tf) for a table of terms, straight from an index in sequence files.
+
+    Terms match exactly, and a repeated one is answered once. No list is gathered, so none is too
+    long. One with a lost or repeated block is refused by its term.
+    """
+    blocks = read_requested_blocks(requests, export_path)
+    postings.require_whole_lists(blocks)
+    return blocks.select("term", "df", F.inline("postings"))
 
 
 def audit_line_index(index: StoredIndex, lines: DataFrame) -> DataFrame:

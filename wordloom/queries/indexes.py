@@ -155,6 +155,19 @@ SELECT term, count(*) OVER list AS df, row_number() OVER (list ORDER BY doc_id)
 FROM ({TERM_FREQUENCIES_SQL}) WINDOW list AS (PARTITION BY term)"""
 
 
+def exported_index_lookup(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Export the article index as sequence files, and answer all lookups from those files."""
+    export, articles = place_for(spark, "export", store), read_table(spark, folder, "articles")
+    indexing.export_document_index(articles, export, shuffle_partitions(spark), key="article_id")
+    found = indexing.look_up_exported(read_table(spark, folder, "term_lookups"), export)
+    return found.withColumnRenamed("doc", "article_id")
+
+
+REQUESTED_ARTICLE_POSTINGS_SQL = f"""
+SELECT term, count(*) OVER (PARTITION BY term) AS df, article_id, tf
+FROM {sql.ARTICLE_POSTINGS} WHERE term IN (SELECT term FROM term_lookups)"""
+
+
 def positional_index(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store where in each article each term occurs, for phrase and proximity lookups."""
     return store_positions(read_text_table(spark, folder, "articles"), store).rows()

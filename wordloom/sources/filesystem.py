@@ -55,6 +55,13 @@ def stored_size(spark: SparkSession, pattern: str) -> StoredSize:
     return StoredSize(sum(c.getFileCount() for c in contents), sum(c.getLength() for c in contents))
 
 
+def visible_size(spark: SparkSession, path: str) -> StoredSize:
+    """The files that Spark would read below a folder, and their bytes, added up inside the JVM."""
+    source = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listing = source._jdf.queryExecution().analyzed().relation().location()
+    return StoredSize(len(listing.inputFiles()), listing.sizeInBytes())
+
+
 def count_row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file, from its footer."""
     filesystem, location = _resolve(spark, path)

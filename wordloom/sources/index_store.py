@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from wordloom.errors import InvalidStoreError
 from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.sources.filesystem import publishing, require_complete
+from wordloom.sources.manifests import require_intact, write_manifest
 from wordloom.sources.sorted_parts import PART, SortedParts
 
 LINE_POSTINGS = "term string, file_id bigint, byte_offset bigint, tf bigint"
@@ -25,7 +26,7 @@ class StoredIndex:
 
     def __init__(self, spark: SparkSession, path: str, expected: str | None = None):
         """Open an index. Refuse one that is missing, incomplete or not of `expected` columns."""
-        require_complete(spark, path)
+        require_intact(spark, path)
         try:
             require_complete(spark, f"{path}/terms")
             self._postings = SortedParts(spark, f"{path}/postings")
@@ -59,6 +60,7 @@ class StoredIndex:
             terms.sortWithinPartitions("term").write.parquet(f"{draft}/terms")
             for name, table in side_tables.items():
                 table.write.parquet(f"{draft}/{name}")
+            write_manifest(spark, draft)
         return cls(spark, path)
 
     def postings(self) -> DataFrame:

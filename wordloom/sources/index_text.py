@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.sources import filesystem
+from wordloom.sources.manifests import require_intact, write_manifest
 from wordloom.sources.sorted_parts import part_of, write_text_parts
 
 BLOCK = (
@@ -41,11 +42,12 @@ def write_index_text(blocks: DataFrame, path: str, parts: int, **side_tables: Da
             filesystem.write_small_file(spark, f"{folders[part]}/{CLOSING_FILE}", "\n")
         for name, table in side_tables.items():
             table.write.parquet(f"{draft}/{SIDE_TABLES}/{name}")
+        write_manifest(spark, draft)
 
 
 def read_index_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported index as rows of (term, df, n_docs, pos, doc_name, tf)."""
-    filesystem.require_complete(spark, path)
+    require_intact(spark, path)
     block = F.from_json("value", BLOCK, {"mode": "FAILFAST"})
     records = spark.read.text(path, lineSep="\t", recursiveFileLookup=True)
     blocks = records.where(F.col("value") != "\n").select(F.inline(F.array(block)))

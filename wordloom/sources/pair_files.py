@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.sources.filesystem import publishing, require_complete
+from wordloom.sources.filesystem import publishing
+from wordloom.sources.manifests import require_intact, write_manifest
 from wordloom.sources.sorted_parts import write_text_parts
 
 
@@ -20,11 +21,12 @@ def write_pair_files(
     record = F.concat_ws("\t", "w1", "w2", F.col(value).cast("string"))
     with publishing(pairs.sparkSession, path) as draft:
         write_text_parts(pairs, record, draft, parts, keys, then_by)
+        write_manifest(pairs.sparkSession, draft)
 
 
 def read_pair_files(spark: SparkSession, path: str, value: str, value_type: str) -> DataFrame:
-    """Read completed pair files as (w1, w2, `value`)."""
-    require_complete(spark, path)
+    """Read pair files as (w1, w2, `value`), unless some are lost or cut."""
+    require_intact(spark, path)
     lines = spark.read.text(path, recursiveFileLookup=True)
     fields = lines.select(F.split("value", "\t").alias("fields"))
     w1, w2, number = (F.col("fields")[i] for i in range(3))

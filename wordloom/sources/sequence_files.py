@@ -5,18 +5,22 @@ Keys and values are Text. The key is the term, and the value is one block of its
     df TAB block number TAB doc:tf doc:tf ...
 
 A long posting list takes several records, so that no record outgrows a reader's memory. Records
-are written and read inside the JVM. Beside the parts lies a note of their number and size, since
-Hadoop's reader would take an export with a lost or cut part for a smaller one.
+are written and read inside the JVM. A hash of its term and number chooses a block's part, so a long
+list spreads over all parts, and a lookup can tell which of them to open.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.errors import InvalidStoreError, require_positive
+from wordloom.errors import require_positive
+from wordloom.plans.joins import Lookup
+from wordloom.plans.lineage import materialize
 from wordloom.sources import filesystem
 from wordloom.sources.hadoop_records import read_sequence_files, save_as_sequence_files
+from wordloom.sources.manifests import require_intact, write_manifest
+from wordloom.sources.sorted_parts import part_of
 
-MANIFEST = "_manifest.json"
+BLOCK_KEY = ["term", "block_no"]
 
 
 def write_index_sequence_files(
@@ -24,21 +28,22 @@ def write_index_sequence_files(
 ) -> None:
     """Write blocks (term, df, block_no, postings of (doc, tf)) as `parts` files sorted by term.
 
-    `compression` names a codec of the session, such as "snappy" or "deflate".
+    All blocks of a term but its last must be equally long. `compression` names a codec of the
+    session, such as "snappy" or "deflate".
     """
     require_positive("parts", parts)
     postings = F.transform("postings", lambda p: F.concat_ws(":", p["doc"], p["tf"]))
     value = F.concat_ws("\t", "df", "block_no", F.array_join(postings, " "))
     records = (
-        blocks.select("term", "block_no", value.alias("value"))
-        .repartition(parts, "term", "block_no")
-        .sortWithinPartitions("term", "block_no")
+        blocks.select("term", F.col("block_no").cast("long"), value.alias("value"))
+        .repartitionById(parts, part_of(BLOCK_KEY, parts))
+        .sortWithinPartitions(*BLOCK_KEY)
         .select("term", "value")
     )
     spark = blocks.sparkSession
     with filesystem.publishing(spark, path) as draft:
         save_as_sequence_files(records, draft, compression)
-        filesystem.write_json(spark, f"{draft}/{MANIFEST}", _size_of_parts(spark, draft))
+        write_manifest(spark, draft, parts=parts)
 
 
 def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
@@ -46,12 +51,43 @@ def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
 
     Parts that differ from their manifest are refused. Other jobs' files need have none.
     """
-    filesystem.require_complete(spark, path)
-    if filesystem.exists(spark, f"{path}/{MANIFEST}"):
-        written = filesystem.read_json(spark, f"{path}/{MANIFEST}")
-        if (found := _size_of_parts(spark, path)) != written:
-            raise InvalidStoreError(f"{path} is incomplete: expected {written}, found {found}")
-    records = read_sequence_files(spark, filesystem.qualified(spark, path)).toDF("term", "value")
+    require_intact(spark, path)
+    return _read_blocks(spark, filesystem.qualified(spark, path))
+
+
+def read_requested_blocks(requests: DataFrame, path: str) -> DataFrame:
+    """The blocks of the terms in a table of any size. A null or unknown term gives no rows.
+
+    Only the parts that can hold them are opened, and each once: those of the terms' first blocks,
+    which tell how many follow, and then those of the others. Without our manifest, all are read.
+    """
+    spark, terms = requests.sparkSession, requests.select("term").dropna().distinct()
+    parts, folder = require_intact(spark, path).get("parts"), filesystem.qualified(spark, path)
+    asked = Lookup(terms, ["term"])
+
+    def parts_with(keys: DataFrame) -> set[int]:
+        return {part for (part,) in keys.select(part_of(BLOCK_KEY, parts)).distinct().collect()}
+
+    def fetch(pattern: str) -> DataFrame:
+        # Nothing after this join needs a term's blocks together, so Spark splits a heavy one.
+        return materialize(asked.onto_even(_read_blocks(spark, pattern), "semi"))
+
+    if not parts:
+        return fetch(folder)
+    opened = parts_with(asked.table.withColumn("block_no", F.lit(0).cast("long"))) or {0}
+    found = fetch(_pattern(folder, opened))
+    block_no = F.explode(F.expr("sequence(0L, (df - 1) div size(postings))"))
+    following = found.where(F.col("block_no") == 0).select("term", block_no.alias("block_no"))
+    further = parts_with(following) - opened if len(opened) < parts else None
+    return found.union(fetch(_pattern(folder, further))) if further else found
+
+
+def _pattern(folder: str, parts: set[int]) -> str:
+    return folder + "/part-{" + ",".join(f"{part:05d}" for part in sorted(parts)) + "}"
+
+
+def _read_blocks(spark: SparkSession, pattern: str) -> DataFrame:
+    records = read_sequence_files(spark, pattern).toDF("term", "value")
     df, block_no, listed = (F.col("fields")[i] for i in range(3))
     postings = F.transform(
         F.split(listed, " "),
@@ -66,7 +102,3 @@ def read_index_sequence_files(spark: SparkSession, path: str) -> DataFrame:
         block_no.cast("long").alias("block_no"),
         postings.alias("postings"),
     )
-
-
-def _size_of_parts(spark: SparkSession, path: str) -> dict[str, int]:
-    return filesystem.stored_size(spark, f"{path}/part-*")._asdict()
