@@ -1,10 +1,13 @@
-"""Run a ready-made job over a training corpus, and store its result as Parquet."""
+"""Run a ready-made job over a training corpus or one table, and store its result as Parquet."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 
-from wordloom.llm import queries
+from pyspark.sql import SparkSession
+
+from wordloom.llm import jobs, queries
 from wordloom.session import build_session
 from wordloom.sources.filesystem import publishing, require_input
 
@@ -24,33 +27,54 @@ JOBS = {
     "vector-codes": queries.embedding_codes,
     "jaccard-groups": queries.jaccard_components,
 }
+# The jobs that read any one table. Their parameters after the output are their options.
+TABLE_JOBS = {
+    "draw": jobs.draw_documents,
+    "drop-overlaps": jobs.drop_overlapping_documents,
+    "compress-vectors": jobs.compress_vectors,
+    "restore-vectors": jobs.restore_vectors,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Returns 0, or 1 if the job refuses its arguments or its input."""
     options = vars(_parser().parse_args(argv))
-    name, corpus, output = (options.pop(key) for key in ("job", "corpus", "output"))
+    name = options.pop("job")
     spark = build_session(f"wordloom {name}")
     try:
-        require_input(spark, corpus)
-        with publishing(spark, output) as draft:
-            JOBS[name](spark, corpus, **options).write.parquet(draft)
+        if name in TABLE_JOBS:
+            TABLE_JOBS[name](spark, **options)
+        else:
+            _run_query(spark, name, **options)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"wordloom.llm {name}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _run_query(spark: SparkSession, name: str, corpus: str, output: str, **options: str) -> None:
+    require_input(spark, corpus)
+    with publishing(spark, output) as draft:
+        JOBS[name](spark, corpus, **options).write.parquet(draft)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordloom.llm", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, query in JOBS.items():
-        job = jobs.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
-        job.add_argument("corpus", help="folder of Parquet tables")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, run in (JOBS | TABLE_JOBS).items():
+        job = commands.add_parser(name, help=run.__doc__.splitlines()[0], description=run.__doc__)
+        if name in TABLE_JOBS:
+            job.add_argument("table", help="Parquet file or folder to read")
+            for option in list(inspect.signature(run).parameters.values())[3:]:
+                flag, kind = option.name.replace("_", "-"), int if option.annotation is int else str
+                job.add_argument(f"--{flag}", type=kind, default=option.default)
+        else:
+            job.add_argument("corpus", help="folder of Parquet tables")
         job.add_argument("output", help="folder to create")
-    jobs.choices["url-verdicts"].add_argument("--suffix-list", help="Public Suffix List file")
-    jobs.choices["secrets"].add_argument("--store", help="folder of the ledger, kept between runs")
-    jobs.choices["pieces"].add_argument("--model-path", help="SentencePiece model file")
+    named = commands.choices
+    named["url-verdicts"].add_argument("--suffix-list", help="Public Suffix List file")
+    named["secrets"].add_argument("--store", help="folder of the ledger, kept between runs")
+    named["pieces"].add_argument("--model-path", help="SentencePiece model file")
     return parser
 
 
