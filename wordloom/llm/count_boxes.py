@@ -11,8 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 FANOUT = 8
-# The most node pairs that are expanded at once.
-FRONTIER = 1024
+# The most node pairs that are expanded at once. Each gives FANOUT^2 pairs of count vectors.
+FRONTIER = 128
 
 
 class Boxes(NamedTuple):

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.count_boxes import Boxes, PackedTrees
-from wordloom.llm.tiles import as_matrix
 from wordloom.plans.lineage import materialize, summary
 from wordloom.plans.ranking import number_within, slice_by, top_k
 from wordloom.plans.sizing import compact, gather_by, shuffle_partitions
@@ -108,7 +107,7 @@ def join_pages(seated: pa.Table, percent: int, quota: int | None) -> pa.Table:
         seated[name].to_numpy()
         for name in ("tree", "a", "b", "page", "place", "id", "size", "reach", "component")
     )
-    counts = as_matrix(seated["counts"], len(seated["counts"][0]))
+    counts = seated["counts"].combine_chunks().flatten().to_numpy().reshape(len(seated), -1)
     roots = _run_starts(np.stack([tree, a, b, page]))
     trees = PackedTrees(Boxes(counts, size, reach, component, component), roots)
     hosts = np.flatnonzero((page == a)[roots])
