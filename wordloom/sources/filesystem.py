@@ -57,7 +57,11 @@ def stored_size(spark: SparkSession, pattern: str) -> StoredSize:
 
 def visible_size(spark: SparkSession, path: str) -> StoredSize:
     """The files that Spark would read below a folder, and their bytes, added up inside the JVM."""
-    source = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listed_size(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+
+def listed_size(source: DataFrame) -> StoredSize:
+    """The files that Spark found when it opened a source, and their bytes."""
     listing = source._jdf.queryExecution().analyzed().relation().location()
     return StoredSize(len(listing.inputFiles()), listing.sizeInBytes())
 

@@ -14,11 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+from wordloom.plans.sizing import in_few_tasks
 from wordloom.sources import filesystem
 from wordloom.sources.file_lists import FileList, decoded_path
 
 # Stored bytes travel in records that end at a line feed. No compressor goes this far without one.
 LONGEST_RECORD = 2**26
+# Spark reckons a file at 4 MB or more, and so would start a Python task for every few small ones.
+OPENING_BYTES = 2**15
 
 
 def map_files(
@@ -44,8 +47,11 @@ def map_files(
         "lineSep": "\n",
         "mapreduce.input.linerecordreader.line.maxlength": LONGEST_RECORD,
     }
-    due = files.open("text", **options).where(is_due)
+    source = files.open("text", **options)
+    due = source.where(is_due)
     records = due.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) record")
+    n_files, n_bytes = filesystem.listed_size(source)
+    records = in_few_tasks(records, n_bytes + n_files * OPENING_BYTES)
     rows = records.mapInArrow(read_all, f"path string, {columns}")
     return rows.withColumn("path", decoded_path("path"))
 

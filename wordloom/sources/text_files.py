@@ -4,6 +4,7 @@ All reading goes through Hadoop, with the session's file-system settings and cod
 files are first checked to their end, and one that is damaged or has no codec is refused by name.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from urllib.parse import quote
@@ -23,6 +24,8 @@ from wordloom.sources.hadoop_records import BZIP2, read_offset_lines
 from wordloom.sources.zstandard_lines import read_zstandard_lines
 
 SPLIT_BYTES = 64 * 2**20
+# Until it ends, a task keeps a copy of Hadoop's settings for every file that it has scanned.
+FILES_PER_TASK = 256
 NUMBERED_LINE = "file_id bigint, byte_offset bigint, line string"
 # How pieces spell what a reader would take for a line ending or a byte order mark.
 PIECE_ESCAPES = {"\x1b": "\x1be", "\n": "\x1bn", "\r": "\x1br", "\ufeff": "\x1bb"}
@@ -117,7 +120,8 @@ class NumberedFiles:
         pattern = self._root.rstrip("/") + "/[!_.]*" * extent.levels
         name = F.input_file_name()
         path = F.when(name != "", name).otherwise(F.raise_error("a line has lost its file"))
-        n_tasks = max(spark.sparkContext.defaultParallelism, extent.n_bytes // split_bytes)
+        n_needed = extent.n_bytes // split_bytes + math.ceil(extent.n_files / FILES_PER_TASK)
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_needed)
         # A split must hold any file of a codec that the cluster has added and Hadoop would cut.
         widened = max(split_bytes, extent.least_split)
         # No pattern leaves files out at every depth, so those for Arrow are read and passed over.
