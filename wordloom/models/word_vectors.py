@@ -14,7 +14,8 @@ from wordloom.operators.vocabulary import word_counts
 from wordloom.plans import matrices
 from wordloom.plans.eigenvectors import strongest_eigenvectors
 from wordloom.plans.joins import Lookup
-from wordloom.plans.lineage import materialize, summary
+from wordloom.plans.lineage import releasing_shuffles, summary
+from wordloom.sources.filesystem import as_table
 
 
 def learn_word_vectors(
@@ -38,12 +39,13 @@ def learn_word_vectors(
 
 def positive_pmi(counts: DataFrame) -> DataFrame:
     """(w1, w2, weight) for the cells of a symmetric matrix of counts that exceed chance."""
-    counts = materialize(counts)
+    with releasing_shuffles(counts.sparkSession):
+        counts = as_table(counts, "counts")
     per_word = counts.groupBy("w1").agg(F.sum("n").cast("double").alias("total"))
     totals = Lookup(per_word, ["w1"], load="total")
     n_all = F.lit(summary(totals.table, n=F.sum("total")).n)
     # The matrix is symmetric, so turning it over lets the same totals serve both words.
-    turned = totals.onto(counts).select("w2", "w1", F.col("n") / F.col("total"))
+    turned = totals.onto_stored(counts).select("w2", "w1", F.col("n") / F.col("total"))
     lift = F.col("share") * n_all / F.col("total")
-    both = totals.onto(turned.toDF("w1", "w2", "share"))
+    both = totals.onto_stored(turned.toDF("w1", "w2", "share"))
     return both.where(lift > 1).select("w1", "w2", F.ln(lift).alias("weight"))

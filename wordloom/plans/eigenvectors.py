@@ -4,6 +4,10 @@ This is subspace iteration on A², with twice the wanted width and Chebyshev fil
 2007). It takes dozens of products, so both sides are packed once: the dense side into panels of
 consecutive rows, and the sparse side into strips of the entries that meet one panel. Panels and
 strips have a bounded size, and only width-by-width matrices are collected.
+
+A product sends one dense row for each panel and each key that has an entry in it. Rows are ordered
+by their number of entries, so that most entries meet the same few panels. Only the shuffles of the
+running step and the result of the last one stay on disk.
 """
 
 import math
@@ -17,14 +21,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.plans import matrices
+from wordloom.plans import matrices, tiling
 from wordloom.plans.joins import Lookup
-from wordloom.plans.lineage import materialize
+from wordloom.plans.lineage import materialize, releasing_shuffles
+from wordloom.plans.ranking import rank_all
 from wordloom.plans.sizing import gather_by
-from wordloom.sources.filesystem import as_table
+from wordloom.sources.filesystem import LatestStep, as_table
 
-PANEL_ROWS = 2**13
-STRIP_ENTRIES = 2**19
+PANEL_ROWS = 2**15
+STRIP_ENTRIES = 2**21
+# The random start is drawn in lots of about this many keys.
+LOT_KEYS = 2**13
 # A filter raises no direction above another by more than this, or the weak ones would round away.
 MOST_AMPLIFICATION = 1e5
 HIGHEST_DEGREE = 4
@@ -33,8 +40,8 @@ NOISE = 1e-6
 # The rows at some places of a panel. Arrays travel as their bytes, which Spark copies in one go.
 SHARE = "panel int, places binary, values binary"
 # The entries that meet some places of a panel, by row: its panel times 2^32, plus its place.
-STRIP = "panel int, strip bigint, rows binary, places binary, values binary"
-ELEMENTS = {"rows": np.int64, "places": np.int32, "values": np.float32}
+STRIP = "panel int, strip bigint, rows binary, lengths binary, places binary, values binary"
+ELEMENTS = {"rows": np.int64, "lengths": np.int32, "places": np.int32, "values": np.float32}
 TILE = ("panel", "strip")
 
 
@@ -48,11 +55,18 @@ def strongest_eigenvectors(
     """
     if tolerance < NOISE:
         raise ValueError(f"tolerance must be at least {NOISE}, not {tolerance!r}")
-    with closing(_PackedMatrix(entries.toDF("key", "other", "weight"), 2 * keep)) as matrix:
-        return _iterate(matrix, keep, tolerance, power)
-
-
-def _iterate(matrix: "_PackedMatrix", keep: int, tolerance: float, power: float) -> DataFrame:
+    with (
+        releasing_shuffles(entries.sparkSession),
+        closing(_PackedMatrix(entries.toDF("key", "other", "weight"), 2 * keep)) as matrix,
+    ):
+        panels, mixes = _iterate(matrix, keep, tolerance, power)
+    return matrix.unpack(panels, mixes)
+
+
+def _iterate(
+    matrix: "_PackedMatrix", keep: int, tolerance: float, power: float
+) -> tuple[DataFrame, np.ndarray]:
+    """The last panels, and the mixes of their columns that are the scaled eigenvectors."""
     width = matrix.width
     same, none = np.eye(width), np.zeros((width, width))
     panels = matrix.random_panels()
@@ -61,7 +75,7 @@ def _iterate(matrix: "_PackedMatrix", keep: int, tolerance: float, power: float)
         squares, mixes, residuals = _ritz_pairs(matrix.gram(panels))
         if np.all((residuals <= tolerance * squares + NOISE * squares[0])[:keep]):
             scaled = mixes * (squares > NOISE * squares[0]) * squares ** (power / 2)
-            return matrix.unpack(panels, np.vstack([none, scaled])[:, :keep])
+            return panels, np.vstack([none, scaled])[:, :keep]
 
         # T(B) with B = 2A²/cut - 1 stays within ±1 below the cut, and grows fastest above it.
         cut = max(squares[-1], squares[keep - 1] / 4, NOISE * squares[0])
@@ -91,24 +105,27 @@ def _ritz_pairs(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 class _PackedMatrix:
     def __init__(self, entries: DataFrame, width: int):
-        entries = as_table(entries, "entries")
+        entries = as_table(entries.withColumn("weight", F.col("weight").cast("float")), "entries")
         keys = materialize(entries.groupBy("key").agg(F.count("*").alias("n_entries")))
-        n_panels = max(1, math.ceil(keys.count() / PANEL_ROWS))
-        in_panel = Window.partitionBy("panel")
-        keys = keys.withColumn("panel", F.pmod(F.hash("key"), F.lit(n_panels))).withColumns(
-            {
-                "place": F.row_number().over(in_panel.orderBy("key")) - 1,
-                "n_strips": F.ceil(F.sum("n_entries").over(in_panel) / STRIP_ENTRIES),
-            }
+        self._n_lots = max(1, math.ceil(keys.count() / LOT_KEYS))
+        keys = rank_all(keys, [F.desc("n_entries"), "key"]).selectExpr(
+            "key",
+            "n_entries",
+            f"int((rank - 1) div {PANEL_ROWS}) AS panel",
+            f"int((rank - 1) % {PANEL_ROWS}) AS place",
         )
+        in_panel = F.sum("n_entries").over(Window.partitionBy("panel"))
+        keys = keys.withColumn("n_strips", F.ceil(in_panel / STRIP_ENTRIES))
+        self._latest = LatestStep()
         self.width = width
         self.keys = Lookup(keys, ["key"], load="n_entries")
 
         # A heavy key's entries fall into all strips of its panel.
         strip = F.pmod(F.xxhash64("other"), F.col("n_strips")).alias("strip")
-        sources = self.keys.onto(entries).select("other", "weight", "panel", "place", strip)
-        placed = self.keys.onto(sources.toDF("key", "weight", "source", "column", "strip"))
-        strips = placed.drop("key").groupBy("source", "strip")
+        sources = self.keys.onto_stored(entries).select("other", "weight", "panel", "place", strip)
+        placed = self.keys.onto_stored(sources.toDF("key", "weight", "source", "column", "strip"))
+        needed = placed.select("source", "strip", "panel", "place", "column", "weight")
+        strips = gather_by(needed, "source", "strip").groupBy("source", "strip")
         stored = as_table(strips.applyInArrow(_pack_strip, STRIP), "strips")
         self.tiles = Lookup(stored.select(*TILE), ["panel"])
         self.strips = gather_by(stored, *TILE).persist(StorageLevel.MEMORY_AND_DISK)
@@ -121,12 +138,16 @@ class _PackedMatrix:
         """A start whose numbers depend on the set of keys alone."""
         width = self.width
 
-        def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                random = np.random.default_rng(row["panel"])
-                yield _share(row["panel"], random.standard_normal((row["count"], 2 * width)))
+        def draw(keys: pa.Table) -> pa.Table:
+            keys, random = keys.sort_by("key"), np.random.default_rng(keys["lot"][0].as_py())
+            rows = random.standard_normal((len(keys), 2 * width))
+            panels, places = keys["panel"].to_numpy(), keys["place"].to_numpy()
+            shares = [_share(p, rows[panels == p], places[panels == p]) for p in np.unique(panels)]
+            return pa.Table.from_batches(shares)
 
-        return self.keys.table.groupBy("panel").count().mapInArrow(draw, SHARE)
+        lots = self.keys.table.withColumn("lot", F.pmod(F.hash("key"), F.lit(self._n_lots)))
+        shares = lots.groupBy("lot").applyInArrow(draw, SHARE)
+        return self._latest.replace(_add_up(shares, 2 * width))
 
     def mix(self, panels: DataFrame, small: np.ndarray) -> DataFrame:
         """The panels multiplied from the right by a small matrix."""
@@ -148,18 +169,12 @@ class _PackedMatrix:
         """From panels (X | Y), the panels (factor * A²X | 0) + (X | Y) * small."""
         width = self.width
 
-        def combine(own: pa.Table, shares: pa.Table) -> pa.Table:
-            ((panel, _, rows),) = _read_shares(own)
-            result = rows @ small
-            result[:, :width] += factor * _add_up(shares)
-            return pa.table(_share(panel, result))
-
-        def add_up(shares: pa.Table) -> pa.Table:
-            return pa.table(_share(shares["panel"][0].as_py(), _add_up(shares)))
+        def weigh(rows: np.ndarray) -> np.ndarray:
+            return np.float64(factor) * rows if rows.shape[1] == width else rows @ small
 
-        once = self._shares(panels).groupBy("panel").applyInArrow(add_up, SHARE)
-        twice = self._shares(once).groupBy("panel")
-        return materialize(panels.groupBy("panel").cogroup(twice).applyInArrow(combine, SHARE))
+        first = _map_panels(panels, lambda panel, rows: _share(panel, rows[:, :width]), SHARE)
+        twice = self._shares(_add_up(self._shares(first), width))
+        return self._latest.replace(_add_up(panels.union(twice), 2 * width, weigh))
 
     def unpack(self, panels: DataFrame, small: np.ndarray) -> DataFrame:
         """(key, values) for the panels multiplied by a small matrix."""
@@ -173,18 +188,22 @@ class _PackedMatrix:
         return rows.join(self.keys.table.hint("merge"), ["panel", "place"]).select("key", "values")
 
     def _shares(self, panels: DataFrame) -> DataFrame:
-        """What each strip adds to each panel of the product of A with the panels' first block."""
+        """What each strip adds to each panel of the product of A with panels of one block."""
         width = self.width
 
         def multiply(strip: pa.Table, panel: pa.Table) -> pa.Table:
             ((_, _, dense),) = _read_shares(panel)
-            rows, columns, weights = (_array(strip, name, 0) for name in ELEMENTS)
-            starts, columns = np.flatnonzero(np.diff(rows, prepend=-1)), columns.astype(np.intp)
-            sums, terms = np.empty((len(starts), width), np.float32, "F"), np.empty_like(weights)
-            for vector, total in zip(np.ascontiguousarray(dense[:, :width].T), sums.T):
-                np.multiply(vector.take(columns, out=terms, mode="clip"), weights, out=terms)
-                np.add.reduceat(terms, starts, out=total)
-            targets, places = np.divmod(rows[starts], 2**32)
+            rows, lengths, all_columns, all_weights = (_array(strip, name, 0) for name in ELEMENTS)
+            vectors, edges = np.ascontiguousarray(dense.T), np.append(0, lengths.cumsum())
+            sums = np.empty((len(rows), width), np.float32, "F")
+            for batch in tiling.batches_of(lengths):
+                entries = slice(edges[batch.start], edges[batch.stop])
+                columns, weights = all_columns[entries].astype(np.intp), all_weights[entries]
+                starts, terms = edges[batch] - entries.start, np.empty_like(weights)
+                for vector, total in zip(vectors, sums[batch].T):
+                    np.multiply(vector.take(columns, out=terms, mode="clip"), weights, out=terms)
+                    np.add.reduceat(terms, starts, out=total)
+            targets, places = np.divmod(rows, 2**32)
             bounds = [*np.flatnonzero(np.diff(targets, prepend=-1)), len(targets)]
             shares = [_share(targets[a], sums[a:b], places[a:b]) for a, b in pairwise(bounds)]
             return pa.Table.from_batches(shares)
@@ -196,7 +215,8 @@ class _PackedMatrix:
 def _pack_strip(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by([(name, "ascending") for name in ("panel", "place", "column")])
     rows = entries["panel"].to_numpy().astype(np.int64) * 2**32 + entries["place"].to_numpy()
-    packed = _packed(rows=rows, places=entries["column"], values=entries["weight"])
+    rows, lengths = np.unique(rows, return_counts=True)
+    packed = _packed(rows=rows, lengths=lengths, places=entries["column"], values=entries["weight"])
     return pa.table({"panel": entries["source"][:1], "strip": entries["strip"][:1], **packed})
 
 
@@ -210,13 +230,24 @@ def _map_panels(
     return panels.mapInArrow(on_task, schema)
 
 
-def _add_up(shares: pa.Table) -> np.ndarray:
-    """A panel from its shares. Every key has an entry, so every place occurs in one of them."""
-    _, all_places, all_rows = zip(*_read_shares(shares))
-    total = np.zeros((max(places[-1] for places in all_places) + 1, all_rows[0].shape[1]))
-    for places, rows in zip(all_places, all_rows):
-        total[places] += rows
-    return total
+def _add_up(
+    shares: DataFrame, n_columns: int, weigh: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> DataFrame:
+    """The panels from their shares, of which a task holds only a batch at a time.
+
+    Every key has an entry, so every place occurs in some share. Narrow ones fill the first columns.
+    """
+    shape = (PANEL_ROWS, n_columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n_rows = np.zeros(shape), 0
+        for batch in batches:
+            for panel, places, rows in _read_shares(batch):
+                total[places, : rows.shape[1]] += weigh(rows)
+                n_rows = max(n_rows, places.max() + 1)
+        yield _share(panel, total[:n_rows])
+
+    return shares.groupBy("panel").applyInArrow(add_up, SHARE)
 
 
 def _share(panel: int, rows: np.ndarray, places: np.ndarray | None = None) -> pa.RecordBatch:
