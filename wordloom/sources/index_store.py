@@ -77,8 +77,11 @@ class StoredIndex:
 
     def entries(self, numbered: bool = False) -> DataFrame:
         """All postings with their term's df and, if `numbered`, their place `pos` in its list."""
-        rows = self._postings.numbered("term", "pos").drop(PART) if numbered else self.postings()
-        return lookup_join(rows, self.terms().select("term", "df"), ["term"], load="df")
+        dictionary = self.terms().select("term", "df")
+        if not numbered:
+            return Lookup(dictionary, ["term"], load="df").onto_stored(self.postings())
+        rows = self._postings.numbered("term", "pos", beside=dictionary)
+        return rows.select("term", *rows.drop(PART, "term").columns)
 
     def lookup(self, terms: Sequence[str]) -> DataFrame:
         """The postings of a few terms, with df. Terms match exactly; a miss gives no rows."""

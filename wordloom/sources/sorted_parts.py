@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.errors import InvalidStoreError, require_positive
-from wordloom.plans.joins import Lookup, lookup_join
+from wordloom.plans.joins import Lookup
 from wordloom.plans.ranking import SLICE, slice_offsets
 from wordloom.sources import filesystem
 
@@ -79,16 +79,23 @@ class SortedParts:
         few = wanted.table.select(self.key).distinct().take(PUSHED_KEYS + 1)
         return self.rows_for([key for (key,) in few]) if len(few) <= PUSHED_KEYS else self.rows()
 
-    def numbered(self, within: str, name: str) -> DataFrame:
-        """All rows with their `part_no` and their stored place, from 1, in a part or a key."""
+    def numbered(self, within: str, name: str, beside: DataFrame | None = None) -> DataFrame:
+        """All rows with their `part_no` and their stored place, from 1, in a part or a key.
+
+        `beside` may have one row for each value of `within`, and is joined on in the same pass.
+        """
         task = F.substring_index(F.substr("_metadata.file_name", F.lit(len("part-") + 1)), "-", 1)
         located = self._stored.select(
             "*", task.cast("int").alias(SLICE), F.col("_metadata.row_index").alias("_index")
         )
         runs = slice_offsets(located, [within], F.min("_index").alias("_first"))
-        place = F.col("_rows_before") + F.col("_index") - F.col("_first") + 1
-        joined = lookup_join(located, runs, [within, SLICE], load="_rows")
-        return joined.select(PART, place.alias(name), *self.schema.names)
+        runs = runs.select(within, SLICE, "_rows", F.expr("_rows_before - _first + 1 AS _shift"))
+        added = []
+        if beside is not None:
+            runs, added = runs.join(beside.hint("merge"), within), beside.drop(within).columns
+        joined = Lookup(runs, [within, SLICE], load="_rows").onto_stored(located)
+        place = F.col("_index") + F.col("_shift")
+        return joined.select(PART, place.alias(name), *self.schema.names, *added)
 
 
 def in_part_order(
