@@ -4,6 +4,8 @@ import gzip
 
 from pyspark.sql import functions as F
 
+from tests.support import corpora
+from wordloom.queries.ingestion import scan_line_offsets
 from wordloom.sources.file_lists import FileList
 from wordloom.sources.stored_bytes import map_files
 from wordloom.sources.text_files import NumberedFiles
@@ -24,3 +26,10 @@ def test_small_compressed_files_share_their_tasks(spark, tmp_path):
         (tmp_path / f"{number}.gz").write_bytes(gzip.compress(b"line"))
     rows = map_files(FileList(spark, str(tmp_path)), ".gz", lambda _: iter(()), "n long")
     assert rows.rdd.getNumPartitions() <= cores
+
+
+def test_unpacked_files_are_scanned_in_more_tasks_than_there_are_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [(number, f"{number}.txt", "line") for number in range(300 * cores)]
+    lines = scan_line_offsets(spark, corpora.write(tmp_path, text_files=files))
+    assert lines.rdd.getNumPartitions() > cores
