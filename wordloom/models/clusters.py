@@ -79,11 +79,8 @@ def document_matrix(vectors: UnitVectors, k: int) -> Iterator[DocumentMatrix]:
     rows = materialize(entries.select("vector", "copies").distinct())
     by_vector = matrices.random_matrix(rows.select("vector"), width)
     by_term = matrices.random_matrix(entries.select("term").distinct(), width)
-    with (
-        matrices.multiplier(entries, "vector", "term", width, like=by_vector) as onto_terms,
-        matrices.multiplier(entries, "term", "vector", width, like=by_term) as onto_vectors,
-    ):
-        yield DocumentMatrix(rows, width, onto_terms, onto_vectors)
+    with matrices.two_way_multiplier(entries, by_vector, by_term, width) as products:
+        yield DocumentMatrix(rows, width, *products)
 
 
 def spectral_groups(matrix: DocumentMatrix, k: int) -> DataFrame:

@@ -5,7 +5,7 @@ key and an array `values` of a fixed width. Only width-by-width matrices are eve
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wordloom.functions.arrays import let
 from wordloom.plans.joins import repeated_join
 from wordloom.plans.lineage import materialize
-from wordloom.plans.sizing import measure_bytes
+from wordloom.plans.sizing import broadcast_limit, measure_bytes
+from wordloom.plans.tiled_matrix import TiledMatrix
 
 Multiply = Callable[[DataFrame], DataFrame]
 # Directions weaker than this share of the strongest are rounding noise.
@@ -36,6 +37,27 @@ def multiplier(
         yield lambda dense: materialize(join(dense.select(by, "values")).groupBy(onto).agg(values))
 
 
+@contextmanager
+def two_way_multiplier(
+    entries: DataFrame, by_row: DataFrame, by_column: DataFrame, width: int
+) -> Iterator[tuple[Multiply, Multiply]]:
+    """Yield the functions that multiply a matrix of short rows onto its columns and onto its rows.
+
+    `by_row` and `by_column` are dense matrices like those that the two will be given. Unless both
+    can be broadcast, the entries are packed into tiles.
+    """
+    row, column = by_row.columns[0], by_column.columns[0]
+    if max(map(measure_bytes, (by_row, by_column))) > broadcast_limit(entries.sparkSession):
+        with closing(TiledMatrix(entries, row, column, width)) as tiled:
+            yield tiled.onto_columns, tiled.onto_rows
+    else:
+        with (
+            multiplier(entries, row, column, width, like=by_row) as onto_columns,
+            multiplier(entries, column, row, width, like=by_column) as onto_rows,
+        ):
+            yield onto_columns, onto_rows
+
+
 def random_matrix(keys: DataFrame, width: int) -> DataFrame:
     """Values between -1 and 1 for each row of a one-column table. They depend on the key alone."""
     key = keys.columns[0]
