@@ -7,6 +7,8 @@ last word, and goes where that step went.
 The commonest steps, a bounded number, are broadcast, and lines walk along them inside their task.
 A line that draws a rarer ticket waits for the next pass, in which it meets the page of tickets
 that has it. Tickets are drawn evenly, so however common a word is, no page is busier than another.
+Pages are shuffled once for all passes. A waiting line leaves its words behind, and its pieces are
+put together at the end.
 """
 
 import math
@@ -16,6 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +27,17 @@ from wordloom.functions.arrays import pairs_at_distance
 from wordloom.operators.lines import tokenize
 from wordloom.plans.joins import Lookup
 from wordloom.plans.ranking import running_totals
+from wordloom.plans.sizing import gather_by
 from wordloom.sources.filesystem import as_table
 
 # Stands for both the start and the end of a line. It sorts first, so its tickets start at 0.
 MARK = ""
 PAGE_TICKETS = 2**20
-LINES_PER_TASK = 2**20
-# A line so far, and the ticket of its next step; ENDED if it has none.
-WALKS = "line_no bigint, words array<string>, ticket bigint"
+# Late passes have few lines left, and read only the stretches of a page that hold their tickets.
+STRETCH_TICKETS = 2**10
+LINES_PER_TASK = STEPS_PER_TASK = 2**20
+# A line's length so far, its words of the last pass, and its next ticket; ENDED if it has none.
+WALKS = "line_no bigint, length bigint, piece string, ticket bigint"
 ENDED = -1
 
 
@@ -49,30 +55,43 @@ def generate_lines(lines: DataFrame, seed: int = 0, common_steps: int = 1_000_00
     def begin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = batch["id"].to_numpy()
-            no_words = pa.array([[]] * len(numbers), pa.list_(pa.string()))
-            tickets = _draw(seed, numbers, np.zeros_like(numbers), np.full_like(numbers, n_lines))
-            walks = pa.table({"line_no": numbers, "words": no_words, "ticket": tickets})
-            yield from _walk(walks, shared.value, seed).to_batches()
+            lengths = np.zeros_like(numbers)
+            tickets = _draw(seed, numbers, lengths, np.full_like(numbers, n_lines))
+            waiting = pa.table({"line_no": numbers, "length": lengths, "ticket": tickets})
+            yield from _pass(waiting, seed, shared.value).to_batches()
 
-    def resume(walks: pa.Table, page: pa.Table) -> pa.Table:
-        walks = _walk(walks.drop_columns("page"), page.sort_by("end"), seed)
-        return _walk(walks, shared.value, seed)
+    def resume(waiting: pa.Table, page: pa.Table) -> pa.Table:
+        return _pass(waiting, seed, page.sort_by("end").combine_chunks(), shared.value)
 
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_lines / LINES_PER_TASK))
     walks = spark.range(1, n_lines + 1, numPartitions=n_tasks).mapInArrow(begin, WALKS)
     spanned = F.expr(f"sequence((end - n) div {PAGE_TICKETS}, (end - 1) div {PAGE_TICKETS})")
-    pages = steps.withColumn("page", F.explode(spanned))
-    finished = []
-    while True:
-        walks = as_table(walks, "walks")
-        finished.append(walks.where(F.col("ticket") == ENDED).drop("ticket"))
-        waiting = walks.where(F.col("ticket") != ENDED)
-        waiting = waiting.withColumn("page", F.expr(f"ticket div {PAGE_TICKETS}"))
-        wanted = Lookup(waiting.select("page").distinct(), ["page"])
-        if not wanted.n_bytes:
-            return reduce(DataFrame.union, finished)
-        opened = wanted.onto_even(pages, "semi").groupBy("page")
-        walks = waiting.groupBy("page").cogroup(opened).applyInArrow(resume, WALKS)
+    n_tasks = max(n_tasks, math.ceil(steps.count() / STEPS_PER_TASK))
+    pages = steps.withColumn("page", F.explode(spanned)).repartition(n_tasks, "page")
+    pages = pages.sortWithinPartitions("page", "end").persist(StorageLevel.MEMORY_AND_DISK)
+    stretch, passes = F.expr(f"ticket div {STRETCH_TICKETS} AS stretch"), []
+    try:
+        while True:
+            passes.append(as_table(walks, "walks"))
+            waiting = passes[-1].where(F.col("ticket") != ENDED).drop("piece")
+            waiting = waiting.withColumn("page", F.expr(f"ticket div {PAGE_TICKETS}"))
+            wanted = Lookup(waiting.select("page", stretch).distinct(), ["page", "stretch"])
+            if not wanted.n_bytes:
+                return _put_together(reduce(DataFrame.union, passes))
+            opened = _near_tickets(pages, wanted) if wanted.is_small else pages
+            by_page = waiting.repartition(n_tasks, "page").groupBy("page")
+            walks = by_page.cogroup(opened.groupBy("page")).applyInArrow(resume, WALKS)
+    finally:
+        pages.unpersist()
+
+
+def _near_tickets(pages: DataFrame, wanted: Lookup) -> DataFrame:
+    """The wanted pages, without the steps that lie wholly in a stretch that is not wanted."""
+    first, last = (F.expr(f"(end - {back}) div {STRETCH_TICKETS}") for back in ("n", "1"))
+    opened = pages.join(F.broadcast(wanted.table.select("page")), "page", "semi")
+    marks = F.broadcast(wanted.table.withColumn("is_wanted", F.lit(True)))
+    marked = opened.withColumn("stretch", last).join(marks, wanted.keys, "left")
+    return marked.where(F.col("is_wanted") | (first < last)).select(pages.columns)
 
 
 def _number_steps(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -92,7 +111,7 @@ def _number_steps(lines: DataFrame) -> tuple[DataFrame, int]:
     )
     onward = Lookup(tickets, ["word"], load="n_onward")
     start = onward.table.where(F.col("word") == MARK).first()
-    linked = as_table(onward.onto(steps.select("word", "n", "end")), "steps")
+    linked = as_table(onward.onto_stored(steps.select("word", "n", "end")), "steps")
     return linked, start.n_onward if start else 0
 
 
@@ -105,6 +124,23 @@ def _commonest(steps: DataFrame, limit: int) -> pa.Table:
     return chosen.toArrow().sort_by("end").combine_chunks()
 
 
+def _pass(waiting: pa.Table, seed: int, *known_steps: pa.Table) -> pa.Table:
+    """The WALKS of some waiting lines along each table of steps in turn."""
+    no_words = pa.array([[]] * len(waiting), pa.list_(pa.string()))
+    walks = waiting.append_column("words", no_words)
+    for steps in known_steps:
+        walks = _walk(walks, steps, seed)
+    walks = walks.append_column("piece", pc.binary_join(walks["words"], " "))
+    return walks.select(["line_no", "length", "piece", "ticket"])
+
+
+def _put_together(pieces: DataFrame) -> DataFrame:
+    """(line_no, words) from the WALKS of all passes."""
+    in_order = F.sort_array(F.collect_list(F.struct("length", "piece")))["piece"]
+    by_line = gather_by(pieces.where(F.col("piece") != ""), "line_no").groupBy("line_no")
+    return by_line.agg(F.split(F.array_join(in_order, " "), " ").alias("words"))
+
+
 def _walk(walks: pa.Table, steps: pa.Table, seed: int) -> pa.Table:
     """Lengthen every line until it ends or draws a ticket that the sorted steps do not have."""
     if not walks.num_rows or not steps.num_rows:
@@ -112,8 +148,9 @@ def _walk(walks: pa.Table, steps: pa.Table, seed: int) -> pa.Table:
     n, end = steps["n"].to_numpy(), steps["end"].to_numpy()
     first, n_onward = steps["first_onward"].to_numpy(), steps["n_onward"].to_numpy()
     numbers, tickets = walks["line_no"].to_numpy(), walks["ticket"].to_numpy().copy()
-    lengths = pc.list_value_length(walks["words"]).to_numpy().copy()
-    owners, words = [np.arange(len(walks)).repeat(lengths)], pc.list_flatten(walks["words"]).chunks
+    lengths, n_held = walks["length"].to_numpy().copy(), pc.list_value_length(walks["words"])
+    n_left_behind = lengths - n_held.to_numpy()
+    owners, words = [np.arange(len(walks)).repeat(n_held)], pc.list_flatten(walks["words"]).chunks
     active = np.flatnonzero(tickets != ENDED)
     while len(active):
         step = np.minimum(end.searchsorted(tickets[active], "right"), len(end) - 1)
@@ -129,8 +166,8 @@ def _walk(walks: pa.Table, steps: pa.Table, seed: int) -> pa.Table:
         words += steps["word"].take(step).chunks
     by_line = np.argsort(np.concatenate(owners), kind="stable")
     in_order = pa.chunked_array(words, pa.string()).take(by_line).combine_chunks()
-    sentences = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), in_order)
-    return pa.table({"line_no": numbers, "words": sentences, "ticket": tickets})
+    held = pa.ListArray.from_arrays(np.append(0, (lengths - n_left_behind).cumsum()), in_order)
+    return pa.table({"line_no": numbers, "length": lengths, "words": held, "ticket": tickets})
 
 
 def _draw(seed: int, lines: np.ndarray, places: np.ndarray, limits: np.ndarray) -> np.ndarray:
