@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.errors import require_positive
 from wordloom.functions.arrays import pairs_at_distance
 from wordloom.operators.lines import tokenize
-from wordloom.plans.joins import Lookup, lookup_join
+from wordloom.plans.joins import PROBED_SHARE, Lookup, lookup_join
 from wordloom.plans.lineage import materialize, summary
+from wordloom.plans.sizing import shuffle_partitions
+
+# A task counts the sequences that start at about this many places.
+PLACES_PER_TASK = 2**18
 
 
 def with_marginals(pairs: DataFrame, min_count: int) -> DataFrame:
@@ -78,17 +82,73 @@ def ngram_counts(lines: DataFrame, lengths: Sequence[int]) -> DataFrame:
     )
 
 
+def ngram_counts_by_head(
+    lines: DataFrame, lengths: Sequence[int]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The `ngram_counts` in two tables, each row with its first and shortest context as `head`.
+
+    Each place in the text is shuffled once, for all lengths. In the first table a head's rows
+    lie in one task, so work by head and context needs no further shuffle. The second has the heads
+    that are too common for one task, and is None without any. A sample decides between the two
+    tables, and never what is counted.
+    """
+    shortest, place = min(lengths), F.col("place")
+    head = F.slice("words", place + 1, shortest - 1)
+    tail = F.slice("words", place + shortest, max(lengths) - shortest + 1)
+    places = (
+        tokenize(lines)
+        .select("words", F.posexplode_outer("words").alias("place", "word"))
+        .where(place + shortest <= F.size("words"))
+        .select(F.concat_ws(" ", head).alias("head"), F.concat_ws(" ", tail).alias("tail"))
+    )
+
+    def count(chosen: DataFrame) -> DataFrame:
+        further = F.col("n_words") - shortest
+        context = F.concat_ws(" ", F.nullif("head", F.lit("")), F.slice("tail", 1, further))
+        next_word = F.get("tail", further).alias("next_word")
+        return (
+            chosen.withColumn("tail", F.split("tail", " "))
+            .withColumn("n_words", F.explode(F.lit(list(lengths))))
+            .where(further < F.size("tail"))
+            .groupBy("head", "n_words", context.alias("context"), next_word)
+            .agg(F.count("*").alias("n"))
+        )
+
+    probes = places.sample(PROBED_SHARE, seed=0).groupBy("head")
+    loads = materialize(probes.agg((F.count("*") / PROBED_SHARE).alias("load")))
+    is_common = F.col("load") > PLACES_PER_TASK
+    probed = summary(loads, n_places=F.sum("load"), n_common=F.count_if(is_common))
+    n_needed = int(probed.n_places or 0) // PLACES_PER_TASK
+    n_tasks = max(shuffle_partitions(lines.sparkSession), n_needed)
+    if not probed.n_common:
+        return count(places.repartition(n_tasks, "head")), None
+    # There are no more of these than tasks.
+    common = F.broadcast(loads.where(is_common).select("head"))
+    gathered = places.join(common, "head", "anti").repartition(n_tasks, "head")
+    return count(gathered), count(places.join(common, "head", "semi"))
+
+
 def recurring_ngrams(
     lines: DataFrame, lengths: Sequence[int] = (3, 4, 5), min_count: int = 2
 ) -> DataFrame:
     """The sequences seen at least `min_count` times, each with its share of its context."""
-    counts = materialize(ngram_counts(lines, lengths))
+    gathered, spread = ngram_counts_by_head(lines, lengths)
     recurs = F.col("n") >= min_count
+    continued = F.sum("n").over(Window.partitionBy("head", "context"))
+    found = gathered.withColumn("continued", continued).where(recurs)
+    if spread is not None:
+        found = found.unionByName(_with_context_totals(materialize(spread), recurs))
+    return found.select(
+        "n_words", "context", "next_word", "n", (F.col("n") / F.col("continued")).alias("rel_freq")
+    )
+
+
+def _with_context_totals(counts: DataFrame, recurs: Column) -> DataFrame:
+    """The counts that recur, with how often their context, however common, is `continued`."""
     contexts = (
         counts.groupBy("context")
         .agg(F.sum("n").alias("continued"), F.count_if(recurs).alias("n_recurring"))
         .where(F.col("n_recurring") > 0)
     )
-    return lookup_join(counts.where(recurs), contexts, ["context"], load="n_recurring").select(
-        "n_words", "context", "next_word", "n", (F.col("n") / F.col("continued")).alias("rel_freq")
-    )
+    joined = lookup_join(counts.where(recurs), contexts, ["context"], load="n_recurring")
+    return joined.drop("n_recurring")
