@@ -1,8 +1,10 @@
 """Building and listing an index move its postings as seldom as they can."""
 
 from tests.conftest import BROADCAST_LIMIT
+from tests.support import corpora
 from tests.support.compare import rows_of
 from tests.support.traffic import shuffle_traffic
+from wordloom.queries.indexes import document_index_import
 from wordloom.sources.index_store import StoredIndex
 
 
@@ -18,3 +20,17 @@ def test_long_lists_are_numbered_in_place_though_the_dictionary_is_large(spark,
     expected = found.selectExpr("term", pos, "doc", "tf", "count(*) OVER (PARTITION BY term)")
     assert listed == rows_of(expected)
     assert 0 < traffic.n_rows < 10_000
+
+
+def test_an_imported_index_is_listed_without_moving_its_long_lists(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "4k")
+    common = " ".join(map(corpora.word, range(20)))
+    texts = [(doc, f"{common} {corpora.word(100 + doc)}") for doc in range(300)]
+    listed = document_index_import(session, corpora.write(tmp_path, documents=texts))
+    with shuffle_traffic(session) as traffic:
+        found = rows_of(listed)
+    expected = [(corpora.word(n), 300, doc + 1, doc, 1) for n in range(20) for doc in range(300)]
+    expected += [(corpora.word(100 + doc), 1, 1, doc, 1) for doc in range(300)]
+    assert found == sorted(expected)
+    assert 0 < traffic.n_rows < 1000
