@@ -7,9 +7,10 @@ from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize
 from wordloom.plans.ranking import best_first, top_k
 from wordloom.plans.sparse import SparseTargets
+from wordloom.plans.tiling import TILE_ENTRIES
 
 # A stripe of up to this many successors is scored within one task; a longer one is shared out.
-SHORT_STRIPE = 2000
+SHORT_STRIPE = TILE_ENTRIES // 2
 TERMS_PER_PACK = 1000
 
 
@@ -30,8 +31,9 @@ def similar_words(pairs: DataFrame, terms: DataFrame, k: int = 10, min_count: in
         .withColumn("vector", F.monotonically_increasing_id())
     )
     words = Lookup(totals, ["w1"], load="size")
-    stripes = words.onto(pairs).select(
-        "vector", F.col("w2").alias("term"), (n / F.sqrt("squares")).alias("weight"), "size"
+    weight = (n / F.sqrt("squares")).alias("weight")
+    stripes = materialize(
+        words.onto_stored(pairs).select("vector", F.col("w2").alias("term"), weight, "size")
     )
     names = words.table.select("vector", F.col("w1").alias("term"))
     asked = Lookup(names.join(terms.select("term").distinct(), "term"), ["vector"])
@@ -39,7 +41,7 @@ def similar_words(pairs: DataFrame, terms: DataFrame, k: int = 10, min_count: in
     targets = SparseTargets(asked_stripes, packs=asked.table.count() // TERMS_PER_PACK + 1)
 
     is_short = F.col("size") <= SHORT_STRIPE
-    short = targets.dot(stripes.where(is_short))
+    short = targets.dot(stripes.where(is_short), keep=k)
     long = targets.dot(stripes.where(~is_short), short_vectors=False)
     best = top_k(short.union(long), ["other"], [best_first("dot", 8), "vector"], k)
     found = lookup_join(names.withColumnRenamed("term", "similar_term"), best, ["vector"])
