@@ -71,6 +71,16 @@ def test_repeated_join_shuffles_the_large_side_once(spark, skewed, no_broadcast)
     assert "Exchange" not in above_the_cache
 
 
+def test_a_loop_takes_the_tasks_that_its_rows_need_and_not_all_of_the_session(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    rows, table = session.range(300).selectExpr("id % 7 AS key"), session.range(7).toDF("key")
+    with joins.repeated_join(rows, ["key"], sizing.measure_bytes(table)) as join:
+        assert rows_of(join(table)) == rows_of(rows)
+        assert join(table).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_numbering_a_heavy_group_equals_a_window(skewed, every_task):
     rows, order = skewed.dropna(), [F.desc("id")]
     sliced = ranking.slice_by(rows, order)

@@ -28,6 +28,8 @@ from wordloom.plans.sizing import (
 SHARDS_PER_TASK = 4
 # Up to this many bytes per task, the smaller side is hashed, which spares the larger a sort.
 HASHED_BYTES_PER_TASK = 32 * 2**20
+# A loop pays for each of its tasks in every step, so it starts only one for this many bytes.
+LOOP_BYTES_PER_TASK = 8 * 2**20
 # Heavy keys are found in this share of the rows. It decides where rows meet, never which ones do.
 PROBED_SHARE = 0.01
 # The busiest keys are chosen by levels of load, which spares sorting them.
@@ -127,7 +129,10 @@ def repeated_join(
     salting = None
     if table_bytes > broadcast_limit(spark):
         salting = _Salting(_sampled_loads(rows, keys), keys)
-        rows = salting.scatter(rows).repartition(shuffle_partitions(spark), *keys, "_salt")
+        n_needed = (measure_bytes(rows) + table_bytes) // LOOP_BYTES_PER_TASK + 1
+        cores = spark.sparkContext.defaultParallelism
+        n_tasks = min(shuffle_partitions(spark), max(n_needed, cores))
+        rows = salting.scatter(rows).repartition(n_tasks, *keys, "_salt")
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     def join(table: DataFrame) -> DataFrame:
