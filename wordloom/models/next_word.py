@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.models.stored import TableModel
-from wordloom.operators.cooccurrence import ngram_counts
+from wordloom.operators.cooccurrence import ngram_counts, ngram_counts_by_head
 from wordloom.operators.lines import tokenize
-from wordloom.plans.joins import lookup_join
+from wordloom.plans.joins import Lookup, lookup_join
 from wordloom.plans.lineage import materialize
 from wordloom.plans.ranking import top_k
 
@@ -22,7 +22,11 @@ class NextWordPredictor(TableModel):
     @classmethod
     def fit(cls, lines: DataFrame) -> "NextWordPredictor":
         """Learn each context's most frequent continuation, ties in alphabetical order."""
-        best = top_k(ngram_counts(lines, (1, 2, 3)), ["context"], [F.desc("n"), "next_word"], 1)
+        order = [F.desc("n"), "next_word"]
+        best = top_k(ngram_counts(lines, (1,)), ["context"], order, 1)
+        for counts in ngram_counts_by_head(lines, (2, 3)):
+            if counts is not None:
+                best = best.unionByName(top_k(counts, ["head", "context"], order, 1).drop("head"))
         return cls(
             best.select(
                 (F.col("n_words") - 1).alias("context_words"),
@@ -38,9 +42,10 @@ class NextWordPredictor(TableModel):
         """
         commonest = self._after(0).first()
         two = F.concat("before_last", F.lit(" "), "last")
-        rows = places.withColumns({"context_2": two, "context_1": F.col("last")})
-        for n_words in (2, 1):
-            rows = lookup_join(rows, self._after(n_words), [f"context_{n_words}"], "left")
+        # Most places follow a common word, so this join moves few of them and goes first.
+        rows = places.withColumn("context_1", F.col("last"))
+        rows = Lookup(self._after(1), ["context_1"]).onto_stored(rows, "left")
+        rows = lookup_join(rows.withColumn("context_2", two), self._after(2), ["context_2"], "left")
         after_two, after_one = F.col("prediction_2"), F.col("prediction_1")
         fallback = F.lit(commonest.prediction_0 if commonest else None)
         used = F.when(after_two.isNotNull(), 2).when(after_one.isNotNull(), 1).otherwise(0)
