@@ -1,12 +1,16 @@
 """Folders of many small files are read by tasks that have neither too many nor too few of them."""
 
 import gzip
+import time
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import corpora
 from wordloom.queries.ingestion import scan_line_offsets
 from wordloom.sources.file_lists import FileList
+from wordloom.sources.filesystem import java_class
 from wordloom.sources.stored_bytes import map_files
 from wordloom.sources.text_files import NumberedFiles
 
@@ -33,3 +37,48 @@ def test_unpacked_files_are_scanned_in_more_tasks_than_there_are_cores(spark, tm
     files = [(number, f"{number}.txt", "line") for number in range(300 * cores)]
     lines = scan_line_offsets(spark, corpora.write(tmp_path, text_files=files))
     assert lines.rdd.getNumPartitions() > cores
+
+
+@pytest.fixture(params=["false", "true"])
+def either_cloning(spark, request):
+    application = spark._jsc.sc().conf()
+    application.set("spark.hadoop.cloneConf", request.param)
+    yield
+    left = application.get("spark.hadoop.cloneConf")
+    application.remove("spark.hadoop.cloneConf")
+    assert left == request.param
+
+
+def heap_in_use(spark):
+    runtime = spark._jvm.Runtime.getRuntime()
+    runtime.gc()
+    return runtime.totalMemory() - runtime.freeMemory()
+
+
+def test_a_task_holds_little_memory_for_the_files_that_it_has_read(spark, tmp_path, either_cloning):
+    files = [(number, f"{number}.txt", "line") for number in range(3000)]
+    first = spark._jsc.broadcast(0).id()
+    lines = scan_line_offsets(spark, corpora.write(tmp_path, text_files=files))
+    # Without these blocks, a local task unpacks the broadcasts as an executor does.
+    blocks = java_class(spark, "spark.SparkEnv").get().blockManager()
+    for number in range(first, spark._jsc.broadcast(0).id()):
+        blocks.removeBlock(java_class(spark, "spark.storage.BroadcastBlockId")(number, ""), False)
+    read, measured = tmp_path / "read", tmp_path / "measured"
+
+    def linger(batches):
+        yield from batches
+        read.touch()
+        while not measured.exists():
+            time.sleep(0.05)
+
+    before = heap_in_use(spark)
+    with ThreadPoolExecutor() as pool:
+        counting = pool.submit(lines.coalesce(1).mapInArrow(linger, lines.schema).count)
+        try:
+            while not (read.exists() or counting.done()):
+                time.sleep(0.05)
+            held = heap_in_use(spark) - before
+        finally:
+            measured.touch()
+    assert counting.result() == len(files)
+    assert held / len(files) < 50_000

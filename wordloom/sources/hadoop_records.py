@@ -10,45 +10,59 @@ import re
 from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.sources.filesystem import codec_class, hadoop_settings, java_class, without_codec
+from wordloom.sources.filesystem import (
+    StoredSize,
+    codec_class,
+    hadoop_settings,
+    java_class,
+    without_codec,
+)
 
 TEXT, NUMBER = "hadoop.io.Text", "hadoop.io.LongWritable"
-LINE_READER = "hadoop.mapreduce.lib.input.TextInputFormat"
+LINE_READER = "hadoop.mapred.TextInputFormat"
 SEQUENCE_READER = "hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 SEQUENCE_WRITER = "hadoop.mapred.SequenceFileOutputFormat"
 INPUT, OUTPUT = "mapreduce.input.fileinputformat", "mapreduce.output.fileoutputformat"
+COPY_SETTINGS = "spark.hadoop.cloneConf"
 # The one compressed format that Hadoop splits, unless the cluster adds others.
 BZIP2 = ".bz2"
+# Whatever the application says, a file that is corrupt or has gone fails the job.
+IGNORE_CORRUPT = IGNORE_MISSING = False
 
 
 def read_offset_lines(
-    spark: SparkSession, pattern: str, split_bytes: int, n_files: int, undecoded: str | None = None
+    spark: SparkSession,
+    pattern: str,
+    split_bytes: int,
+    listed: StoredSize,
+    undecoded: str | None = None,
 ) -> DataFrame:
     """(byte_offset, line) for the text files at or below a path or glob pattern.
 
-    It is an error to find fewer than `n_files`. Files with the suffix `undecoded` are taken as
-    they are stored.
+    It is an error to find fewer files than were `listed`. Files with the suffix `undecoded` are
+    taken as they are stored.
     """
+    n_files, n_bytes = listed
     settings = _input_settings(spark, pattern)
     settings.set(f"{INPUT}.input.dir.recursive", "true")
-    for bound in ("minsize", "maxsize"):
-        settings.set(f"{INPUT}.split.{bound}", str(split_bytes))
+    settings.set(f"{INPUT}.split.minsize", str(split_bytes))
     if undecoded:
         _change(settings, without_codec(spark, undecoded))
-    records = _records(spark, LINE_READER, NUMBER, settings)
+    records = _line_records(spark, settings, n_splits=n_bytes // split_bytes + 1)
+    planning = records.getJobConf()
     # Offsets into decoded bytes are known only to a reader that starts at the beginning. Splits are
     # therefore planned under a codec that Hadoop does not split, and read under the real one.
-    for_reading = _change(settings, without_codec(spark, BZIP2))
+    for_reading = _change(planning, without_codec(spark, BZIP2))
     records.getNumPartitions()
-    _change(settings, for_reading)
-    if (n_found := settings.getLong(f"{INPUT}.numinputfiles", 0)) < n_files:
+    _change(planning, for_reading)
+    if (n_found := planning.getLong(f"{INPUT}.numinputfiles", 0)) < n_files:
         raise FileNotFoundError(f"only {n_found} of the {n_files} files at {pattern} are left")
     return _as_table(spark, records, NUMBER).toDF("byte_offset", "line")
 
 
 def read_sequence_files(spark: SparkSession, pattern: str) -> DataFrame:
     """(key, value) for a folder or glob pattern of sequence files with Text keys and values."""
-    records = _records(spark, SEQUENCE_READER, TEXT, _input_settings(spark, pattern))
+    records = _sequence_records(spark, _input_settings(spark, pattern))
     return _as_table(spark, records, TEXT).toDF("key", "value")
 
 
@@ -91,15 +105,37 @@ def _change(settings: JavaObject, values: dict[str, str | None]) -> dict[str, st
     return replaced
 
 
-def _records(spark: SparkSession, reader: str, key: str, settings: JavaObject) -> JavaObject:
-    # Whatever the application says, a file that is corrupt or has gone fails the job.
-    ignore_corrupt = ignore_missing = False
+def _line_records(spark: SparkSession, settings: JavaObject, n_splits: int) -> JavaObject:
+    """Read through Hadoop's older interface, where an executor's readers share their settings.
+
+    The newer one copies them for every file, and a task holds on to all its copies until it ends.
+    """
+    shipped = java_class(spark, "spark.util.SerializableConfiguration")(settings)
+    application = spark._jsc.sc().conf()
+    # These settings belong to one scan, so there is nothing that copies would protect.
+    copying = application.get(COPY_SETTINGS, "false")
+    application.set(COPY_SETTINGS, "false")
+    try:
+        return java_class(spark, "spark.rdd.HadoopRDD")(
+            spark._jsc.sc(),
+            spark._jsc.broadcast(shipped),
+            getattr(spark._jvm, "scala.Option").empty(),
+            *_classes(spark, LINE_READER, NUMBER, TEXT),
+            n_splits,
+            IGNORE_CORRUPT,
+            IGNORE_MISSING,
+        )
+    finally:
+        application.set(COPY_SETTINGS, copying)
+
+
+def _sequence_records(spark: SparkSession, settings: JavaObject) -> JavaObject:
     return java_class(spark, "spark.rdd.NewHadoopRDD")(
         spark._jsc.sc(),
-        *_classes(spark, reader, key, TEXT),
+        *_classes(spark, SEQUENCE_READER, TEXT, TEXT),
         settings,
-        ignore_corrupt,
-        ignore_missing,
+        IGNORE_CORRUPT,
+        IGNORE_MISSING,
     )
 
 

@@ -19,12 +19,12 @@ from wordloom.plans.lineage import summary
 from wordloom.sources import file_lists
 from wordloom.sources.file_checks import require_sound
 from wordloom.sources.file_lists import ZSTANDARD, FileList
-from wordloom.sources.filesystem import codec_suffixes, publishing, qualified
+from wordloom.sources.filesystem import StoredSize, codec_suffixes, publishing, qualified
 from wordloom.sources.hadoop_records import BZIP2, read_offset_lines
 from wordloom.sources.zstandard_lines import read_zstandard_lines
 
 SPLIT_BYTES = 64 * 2**20
-# Until it ends, a task keeps a copy of Hadoop's settings for every file that it has scanned.
+# Opening a small file takes longer than reading it, so files count as well as bytes.
 FILES_PER_TASK = 256
 NUMBERED_LINE = "file_id bigint, byte_offset bigint, line string"
 # How pieces spell what a reader would take for a line ending or a byte order mark.
@@ -80,6 +80,7 @@ class NumberedFiles:
         self._extent = extent = summary(
             self.table,
             n_files=F.count("*"),
+            stored_bytes=F.sum("length"),
             n_bytes=F.sum(F.when(~needs_arrow, F.col("length"))),
             needs_arrow=F.bool_or(needs_arrow),
             levels=F.greatest(F.min(F.size(names)) - 1 - root_depth, F.lit(0)),
@@ -126,7 +127,8 @@ class NumberedFiles:
         widened = max(split_bytes, extent.least_split)
         # No pattern leaves files out at every depth, so those for Arrow are read and passed over.
         undecoded = ZSTANDARD if extent.needs_arrow else None
-        scan = read_offset_lines(spark, pattern, widened, extent.n_files, undecoded)
+        listed = StoredSize(extent.n_files, extent.stored_bytes)
+        scan = read_offset_lines(spark, pattern, widened, listed, undecoded)
         scan = scan.withColumn("path", path)
         if undecoded:
             scan = scan.where(~F.col("path").endswith(undecoded))
