@@ -1,10 +1,16 @@
 """Building and listing an index move its postings as seldom as they can."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import BROADCAST_LIMIT
 from tests.support import corpora
 from tests.support.compare import rows_of
 from tests.support.traffic import shuffle_traffic
+from wordloom.jobs.indexing import export_document_index
+from wordloom.operators import postings
 from wordloom.queries.indexes import document_index_import
+from wordloom.sources.filesystem import repeatable, visible_size
 from wordloom.sources.index_store import StoredIndex
 
 
@@ -34,3 +40,61 @@ def test_an_imported_index_is_listed_without_moving_its_long_lists(spark, tmp_pa
     expected += [(corpora.word(100 + doc), 1, 1, doc, 1) for doc in range(300)]
     assert found == sorted(expected)
     assert 0 < traffic.n_rows < 1000
+
+
+def made_up_lines(spark, n_lines, common):
+    """Lines of the `common` words and of one word that every thousandth line has."""
+    rare = "translate(string(id % 1000), '0123456789', 'abcdefghij')"
+    return spark.range(n_lines).selectExpr("id", f"concat('{common} ', {rare}) AS text")
+
+
+@pytest.mark.parametrize("common", ["", "the"])
+def test_an_export_shuffles_each_posting_once(spark, tmp_path, common):
+    documents = made_up_lines(spark, 30_000, common)
+    with shuffle_traffic(spark) as traffic:
+        export_document_index(documents, str(tmp_path / "export"), 3, key="id")
+    n_postings = 30_000 * (1 + len(common.split()))
+    assert n_postings < traffic.n_rows < n_postings + 3000
+
+
+@pytest.mark.parametrize("block_size", [7, 10_000])
+def test_a_list_that_many_tasks_share_is_cut_as_by_one(spark, every_task, block_size):
+    # Keys are out of order, partly null, and each comes twice.
+    lines = made_up_lines(spark, 40_000, "the the of").selectExpr(
+        "nullif(id % 5, 3) AS file_id", "nullif(id * 7919 % 20000, 0) AS byte_offset", "text"
+    )
+    key = ["file_id", "byte_offset"]
+    blocks = postings.inverted_index(lines, key, block_size=block_size)
+    place = "row_number() OVER (PARTITION BY term ORDER BY file_id, byte_offset) - 1"
+    numbered = postings.term_frequencies(lines, key).selectExpr(
+        "*", f"({place}) div {block_size} AS block_no", "count(*) OVER (PARTITION BY term) AS df"
+    )
+    listed = F.sort_array(F.collect_list(F.struct(*key, "tf")))
+    expected = numbered.groupBy("term", "block_no", "df").agg(listed)
+    found = blocks.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in found) == sorted(expected.collect())
+    assert len({row.task for row in found if row.term == "the"}) > 1
+
+
+def test_a_long_named_list_has_the_sums_of_all_its_slices(spark):
+    lines = spark.range(30_000).selectExpr("string(id % 20000) AS doc_name", "'the' AS line")
+    blocks = sorted(postings.named_inverted_index(lines, block_size=900).collect())
+    starts = range(1, 20_000, 900)
+    assert [row[:4] for row in blocks] == [("the", 30_000, 20_000, start) for start in starts]
+    expected = sorted((str(n), 1 + (n < 10_000)) for n in range(20_000))
+    assert [posting for row in blocks for posting in row.postings] == expected
+
+
+def test_only_rows_that_may_change_or_cost_much_are_copied_for_a_second_reading(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "ids"))
+    scan = spark.read.parquet(str(tmp_path / "ids")).where("id > 5").selectExpr("id + 1 AS id")
+    assert repeatable(scan, "ids") is scan
+    for rows in (scan.limit(3), scan.distinct(), scan.select(F.monotonically_increasing_id())):
+        assert repeatable(rows, "ids") is not rows
+
+
+def test_a_stored_posting_stays_small_however_many_documents_there_are(spark, tmp_path):
+    found = spark.range(600_000).selectExpr("string(id % 30) term", "id * 3 doc", "1L tf")
+    index = StoredIndex.write(found, str(tmp_path / "index"), 2, ["doc"])
+    assert visible_size(spark, str(tmp_path / "index")).n_bytes < 600_000
+    assert rows_of(index.lookup(["17"]), "doc") == [(n * 3,) for n in range(17, 600_000, 30)]

@@ -25,7 +25,7 @@ from wordloom.session import build_session
 from wordloom.sources.filesystem import publishing, require_input
 from wordloom.sources.index_store import DOCUMENT_POSTINGS, LINE_POSTINGS, StoredIndex
 from wordloom.sources.sorted_parts import SortedParts
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import on_all_cores, read_table
 from wordloom.streaming.arrivals import FILES_PER_BATCH, read_arrivals
 from wordloom.streaming.indexes import LineIndex, NamedIndex
 from wordloom.streaming.keywords import EditedKeywordIndex, KeywordRanking
@@ -157,8 +157,9 @@ def _sort_parts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index a Parquet table by its own ids, and export the index as Hadoop sequence files."""
+    documents = on_all_cores(_table(spark, args.table), args.table)
     indexing.export_document_index(
-        _table(spark, args.table), args.output, args.parts, args.id, args.text, args.compression
+        documents, args.output, args.parts, args.id, args.text, args.compression
     )
 
 

@@ -15,7 +15,7 @@ from wordloom.operators.sections import (
     assign_sections,
     short_headers,
 )
-from wordloom.sources.filesystem import as_table
+from wordloom.sources.filesystem import DELTA_ENCODING, as_table
 from wordloom.sources.index_store import LINE_POSTINGS, StoredIndex
 from wordloom.sources.index_text import write_index_text
 from wordloom.sources.sequence_files import (
@@ -139,7 +139,7 @@ def import_document_index(
     its term, and nothing is stored.
     """
     check_job(spark, parts, input_path, output_path)
-    blocks = as_table(read_index_sequence_files(spark, input_path), "blocks")
+    blocks = as_table(read_index_sequence_files(spark, input_path), "blocks", **DELTA_ENCODING)
     postings.require_whole_lists(blocks)
     flat = blocks.select("term", F.inline("postings"))
     return StoredIndex.write(flat, output_path, parts, ["doc"])

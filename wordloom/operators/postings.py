@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.errors import InvalidStoreError, require_positive
+from wordloom.errors import InvalidStoreError
 from wordloom.functions.text import term_positions, word_runs, words
-from wordloom.plans.joins import lookup_join, with_totals
+from wordloom.plans.blocks import into_blocks
+from wordloom.plans.joins import PROBED_SHARE, lookup_join, with_totals
 from wordloom.plans.lineage import materialize, summary
-from wordloom.plans.ranking import SLICE, best_first, number_within, slice_by, top_k
+from wordloom.plans.ranking import best_first, top_k
 from wordloom.plans.sizing import require_short_lists
+from wordloom.sources.filesystem import as_table, repeatable
 
 # An executor of 3 GB and two cores can gather and write lists of twice this length.
 LONGEST_POSTING_LIST = 2_000_000
@@ -70,12 +72,13 @@ def inverted_index(
 ) -> DataFrame:
     """(term, block_no, df, postings): each posting list in order of `key`, in bounded blocks.
 
-    Only a term's last block has fewer than `block_size` postings. The documents are cut into
-    slices before they are tokenised, which is cheaper than sorting all their postings.
+    Only a term's last block has fewer than `block_size` postings. The documents are tokenised where
+    they lie, and their postings are shuffled once.
     """
-    sliced = slice_by(documents.select(*key, text), key)
-    postings = term_frequencies(sliced, [*key, SLICE], text)
-    return _into_blocks(postings, key, block_size, df=F.lit(1))
+    stored = repeatable(documents.select(*key, text), "documents")
+    postings = term_frequencies(stored, key, text)
+    probes = term_frequencies(stored.sample(PROBED_SHARE, seed=0), key, text)
+    return _into_blocks(postings, probes, key, block_size, df=F.lit(1))
 
 
 def require_whole_lists(blocks: DataFrame) -> None:
@@ -117,8 +120,10 @@ def named_inverted_index(named_lines: DataFrame, block_size: int = 1024) -> Data
     Postings are in order of name, in bounded blocks. df counts the lines that hold the term, so
     it can exceed n_docs, the length of the whole list.
     """
-    postings = slice_by(multi_line_postings(named_lines, ["doc_name"]), ["doc_name", "term"])
-    blocks = _into_blocks(postings, ["doc_name"], block_size, df=F.col("n_lines"), n_docs=F.lit(1))
+    postings = as_table(multi_line_postings(named_lines, ["doc_name"]), "postings")
+    probes = postings.sample(PROBED_SHARE, seed=0)
+    sums = {"df": F.col("n_lines"), "n_docs": F.lit(1)}
+    blocks = _into_blocks(postings, probes, ["doc_name"], block_size, **sums)
     first_pos = F.col("block_no") * block_size + 1
     return blocks.select("term", "df", "n_docs", first_pos.alias("first_pos"), "postings")
 
@@ -154,11 +159,7 @@ def characteristic_terms(postings: DataFrame, key: str, k: int = 10) -> DataFram
 
 
 def _into_blocks(
-    sliced: DataFrame, key: Sequence[str], block_size: int, **term_sums: Column
+    postings: DataFrame, probes: DataFrame, key: Sequence[str], block_size: int, **term_sums: Column
 ) -> DataFrame:
-    require_positive("block_size", block_size)
-    return (
-        number_within(sliced, ["term"], key, "pos", **term_sums)
-        .groupBy("term", F.expr(f"(pos - 1) div {block_size}").alias("block_no"), *term_sums)
-        .agg(F.sort_array(F.collect_list(F.struct(*key, "tf"))).alias("postings"))
-    )
+    listed = F.sort_array(F.collect_list(F.struct(*key, "tf"))).alias("postings")
+    return into_blocks(postings, probes, "term", key, block_size, listed, **term_sums)

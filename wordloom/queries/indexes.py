@@ -108,7 +108,7 @@ FROM {sql.LINE_POSTINGS} WHERE term IN (SELECT term FROM term_lookups)"""
 
 def inverted_index(spark: SparkSession, folder: str, block_size: int = 4096) -> DataFrame:
     """Index the documents by their own id, each posting list in ordered, bounded blocks."""
-    documents = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "doc")
+    documents = read_text_table(spark, folder, "documents").withColumnRenamed("doc_id", "doc")
     return postings.inverted_index(documents, ["doc"], block_size=block_size)
 
 
@@ -128,7 +128,7 @@ def document_index_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """
     export = f"{scratch_folder(spark, 'index-exchange')}/index"
     parts = shuffle_partitions(spark)
-    indexing.export_document_index(read_table(spark, folder, "documents"), export, parts)
+    indexing.export_document_index(read_text_table(spark, folder, "documents"), export, parts)
     return postings.whole_lists(read_index_sequence_files(spark, export))
 
 
@@ -143,7 +143,7 @@ def document_index_import(spark: SparkSession, folder: str, store: str | None =
     Every list is checked for lost blocks, and may be of any length.
     """
     export, path = place_for(spark, "export"), place_for(spark, "index", store)
-    documents = read_table(spark, folder, "documents")
+    documents = read_text_table(spark, folder, "documents")
     indexing.export_document_index(documents, export, shuffle_partitions(spark))
     index = indexing.import_document_index(spark, INDEX_PARTS, export, path)
     return index.entries(numbered=True).select("term", "df", "pos", "doc", "tf")
@@ -157,7 +157,8 @@ FROM ({TERM_FREQUENCIES_SQL}) WINDOW list AS (PARTITION BY term)"""
 
 def exported_index_lookup(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Export the article index as sequence files, and answer all lookups from those files."""
-    export, articles = place_for(spark, "export", store), read_table(spark, folder, "articles")
+    export = place_for(spark, "export", store)
+    articles = read_text_table(spark, folder, "articles")
     indexing.export_document_index(articles, export, shuffle_partitions(spark), key="article_id")
     found = indexing.look_up_exported(read_table(spark, folder, "term_lookups"), export)
     return found.withColumnRenamed("doc", "article_id")

@@ -20,6 +20,8 @@ CODECS_SETTING = "io.compression.codecs"
 CODEC_FACTORY = "hadoop.io.compress.CompressionCodecFactory"
 SPLITTABLE_CODEC = "hadoop.io.compress.SplittableCompressionCodec"
 SCALA_SEQUENCE = "scala.collection.immutable.ArraySeq"
+# With these options Parquet stores rising ids as their gaps, once they outgrow its dictionary.
+DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
 
 class StoredSize(NamedTuple):
@@ -221,7 +223,11 @@ def place_for(spark: SparkSession, label: str, store: str | None = None) -> str:
 
 
 def as_table(
-    rows: DataFrame, label: str, partition_by: Sequence[str] = (), store: str | None = None
+    rows: DataFrame,
+    label: str,
+    partition_by: Sequence[str] = (),
+    store: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Write the rows to a table at `place_for(label, store)`, and read them from there.
 
@@ -230,10 +236,19 @@ def as_table(
     """
     spark = rows.sparkSession
     path = place_for(spark, label, store)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def repeatable(rows: DataFrame, label: str) -> DataFrame:
+    """Rows that are alike in every reading: a mere scan of files as it is, others `as_table`."""
+    plan = source = rows._jdf.queryExecution().sparkPlan()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    is_scan = source.getClass().getSimpleName() == "FileSourceScanExec"
+    return rows if is_scan and plan.deterministic() else as_table(rows, label)
+
+
 class LatestStep:
     """The checkpoint of a loop in which each step needs only the one before it."""
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wordloom.errors import InvalidStoreError
 from wordloom.plans.joins import Lookup, lookup_join
-from wordloom.sources.filesystem import publishing, require_complete
+from wordloom.sources.filesystem import DELTA_ENCODING, publishing, require_complete
 from wordloom.sources.manifests import require_intact, write_manifest
 from wordloom.sources.sorted_parts import PART, SortedParts
 
@@ -55,7 +55,9 @@ class StoredIndex:
         df = F.sum("n_lines") if "n_lines" in postings.columns else F.count("*")
         statistics = [df.alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")]
         with publishing(spark, path) as draft:
-            stored = SortedParts.write(postings, f"{draft}/postings", parts, "term", document)
+            stored = SortedParts.write(
+                postings, f"{draft}/postings", parts, "term", document, **DELTA_ENCODING
+            )
             terms = stored.rows().groupBy("term").agg(*statistics)
             terms.sortWithinPartitions("term").write.parquet(f"{draft}/terms")
             for name, table in side_tables.items():

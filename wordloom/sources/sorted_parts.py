@@ -39,14 +39,21 @@ class SortedParts:
 
     @classmethod
     def write(
-        cls, rows: DataFrame, path: str, parts: int, key: str, then_by: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        path: str,
+        parts: int,
+        key: str,
+        then_by: Sequence[str] = (),
+        **options: str,
     ) -> "SortedParts":
         """Store the rows in `parts` parts chosen by `key`, sorted by `key` and `then_by`.
 
         The rows are read twice, first for a sample of their keys. Pass costly ones as a table.
+        `options` go to Parquet's writer.
         """
         spark = rows.sparkSession
-        writer = in_part_order(rows, parts, [key], then_by).write
+        writer = in_part_order(rows, parts, [key], then_by).write.options(**options)
         with filesystem.publishing(spark, path) as draft:
             # With one file per task and part, the task number in a file's name gives its place.
             writer.option("maxRecordsPerFile", 0).partitionBy(PART).parquet(draft)
